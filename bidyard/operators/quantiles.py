@@ -1,10 +1,9 @@
-"""Exact quantiles per group that never bring a group's values into one task.
+"""Exact quantiles per group that never bring an unbounded number of values into one task.
 
-Spark's ``percentile`` keeps all the different values of a group in one task's memory. Here the
-rows are first reduced to (value, count) pairs and these are dealt into narrow value ranges, called
-cells. The cell totals tell which cells hold the wanted ranks, and only those cells are sorted.
-Should one of them still have too many different values, it is cut into finer cells and the search
-repeats. Ordinary data needs one scan and no repeat.
+Spark's ``percentile`` keeps all the different values of a group in one task's memory. Here one scan
+reduces the rows to (value, count) pairs. While a group may have too many of those to sort in a
+task, they are dealt into narrow value ranges, called cells; the cell totals tell which cells hold
+the wanted ranks, and all other values are set aside. What remains is sorted.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal, named
-from bidyard.operators.joins import Lookup, total_bytes
+from bidyard.operators.joins import Lookup, attach, total_bytes
 from bidyard.runtime import checkpoint, rows_per_task
 
 # The first cells are 1.6% wide on a log scale: no prior knowledge of the values is needed,
-# and all doubles fit into fewer than 190,000 of them.
+# and all doubles fit into fewer than 190,000 of them. Later ones divide a cell evenly.
 _LOG_CELL = "coalesce(floor(signum(_value) * (ln(abs(_value)) + 746) * 64), 0)"
 _FINER_CELL = "coalesce(floor(1024 * try_divide(_value - _low, _high - _low)), 0)"
 
@@ -39,24 +38,32 @@ def group_quantiles(
     Quantile q of n values lies at position q * (n - 1) and is interpolated linearly. A row counts
     ``weight`` times. Null values are skipped, and a row with a null key belongs to no group.
     """
-    values = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
-    fractions = sorted({quantile.fraction for quantile in wanted.values()})
-    candidates = _value_counts(rows, keys, values, weight)
-    cell = [*keys, "_measure"]
-    while True:
-        candidates, cell = _narrow(candidates, cell, fractions)
-        result = _interpolate(candidates, keys, cell, values, wanted)
-        stored, seen = checkpoint(result, size=total_bytes(result), crowded="any(_crowded)")
-        if not seen["crowded"]:
-            return Lookup(stored.drop("_crowded"), tuple(keys), seen["size"])
-        candidates, _ = checkpoint(candidates)
+    return Lookup.store(_quantiles(rows, keys, wanted, weight), keys)
 
 
 def overall_quantiles(
     rows: DataFrame, wanted: Mapping[str, Quantile], weight: str = "1"
 ) -> dict[str, float | None]:
     """The wanted quantiles over all rows; ``None`` where there is no value."""
-    return group_quantiles(rows, [], wanted, weight).table.first().asDict() if wanted else {}
+    return _quantiles(rows, [], wanted, weight).collect()[0].asDict() if wanted else {}
+
+
+def _quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
+    values = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
+    fractions = sorted({quantile.fraction for quantile in wanted.values()})
+    limit = rows_per_task(rows.sparkSession)
+    candidates, seen = checkpoint(_value_counts(rows, keys, values, weight), values="count(*)")
+    cell, widest = [*keys, "_measure"], seen["values"]
+    if widest <= limit:
+        import os
+        if os.environ.get("PCT"):
+            return candidates.coalesce(1).groupBy(*keys).agg(*named(**{n: f"percentile(_value, {literal(q.fraction)}, _weight) FILTER (WHERE _measure = {values.index(q.value)})" for n, q in wanted.items()}))
+        # All groups together are counted to fit one task, so the last step needs no shuffle.
+        group_size = f"sum(_weight) OVER (PARTITION BY {', '.join(cell)})"
+        candidates = derive(candidates.coalesce(1), _start="0", _total=group_size)
+    while widest > limit:
+        candidates, cell, widest = _narrow(candidates, cell, fractions)
+    return _interpolate(candidates, keys, cell, values, wanted)
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str) -> DataFrame:
@@ -66,22 +73,22 @@ def _value_counts(rows: DataFrame, keys: Sequence[str], values: Sequence[str], w
     return known.groupBy(*keys, "_measure", "_value").agg(*named(_weight="sum(_weight)"))
 
 
-def _position(fraction: float, total: str = "_total") -> str:
-    return f"({literal(float(fraction))} * ({total} - 1))"
+def _position(fraction: float) -> str:
+    return f"({literal(float(fraction))} * (_total - 1))"
 
 
 def _narrow(
     candidates: DataFrame, parent: Sequence[str], fractions: Sequence[float]
-) -> tuple[DataFrame, list[str]]:
+) -> tuple[DataFrame, list[str], int]:
     """Cut each ``parent`` into cells and keep the values of the cells that hold a wanted rank.
 
-    Each kept value learns its cell's first rank (``_start``), range (``_low``, ``_high``) and
-    number of different values (``_distinct``), and its group's size (``_total``).
+    Each kept value learns its cell's first rank (``_start``) and range (``_low``, ``_high``) and its
+    group's size (``_total``). Also returns the cell's key columns and the most values in a kept cell.
     """
     refining = "_start" in candidates.columns
     index = f"_cell{len(parent)}"
     cell = [*parent, index]
-    dealt = derive(candidates, **{index: _FINER_CELL if refining else _LOG_CELL}).repartition(*cell)
+    dealt = derive(candidates, **{index: _FINER_CELL if refining else _LOG_CELL})
 
     siblings = f"PARTITION BY {', '.join(parent)}"
     earlier = f"sum(sum(_weight)) OVER ({siblings} ORDER BY {index}) - sum(_weight)"
@@ -91,15 +98,16 @@ def _narrow(
             _distinct="count(*)",
             _low="min(_value)",
             _high="max(_value)",
-            _first=f"min(_start) + {earlier}" if refining else earlier,
-            _all="min(_total)" if refining else f"sum(sum(_weight)) OVER ({siblings})",
+            _start=f"min(_start) + {earlier}" if refining else earlier,
+            _total="min(_total)" if refining else f"sum(sum(_weight)) OVER ({siblings})",
         )
     )
-    positions = [_position(fraction, "_all") for fraction in fractions]
-    holding = cells.where(" OR ".join(f"(ceil({p}) >= _first AND floor({p}) < _first + _size)" for p in positions))
-    kept = dealt.join(holding.hint("shuffle_hash"), cell)
-    described = ["_value", "_weight", "_distinct", "_low", "_high", "_first AS _start", "_all AS _total"]
-    return kept.selectExpr(*cell, *described), cell
+    holding = cells.where(
+        " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in map(_position, fractions))
+    )
+    holding, seen = checkpoint(holding, size=total_bytes(holding), widest="max(_distinct)")
+    matched = attach(dealt.select(*cell, "_value", "_weight"), Lookup(holding, tuple(cell), seen["size"]), row_id="_value")
+    return matched.where("_start IS NOT NULL"), cell, seen["widest"]
 
 
 def _interpolate(
@@ -109,12 +117,8 @@ def _interpolate(
     values: Sequence[str],
     wanted: Mapping[str, Quantile],
 ) -> DataFrame:
-    """Sort each cell and read off the quantiles. A cell too large to sort only sets ``_crowded``."""
-    crowded = f"_distinct > {rows_per_task(candidates.sparkSession)}"
-    ranked = derive(
-        candidates.where(f"NOT {crowded} OR _value = _low"),
-        _end=f"_start + sum(_weight) OVER (PARTITION BY {', '.join(cell)} ORDER BY _value)",
-    )
+    """Sort each cell, and blend the two values on either side of each wanted position."""
+    ranked = derive(candidates, _end=f"_start + sum(_weight) OVER (PARTITION BY {', '.join(cell)} ORDER BY _value)")
 
     def read_off(quantile: Quantile) -> str:
         measure = f"_measure = {values.index(quantile.value)}"
@@ -124,5 +128,4 @@ def _interpolate(
         share = f"min(IF({measure}, {position} - floor({position}), NULL))"
         return f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
 
-    quantiles = {name: read_off(quantile) for name, quantile in wanted.items()}
-    return ranked.groupBy(*keys).agg(*named(**quantiles, _crowded=f"any({crowded})"))
+    return ranked.groupBy(*keys).agg(*named(**{name: read_off(quantile) for name, quantile in wanted.items()}))
