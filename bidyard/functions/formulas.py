@@ -6,7 +6,7 @@ A formula reaches the JVM in one call however long it is, which keeps wide plans
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +56,35 @@ def clip(value: str, low: str, high: str) -> str:
     return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
+def rounded(value: str, digits: int) -> str:
+    """Round half up in double arithmetic; Spark's ``round`` builds a decimal for every value."""
+    scale = literal(10.0**digits)
+    return f"(floor(({value}) * {scale} + 0.5D) / {scale})"
+
+
+def position_of(value: str, candidates: Sequence[str]) -> str:
+    """The place, from 0, of the first of ``candidates`` that equals ``value``."""
+    branches = " ".join(f"WHEN {candidate} THEN {place}" for place, candidate in enumerate(candidates))
+    return f"CASE {value} {branches} END"
+
+
+def linear(values: Sequence[str], weights: Iterable[float], intercept: float = 0.0) -> str:
+    """The weighted sum of ``values``."""
+    terms = [f"{literal(float(weight))} * {value}" for value, weight in zip(values, weights, strict=True)]
+    return f"({' + '.join([literal(float(intercept)), *terms])})"
+
+
+def squared_distance(values: Sequence[str], centre: Iterable[float]) -> str:
+    """The squared Euclidean distance from ``values`` to a fixed point."""
+    gaps = [f"({value} - {literal(float(at))})" for value, at in zip(values, centre, strict=True)]
+    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps) or '0D'})"
+
+
+def array_of(values: Iterable[Any]) -> str:
+    """A fixed array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def steady_mean(value: str) -> str:
     """The mean aggregate, exact for constant values, whose rounding error a z-score would magnify."""
     return f"least(greatest(avg({value}), min({value})), max({value}))"

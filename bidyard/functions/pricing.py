@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from bidyard.functions.formulas import literal, translate
+from pyspark.sql import DataFrame
+
+from bidyard.functions.formulas import derive, literal, position_of, translate
 
 # Class names in the order of their numbers, and the highest price-to-peer ratio of the first two.
 PRICE_CLASSES = ("underpriced", "fair_priced", "overpriced")
@@ -12,8 +14,12 @@ UNDERPRICED, FAIR_PRICED, OVERPRICED = range(3)
 UNDERPRICED_UP_TO = 0.8
 FAIR_UP_TO = 1.2
 
+TARGET = "price_label_enc"
+PREDICTED = "price_label_enc_pred"
 PROBABILITY_COLUMNS = tuple(f"prob_{name}" for name in PRICE_CLASSES)
 HAS_ALL_PROBABILITIES = " AND ".join(f"{name} IS NOT NULL" for name in PROBABILITY_COLUMNS)
+PRICE_SCORE = f"100 * {PROBABILITY_COLUMNS[FAIR_PRICED]}"
+PEER_KEYS = ("category", "condition")
 PEER_RATIO = "try_divide(asking_price, peer_median)"
 
 
@@ -38,6 +44,13 @@ def or_fair(number: str) -> str:
 
 def most_likely_class(scores: Sequence[str] = PROBABILITY_COLUMNS) -> str:
     """The number of the class with the highest score, the lowest number on ties."""
-    highest = f"greatest({', '.join(scores)})"
-    branches = " ".join(f"WHEN {score} THEN {number}" for number, score in enumerate(scores))
-    return f"CASE {highest} {branches} END"
+    return position_of(f"greatest({', '.join(scores)})", scores)
+
+
+def with_probabilities(rows: DataFrame, margins: Sequence[str]) -> DataFrame:
+    """Add the softmax of one margin per class, and the class with the highest margin."""
+    kept = {f"_margin_{name}": margin for name, margin in zip(PRICE_CLASSES, margins, strict=True)}
+    odds = {f"_odds{name}": f"exp({name} - greatest({', '.join(kept)}))" for name in kept}
+    shares = {name: f"{part} / ({' + '.join(odds)})" for name, part in zip(PROBABILITY_COLUMNS, odds, strict=True)}
+    weighed = derive(derive(rows, **kept), **odds)
+    return derive(weighed, **{PREDICTED: most_likely_class(list(kept))}, **shares).drop(*kept, *odds)

@@ -28,48 +28,48 @@ class Histogram(NamedTuple):
     cap_at: float | None = None
 
 
+class _Axis(NamedTuple):
+    """Equal bins from ``low`` to ``high`` for the formula ``value``; the last includes its upper edge."""
+
+    value: str
+    low: float
+    high: float
+    bins: int
+
+    def edge(self, index: int) -> float:
+        return self.low + index * (self.high - self.low) / self.bins
+
+    def bin_number(self) -> str:
+        number = f"int(floor({self.bins} * ({self.value} - {literal(self.low)}) / {literal(self.high - self.low)}))"
+        return at_most(number, str(self.bins - 1))
+
+
 def histograms(rows: DataFrame, wanted: Mapping[str, Histogram], count_name: str) -> DataFrame:
     """Count several measures in one pass: a row per ``measure`` and ``bin``, empty bins included."""
-    ranges = _value_ranges(rows, wanted)
-    grid = [
-        (name, index, low + index * (high - low) / bins, low + (index + 1) * (high - low) / bins)
-        for name, (_, low, high, bins) in ranges.items()
-        for index in range(bins)
-    ]
+    axes = _axes(rows, wanted)
+    grid = [(name, at, axis.edge(at), axis.edge(at + 1)) for name, axis in axes.items() for at in range(axis.bins)]
     edges = local_frame(rows.sparkSession, grid, "measure string, bin int, bin_start double, bin_end double")
-    if not ranges:
+    if not axes:
         return derive(edges, **{count_name: "0L"})
-    binned = ", ".join(
-        f"{literal(name)}, int({at_most(f'floor({bins} * ({value} - {literal(low)}) / {literal(high - low)})', str(bins - 1))})"
-        for name, (value, low, high, bins) in ranges.items()
-    )
-    counts = rows.selectExpr(f"stack({len(ranges)}, {binned}) AS (measure, bin)").groupBy("measure", "bin").count()
+    bins = ", ".join(f"{literal(name)}, {axis.bin_number()}" for name, axis in axes.items())
+    counts = rows.selectExpr(f"stack({len(axes)}, {bins}) AS (measure, bin)").groupBy("measure", "bin").count()
     filled = edges.join(counts, ["measure", "bin"], "left")
     return filled.select(*edges.columns, *named(**{count_name: "coalesce(count, 0)"}))
 
 
-def _value_ranges(rows: DataFrame, wanted: Mapping[str, Histogram]) -> dict[str, tuple[str, float, float, int]]:
-    """The capped formula, the two ends and the bin count of each measure that has values."""
-    caps, ends = concurrently(
-        rows.sparkSession,
-        lambda: overall_quantiles(
-            rows, {name: Quantile(spec.value, spec.cap_at) for name, spec in wanted.items() if spec.cap_at}
-        ),
-        lambda: totals(
-            rows,
-            **{name: f"array(double(min({spec.value})), double(max({spec.value})))" for name, spec in wanted.items()},
-        ),
-    )
-    ranges = {}
+def _axes(rows: DataFrame, wanted: Mapping[str, Histogram]) -> dict[str, _Axis]:
+    """The axis of each measure that has values."""
+    capped = {name: Quantile(spec.value, spec.cap_at) for name, spec in wanted.items() if spec.cap_at}
+    spans = {name: f"array(double(min({spec.value})), double(max({spec.value})))" for name, spec in wanted.items()}
+    caps, ends = concurrently(rows.sparkSession, lambda: overall_quantiles(rows, capped), lambda: totals(rows, **spans))
+    axes = {}
     for name, spec in wanted.items():
         low, high = ends[name]
-        if low is None:
-            continue
-        high = caps.get(name, high)
-        value = at_most(f"double({spec.value})", literal(high))
-        margin = 0.5 if low == high else 0.0
-        ranges[name] = (value, low - margin, high + margin, spec.bins)
-    return ranges
+        if low is not None:
+            high = caps.get(name, high)
+            margin = 0.5 if low == high else 0.0
+            axes[name] = _Axis(at_most(f"double({spec.value})", literal(high)), low - margin, high + margin, spec.bins)
+    return axes
 
 
 def kernel_density(rows: DataFrame, key: str, value: str, points: int, row_id: str = "listing_id") -> DataFrame:

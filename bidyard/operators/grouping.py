@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import named
 from bidyard.operators.joins import Lookup
-from bidyard.operators.quantiles import Quantile, group_quantiles
+from bidyard.operators.quantiles import Quantile, quantile_table
 from bidyard.operators.ranking import with_rank
 
 
@@ -53,5 +53,5 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str | Quantil
     plain = {name: measure for name, measure in measures.items() if name not in quantiles}
     summary = rows.groupBy(*keys).agg(*named(**plain))
     if quantiles:
-        summary = summary.join(group_quantiles(rows, keys, quantiles).for_join(), list(keys), "left")
+        summary = summary.join(quantile_table(rows, keys, quantiles), list(keys), "left")
     return summary.select(*keys, *measures)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from bidyard.functions.formulas import derive, named
-from bidyard.runtime import broadcast_limit, checkpoint
+from bidyard.runtime import broadcast_limit, checkpoint, measured_checkpoint
 
 # A key is split when it would fill more than a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
@@ -18,7 +18,7 @@ _PIECES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table with at most one row per key, and its measured size."""
+    """A checkpointed table with one row, or a fixed few, per key, and its measured size."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -27,18 +27,14 @@ class Lookup:
     @classmethod
     def store(cls, frame: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute ``frame`` once and measure it on the way."""
-        table, seen = checkpoint(frame, size=total_bytes(frame))
+        table, seen = measured_checkpoint(frame, size=total_bytes(frame))
         return cls(table, tuple(keys), seen["size"])
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is within the session's broadcast threshold."""
+        """Whether the table may be broadcast."""
         return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
-    def for_join(self) -> DataFrame:
-        """The table for a join whose other side has no hot keys, broadcast only if it is small."""
-        return F.broadcast(self.table) if self.is_small else self.table
-
 
 def total_bytes(frame: DataFrame) -> str:
     """An aggregate for the in-memory size of a flat table: a word per cell, plus its text."""
@@ -47,23 +43,23 @@ def total_bytes(frame: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(row)}), 0)"
 
 
-def attach(rows: DataFrame, *lookups: Lookup, row_id: str = "listing_id") -> DataFrame:
-    """Left-join each lookup to ``rows``, which keeps every row exactly once.
+def attach(
+    rows: DataFrame, *lookups: Lookup, row_id: str = "listing_id", keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join each lookup to ``rows``.
 
-    A lookup within the session's broadcast threshold is broadcast, so the rows do not move.
-    A larger one is joined by a shuffle in which hot keys are spread over tasks by ``row_id``.
+    A small lookup is broadcast, so the rows do not move. A larger one is joined by a shuffle in
+    which the rows of hot keys are spread over tasks by their ``row_id``. The keys of a stream cannot
+    be counted, so it names a table that is ``keyed_like`` it.
     """
-    hot_keys: dict[tuple[str, ...], DataFrame] = {}
-    joined = rows
+    joined, counted = rows, rows if keyed_like is None else keyed_like
     for lookup in lookups:
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
-            continue
-        if lookup.keys not in hot_keys:
-            # Counting keys before the other joins, where possible, spares running those twice.
-            source = rows if set(lookup.keys) <= set(rows.columns) else joined
-            hot_keys[lookup.keys] = _hot_keys(source, lookup.keys)
-        joined = _salted_join(joined, lookup, hot_keys[lookup.keys], row_id)
+        else:
+            # Counting keys before the other joins, where possible, spares running those again.
+            source = counted if set(lookup.keys) <= set(counted.columns) else joined
+            joined = _salted_join(joined, lookup, _hot_keys(source, lookup.keys), row_id)
     return joined
 
 
@@ -76,8 +72,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_size = rows.count() // pieces + 1
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(size="count(*)"))
-    hot = sizes.where(f"size > {piece_size}").select("_key_hash", *named(_salts=f"ceil(size / {piece_size})"))
-    return checkpoint(hot)[0]
+    hot = sizes.where(f"size > {piece_size}")
+    return checkpoint(hot.select("_key_hash", *named(_salts=f"ceil(size / {piece_size})")))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_id: str) -> DataFrame:
@@ -90,4 +86,5 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_id: s
 
     left = with_salt(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1L))")
     right = with_salt(lookup.table, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
-    return left.join(right, [*lookup.keys, "_salt"], "left").drop("_salt")
+    # The hint keeps a low size estimate from broadcasting what was measured to be large.
+    return left.join(right.hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")

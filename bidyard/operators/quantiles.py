@@ -1,9 +1,12 @@
 """Exact quantiles per group that never bring an unbounded number of values into one task.
 
-Spark's ``percentile`` keeps all the different values of a group in one task's memory. Here one scan
-reduces the rows to (value, count) pairs. While a group may have too many of those to sort in a
-task, they are dealt into narrow value ranges, called cells; the cell totals tell which cells hold
-the wanted ranks, and all other values are set aside. What remains is sorted.
+Spark's ``percentile`` holds all the different values of a group in the memory of one task. Here the
+values are searched instead:
+
+1. One scan counts each group's values in narrow ranges, called cells. Counts combine map-side.
+2. Running counts tell which cells hold the wanted ranks. A cell that is too full for one task is cut
+   a thousand times finer by another scan.
+3. A last scan sorts only the values of those cells. It is skipped if each holds just one value.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.operators.joins import Lookup, attach, total_bytes
-from bidyard.runtime import checkpoint, rows_per_task
+from bidyard.runtime import measured_checkpoint, rows_per_task
 
-# The first cells are 1.6% wide on a log scale: no prior knowledge of the values is needed,
+# The first cells are 1.6% wide on a log scale: nothing need be known of the values beforehand,
 # and all doubles fit into fewer than 190,000 of them. Later ones divide a cell evenly.
 _LOG_CELL = "coalesce(floor(signum(_value) * (ln(abs(_value)) + 746) * 64), 0)"
 _FINER_CELL = "coalesce(floor(1024 * try_divide(_value - _low, _high - _low)), 0)"
+_CELL_CONTENT = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
 
 
 class Quantile(NamedTuple):
@@ -29,103 +33,98 @@ class Quantile(NamedTuple):
     value: str
     fraction: float = 0.5
 
+    @property
+    def position(self) -> str:
+        """Where it lies among ``_total`` sorted values, counted from 0."""
+        return f"({literal(float(self.fraction))} * (_total - 1))"
+
+
+def group_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> Lookup:
+    """The result of ``quantile_table``, stored for joining back to rows."""
+    return Lookup.store(quantile_table(rows, keys, wanted), keys)
 
-def group_quantiles(
+
+def overall_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], weight: str = "1") -> dict[str, float | None]:
+    """The wanted quantiles over all rows; ``None`` where there is no value."""
+    return quantile_table(rows, [], wanted, weight).collect()[0].asDict() if wanted else {}
+
+
+def quantile_table(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str = "1"
-) -> Lookup:
+) -> DataFrame:
     """One row per group, with a column for each wanted quantile.
 
     Quantile q of n values lies at position q * (n - 1) and is interpolated linearly. A row counts
     ``weight`` times. Null values are skipped, and a row with a null key belongs to no group.
+    ``rows`` is read more than once and must give the same values each time.
     """
-    return Lookup.store(_quantiles(rows, keys, wanted, weight), keys)
+    measures = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
+    group = [*keys, "_measure"]
+    values = _stack(rows, keys, measures, weight)
+
+    cells, fullest = _holding_ranks(_first_cells(values, group), group, wanted)
+    while fullest > rows_per_task(rows.sparkSession):
+        cells, fullest = _holding_ranks(_finer_cells(_inside(values, cells), group), group, wanted)
+
+    if fullest:
+        ranked = _sort_cells(_inside(values, cells), group)
+    else:
+        ranked = derive(cells.table, _value="_low", _end="_start + _size")
+    columns = {name: _interpolate(quantile, measures.index(quantile.value)) for name, quantile in wanted.items()}
+    return ranked.groupBy(*keys).agg(*named(**columns))
+
+
+def _stack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str) -> DataFrame:
+    """One row per known value, so that all measures share each scan."""
+    numbered = ", ".join(f"{number}, double({measure})" for number, measure in enumerate(measures))
+    stacked = rows.selectExpr(*keys, f"{weight} AS _weight", f"stack({len(measures)}, {numbered}) AS (_measure, _value)")
+    known = stacked.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "_value"]))
+    return derive(known, _cell=_LOG_CELL)
 
 
-def overall_quantiles(
-    rows: DataFrame, wanted: Mapping[str, Quantile], weight: str = "1"
-) -> dict[str, float | None]:
-    """The wanted quantiles over all rows; ``None`` where there is no value."""
-    return _quantiles(rows, [], wanted, weight).collect()[0].asDict() if wanted else {}
-
-
-def _quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
-    values = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
-    fractions = sorted({quantile.fraction for quantile in wanted.values()})
-    limit = rows_per_task(rows.sparkSession)
-    candidates, seen = checkpoint(_value_counts(rows, keys, values, weight), values="count(*)")
-    cell, widest = [*keys, "_measure"], seen["values"]
-    if widest <= limit:
-        import os
-        if os.environ.get("PCT"):
-            return candidates.coalesce(1).groupBy(*keys).agg(*named(**{n: f"percentile(_value, {literal(q.fraction)}, _weight) FILTER (WHERE _measure = {values.index(q.value)})" for n, q in wanted.items()}))
-        # All groups together are counted to fit one task, so the last step needs no shuffle.
-        group_size = f"sum(_weight) OVER (PARTITION BY {', '.join(cell)})"
-        candidates = derive(candidates.coalesce(1), _start="0", _total=group_size)
-    while widest > limit:
-        candidates, cell, widest = _narrow(candidates, cell, fractions)
-    return _interpolate(candidates, keys, cell, values, wanted)
-
-
-def _value_counts(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str) -> DataFrame:
-    doubles = ", ".join(f"double({value})" for value in values)
-    stacked = rows.selectExpr(*keys, f"{weight} AS _weight", f"posexplode(array({doubles})) AS (_measure, _value)")
-    known = stacked.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "_value"]))
-    return known.groupBy(*keys, "_measure", "_value").agg(*named(_weight="sum(_weight)"))
+def _first_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each cell with its content, its first rank (``_start``) and its group's size (``_total``)."""
+    whole_group = f"PARTITION BY {', '.join(group)}"
+    start = f"sum(sum(_weight)) OVER ({whole_group} ORDER BY _cell) - sum(_weight)"
+    total = f"sum(sum(_weight)) OVER ({whole_group})"
+    return values.groupBy(*group, "_cell").agg(*named(**_CELL_CONTENT, _start=start, _total=total))
 
 
-def _position(fraction: float) -> str:
-    return f"({literal(float(fraction))} * (_total - 1))"
+def _finer_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The same for the parts of the cells that ``values`` lie in."""
+    dealt = derive(values, _part=_FINER_CELL).withColumnRenamed("_start", "_parent")
+    start = f"_parent + sum(sum(_weight)) OVER (PARTITION BY {', '.join(group)}, _parent ORDER BY _part) - sum(_weight)"
+    parts = dealt.groupBy(*group, "_cell", "_total", "_parent", "_part").agg(*named(**_CELL_CONTENT, _start=start))
+    return parts.drop("_parent", "_part")
 
 
-def _narrow(
-    candidates: DataFrame, parent: Sequence[str], fractions: Sequence[float]
-) -> tuple[DataFrame, list[str], int]:
-    """Cut each ``parent`` into cells and keep the values of the cells that hold a wanted rank.
+def _holding_ranks(cells: DataFrame, group: Sequence[str], wanted: Mapping[str, Quantile]) -> tuple[Lookup, int]:
+    """The cells that hold a wanted rank, and the size of the fullest among those with unequal values."""
+    positions = dict.fromkeys(quantile.position for quantile in wanted.values())
+    holding = cells.where(" OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions))
+    stored, seen = measured_checkpoint(holding, size=total_bytes(holding), fullest="max(IF(_low < _high, _size, 0))")
+    return Lookup(stored, (*group, "_cell"), seen["size"]), seen["fullest"] or 0
 
-    Each kept value learns its cell's first rank (``_start``) and range (``_low``, ``_high``) and its
-    group's size (``_total``). Also returns the cell's key columns and the most values in a kept cell.
-    """
-    refining = "_start" in candidates.columns
-    index = f"_cell{len(parent)}"
-    cell = [*parent, index]
-    dealt = derive(candidates, **{index: _FINER_CELL if refining else _LOG_CELL})
-
-    siblings = f"PARTITION BY {', '.join(parent)}"
-    earlier = f"sum(sum(_weight)) OVER ({siblings} ORDER BY {index}) - sum(_weight)"
-    cells = dealt.groupBy(*cell).agg(
-        *named(
-            _size="sum(_weight)",
-            _distinct="count(*)",
-            _low="min(_value)",
-            _high="max(_value)",
-            _start=f"min(_start) + {earlier}" if refining else earlier,
-            _total="min(_total)" if refining else f"sum(sum(_weight)) OVER ({siblings})",
-        )
-    )
-    holding = cells.where(
-        " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in map(_position, fractions))
-    )
-    holding, seen = checkpoint(holding, size=total_bytes(holding), widest="max(_distinct)")
-    matched = attach(dealt.select(*cell, "_value", "_weight"), Lookup(holding, tuple(cell), seen["size"]), row_id="_value")
-    return matched.where("_start IS NOT NULL"), cell, seen["widest"]
-
-
-def _interpolate(
-    candidates: DataFrame,
-    keys: Sequence[str],
-    cell: Sequence[str],
-    values: Sequence[str],
-    wanted: Mapping[str, Quantile],
-) -> DataFrame:
-    """Sort each cell, and blend the two values on either side of each wanted position."""
-    ranked = derive(candidates, _end=f"_start + sum(_weight) OVER (PARTITION BY {', '.join(cell)} ORDER BY _value)")
-
-    def read_off(quantile: Quantile) -> str:
-        measure = f"_measure = {values.index(quantile.value)}"
-        position = _position(quantile.fraction)
-        below = f"min(IF({measure} AND _end > floor({position}), _value, NULL))"
-        above = f"min(IF({measure} AND _end > ceil({position}), _value, NULL))"
-        share = f"min(IF({measure}, {position} - floor({position}), NULL))"
-        return f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
-
-    return ranked.groupBy(*keys).agg(*named(**{name: read_off(quantile) for name, quantile in wanted.items()}))
+
+def _inside(values: DataFrame, cells: Lookup) -> DataFrame:
+    """The values that lie in one of ``cells``, with the columns of that cell."""
+    if not cells.is_small:
+        # Equal values cannot be spread over tasks by a salt, so they are merged before the shuffle.
+        values = values.groupBy(*cells.keys, "_value").agg(*named(_weight="sum(_weight)"))
+    return attach(values, cells, row_id="_value").where("_value >= _low AND _value <= _high")
+
+
+def _sort_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each different value with the rank at which its repeats end (``_end``)."""
+    own_cell = f"PARTITION BY {', '.join(group)}, _start ORDER BY _value"
+    counted = values.groupBy(*group, "_start", "_total", "_value")
+    return counted.agg(*named(_end=f"_start + sum(sum(_weight)) OVER ({own_cell})"))
+
+
+def _interpolate(quantile: Quantile, measure: int) -> str:
+    """An aggregate that blends the two values on either side of the quantile's position."""
+    position = quantile.position
+    below = f"min(IF(_measure = {measure} AND _end > floor({position}), _value, NULL))"
+    above = f"min(IF(_measure = {measure} AND _end > ceil({position}), _value, NULL))"
+    share = f"min(IF(_measure = {measure}, {position} - floor({position}), NULL))"
+    return f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"

@@ -11,8 +11,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.functions.formulas import clip, derive, literal, named
-from bidyard.operators.joins import Lookup, attach
+from bidyard.functions.formulas import derive, literal, named
+from bidyard.operators.joins import attach
 from bidyard.operators.quantiles import Quantile, group_quantiles
 
 SEED = 42
@@ -41,20 +41,14 @@ def exact_sample(rows: DataFrame, size: int, seed: int = SEED, row_id: str = "li
 def with_split(rows: DataFrame, stratum: str, seed: int = SEED, row_id: str = "listing_id") -> DataFrame:
     """Add ``split``: 70% train, 15% validation and 15% test within each stratum, exact to one row.
 
-    The borders are exact quantiles of the draws, so no row is sorted or moved. Among n uniform draws
-    a quantile strays less than 5 / sqrt(n) from its fraction; clipping the draws to that margin
-    leaves it unchanged and lets all but a few of them be counted map-side. Rows whose ``stratum``
-    is null get a null split.
+    The borders are exact quantiles of the draws, so no stratum is sorted or moved. Rows whose
+    ``stratum`` is null get a null split.
     """
     drawn = derive(rows, _stratum=stratum, _draw=uniform_draw("split", seed, row_id))
-    margins = Lookup.store(drawn.groupBy("_stratum").agg(*named(_margin="5 / sqrt(count(*))")), ["_stratum"])
-    wanted = {
-        name: Quantile(clip("_draw", f"{literal(share)} - _margin", f"{literal(share)} + _margin"), share)
-        for name, share in (("_train_end", TRAIN_UP_TO), ("_validation_end", VALIDATION_UP_TO))
-    }
-    borders = group_quantiles(attach(drawn, margins, row_id=row_id), ["_stratum"], wanted)
+    ends = {"_train_end": Quantile("_draw", TRAIN_UP_TO), "_validation_end": Quantile("_draw", VALIDATION_UP_TO)}
     split = (
         f"CASE WHEN _draw <= _train_end THEN '{TRAIN}' WHEN _draw <= _validation_end THEN '{VALIDATION}'"
         f" WHEN _draw > _validation_end THEN '{TEST}' END"
     )
-    return attach(drawn, borders, row_id=row_id).select(*rows.columns, *named(split=split))
+    bordered = attach(drawn, group_quantiles(drawn, ["_stratum"], ends), row_id=row_id)
+    return bordered.select(*rows.columns, *named(split=split))

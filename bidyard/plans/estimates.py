@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.functions.listing import LIST_PERIOD
-from bidyard.functions.pricing import PEER_RATIO, class_name, price_class
+from bidyard.functions.pricing import PEER_KEYS, PEER_RATIO, class_name, price_class
 from bidyard.operators.grouping import summarize
 from bidyard.operators.joins import Lookup, attach
 
-PEER_KEYS = ("category", "condition")
 PRICE_QUANTILES = {"q005": 0.005, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q995": 0.995}
 
 # An estimated quantile is off by at most 1 / 2000 of its group's size in rank.

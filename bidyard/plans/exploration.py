@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.functions.listing import SHARE_SOLD, with_age
+from bidyard.functions.pricing import TARGET
 from bidyard.operators.distributions import Histogram, correlations, histograms
 from bidyard.operators.grouping import summarize, totals
 from bidyard.operators.joins import attach
 from bidyard.operators.quantiles import Quantile, group_quantiles, overall_quantiles
 from bidyard.operators.ranking import with_rank
 from bidyard.plans.features import with_features
-from bidyard.plans.matrices import TARGET
-from bidyard.runtime import checkpoint, concurrently, local_frame
+from bidyard.runtime import checkpoint, concurrently, local_frame, measured_checkpoint
 
 DESCRIBED_COLUMNS = ("asking_price", "hours_used", "age_years", "views", "bids", "inquiries", "days_on_market")
 CORRELATED_COLUMNS = ("asking_price", "age_years", "hours_used", "views", "bids", "inquiries", "days_on_market", "sold")
@@ -63,6 +63,11 @@ def overview(listings: DataFrame) -> DataFrame:
     )
 
 
+def preview(listings: DataFrame, count: int = 5) -> DataFrame:
+    """The first few listings by id."""
+    return listings.orderBy("listing_id").limit(count)
+
+
 def null_cell_count(columns: Sequence[str]) -> str:
     """An aggregate for the number of nulls in ``columns``."""
     return f"coalesce(sum({' + '.join(f'int(`{name}` IS NULL)' for name in columns)}), 0)"
@@ -73,7 +78,8 @@ def missing_values(table: DataFrame) -> DataFrame:
     counts = ", ".join(f"count_if(`{name}` IS NULL)" for name in table.columns)
     names = ", ".join(literal(name) for name in table.columns)
     counted = table.agg(*named(row_count="count(*)", nulls=f"array({counts})"))
-    per_column = counted.selectExpr("*", f"explode(map_from_arrays(array({names}), nulls)) AS (column_name, null_count)")
+    by_name = f"map_from_arrays(array({names}), nulls)"
+    per_column = counted.selectExpr("*", f"explode({by_name}) AS (column_name, null_count)")
     return per_column.where("null_count > 0").select(
         "column_name",
         "null_count",
@@ -81,6 +87,13 @@ def missing_values(table: DataFrame) -> DataFrame:
     )
 
 
+def value_shares(table: DataFrame, *columns: str) -> DataFrame:
+    """How many rows have each value of ``columns``, and what share of all rows that is."""
+    counts = summarize(table, columns, listing_count="count(*)")
+    stored, seen = measured_checkpoint(counts, total="sum(listing_count)")
+    return derive(stored, share=f"listing_count / {literal(seen['total'])}")
+
+
 def describe(listings: DataFrame, columns: Sequence[str] = DESCRIBED_COLUMNS) -> DataFrame:
     """Count, mean, spread and exact quartiles of each numeric column."""
     rows = with_age(listings)
@@ -107,7 +120,7 @@ def listing_histograms(listings: DataFrame) -> DataFrame:
 
 def seller_histograms(listings: DataFrame) -> DataFrame:
     """How volume and sold rate are distributed over sellers."""
-    sellers, _ = checkpoint(seller_statistics(listings).select("listing_count", "sold_rate"))
+    sellers = checkpoint(seller_statistics(listings).select("listing_count", "sold_rate"))
     return histograms(sellers, SELLER_HISTOGRAMS, "seller_count")
 
 
@@ -120,7 +133,7 @@ def seller_statistics(listings: DataFrame) -> DataFrame:
 
 def top_sellers(listings: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` sellers with the most listings."""
-    sellers, seen = checkpoint(seller_statistics(listings), sellers="count(*)")
+    sellers, seen = measured_checkpoint(seller_statistics(listings), sellers="count(*)")
     largest = sellers.orderBy(F.desc("listing_count"), "seller_id").limit(count)
     rank = named(rank="row_number() OVER (ORDER BY listing_count DESC, seller_id)")
     return largest.select(*rank, "*", *named(total_sellers=f"bigint({seen['sellers']})"))
@@ -161,7 +174,11 @@ def region_statistics(listings: DataFrame) -> DataFrame:
 def condition_price_boxes(listings: DataFrame) -> DataFrame:
     """Box-plot figures of the price per condition, with fences 1.5 interquartile ranges out."""
     rows = listings.where("condition IS NOT NULL")
-    box = {"q1": Quantile("asking_price", 0.25), "median_price": Quantile("asking_price"), "q3": Quantile("asking_price", 0.75)}
+    box = {
+        "q1": Quantile("asking_price", 0.25),
+        "median_price": Quantile("asking_price"),
+        "q3": Quantile("asking_price", 0.75),
+    }
     fenced = derive(
         attach(rows, group_quantiles(rows, ["condition"], box)),
         too_low="asking_price < q1 - 1.5D * (q3 - q1)",

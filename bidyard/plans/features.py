@@ -1,12 +1,11 @@
 """Compute listing features from market statistics.
 
 Statistics are aggregated per group and joined back to the listings, never taken over a window of
-listing rows. Only those that the wanted features mention are computed, all at the same time.
+listing rows. Only those that the wanted features need are computed, all at the same time.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from bidyard.errors import MissingInputError
 from bidyard.functions.formulas import derive, literal, named, steady_mean
 from bidyard.functions.listing import TOTAL_ENGAGEMENT, with_age
+from bidyard.functions.pricing import PEER_KEYS
 from bidyard.operators.grouping import dense_codes, totals
 from bidyard.operators.joins import Lookup, attach
 from bidyard.operators.quantiles import Quantile, group_quantiles, overall_quantiles
@@ -44,7 +44,7 @@ GROUP_STATISTICS = {
 
 GROUP_MEDIANS = {
     ("category",): {"category_median_price": Quantile("asking_price"), "category_median_hours": Quantile("hours_used")},
-    ("category", "condition"): {"peer_median": Quantile("asking_price")},
+    PEER_KEYS: {"peer_median": Quantile("asking_price")},
 }
 
 SELLER_TOTALS = {
@@ -103,9 +103,7 @@ def _formula(name: str) -> str:
 
 
 def _inputs(features: Sequence[str]) -> set[str]:
-    """The names that the formulas of ``features`` mention; a code also needs the column it encodes."""
-    words = {word for name in features for word in re.findall(r"\w+", _formula(name))}
-    return words | {column for column in ENCODED_COLUMNS if f"{column}_code" in words}
+    return {need for name in features for need in (FEATURES[name].needs if name in FEATURES else [name])}
 
 
 def _among(statistics: Mapping[str, Any], inputs: Collection[str]) -> dict[str, Any]:
@@ -138,7 +136,7 @@ def _seller_statistics(rows: DataFrame, inputs: Collection[str], sellers: DataFr
 
     if _among(PROFILE_COLUMNS, inputs):
         fill = [name for name in MEDIAN_FILLED if name in inputs]
-        lookup = complete_profiles(activity, keys, "_listings", _required(sellers), fill).lookup
+        lookup = complete_profiles(activity, keys, _required(sellers), fill).lookup
     else:
         lookup = Lookup.store(activity, keys)
     if "high_volume_from" not in inputs:

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive
+from bidyard.functions.listing import IS_SOLD
 from bidyard.functions.parsing import to_date, to_flag, to_integer, to_number
 from bidyard.functions.text import tidy_label
-from bidyard.operators.grouping import first_per_key
+from bidyard.operators.grouping import first_per_key, last_per_key
 from bidyard.sources.schemas import FEED_LINE, LISTING, SELLER
 
 LABEL_COLUMNS = ("category", "make", "condition", "region")
@@ -63,3 +64,9 @@ def usable_lines(feed: DataFrame) -> DataFrame:
 def rejected_lines(feed: DataFrame) -> DataFrame:
     """All other lines, unchanged, with the ``reason``."""
     return derive(feed, reason=REJECTION_REASON).where("reason IS NOT NULL")
+
+
+def latest_listings(feed: DataFrame) -> DataFrame:
+    """The last usable line of each listing, typed and tidied like a stored listing."""
+    latest = last_per_key(usable_lines(feed), ["listing_id"], "line_no")
+    return derive(tidy_labels(type_listings(latest)), sold=IS_SOLD).select(*LISTING)

@@ -1,4 +1,4 @@
-"""Gap-free numeric matrices for the models."""
+"""Gap-free and standardised numeric matrices for the models."""
 
 from __future__ import annotations
 
@@ -7,24 +7,20 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from bidyard.functions.formulas import literal, named
-from bidyard.functions.pricing import or_fair
+from bidyard.functions.formulas import derive, literal, named, steady_mean
+from bidyard.functions.listing import with_age
+from bidyard.functions.pricing import TARGET, or_fair
 from bidyard.operators.grouping import totals
 from bidyard.operators.quantiles import Quantile, overall_quantiles
-from bidyard.plans.feature_catalog import FEATURES
+from bidyard.plans.feature_catalog import FEATURES, PRICE_MODEL_FEATURES, SEGMENT_FEATURES
 from bidyard.plans.features import MarketStatistics
-from bidyard.plans.sellers import MEDIAN_FILLED
-from bidyard.runtime import materialize, spread
+from bidyard.runtime import concurrently, materialize
 from bidyard.sources.tables import require_columns
 
-TARGET = "price_label_enc"
-
-_NEVER_NEED_A_MEDIAN = {*MEDIAN_FILLED, *(name for name, feature in FEATURES.items() if feature.complete)}
-
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Listings with a model's features as computed, and the value that fills each feature's gaps.
+    """Listings with a model's features as computed, and the median that fills each feature's gaps.
 
     Keeping the two apart lets one pass feed a model filled values and a report the real ones.
     """
@@ -37,19 +33,26 @@ class FeatureSet:
         cls, listings: DataFrame, features: Sequence[str], sellers: DataFrame | None = None, also: Sequence[str] = ()
     ) -> FeatureSet:
         """Compute ``features`` for stored listings, and the further features ``also`` beside them."""
-        statistics = MarketStatistics.learn(listings, [*features, *also], sellers)
-        # None of these depends on the seller table, so finding their medians shuffles no listings.
-        nullable = [name for name in features if name not in _NEVER_NEED_A_MEDIAN]
-        medians = _medians_of_gappy(statistics.apply(listings, nullable), nullable)
-        rows = statistics.apply(spread(listings), [*features, *also])
-        return cls(rows, {name: medians.get(name) or 0.0 for name in features})
+        listings = with_age(listings)
+        incomplete = {name: FEATURES[name] for name in features if name in FEATURES and not FEATURES[name].complete}
+        own_values = {name: name for name in features if name in listings.columns}
+        own_values |= {name: feature.formula for name, feature in incomplete.items() if not feature.needs}
+        statistics, gappy = concurrently(
+            listings.sparkSession,
+            lambda: MarketStatistics.learn(listings, [*features, *also], sellers),
+            lambda: _with_gaps(listings, own_values),
+        )
+        # Seller features are complete, so finding the medians never shuffles listings by seller.
+        gappy += [name for name, feature in incomplete.items() if feature.needs]
+        fills = _fills(statistics.apply(listings, gappy), gappy, features)
+        return cls(statistics.apply(listings, [*features, *also]), fills)
 
     @classmethod
     def from_table(cls, feature_table: DataFrame, features: Sequence[str]) -> FeatureSet:
         """Take ``features`` from a table that already has them."""
         require_columns(feature_table, ["listing_id", *features], "the feature table")
-        medians = _medians_of_gappy(feature_table, features)
-        return cls(feature_table, {name: medians.get(name) or 0.0 for name in features})
+        gappy = _with_gaps(feature_table, {name: name for name in features})
+        return cls(feature_table, _fills(feature_table, gappy, features))
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -74,7 +77,51 @@ class FeatureSet:
         return self.matrix(**{TARGET: f"int({or_fair(TARGET)})"})
 
 
-def _medians_of_gappy(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """A cheap first pass finds the columns with nulls; only those need an exact median."""
-    gappy = totals(rows, **{name: f"any({name} IS NULL)" for name in columns})
-    return overall_quantiles(rows, {name: Quantile(name) for name in columns if gappy[name]})
+def _with_gaps(rows: DataFrame, formulas: Mapping[str, str]) -> list[str]:
+    """The names of the formulas that are null somewhere; only these are worth an exact median."""
+    found = totals(rows, **{name: f"any(({formula}) IS NULL)" for name, formula in formulas.items()})
+    return [name for name in formulas if found[name]]
+
+
+def _fills(rows: DataFrame, gappy: Sequence[str], features: Sequence[str]) -> dict[str, float]:
+    medians = overall_quantiles(rows, {name: Quantile(name) for name in gappy})
+    return {name: medians.get(name) or 0.0 for name in features}
+
+
+def segment_features(listings: DataFrame, also: Sequence[str] = ()) -> FeatureSet:
+    """The features on which segments are learned and assigned."""
+    return FeatureSet.from_listings(listings, SEGMENT_FEATURES, also=also)
+
+
+def price_model_features(listings: DataFrame, sellers: DataFrame, also: Sequence[str] = (TARGET,)) -> FeatureSet:
+    """The features of the price models, by default with the class that they learn."""
+    return FeatureSet.from_listings(listings, PRICE_MODEL_FEATURES, sellers, also)
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """The mean and the scale by which each feature is standardised."""
+
+    means: Mapping[str, float]
+    scales: Mapping[str, float]
+
+    @classmethod
+    def learn(cls, matrix: DataFrame, features: Sequence[str]) -> Scaler:
+        """Scale by the population standard deviation; a constant feature becomes 0."""
+        moments = {
+            name: f"array({steady_mean(name)}, IF(min({name}) < max({name}), stddev_pop({name}), 1))"
+            for name in features
+        }
+        found = totals(matrix, **moments)
+        return cls(
+            {name: mean or 0.0 for name, (mean, _) in found.items()},
+            {name: scale or 1.0 for name, (_, scale) in found.items()},
+        )
+
+    def standardised(self, feature: str, value: str) -> str:
+        """The formula ``value`` in the standard units of ``feature``."""
+        return f"({value} - {literal(self.means[feature])}) / {literal(self.scales[feature])}"
+
+    def apply(self, matrix: DataFrame) -> DataFrame:
+        """Standardise the features of a matrix in place."""
+        return derive(matrix, **{name: self.standardised(name, name) for name in self.means})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bidyard.functions.formulas import derive, literal, named
+from bidyard.functions.formulas import derive, literal, named, rounded, translate
 from bidyard.functions.listing import IS_SOLD, SHARE_SOLD
 from bidyard.functions.pricing import (
     FAIR_PRICED,
     OVERPRICED,
+    PREDICTED,
     PRICE_CLASSES,
+    PRICE_SCORE,
     PROBABILITY_COLUMNS,
     UNDERPRICED,
     class_name,
@@ -20,7 +22,7 @@ from bidyard.operators.quantiles import Quantile
 from bidyard.operators.ranking import with_rank
 from bidyard.plans.features import with_features
 
-LABEL_COLUMNS = ("peer_median", "price_vs_cond_median", "price_label", "price_label_enc")
+PEER_COLUMNS = ("peer_median", "price_vs_cond_median", "price_label", "price_label_enc")
 
 # Stand-in scores weigh a listing's own class against each of the other two like this.
 OWN_CLASS_WEIGHT = 0.75
@@ -29,7 +31,7 @@ OTHER_CLASS_WEIGHT = 0.10
 
 def with_price_labels(listings: DataFrame) -> DataFrame:
     """Add the median price among peers of equal category and condition, the ratio to it, and the label."""
-    return with_features(listings, LABEL_COLUMNS)
+    return with_features(listings, PEER_COLUMNS)
 
 
 def as_predictions(scored: DataFrame, key: str = "listing_id") -> DataFrame:
@@ -37,32 +39,22 @@ def as_predictions(scored: DataFrame, key: str = "listing_id") -> DataFrame:
     return scored.select(
         key,
         *named(
-            price_label_pred=class_name("price_label_enc_pred"),
-            price_label_enc_pred="price_label_enc_pred",
-            **{name: f"round({name}, 4)" for name in PROBABILITY_COLUMNS},
-            price_score=f"round(100 * {PROBABILITY_COLUMNS[FAIR_PRICED]}, 1)",
+            price_label_pred=class_name(PREDICTED),
+            price_label_enc_pred=PREDICTED,
+            **{name: rounded(name, 4) for name in PROBABILITY_COLUMNS},
+            price_score=rounded(PRICE_SCORE, 1),
         ),
     )
 
 
 def rule_based_predictions(labelled: DataFrame) -> DataFrame:
-    """Predictions to serve while there is no model: fixed probabilities around the rule's own label."""
+    """Predictions to serve while there is no model: fixed probabilities around each ``price_label``."""
     whole = OWN_CLASS_WEIGHT + 2 * OTHER_CLASS_WEIGHT
-    predicted = or_fair("price_label_enc")
-
-    def chance(number: int, scale: int, digits: int) -> str:
-        own, other = (round(scale * weight / whole, digits) for weight in (OWN_CLASS_WEIGHT, OTHER_CLASS_WEIGHT))
-        return f"IF({predicted} = {number}, {literal(own)}, {literal(other)})"
-
-    return labelled.select(
-        "listing_id",
-        *named(
-            price_label_pred=class_name(predicted),
-            price_label_enc_pred=predicted,
-            **{name: chance(number, 1, 4) for number, name in enumerate(PROBABILITY_COLUMNS)},
-            price_score=chance(FAIR_PRICED, 100, 1),
-        ),
-    )
+    own, other = literal(OWN_CLASS_WEIGHT / whole), literal(OTHER_CLASS_WEIGHT / whole)
+    numbers = {name: number for number, name in enumerate(PRICE_CLASSES)}
+    predicted = derive(labelled, **{PREDICTED: translate("price_label", numbers, FAIR_PRICED)})
+    chances = {name: f"IF({PREDICTED} = {number}, {own}, {other})" for number, name in enumerate(PROBABILITY_COLUMNS)}
+    return as_predictions(derive(predicted, **chances))
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:

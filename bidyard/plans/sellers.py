@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.operators.joins import Lookup, total_bytes
 from bidyard.operators.quantiles import Quantile, overall_quantiles
-from bidyard.runtime import checkpoint
+from bidyard.runtime import measured_checkpoint
 from bidyard.sources.schemas import SELLER
 
 log = logging.getLogger(__name__)
@@ -45,19 +45,19 @@ def match_profiles(per_seller: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def complete_profiles(
-    activity: DataFrame, keys: Sequence[str], listing_count: str, sellers: DataFrame, fill: Sequence[str] = MEDIAN_FILLED
+    activity: DataFrame, keys: Sequence[str], sellers: DataFrame, fill: Sequence[str] = MEDIAN_FILLED
 ) -> SellerProfiles:
     """Add profiles to ``activity``, giving the gaps in ``fill`` the median over all listings.
 
-    A row of ``activity`` stands for ``listing_count`` listings and weighs that much in the medians.
+    A row of ``activity`` stands for ``_listings`` listings and weighs that much in the medians.
     """
     matched = match_profiles(activity, sellers)
-    stored, seen = checkpoint(
-        matched, size=total_bytes(matched), unknown=f"coalesce(sum(IF(seller_known, 0, {listing_count})), 0)"
+    stored, seen = measured_checkpoint(
+        matched, size=total_bytes(matched), unknown="coalesce(sum(IF(seller_known, 0, _listings)), 0)"
     )
     if seen["unknown"]:
         log.warning("%d listings have no known seller", seen["unknown"])
-    medians = overall_quantiles(stored, {name: Quantile(name) for name in fill}, weight=listing_count)
+    medians = overall_quantiles(stored, {name: Quantile(name) for name in fill}, weight="_listings")
     filled = derive(stored, **{name: f"coalesce({name}, {literal(value)})" for name, value in medians.items()})
     return SellerProfiles(Lookup(filled.drop("seller_known"), tuple(keys), seen["size"]), seen["unknown"])
 
@@ -65,4 +65,4 @@ def complete_profiles(
 def seller_profiles(listings: DataFrame, sellers: DataFrame) -> SellerProfiles:
     """Profiles for the sellers of ``listings``, with defaults where the seller or a value is unknown."""
     activity = listings.groupBy("seller_id").agg(*named(_listings="count(*)"))
-    return complete_profiles(activity, ["seller_id"], "_listings", sellers)
+    return complete_profiles(activity, ["seller_id"], sellers)

@@ -1,14 +1,17 @@
-"""How the market moves over time, and what seller verification is worth."""
+"""How the market moves over time and across regions, and what seller verification is worth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bidyard.functions.formulas import derive
-from bidyard.functions.listing import IS_SOLD, SHARE_SOLD
+from bidyard.functions.formulas import derive, literal
+from bidyard.functions.listing import IS_SOLD, SHARE_SOLD, TOTAL_ENGAGEMENT
 from bidyard.operators.grouping import summarize
 from bidyard.operators.quantiles import Quantile
+from bidyard.operators.ranking import with_rank
 from bidyard.plans.sellers import match_profiles
+from bidyard.runtime import measured_checkpoint
 
 
 def weekly_trend(listings: DataFrame) -> DataFrame:
@@ -61,3 +64,26 @@ def verified_seller_conversion(listings: DataFrame, sellers: DataFrame) -> DataF
     )
     unverified_rate = "max(IF(verified, NULL, sold_rate)) OVER (PARTITION BY seller_type)"
     return derive(groups, sold_rate_lift=f"IF(verified, try_divide(sold_rate, {unverified_rate}), NULL)")
+
+
+def expansion_priorities(listings: DataFrame) -> DataFrame:
+    """Named regions by their share of all buyer interest, which rewards both volume and active buyers.
+
+    ``demand_index`` is that share over the region's share of the listings: above 1, supply is short.
+    """
+    regions = summarize(
+        listings.where("region != ''"),
+        ["region"],
+        listing_count="count(*)",
+        seller_count="count(DISTINCT seller_id)",
+        sold_rate=SHARE_SOLD,
+        engagement=f"sum(double({TOTAL_ENGAGEMENT}))",
+    )
+    stored, market = measured_checkpoint(regions, listings="sum(listing_count)", engagement="sum(engagement)")
+    demand_share = f"try_divide(engagement, {literal(market['engagement'])})"
+    shares = derive(
+        stored,
+        demand_share=demand_share,
+        demand_index=f"{demand_share} / (listing_count / {literal(market['listings'])})",
+    )
+    return with_rank(shares, "priority", [F.desc("engagement"), "region"]).drop("engagement")

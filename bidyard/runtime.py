@@ -6,12 +6,12 @@ executor costs a re-read and never the job.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -22,12 +22,14 @@ from pyspark.sql.types import StructType
 
 from bidyard.errors import BidyardError
 from bidyard.functions.formulas import named
+from bidyard.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.bidyard.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 200_000
+BROADCAST_BYTES = "spark.bidyard.broadcastBytes"
+DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -37,20 +39,20 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return int(amount) * _BYTE_UNITS[unit]
+    """The most bytes that a measured table may have to be broadcast; negative if the session forbids it."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. Only a session on one machine may go without naming it."""
     context = spark.sparkContext
     with _checkpoint_dir_lock:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise BidyardError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="bidyard-")
         if in_use is None:
@@ -58,33 +60,57 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/bidyard/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` reliably and evaluate the aggregates ``measures`` in the same pass."""
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller has ``chosen`` for a job's outputs, else a new one in the shared folder."""
+    return chosen.rstrip("/") if chosen else _unused_path(spark, "output")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path for intermediate files, inside a new folder that goes when the application ends."""
+    folder = _unused_path(spark, "scratch")
+    files.make_temporary_folder(spark, folder)
+    return f"{folder}/data"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and keep it in the shared folder."""
     shared_folder(frame.sparkSession)
-    if not measures:
-        return frame.checkpoint(), {}
+    return frame.checkpoint()
+
+
+def measured_checkpoint(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame`` and evaluate ``aggregates`` over its rows in the same pass."""
     observation = Observation()
-    stored = frame.observe(observation, *named(**measures)).checkpoint()
+    stored = checkpoint(frame.observe(observation, *named(**aggregates)))
     return stored, observation.get
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Store a large intermediate result as Parquet, so that later passes read only their columns."""
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
+    path = scratch_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def spread(frame: DataFrame) -> DataFrame:
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the passes of an iterative fit. Its lineage stays, so lost blocks are rebuilt."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; large inputs pass unchanged."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

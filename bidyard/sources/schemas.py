@@ -1,8 +1,9 @@
-"""Column names and types of the marketplace's input tables."""
+"""Column names and types of the marketplace's input and serving tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 LISTING = {
     "listing_id": "string",
@@ -36,6 +37,88 @@ SELLER = {
 FEED_LINE = {"line_no": "bigint", **dict.fromkeys(LISTING, "string")}
 
 
+class ServingTable(NamedTuple):
+    """A table's typed ``columns``, those ``required`` beside its key, and the ``stamp`` for the load time.
+
+    An ``optional`` table is skipped by a load whose input lacks the columns for it.
+    """
+
+    columns: Mapping[str, str]
+    required: tuple[str, ...] = ()
+    stamp: str | None = None
+    optional: bool = False
+
+    @property
+    def key(self) -> str:
+        """The primary key."""
+        return next(iter(self.columns))
+
+
+SERVING_TABLES = {
+    "sellers": ServingTable(SELLER, required=("seller_type",)),
+    "listings": ServingTable(
+        {**LISTING, "age_years": "double", "price_band": "string", "list_year": "int", "list_month": "int"},
+        required=("seller_id", "category", "asking_price"),
+    ),
+    "listing_features": ServingTable(
+        {
+            "listing_id": "string",
+            "price_vs_cat_median": "double",
+            "price_vs_cond_median": "double",
+            "price_zscore_cat": "double",
+            "log_asking_price": "double",
+            "hours_per_year": "double",
+            "hours_vs_cat_median": "double",
+            "total_engagement": "bigint",
+            "bid_rate": "double",
+            "inquiry_rate": "double",
+            "condition_score": "int",
+            "seller_listing_count": "bigint",
+            "seller_sold_rate": "double",
+            "category_freq": "double",
+            "region_demand_proxy": "double",
+            "price_label": "string",
+        }
+    ),
+    "listing_segments": ServingTable(
+        {"listing_id": "string", "segment_kmeans": "int", "segment_label": "string", "assigned_at": "timestamp"},
+        stamp="assigned_at",
+        optional=True,
+    ),
+    "listing_predictions": ServingTable(
+        {
+            "listing_id": "string",
+            "price_label_pred": "string",
+            "price_label_enc_pred": "int",
+            "prob_underpriced": "double",
+            "prob_fair_priced": "double",
+            "prob_overpriced": "double",
+            "price_score": "double",
+            "predicted_at": "timestamp",
+        },
+        stamp="predicted_at",
+        optional=True,
+    ),
+    "segment_summaries": ServingTable(
+        {
+            "segment_id": "int",
+            "segment_name": "string",
+            "listing_count": "bigint",
+            "avg_asking_price": "double",
+            "median_asking_price": "double",
+            "avg_age_years": "double",
+            "avg_condition_score": "double",
+            "avg_engagement": "double",
+            "avg_sold_rate": "double",
+            "avg_days_on_market": "double",
+            "updated_at": "timestamp",
+        },
+        stamp="updated_at",
+        optional=True,
+    ),
+}
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -8,7 +8,9 @@ table it reads.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,13 +89,20 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
 
 
 def publish_json(report: DataFrame, path: str) -> None:
-    """Publish a short report as one file with a JSON document per row."""
-    _write_version(report.coalesce(1), path, "json", ignoreNullFields="false", timeZone="UTC")
+    """Publish a report as a JSON document per row, with times in UTC."""
+    _write_version(report, path, "json", ignoreNullFields="false", timeZone="UTC")
 
 
-def publish_csv(report: DataFrame, path: str) -> None:
-    """Publish a short report as one CSV file with a header."""
-    _write_version(report.coalesce(1), path, "csv", header="true", escape='"')
+def publish_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], path: str) -> None:
+    """Publish a job's own few figures in the form of ``publish_json``, without running a Spark job."""
+    version = next_version(spark, path)
+    files.write_text(spark, f"{version}/records.json", "".join(f"{json.dumps(record)}\n" for record in records))
+    mark_complete(spark, version)
+
+
+def publish_csv(report: DataFrame, path: str, order: str) -> None:
+    """Publish a report as CSV with a header, sorted by the column ``order``."""
+    _write_version(report.orderBy(order), path, "csv", header="true", escape='"')
 
 
 def _write_version(frame: DataFrame, path: str, file_format: str, **options: str) -> str:
