@@ -1 +1 @@
-"""Fitting, applying and judging the segment and price models."""
+"""Models and their measures: segments, price classes, time to sale and recommended prices."""
