@@ -1 +1 @@
-"""Batch jobs: they run the plans, store the results and report what they did."""
+"""Jobs that read inputs, run the plans and models, and publish their outputs under one folder."""

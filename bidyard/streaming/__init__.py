@@ -1 +1 @@
-"""Restartable Structured Streaming jobs over the raw listing feed."""
+"""Structured Streaming jobs over the listing feed. Their results do not depend on batch borders or restarts."""
