@@ -4,3 +4,24 @@ Queries that store something also take ``out_dir``; without it they write to a n
 ``spark.checkpoint.dir``. Each ``*_sql`` module states the results of its neighbour in plain
 DuckDB SQL, which the tests hold the Spark plans to.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from bidyard.queries import cleaning, exploration, features, insights, models, segments, serving, streams, uploads
+
+TOPICS = (cleaning, uploads, features, exploration, insights, segments, models, serving, streams)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    return {
+        name: query
+        for topic in TOPICS
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
+    }
