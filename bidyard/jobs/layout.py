@@ -12,6 +12,7 @@ MERGED_LISTINGS = "listings"
 MERGED_SELLERS = "sellers"
 UPLOADED_LISTINGS = "listings_uploaded"
 QUARANTINE = "quarantine"
+QUERY_RESULTS = "results"
 
 SEGMENT_MODEL = "models/segments"
 PRICE_MODEL = "models/price_trees"
