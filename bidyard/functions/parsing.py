@@ -33,20 +33,14 @@ def to_flag(text: str) -> str:
     )
 
 
-def csv_fields(line: str, width: int) -> str:
-    """The still quoted fields of a line with exactly ``width`` well-formed fields, otherwise null."""
-    whole_line = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z"
-    return (
-        f"CASE WHEN NOT {line} RLIKE r'{whole_line}' THEN NULL"
-        f""" WHEN contains({line}, '"') THEN regexp_extract_all({line} || ',', r'({_CSV_FIELD}),')"""
-        f" ELSE split({line}, ',') END"
-    )
+def is_csv_record(line: str, width: int) -> str:
+    """Whether a line is exactly ``width`` fields, each free of commas and quotes or wholly quoted."""
+    return rf"({line} RLIKE r'\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z')"
 
 
-def csv_value(field: str) -> str:
-    """The text of one CSV field without its quoting; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return (
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL"""
-        f""" WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-    )
+def csv_fields(record: str) -> str:
+    """The fields of a well-formed record, without their quoting."""
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    quoted_fields = f"regexp_extract_all({record} || ',', r'({_CSV_FIELD}),')"
+    unquoted = f"""transform({quoted_fields}, field -> IF(startswith(field, '"'), {inner}, field))"""
+    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""

@@ -13,14 +13,14 @@ from bidyard.jobs import layout
 from bidyard.operators.upsert import upsert
 from bidyard.plans.feed import latest_listings, rejected_lines
 from bidyard.plans.uploads import MALFORMED, latest_profiles, parse_listing_lines, parse_seller_lines
-from bidyard.runtime import concurrently
+from bidyard.runtime import concurrently, spread
 from bidyard.sources.schemas import FEED_LINE, LISTING, SELLER
 from bidyard.sources.tables import is_published, publish, read_table, require_columns
 
 
 def take_listing_files(lines: DataFrame, out_dir: str) -> DataFrame:
     """Publish the typed rows of uploaded listing files, and return every line with its ``status``."""
-    parsed = parse_listing_lines(lines)
+    parsed = parse_listing_lines(spread(lines))
     typed, damaged = concurrently(
         lines.sparkSession,
         lambda: publish(

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bidyard.functions.formulas import at_most, derive, literal, named, translate
+from bidyard.functions.formulas import at_most, clip, derive, literal, named
 from bidyard.operators.grouping import totals
 from bidyard.operators.joins import Lookup, attach
 from bidyard.operators.quantiles import Quantile, overall_quantiles
@@ -112,17 +113,30 @@ def kernel_density(rows: DataFrame, key: str, value: str, points: int, row_id: s
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient of each pair of columns, over the rows that have both values.
 
-    It is null where a side is constant; Spark's ``corr`` would raise there in ANSI mode.
+    It is null where a side is constant; Spark's ``corr`` would raise there in ANSI mode. Rows are summed
+    once per pattern of missing values rather than once per pair, about the columns' means to keep precision.
     """
-    stacked = ", ".join(f"{index}, double({x}), double({y})" for index, (x, y) in enumerate(pairs))
-    both_known = rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)").dropna()
-    every_pair = rows.sparkSession.range(0, len(pairs), 1, 1).selectExpr("int(id)", "double(NULL)", "double(NULL)")
-    coefficient = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
-    measured = both_known.union(every_pair).groupBy("pair").agg(
-        *named(pair_count="count(x)", correlation=f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL)")
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    means = totals(rows, **{name: f"avg(double({name}))" for name in columns})
+    centred = rows.select(*named(**{name: f"double({name}) - {literal(means[name] or 0.0)}" for name in columns}))
+
+    def sums(x: str, y: str) -> str:
+        sides = (f"sum({name}), sum({name} * {name}), min({name}), max({name})" for name in (x, y))
+        return f"struct({literal(x)}, {literal(y)}, count(*), sum({x} * {y}), {', '.join(sides)})"
+
+    pattern = " + ".join(f"IF({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(columns))
+    # One row without values makes every pair appear, also for an empty table.
+    padded = centred.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+    patterns = padded.groupBy(F.expr(pattern)).agg(*named(sums=f"array({', '.join(sums(*pair) for pair in pairs)})"))
+    parts = patterns.selectExpr(
+        "inline(sums) AS (variable_x, variable_y, n, xy, x, xx, x_low, x_high, y, yy, y_low, y_high)"
     )
-    names = named(
-        variable_x=translate("pair", {index: x for index, (x, _) in enumerate(pairs)}),
-        variable_y=translate("pair", {index: y for index, (_, y) in enumerate(pairs)}),
+
+    both = "FILTER (WHERE xy IS NOT NULL)"
+    whole = parts.groupBy("variable_x", "variable_y").agg(
+        *named(**{name: f"sum({name}) {both}" for name in ("n", "xy", "x", "xx", "y", "yy")}),
+        *named(varies=f"min(x_low) {both} < max(x_high) {both} AND min(y_low) {both} < max(y_high) {both}"),
     )
-    return measured.select(*names, "pair_count", "correlation")
+    coefficient = "try_divide(xy - x * y / n, sqrt(xx - x * x / n) * sqrt(yy - y * y / n))"
+    figures = named(pair_count="coalesce(n, 0)", correlation=f"IF(varies, {clip(coefficient, '-1D', '1D')}, NULL)")
+    return whole.select("variable_x", "variable_y", *figures)

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import named
 from bidyard.operators.joins import Lookup
@@ -25,7 +26,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], position: str, **aggregat
 
 def _pick(rows: DataFrame, keys: Sequence[str], choose: str, position: str, aggregates: Mapping[str, str]) -> DataFrame:
     cells = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    picked = rows.groupBy(*keys).agg(*named(_row=f"{choose}(struct({cells}), {position})", **aggregates))
+    # Picking whole rows sorts by key. Ids share their first bytes, so a hash in front speeds that up.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    picked = groups.agg(*named(_row=f"{choose}(struct({cells}), {position})", **aggregates))
     return picked.select(*keys, "_row.*", *aggregates)
 
 

@@ -35,6 +35,10 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
+    def for_join(self) -> DataFrame:
+        """The table for a join whose other side has no hot keys, broadcast only if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+
 
 def total_bytes(frame: DataFrame) -> str:
     """An aggregate for the in-memory size of a flat table: a word per cell, plus its text."""
@@ -82,9 +86,10 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_id: s
     def with_salt(frame: DataFrame, salt: str) -> DataFrame:
         hashed = frame.withColumn("_key_hash", F.xxhash64(*lookup.keys))
         marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
-        return derive(marked, _salt=salt).drop("_key_hash", "_salts")
+        return derive(marked, _salt=salt).drop("_salts")
 
     left = with_salt(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1L))")
     right = with_salt(lookup.table, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
-    # The hint keeps a low size estimate from broadcasting what was measured to be large.
-    return left.join(right.hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")
+    # The hint keeps a low size estimate from broadcasting what was measured to be large. The hash leads the
+    # keys because ids share their first bytes, which are all that Spark's sort compares cheaply.
+    return left.join(right.hint("merge"), ["_key_hash", "_salt", *lookup.keys], "left").drop("_key_hash", "_salt")

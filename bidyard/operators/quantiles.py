@@ -22,7 +22,7 @@ from bidyard.runtime import measured_checkpoint, rows_per_task
 
 # The first cells are 1.6% wide on a log scale: nothing need be known of the values beforehand,
 # and all doubles fit into fewer than 190,000 of them. Later ones divide a cell evenly.
-_LOG_CELL = "coalesce(floor(signum(_value) * (ln(abs(_value)) + 746) * 64), 0)"
+_LOG_CELL = "int(signum(_value) * (least(ln(abs(_value)), 711) + 746) * 64)"
 _FINER_CELL = "coalesce(floor(1024 * try_divide(_value - _low, _high - _low)), 0)"
 _CELL_CONTENT = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
 
@@ -55,16 +55,17 @@ def quantile_table(
     """One row per group, with a column for each wanted quantile.
 
     Quantile q of n values lies at position q * (n - 1) and is interpolated linearly. A row counts
-    ``weight`` times. Null values are skipped, and a row with a null key belongs to no group.
+    ``weight`` times. Null and NaN are skipped, and a row with a null key belongs to no group.
     ``rows`` is read more than once and must give the same values each time.
     """
     measures = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
     group = [*keys, "_measure"]
     values = _stack(rows, keys, measures, weight)
 
+    limit = rows_per_task(rows.sparkSession)
     cells, fullest = _holding_ranks(_first_cells(values, group), group, wanted)
-    while fullest > rows_per_task(rows.sparkSession):
-        cells, fullest = _holding_ranks(_finer_cells(_inside(values, cells), group), group, wanted)
+    while fullest > limit:
+        cells, fullest = _holding_ranks(_finer_cells(_inside(values, cells), group, limit), group, wanted)
 
     if fullest:
         ranked = _sort_cells(_inside(values, cells), group)
@@ -76,9 +77,9 @@ def quantile_table(
 
 def _stack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str) -> DataFrame:
     """One row per known value, so that all measures share each scan."""
-    numbered = ", ".join(f"{number}, double({measure})" for number, measure in enumerate(measures))
-    stacked = rows.selectExpr(*keys, f"{weight} AS _weight", f"stack({len(measures)}, {numbered}) AS (_measure, _value)")
-    known = stacked.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "_value"]))
+    doubles = ", ".join(f"double({measure})" for measure in measures)
+    stacked = rows.selectExpr(*keys, f"{weight} AS _weight", f"posexplode(array({doubles})) AS (_measure, _value)")
+    known = stacked.where(" AND ".join(["NOT isnan(_value)", *(f"{name} IS NOT NULL" for name in [*keys, "_value"])]))
     return derive(known, _cell=_LOG_CELL)
 
 
@@ -90,9 +91,9 @@ def _first_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
     return values.groupBy(*group, "_cell").agg(*named(**_CELL_CONTENT, _start=start, _total=total))
 
 
-def _finer_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The same for the parts of the cells that ``values`` lie in."""
-    dealt = derive(values, _part=_FINER_CELL).withColumnRenamed("_start", "_parent")
+def _finer_cells(values: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+    """The same for the parts of the cells that ``values`` lie in. One within ``limit`` falls into single values."""
+    dealt = derive(values, _part=f"IF(_size > {limit}, {_FINER_CELL}, _value)").withColumnRenamed("_start", "_parent")
     start = f"_parent + sum(sum(_weight)) OVER (PARTITION BY {', '.join(group)}, _parent ORDER BY _part) - sum(_weight)"
     parts = dealt.groupBy(*group, "_cell", "_total", "_parent", "_part").agg(*named(**_CELL_CONTENT, _start=start))
     return parts.drop("_parent", "_part")

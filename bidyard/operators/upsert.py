@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bidyard.functions.formulas import named
+from bidyard.functions.formulas import derive
+from bidyard.operators.joins import Lookup
+from bidyard.runtime import materialize
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let each row of ``changes`` replace the whole stored row with its key, or be added.
 
     Both sides must hold a key at most once. ``change`` tells what became of each resulting row:
-    'inserted', 'updated' or 'kept'.
+    'inserted', 'updated' or 'kept'. While the changed keys are few enough to broadcast, the stored
+    rows are not shuffled.
     """
-    cells = [name for name in stored.columns if name != key]
-    old = stored.select(key, *cells, *named(_stored="true"))
-    new = changes.select(key, *named(**{f"_new_{name}": name for name in cells}, _sent="true"))
-    return old.join(new, key, "full").select(
-        key,
-        *named(
-            **{name: f"IF(_sent, _new_{name}, {name})" for name in cells},
-            change="CASE WHEN _sent AND _stored THEN 'updated' WHEN _sent THEN 'inserted' ELSE 'kept' END",
-        ),
-    )
+    sent = materialize(changes.select(*stored.columns))
+    sent_keys = Lookup.store(sent.select(key), [key]).for_join()
+    kept = derive(stored.join(sent_keys, key, "left_anti"), change="'kept'")
+    replaced = derive(stored.select(key).join(sent_keys, key, "left_semi"), change="'updated'")
+    return kept.unionByName(derive(sent.join(replaced, key, "left"), change="coalesce(change, 'inserted')"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from bidyard.functions.formulas import derive, literal, named, steady_mean
+from bidyard.functions.formulas import derive, literal, named
 from bidyard.functions.listing import with_age
 from bidyard.functions.pricing import TARGET, or_fair
 from bidyard.operators.grouping import totals
@@ -107,20 +107,18 @@ class Scaler:
 
     @classmethod
     def learn(cls, matrix: DataFrame, features: Sequence[str]) -> Scaler:
-        """Scale by the population standard deviation; a constant feature becomes 0."""
-        moments = {
-            name: f"array({steady_mean(name)}, IF(min({name}) < max({name}), stddev_pop({name}), 1))"
-            for name in features
-        }
+        """Scale by the population standard deviation. A constant feature gets the scale 0."""
+        moments = {name: f"array(try_divide(sum({name}), count(*)), stddev_pop({name}))" for name in features}
         found = totals(matrix, **moments)
-        return cls(
-            {name: mean or 0.0 for name, (mean, _) in found.items()},
-            {name: scale or 1.0 for name, (_, scale) in found.items()},
-        )
+        means = {name: mean or 0.0 for name, (mean, _) in found.items()}
+        # Rounding leaves a trace of deviation even in equal values.
+        noise = {name: 1e-12 * abs(mean) for name, mean in means.items()}
+        return cls(means, {name: scale if (scale or 0.0) > noise[name] else 0.0 for name, (_, scale) in found.items()})
 
     def standardised(self, feature: str, value: str) -> str:
-        """The formula ``value`` in the standard units of ``feature``."""
-        return f"({value} - {literal(self.means[feature])}) / {literal(self.scales[feature])}"
+        """The formula ``value`` in the standard units of ``feature``; 0 for a constant feature."""
+        scale = self.scales[feature]
+        return f"({value} - {literal(self.means[feature])}) * {literal(1 / scale)}" if scale else "0D"
 
     def apply(self, matrix: DataFrame) -> DataFrame:
         """Standardise the features of a matrix in place."""
