@@ -39,6 +39,14 @@ class Quantile(NamedTuple):
         return f"({literal(float(self.fraction))} * (_total - 1))"
 
 
+class _Cells(NamedTuple):
+    """Stored cells, the size of the ``fullest`` among those with unequal values, and a bound on all ``values``."""
+
+    lookup: Lookup
+    fullest: int
+    values: int
+
+
 def group_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> Lookup:
     """The result of ``quantile_table``, stored for joining back to rows."""
     return Lookup.store(quantile_table(rows, keys, wanted), keys)
@@ -63,14 +71,14 @@ def quantile_table(
     values = _stack(rows, keys, measures, weight)
 
     limit = rows_per_task(rows.sparkSession)
-    cells, fullest = _holding_ranks(_first_cells(values, group), group, wanted)
-    while fullest > limit:
-        cells, fullest = _holding_ranks(_finer_cells(_inside(values, cells), group, limit), group, wanted)
+    cells = _holding_ranks(_first_cells(values, group), group, wanted)
+    while cells.fullest > limit:
+        cells = _holding_ranks(_finer_cells(_inside(values, cells.lookup), group, limit), group, wanted)
 
-    if fullest:
-        ranked = _sort_cells(_inside(values, cells), group)
+    if cells.fullest:
+        ranked = _sort_cells(_inside(values, cells.lookup), group, in_one_task=cells.values <= limit)
     else:
-        ranked = derive(cells.table, _value="_low", _end="_start + _size")
+        ranked = derive(cells.lookup.table, _value="_low", _end="_start + _size")
     columns = {name: _interpolate(quantile, measures.index(quantile.value)) for name, quantile in wanted.items()}
     return ranked.groupBy(*keys).agg(*named(**columns))
 
@@ -85,26 +93,29 @@ def _stack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight
 
 def _first_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each cell with its content, its first rank (``_start``) and its group's size (``_total``)."""
-    whole_group = f"PARTITION BY {', '.join(group)}"
-    start = f"sum(sum(_weight)) OVER ({whole_group} ORDER BY _cell) - sum(_weight)"
-    total = f"sum(sum(_weight)) OVER ({whole_group})"
-    return values.groupBy(*group, "_cell").agg(*named(**_CELL_CONTENT, _start=start, _total=total))
+    cells = values.groupBy(*group, "_cell").agg(*named(**_CELL_CONTENT))
+    start = f"{_running_sum('_size', group, '_cell')} - _size"
+    return derive(cells, _start=start, _total=_running_sum("_size", group, "_cell", up_to="UNBOUNDED FOLLOWING"))
 
 
 def _finer_cells(values: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
     """The same for the parts of the cells that ``values`` lie in. One within ``limit`` falls into single values."""
-    dealt = derive(values, _part=f"IF(_size > {limit}, {_FINER_CELL}, _value)").withColumnRenamed("_start", "_parent")
-    start = f"_parent + sum(sum(_weight)) OVER (PARTITION BY {', '.join(group)}, _parent ORDER BY _part) - sum(_weight)"
-    parts = dealt.groupBy(*group, "_cell", "_total", "_parent", "_part").agg(*named(**_CELL_CONTENT, _start=start))
-    return parts.drop("_parent", "_part")
+    dealt = derive(values, _part=f"IF(_size > {limit}, {_FINER_CELL}, _value)")
+    parts = dealt.groupBy(*group, "_cell", "_total", "_start", "_part").agg(*named(**_CELL_CONTENT))
+    return derive(parts, _start=f"_start + {_running_sum('_size', [*group, '_start'], '_part')} - _size").drop("_part")
 
 
-def _holding_ranks(cells: DataFrame, group: Sequence[str], wanted: Mapping[str, Quantile]) -> tuple[Lookup, int]:
-    """The cells that hold a wanted rank, and the size of the fullest among those with unequal values."""
+def _holding_ranks(cells: DataFrame, group: Sequence[str], wanted: Mapping[str, Quantile]) -> _Cells:
+    """Store and measure the cells that hold a wanted rank."""
     positions = dict.fromkeys(quantile.position for quantile in wanted.values())
     holding = cells.where(" OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions))
-    stored, seen = measured_checkpoint(holding, size=total_bytes(holding), fullest="max(IF(_low < _high, _size, 0))")
-    return Lookup(stored, (*group, "_cell"), seen["size"]), seen["fullest"] or 0
+    stored, seen = measured_checkpoint(
+        holding,
+        size=total_bytes(holding),
+        fullest="max(IF(_low < _high, _size, 0))",
+        values="sum(IF(_low < _high, _size, 1))",
+    )
+    return _Cells(Lookup(stored, (*group, "_cell"), seen["size"]), seen["fullest"] or 0, seen["values"] or 0)
 
 
 def _inside(values: DataFrame, cells: Lookup) -> DataFrame:
@@ -115,11 +126,19 @@ def _inside(values: DataFrame, cells: Lookup) -> DataFrame:
     return attach(values, cells, row_id="_value").where("_value >= _low AND _value <= _high")
 
 
-def _sort_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each different value with the rank at which its repeats end (``_end``)."""
-    own_cell = f"PARTITION BY {', '.join(group)}, _start ORDER BY _value"
-    counted = values.groupBy(*group, "_start", "_total", "_value")
-    return counted.agg(*named(_end=f"_start + sum(sum(_weight)) OVER ({own_cell})"))
+def _sort_cells(values: DataFrame, group: Sequence[str], in_one_task: bool) -> DataFrame:
+    """Each different value with the rank at which its repeats end (``_end``).
+
+    Where all cells together were counted to fit ``in_one_task``, that spares two shuffles.
+    """
+    counted = values.groupBy(*group, "_start", "_total", "_value").agg(*named(_weight="sum(_weight)"))
+    end = f"_start + {_running_sum('_weight', [*group, '_start'], '_value')}"
+    return derive(counted.coalesce(1) if in_one_task else counted, _end=end)
+
+
+def _running_sum(amount: str, within: Sequence[str], order: str, up_to: str = "CURRENT ROW") -> str:
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    return f"sum({amount}) OVER (PARTITION BY {', '.join(within)} ORDER BY {order} {frame})"
 
 
 def _interpolate(quantile: Quantile, measure: int) -> str:

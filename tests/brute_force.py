@@ -48,4 +48,5 @@ def macro_roc_area(classes, probabilities):
 
 
 def macro_f1(classes, predicted):
-    return np.mean([2 * ((classes == k) & (predicted == k)).sum() / ((classes == k).sum() + (predicted == k).sum()) for k in range(3)])
+    hits = np.bincount(classes[classes == predicted], minlength=3)
+    return np.mean(2 * hits / (np.bincount(classes, minlength=3) + np.bincount(predicted, minlength=3)))

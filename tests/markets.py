@@ -64,9 +64,10 @@ STORED_CELLS = {
     "days_on_market": [-3, 0, 14, 15, 60, 365, 366, None],
     "final_price": [0.0, 7500.0, 21000.0, None, None],
 }
-ODD_NUMBERS = ["3.7", "-3.7", "+18", ".5", "4.2E4", " 12 ", "\t12", "1e999", "99999999999", "$900", "48,500", "NaN", "inf"]
+ODD_NUMBERS = ["3.7", "-3.7", "+18", ".5", "4.2E4", " 12 ", "\t12", "1e999", "99999999999"]
+NO_NUMBERS = ["$900", "48,500", "NaN", "inf"]
 ODD_TEXT = {
-    **{name: ODD_NUMBERS for name, kind in LISTING.items() if kind in ("int", "double")},
+    **{name: ODD_NUMBERS + NO_NUMBERS for name, kind in LISTING.items() if kind in ("int", "double")},
     "category": [" CRANES\t", " dozers", "skid-steer o'loaders", "  "],
     "region": ["north-QUILLON", "CÔTE", "4torq"],
     "list_date": ["2022-02-30", "2022-1-5", " 2022-03-04 ", "2022-03-04T10:00", "soon"],
@@ -99,7 +100,12 @@ def odd_market(size=160, seed=7):
         ("S4", "builder", 0.5, 7, 2.25, True),
         ("S6", "idle", 30.0, 0, 5.0, True),
     ]
-    profiles = ["S1,dealer,4,41,4.4,TRUE", 'S1,"fleet, ""big""",x,3.9,, false \r', "S7,broker,1,2,3,maybe", "S2,,1,2,3,True"]
+    profiles = [
+        "S1,dealer,4,41,4.4,TRUE",
+        'S1,"fleet, ""big""",x,3.9,, false \r',
+        "S7,broker,1,2,3,maybe",
+        "S2,,1,2,3,True",
+    ]
     return {
         "listings": listings,
         "sellers": [dict(zip(SELLER, row, strict=True)) for row in sellers],

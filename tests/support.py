@@ -28,7 +28,7 @@ def run_sql(sql, data_dir):
 
 def assert_same_rows(found, expected):
     """Two Arrow tables have the same columns, types and rows, in any order and up to rounding error."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     for row, wanted in zip(_ordered(found), _ordered(expected), strict=True):
         assert row == {name: _close_to(value) for name, value in wanted.items()}

@@ -14,7 +14,8 @@ def data_dir(request):
 
 @pytest.fixture
 def listings(data_dir):
-    return by_listing(run_sql("SELECT *, year(list_date) || 'Q' || quarter(list_date) AS period FROM listings", data_dir))
+    with_period = "SELECT *, year(list_date) || 'Q' || quarter(list_date) AS list_period FROM listings"
+    return by_listing(run_sql(with_period, data_dir))
 
 
 def test_estimated_quantiles_are_close_in_rank(spark, data_dir, listings):
@@ -41,7 +42,7 @@ def test_estimated_labels_follow_from_a_near_median(spark, data_dir, listings):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, listings):
-    listings = listings.assign(all="all", list_period=listings.period)
+    listings = listings.assign(all="all")
     found = exploration.approx_distinct_counts(spark, data_dir).collect()
     assert len(found) == listings[["all", "category", "region", "list_period"]].nunique().sum()
     for dimension, name, size, sellers, makes in found:
@@ -53,7 +54,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, listings):
 
 def test_the_split_keeps_the_mix_of_price_classes(spark, data_dir):
     found = by_listing(features.stratified_split(spark, data_dir))
-    assert (found.price_label_enc == by_listing(run_sql(STATED_SQL["price_labels"], data_dir)).price_label_enc.fillna(1)).all()
+    labelled = by_listing(run_sql(STATED_SQL["price_labels"], data_dir))
+    assert (found.price_label_enc == labelled.price_label_enc.fillna(1)).all()
     for _, splits in found.groupby("price_label_enc").split:
         for split, share in (("train", 0.7), ("validation", 0.15), ("test", 0.15)):
             assert abs((splits == split).sum() - share * len(splits)) <= 1

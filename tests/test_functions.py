@@ -27,8 +27,8 @@ def check(spark, formula, expected, column="x string"):
 
 def test_numbers_are_read_strictly(spark):
     readable = {"+18": 18.0, ".5": 0.5, "5.": 5.0, "4.2E4": 42000.0, " -3.7 ": -3.7, "007": 7.0, "1e-999": 0.0}
-    unreadable = ["$900", "48,500", "NaN", "inf", "Infinity", "12500d", "0x10", "1e999", "\t5", "5\n", "٣", ".", "", None]
-    check(spark, to_number("x"), readable | dict.fromkeys(unreadable))
+    unreadable = ["$900", "48,500", "NaN", "inf", "Infinity", "12500d", "0x10", "1e999", "\t5", "5\n", "٣", ".", ""]
+    check(spark, to_number("x"), readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_integers_are_cut_toward_zero_within_32_bits(spark):
@@ -67,7 +67,8 @@ def test_damaged_csv_lines_are_not_records(spark):
 def test_bins_include_their_upper_end(spark):
     bands = {0.0: None, 10000.0: "<$10K", 10000.01: "$10K–$30K", 1e6: ">$150K", 1e6 + 1: None, None: None}
     check(spark, PRICE_BAND, bands, "asking_price double")
-    check(spark, AGE_BUCKET, {-1.0: None, 0.0: "0-3yr", 18.0: "13-18yr", 19.0: "18+yr", 101.0: None}, "age_years double")
+    buckets = {-1.0: None, 0.0: "0-3yr", 18.0: "13-18yr", 19.0: "18+yr", 101.0: None}
+    check(spark, AGE_BUCKET, buckets, "age_years double")
     check(spark, price_class("x"), {0.8: 0, 0.8000001: 1, 1.2: 1, 1.2000001: 2, None: None}, "x double")
 
 

@@ -130,7 +130,9 @@ def test_a_load_that_breaks_a_rule_writes_nothing(spark, feature_table, sellers,
     assert not snapshot(tmp_path)
 
 
-def test_a_stopped_load_serves_nothing_and_finishes_on_restart(spark, feature_table, sellers, tmp_path, monkeypatch, caplog):
+def test_a_stopped_load_serves_nothing_and_finishes_on_restart(
+    spark, feature_table, sellers, tmp_path, monkeypatch, caplog
+):
     target = Store(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(store, "rule_based_predictions", stop)
@@ -202,8 +204,9 @@ def test_merging_again_changes_no_value_and_no_input(spark, odd_dir, tmp_path, n
 def test_a_stopped_merge_leaves_the_whole_old_table(spark, odd_dir, tmp_path):
     feed, listings = read_input(spark, odd_dir, "raw_listings"), read_input(spark, odd_dir, "listings")
     merging.merge_feed(feed, listings, str(tmp_path))
+    failing = derive(feed, make="IF(line_no > 500, raise_error('stopped'), 'New')")
     with pytest.raises(Exception, match="stopped"):
-        merging.merge_feed(derive(feed, make="IF(line_no > 500, raise_error('stopped'), 'New')"), listings, str(tmp_path))
+        merging.merge_feed(failing, listings, str(tmp_path))
     assert_matches_sql(read_table(spark, f"{tmp_path}/{layout.MERGED_LISTINGS}"), "upsert_listings", odd_dir)
 
 

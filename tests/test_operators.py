@@ -21,7 +21,8 @@ FRACTIONS = (0, 0.005, 0.25, 0.5, 0.995, 1)
 
 
 def grouped(spark, groups):
-    return local_frame(spark, [(key, value) for key, values in groups.items() for value in values], "k string, v double")
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    return local_frame(spark, rows, "k string, v double")
 
 
 def numbered(spark, count, *columns):
@@ -137,7 +138,8 @@ def test_a_sample_is_exact_uniform_and_repeatable(spark):
 
 @pytest.mark.parametrize("values", [[0.0, 1.0, 2.0, 2.0, 7.9, 8.0], [3.0, 3.0]])
 def test_histograms_agree_with_numpy(spark, values):
-    found = histograms(grouped(spark, {"a": [*values, None]}), {"v": Histogram("v", 8)}, "size").orderBy("bin").collect()
+    rows = grouped(spark, {"a": [*values, None]})
+    found = histograms(rows, {"v": Histogram("v", 8)}, "size").orderBy("bin").collect()
     counts, edges = np.histogram(values, 8)
     assert [row.size for row in found] == counts.tolist()
     assert [row.bin_start for row in found] == pytest.approx(edges[:-1])

@@ -97,7 +97,7 @@ def test_exported_trees_score_as_mllib_does(spark, training_set):
     fitted = GBTClassifier(maxIter=3, maxDepth=4, seed=1).fit(rows)
     trees = TreeTable(sorted(tree_nodes(spark, fitted, 2, training_set.features)))
     both = trees.score(fitted.transform(rows), training_set.features)
-    found = both.select("prob_overpriced", "prob_fair_priced", vector_to_array("probability")[1].alias("own")).toPandas()
+    found = both.select(*PROBABILITY_COLUMNS, vector_to_array("probability")[1].alias("own")).toPandas()
     share = found.prob_overpriced / (found.prob_overpriced + found.prob_fair_priced)
     assert share.to_numpy() == pytest.approx(found.own.to_numpy(), abs=1e-9)
 
@@ -136,9 +136,9 @@ def test_a_missing_model_is_a_clear_error(spark, tmp_path, query):
 
 
 def test_logged_metrics_read_back_rounded(spark, odd_dir, tmp_path):
-    exact = {row.model_name: row.f1_macro for row in models.compare_logged_models(spark, odd_dir, str(tmp_path)).collect()}
+    exact = models.compare_logged_models(spark, odd_dir, str(tmp_path)).collect()
     stored = {row.model_name: row.f1_macro for row in training.read_logged_metrics(spark, str(tmp_path)).collect()}
-    assert stored == {name: round(f1, 4) for name, f1 in exact.items()}
+    assert stored == {row.model_name: round(row.f1_macro, 4) for row in exact}
 
 
 def test_certain_predictions_can_be_counted_in_the_last_bin(spark):
@@ -170,7 +170,7 @@ def test_recommendations_ignore_asking_prices_and_test_sales(spark, sample_dir):
     marked = listings.join(first.select("listing_id", "split"), "listing_id")
     tampered = derive(marked, asking_price="1D", final_price="IF(split = 'test', 9, 1) * final_price").drop("split")
     second = regression.recommend_prices(tampered)
-    assert by_listing(second).recommended_price.to_numpy() == pytest.approx(by_listing(first).recommended_price, rel=1e-5)
+    assert by_listing(second).recommended_price.equals(by_listing(first).recommended_price)
 
 
 @pytest.mark.parametrize(
