@@ -25,10 +25,19 @@ PEER_RATIO = "try_divide(asking_price, peer_median)"
 
 def price_class(ratio: str) -> str:
     """The class number for a price-to-peer ratio; null for a null ratio."""
+    return _by_ratio(ratio, UNDERPRICED, FAIR_PRICED, OVERPRICED)
+
+
+def price_label(ratio: str) -> str:
+    """The class name for a price-to-peer ratio; null for a null ratio."""
+    return _by_ratio(ratio, *PRICE_CLASSES)
+
+
+def _by_ratio(ratio: str, cheap: int | str, fair: int | str, dear: int | str) -> str:
     return (
-        f"CASE WHEN {ratio} <= {literal(UNDERPRICED_UP_TO)} THEN {UNDERPRICED}"
-        f" WHEN {ratio} <= {literal(FAIR_UP_TO)} THEN {FAIR_PRICED}"
-        f" WHEN {ratio} > {literal(FAIR_UP_TO)} THEN {OVERPRICED} END"
+        f"CASE WHEN {ratio} <= {literal(UNDERPRICED_UP_TO)} THEN {literal(cheap)}"
+        f" WHEN {ratio} <= {literal(FAIR_UP_TO)} THEN {literal(fair)}"
+        f" WHEN {ratio} IS NOT NULL THEN {literal(dear)} END"
     )
 
 

@@ -54,6 +54,8 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str | Quantil
     """Group like ``groupBy(keys).agg(...)``, where a measure may also be an exact ``Quantile``."""
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     plain = {name: measure for name, measure in measures.items() if name not in quantiles}
+    if not plain:
+        return quantile_table(rows, keys, quantiles)
     summary = rows.groupBy(*keys).agg(*named(**plain))
     if quantiles:
         summary = summary.join(quantile_table(rows, keys, quantiles), list(keys), "left")

@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from bidyard.functions.formulas import derive, named
-from bidyard.runtime import broadcast_limit, checkpoint, measured_checkpoint
-
-# A key is split when it would fill more than a quarter of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+from bidyard.runtime import broadcast_limit, checkpoint, measured_checkpoint, shuffle_pieces
 
 
 @dataclass(frozen=True)
@@ -73,7 +70,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Fewer than ``pieces`` keys can each hold over ``1 / pieces`` of the rows, so the result is
     bounded by the number of shuffle partitions, whatever the data.
     """
-    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shuffle_pieces(rows.sparkSession)
     piece_size = rows.count() // pieces + 1
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(size="count(*)"))
     hot = sizes.where(f"size > {piece_size}")

@@ -7,13 +7,12 @@ slices before it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidyard.runtime import checkpoint, measured_checkpoint, rows_per_task
+from bidyard.runtime import checkpoint, measured_checkpoint, rows_per_task, shuffle_pieces
 
 
 def with_running_total(
@@ -24,9 +23,8 @@ def with_running_total(
     ``order`` must tell all rows of a group apart.
     """
     stored, seen = measured_checkpoint(frame, rows="count(*)")
-    slice_count = math.ceil(seen["rows"] / rows_per_task(frame.sparkSession))
-    if slice_count > 1:
-        ranges = stored.repartitionByRange(slice_count, *keys, *order)
+    if seen["rows"] > rows_per_task(frame.sparkSession):
+        ranges = stored.repartitionByRange(shuffle_pieces(frame.sparkSession), *keys, *order)
         # Range borders come from sampling; the checkpoint makes both uses below see the same ones.
         sliced = checkpoint(ranges.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice"))))
         return _continue_across_slices(sliced, name, amount, order, keys).select(*frame.columns, name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.functions.listing import LIST_PERIOD
-from bidyard.functions.pricing import PEER_KEYS, PEER_RATIO, class_name, price_class
+from bidyard.functions.pricing import PEER_KEYS, PEER_RATIO, price_label
 from bidyard.operators.grouping import summarize
 from bidyard.operators.joins import Lookup, attach
 
@@ -29,7 +29,7 @@ def peer_price_quantiles(listings: DataFrame) -> DataFrame:
 def with_estimated_price_labels(listings: DataFrame) -> DataFrame:
     """Add an estimated ``peer_median`` and the ``price_label`` that follows from it."""
     medians = peer_price_quantiles(listings).select(*PEER_KEYS, *named(peer_median="q50"))
-    return derive(attach(listings, Lookup.store(medians, PEER_KEYS)), price_label=class_name(price_class(PEER_RATIO)))
+    return derive(attach(listings, Lookup.store(medians, PEER_KEYS)), price_label=price_label(PEER_RATIO))
 
 
 def distinct_sellers_and_makes(listings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from bidyard.functions.listing import AGE_BUCKET, CONDITION_SCORE, LIST_PERIOD, TOTAL_ENGAGEMENT
-from bidyard.functions.pricing import PEER_RATIO, class_name, price_class
+from bidyard.functions.pricing import PEER_RATIO, price_class, price_label
 
 VINTAGE_AGE = 20
 HIGH_VOLUME_QUANTILE = 0.75
@@ -145,7 +145,7 @@ FEATURES: dict[str, Feature] = {
         complete=True,
     ),
     "price_label": Feature(
-        class_name(price_class(PEER_RATIO)),
+        price_label(PEER_RATIO),
         "underpriced up to 0.8 times the peer median, fair_priced up to 1.2 times, overpriced above.",
         needs=("peer_median",),
     ),

@@ -17,9 +17,9 @@ from bidyard.errors import MissingInputError
 from bidyard.functions.formulas import derive, literal, named, steady_mean
 from bidyard.functions.listing import TOTAL_ENGAGEMENT, with_age
 from bidyard.functions.pricing import PEER_KEYS
-from bidyard.operators.grouping import dense_codes, totals
+from bidyard.operators.grouping import dense_codes, summarize, totals
 from bidyard.operators.joins import Lookup, attach
-from bidyard.operators.quantiles import Quantile, group_quantiles, overall_quantiles
+from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.plans.feature_catalog import ENCODED_COLUMNS, FEATURES, HIGH_VOLUME_QUANTILE
 from bidyard.plans.sellers import MEDIAN_FILLED, PROFILE_COLUMNS, complete_profiles, match_profiles
 from bidyard.runtime import concurrently
@@ -37,16 +37,14 @@ GROUP_STATISTICS = {
         "category_listings": "count(*)",
         "category_mean_price": steady_mean("asking_price"),
         "category_price_deviation": "stddev_samp(asking_price)",
+        "category_median_price": Quantile("asking_price"),
+        "category_median_hours": Quantile("hours_used"),
     },
+    PEER_KEYS: {"peer_median": Quantile("asking_price")},
     ("category", "_quarter"): {"category_quarter_listings": "count(*)"},
     ("region",): {"region_listings": "count(*)", "region_mean_engagement": f"avg({TOTAL_ENGAGEMENT})"},
 }
 
-GROUP_MEDIANS = {
-    ("category",): {"category_median_price": Quantile("asking_price"), "category_median_hours": Quantile("hours_used")},
-    PEER_KEYS: {"peer_median": Quantile("asking_price")},
-}
-
 SELLER_TOTALS = {
     "seller_listings": "count(*)",
     "seller_price_sum": "sum(asking_price)",
@@ -73,10 +71,9 @@ class MarketStatistics:
         # The seller table comes first: if it is too large to broadcast, rows are shuffled while narrow.
         if inputs & {*SELLER_TOTALS, *PROFILE_COLUMNS, "seller_quarter_listings"}:
             actions.append(partial(_seller_statistics, rows, inputs, sellers))
-        for catalog, compute in ((GROUP_MEDIANS, group_quantiles), (GROUP_STATISTICS, _group_statistics)):
-            for keys, statistics in catalog.items():
-                if wanted := _among(statistics, inputs):
-                    actions.append(partial(compute, rows, keys, wanted))
+        for keys, statistics in GROUP_STATISTICS.items():
+            if wanted := _among(statistics, inputs):
+                actions.append(partial(_group_statistics, rows, keys, wanted))
         for column in ENCODED_COLUMNS:
             if f"{column}_code" in inputs:
                 actions.append(partial(_codes, rows, column, sellers))
@@ -114,8 +111,8 @@ def _with_row_keys(listings: DataFrame) -> DataFrame:
     return derive(with_age(listings), _quarter=_QUARTER_KEY)
 
 
-def _group_statistics(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, str]) -> Lookup:
-    return Lookup.store(rows.groupBy(*keys).agg(*named(**statistics)), keys)
+def _group_statistics(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, str | Quantile]) -> Lookup:
+    return Lookup.store(summarize(rows, keys, **statistics), keys)
 
 
 def _codes(rows: DataFrame, column: str, sellers: DataFrame | None) -> Lookup:

@@ -13,20 +13,27 @@ from bidyard.streaming.retraining import RetrainTriggers
 from bidyard.streaming.seller_activity import SellerActivity
 from bidyard.streaming.velocity import CategoryVelocity
 
+# Jobs that take lines in any order work off a backlog in steps. The others need it in one batch, where they
+# put it in line order themselves.
+FILES_PER_BATCH = 1000
+
 
 def stream_ingest_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the feed into a typed table with one row per listing, and quarantine unusable lines."""
-    return ListingIngest(spark, _folder(spark, out_dir, "ingest")).catch_up(_feed(spark, data_dir))
+    job = ListingIngest(spark, _folder(spark, out_dir, "ingest"))
+    return job.catch_up(_feed(spark, data_dir, FILES_PER_BATCH))
 
 
 def stream_category_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a running count of listings per category and quarter, counting late lines but not repeats."""
-    return CategoryVelocity(spark, _folder(spark, out_dir, "velocity")).catch_up(_feed(spark, data_dir))
+    job = CategoryVelocity(spark, _folder(spark, out_dir, "velocity"))
+    return job.catch_up(_feed(spark, data_dir, FILES_PER_BATCH))
 
 
 def stream_seller_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each seller's listing count, mean price and sold rate current while listings are revised."""
-    return SellerActivity(spark, _folder(spark, out_dir, "seller_activity")).catch_up(_feed(spark, data_dir))
+    job = SellerActivity(spark, _folder(spark, out_dir, "seller_activity"))
+    return job.catch_up(_feed(spark, data_dir, FILES_PER_BATCH))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,8 +48,8 @@ def stream_retrain_triggers(spark: SparkSession, data_dir: str, out_dir: str | N
     return job.catch_up(_feed(spark, data_dir))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, input_path(data_dir, "raw_listings"))
+def _feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_feed(spark, input_path(data_dir, "raw_listings"), files_per_batch)
 
 
 def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

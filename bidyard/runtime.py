@@ -38,6 +38,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_pieces(spark: SparkSession) -> int:
+    """Into how many equal pieces a table is cut to spread it evenly: a few for each shuffle partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a measured table may have to be broadcast; negative if the session forbids it."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

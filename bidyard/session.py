@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs run many short plans of the same shape; a larger cache spares recompiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods; Spark's fallback for such a stage is faster than that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

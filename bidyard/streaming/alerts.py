@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.functions.formulas import derive
-from bidyard.functions.pricing import FAIR_PRICED, PEER_KEYS, PEER_RATIO, class_name, price_class
+from bidyard.functions.pricing import FAIR_PRICED, PEER_KEYS, PEER_RATIO, PRICE_CLASSES, price_label
 from bidyard.operators.joins import attach
 from bidyard.operators.quantiles import Quantile, group_quantiles
 from bidyard.plans.feed import tidy_labels, type_listings
@@ -30,8 +30,8 @@ class PriceAlerts(FeedJob):
         """The alerts that were not raised before. Peer medians are fixed when the stream starts."""
         medians = group_quantiles(self.listings, PEER_KEYS, {"peer_median": Quantile("asking_price")})
         offers = tidy_labels(type_listings(feed), PEER_KEYS).where("listing_id IS NOT NULL AND sold = 0")
-        classed = derive(attach(offers, medians, keyed_like=self.listings), price_class=price_class(PEER_RATIO))
-        flagged = derive(classed.where(f"price_class != {FAIR_PRICED}"), price_label=class_name("price_class"))
+        labelled = derive(attach(offers, medians, keyed_like=self.listings), price_label=price_label(PEER_RATIO))
+        flagged = labelled.where(f"price_label != '{PRICE_CLASSES[FAIR_PRICED]}'")
         first_line = "min_by(struct(line_no, seller_id, asking_price, peer_median), line_no)"
         keys = ["listing_id", "price_label"]
         return first_sightings(flagged, keys, line=first_line).select(*keys, "line.*")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.functions.formulas import derive
 from bidyard.operators.grouping import summarize, totals
+from bidyard.operators.joins import Lookup
 from bidyard.operators.ranking import with_rank
 from bidyard.streaming.batch_table import BatchTable
 from bidyard.streaming.feed import FeedJob, first_sightings
@@ -32,7 +33,10 @@ class RetrainTriggers(FeedJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Go on counting where the batch before left off, and append the triggers that this one completes."""
         carried = totals(self.groups.read_unfolded(before=batch_id), count="sum(new_listings)")["count"] or 0
-        arrivals = batch.join(self.listings.select("listing_id"), "listing_id", "left_anti").select("line_no")
+        # Looking the batch's ids up among the stored ones, not the reverse, leaves the large table unshuffled.
+        sighted = Lookup.store(batch, ["listing_id"])
+        stored = self.listings.select("listing_id").join(sighted.for_join(), "listing_id", "left_semi")
+        arrivals = sighted.table.join(stored, "listing_id", "left_anti").select("line_no")
         grouped = derive(
             with_rank(arrivals, "place", ["line_no"]),
             trigger_no=f"({carried} + place - 1) DIV {self.group_size} + 1",
