@@ -22,6 +22,7 @@ FEATURE_DESCRIPTIONS = "reports/feature_descriptions"
 EXPLORATION = "reports/exploration"
 SEGMENT_COUNT_TRIALS = "reports/segment_count_trials"
 SEGMENT_COMPARISON = "reports/segment_comparison"
+HIERARCHY_REPORT = "reports/hierarchy"
 SEGMENT_PROFILES = "reports/segment_profiles"
 TRAINING = "reports/training"
 MODEL_METRICS = "reports/model_metrics"
@@ -30,3 +31,4 @@ SEGMENT_SUMMARY = "reports/segment_summary"
 MARKETPLACE_REPORT = "reports/marketplace"
 HEALTH = "reports/health"
 FINISHED_STAGES = "reports/stages"
+RUN_TIMES = "reports/run_times"

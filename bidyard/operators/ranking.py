@@ -7,6 +7,7 @@ slices before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +24,9 @@ def with_running_total(
     ``order`` must tell all rows of a group apart.
     """
     stored, seen = measured_checkpoint(frame, rows="count(*)")
-    if seen["rows"] > rows_per_task(frame.sparkSession):
-        ranges = stored.repartitionByRange(shuffle_pieces(frame.sparkSession), *keys, *order)
+    tasks = math.ceil(seen["rows"] / rows_per_task(frame.sparkSession))
+    if tasks > 1:
+        ranges = stored.repartitionByRange(min(4 * tasks, shuffle_pieces(frame.sparkSession)), *keys, *order)
         # Range borders come from sampling; the checkpoint makes both uses below see the same ones.
         sliced = checkpoint(ranges.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice"))))
         return _continue_across_slices(sliced, name, amount, order, keys).select(*frame.columns, name)

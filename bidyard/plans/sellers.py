@@ -55,8 +55,7 @@ def complete_profiles(
     stored, seen = measured_checkpoint(
         matched, size=total_bytes(matched), unknown="coalesce(sum(IF(seller_known, 0, _listings)), 0)"
     )
-    if seen["unknown"]:
-        log.warning("%d listings have no known seller", seen["unknown"])
+    log.log(logging.WARNING if seen["unknown"] else logging.INFO, "%d listings have no known seller", seen["unknown"])
     medians = overall_quantiles(stored, {name: Quantile(name) for name in fill}, weight="_listings")
     filled = derive(stored, **{name: f"coalesce({name}, {literal(value)})" for name, value in medians.items()})
     return SellerProfiles(Lookup(filled.drop("seller_known"), tuple(keys), seen["size"]), seen["unknown"])

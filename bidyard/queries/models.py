@@ -23,10 +23,11 @@ def train_price_models(
     return training.train_and_compare(_training_set(spark, data_dir), output_folder(spark, out_dir), settings)
 
 
-def logistic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the linear baseline, and return its class probabilities for every listing."""
     listings = _training_set(spark, data_dir)
-    return training.train_logistic(listings).score(listings.rows).select(*training.PREDICTION_COLUMNS)
+    model = training.train_logistic(listings, output_folder(spark, out_dir))
+    return model.score(listings.rows).select(*training.PREDICTION_COLUMNS)
 
 
 def boosted_price_model(

@@ -32,9 +32,9 @@ def select_segment_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return segmentation.try_segment_counts(_points(spark, data_dir), output_folder(spark, out_dir))
 
 
-def hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchical_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group all listings into two to five nested clusters, as a rival to the flat segments."""
-    clustered = segmentation.build_hierarchy(_points(spark, data_dir))
+    clustered = segmentation.build_hierarchy(_points(spark, data_dir), output_folder(spark, out_dir))
     return clustered.select("listing_id", *(f"level_{level}" for level in LEVELS))
 
 

@@ -65,20 +65,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def _unused_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/bidyard/{purpose}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller has ``chosen`` for a job's outputs, else a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else _unused_path(spark, "output")
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/bidyard/output-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path for intermediate files, inside a new folder that goes when the application ends."""
-    folder = _unused_path(spark, "scratch")
-    files.make_temporary_folder(spark, folder)
-    return f"{folder}/data"
+    """An unused path in the shared folder for intermediate files, which go when the application ends."""
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/bidyard") + "/data"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def test_neither_test_labels_nor_storage_change_a_model(spark, training_set, tmp
     other = replace(training_set, rows=tampered.repartition(5))
     first, second = (training.train_boosted(rows, str(tmp_path), FEW_TREES) for rows in (training_set, other))
     assert first == second
-    first, second = (training.train_logistic(rows) for rows in (training_set, other))
+    first, second = (training.train_logistic(rows, str(tmp_path)) for rows in (training_set, other))
     assert first.coefficients == pytest.approx(second.coefficients, abs=1e-5)
 
 
