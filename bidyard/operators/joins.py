@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import MapType, StringType
 
 from bidyard.functions.formulas import derive, named
 from bidyard.runtime import broadcast_limit, checkpoint, measured_checkpoint, shuffle_pieces
@@ -38,9 +38,13 @@ class Lookup:
 
 
 def total_bytes(frame: DataFrame) -> str:
-    """An aggregate for the in-memory size of a flat table: a word per cell, plus its text."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    row = [str(8 * (len(frame.schema) + 1)), *(f"coalesce(octet_length(`{name}`), 0L)" for name in texts)]
+    """An aggregate for the in-memory size of a table: a word per cell, plus its text and its maps of numbers."""
+    row = [str(8 * (len(frame.schema) + 1))]
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType):
+            row.append(f"coalesce(octet_length(`{field.name}`), 0L)")
+        elif isinstance(field.dataType, MapType):
+            row.append(f"coalesce(40 + 16L * size(`{field.name}`), 0L)")
     return f"coalesce(sum({' + '.join(row)}), 0)"
 
 

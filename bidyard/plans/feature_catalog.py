@@ -133,9 +133,9 @@ FEATURES: dict[str, Feature] = {
     ),
     "list_period": Feature(LIST_PERIOD, "Year and quarter of the listing date, such as 2021Q3."),
     "seller_listing_velocity": Feature(
-        "seller_quarter_listings",
+        "seller_quarters[_quarter]",
         "The seller's listings in the same quarter.",
-        needs=("seller_quarter_listings",),
+        needs=("seller_quarters",),
         complete=True,
     ),
     "category_velocity": Feature(

@@ -7,7 +7,7 @@ listing rows. Only those that the wanted features need are computed, all at the
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -69,7 +69,7 @@ class MarketStatistics:
         inputs = _inputs(features) - set(rows.columns)
         actions = [partial(totals, rows, **_among(MARKETPLACE_STATISTICS, inputs))]
         # The seller table comes first: if it is too large to broadcast, rows are shuffled while narrow.
-        if inputs & {*SELLER_TOTALS, *PROFILE_COLUMNS, "seller_quarter_listings"}:
+        if inputs & {*SELLER_TOTALS, *PROFILE_COLUMNS, "seller_quarters"}:
             actions.append(partial(_seller_statistics, rows, inputs, sellers))
         for keys, statistics in GROUP_STATISTICS.items():
             if wanted := _among(statistics, inputs):
@@ -123,23 +123,28 @@ def _codes(rows: DataFrame, column: str, sellers: DataFrame | None) -> Lookup:
 
 def _seller_statistics(rows: DataFrame, inputs: Collection[str], sellers: DataFrame | None) -> Lookup:
     """Everything about sellers in one table, so that the listings are shuffled by seller at most once."""
-    sums = _among(SELLER_TOTALS, inputs)
-    keys = ["seller_id"]
-    if "seller_quarter_listings" in inputs:
-        keys.append("_quarter")
-        sums = {name: f"sum({total}) OVER (PARTITION BY seller_id)" for name, total in sums.items()}
-        sums["seller_quarter_listings"] = "count(*)"
-    activity = rows.groupBy(*keys).agg(*named(_listings="count(*)", **sums))
+    sums = {"seller_listings": "count(*)", **_among(SELLER_TOTALS, inputs)}
+    if "seller_quarters" in inputs:
+        # However many listings a seller has, the map holds one count per calendar quarter.
+        activity = summarize(
+            summarize(rows, ["seller_id", "_quarter"], **sums),
+            ["seller_id"],
+            **{name: f"sum({name})" for name in sums},
+            seller_quarters="map_from_entries(collect_list(struct(_quarter, seller_listings)))",
+        )
+    else:
+        activity = summarize(rows, ["seller_id"], **sums)
 
     if _among(PROFILE_COLUMNS, inputs):
         fill = [name for name in MEDIAN_FILLED if name in inputs]
-        lookup = complete_profiles(activity, keys, _required(sellers), fill).lookup
+        lookup = complete_profiles(activity, _required(sellers), fill).lookup
     else:
-        lookup = Lookup.store(activity, keys)
+        lookup = Lookup.store(activity, ["seller_id"])
     if "high_volume_from" not in inputs:
         return lookup
-    volume = overall_quantiles(lookup.table, {"high": Quantile("seller_listings", HIGH_VOLUME_QUANTILE)}, "_listings")
-    return Lookup.store(derive(lookup.table, high_volume_from=f"double({literal(volume['high'])})"), keys)
+    wanted = {"high": Quantile("seller_listings", HIGH_VOLUME_QUANTILE)}
+    volume = overall_quantiles(lookup.table, wanted, weight="seller_listings")["high"]
+    return replace(lookup, table=derive(lookup.table, high_volume_from=f"double({literal(volume)})"))
 
 
 def _required(sellers: DataFrame | None) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal, named
+from bidyard.operators.grouping import summarize
 from bidyard.operators.joins import Lookup, total_bytes
 from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.runtime import measured_checkpoint
@@ -44,24 +45,21 @@ def match_profiles(per_seller: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def complete_profiles(
-    activity: DataFrame, keys: Sequence[str], sellers: DataFrame, fill: Sequence[str] = MEDIAN_FILLED
-) -> SellerProfiles:
+def complete_profiles(activity: DataFrame, sellers: DataFrame, fill: Sequence[str] = MEDIAN_FILLED) -> SellerProfiles:
     """Add profiles to ``activity``, giving the gaps in ``fill`` the median over all listings.
 
-    A row of ``activity`` stands for ``_listings`` listings and weighs that much in the medians.
+    ``activity`` has one row per seller, which weighs as much as its ``seller_listings`` in the medians.
     """
     matched = match_profiles(activity, sellers)
     stored, seen = measured_checkpoint(
-        matched, size=total_bytes(matched), unknown="coalesce(sum(IF(seller_known, 0, _listings)), 0)"
+        matched, size=total_bytes(matched), unknown="coalesce(sum(IF(seller_known, 0, seller_listings)), 0)"
     )
     log.log(logging.WARNING if seen["unknown"] else logging.INFO, "%d listings have no known seller", seen["unknown"])
-    medians = overall_quantiles(stored, {name: Quantile(name) for name in fill}, weight="_listings")
+    medians = overall_quantiles(stored, {name: Quantile(name) for name in fill}, weight="seller_listings")
     filled = derive(stored, **{name: f"coalesce({name}, {literal(value)})" for name, value in medians.items()})
-    return SellerProfiles(Lookup(filled.drop("seller_known"), tuple(keys), seen["size"]), seen["unknown"])
+    return SellerProfiles(Lookup(filled.drop("seller_known"), ("seller_id",), seen["size"]), seen["unknown"])
 
 
 def seller_profiles(listings: DataFrame, sellers: DataFrame) -> SellerProfiles:
     """Profiles for the sellers of ``listings``, with defaults where the seller or a value is unknown."""
-    activity = listings.groupBy("seller_id").agg(*named(_listings="count(*)"))
-    return complete_profiles(activity, ["seller_id"], sellers)
+    return complete_profiles(summarize(listings, ["seller_id"], seller_listings="count(*)"), sellers)
