@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with raw_listings and sellers")
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     run.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished")
-    run.add_argument("--min-gain", type=float, default=BoostingSettings.min_gain, help="when boosting stops early")
+    run.add_argument("--max-rounds", type=int, default=BoostingSettings.max_rounds, help="most boosting rounds")
     run.set_defaults(action=_run)
 
     check = commands.add_parser("check", help="check the stored feature table against the output rules")
@@ -93,7 +93,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = RawInputs.in_folder(arguments.data, arguments.format)
-    chain = Chain(spark, inputs, arguments.out, BoostingSettings(min_gain=arguments.min_gain))
+    chain = Chain(spark, inputs, arguments.out, BoostingSettings(max_rounds=arguments.max_rounds))
     if arguments.stage:
         chain.run_stage(arguments.stage)
     else:

@@ -6,12 +6,13 @@ executor costs a re-read and never the job.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -106,6 +107,27 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+class LoopCache(AbstractContextManager):
+    """Caches the latest state of a loop, and cuts its lineage so that a lost block costs only a few steps."""
+
+    def __init__(self, checkpoint_every: int = 7):
+        self._is_due = itertools.cycle([True, *[False] * (checkpoint_every - 1)])
+        self._cached: list[DataFrame] = []
+
+    def keep(self, state: DataFrame) -> DataFrame:
+        """Cache the next state. The one before stays cached for it to be computed from; older ones go."""
+        self._release(all_but=1)
+        self._cached.append((checkpoint(state) if next(self._is_due) else state).persist())
+        return self._cached[-1]
+
+    def __exit__(self, *_: object) -> None:
+        self._release(all_but=0)
+
+    def _release(self, all_but: int) -> None:
+        while len(self._cached) > all_but:
+            self._cached.pop(0).unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; large inputs pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -38,6 +38,16 @@ def silhouette(points, labels):
     return np.mean(scores)
 
 
+def newton_probabilities(classes, weights, rounds, learning_rate):
+    """What boosting predicts for rows that share a leaf in every tree. The middle class keeps the margin 0."""
+    margins = np.zeros(3)
+    for _ in range(rounds):
+        chances = np.exp(margins) / np.exp(margins).sum()
+        steps = weights @ (np.eye(3)[classes] - chances) / (weights.sum() * chances * (1 - chances))
+        margins += learning_rate * steps * [1, 0, 1]
+    return np.exp(margins) / np.exp(margins).sum()
+
+
 def roc_area(is_member, scores):
     members, others = scores[is_member][:, None], scores[~is_member]
     return (members > others).mean() + (members == others).mean() / 2

@@ -223,7 +223,7 @@ def test_a_folder_of_uploads_is_typed_and_its_damaged_lines_are_kept(spark, tmp_
 
 
 def test_a_stopped_chain_resumes_to_the_rows_of_an_unbroken_one(spark, odd_dir, tmp_path, monkeypatch):
-    few_trees = BoostingSettings(max_trees=2)
+    few_trees = BoostingSettings(max_rounds=2)
     chain = Chain(spark, cleaning.RawInputs.in_folder(odd_dir), str(tmp_path), few_trees)
     with monkeypatch.context() as patch, pytest.raises(StageError, match="'train'"):
         patch.setattr(training, "run", stop)

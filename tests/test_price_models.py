@@ -5,8 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 
 from bidyard.errors import MissingInputError, ModelError
 from bidyard.functions.formulas import derive
@@ -25,7 +24,7 @@ from tests import brute_force
 from tests.support import STATED_SQL, by_listing, run_sql
 
 # For tests about saving, repeating and odd rows, to which the number of trees makes no difference.
-FEW_TREES = BoostingSettings(max_trees=3)
+FEW_TREES = BoostingSettings(max_rounds=3, rounds_per_step=2)
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +33,16 @@ def training_set(spark, sample_dir):
     return TrainingSet.of(price_model_features(listings, sellers))
 
 
+def one_feature(spark, size, value, label):
+    columns = ["string(id) AS listing_id", f"double({value}) AS log_asking_price", f"{label} AS {TARGET}"]
+    return TrainingSet.of(FeatureSet.from_table(spark.range(size).selectExpr(*columns), ["log_asking_price"]))
+
+
+def boost(rows, settings):
+    with rows.examples() as examples:
+        return BoostedModel.fit(rows, examples, settings)
+
+
 def probabilities(scored):
     return scored[list(PROBABILITY_COLUMNS)].to_numpy()
 
@@ -55,6 +64,7 @@ def test_training_reports_the_metrics_of_its_written_predictions(spark, sample_d
         assert result.f1_macro == pytest.approx(brute_force.macro_f1(truth, predicted))
         assert result.roc_auc >= 0.7 and (result.test_size, result.feature_count) == (len(scored), 22)
     assert results.index[results.is_best].tolist() == [results.f1_macro.idxmax()]
+    assert results.accuracy["boosted"] > results.accuracy["logistic"]
 
     stored = training.read_metrics(spark, str(tmp_path)).toPandas().set_index("model")
     assert stored.accuracy.to_dict() == results.accuracy.round(4).to_dict()
@@ -92,14 +102,28 @@ def test_neither_test_labels_nor_storage_change_a_model(spark, training_set, tmp
     assert first.coefficients == pytest.approx(second.coefficients, abs=1e-5)
 
 
-def test_exported_trees_score_as_mllib_does(spark, training_set):
+def test_exported_trees_score_as_mllib_does(training_set):
     rows = with_vector(derive(training_set.rows, label=f"double({TARGET} = 2)"), training_set.features)
-    fitted = GBTClassifier(maxIter=3, maxDepth=4, seed=1).fit(rows)
-    trees = TreeTable(sorted(tree_nodes(spark, fitted, 2, training_set.features)))
-    both = trees.score(fitted.transform(rows), training_set.features)
-    found = both.select(*PROBABILITY_COLUMNS, vector_to_array("probability")[1].alias("own")).toPandas()
-    share = found.prob_overpriced / (found.prob_overpriced + found.prob_fair_priced)
-    assert share.to_numpy() == pytest.approx(found.own.to_numpy(), abs=1e-9)
+    forest = RandomForestRegressor(numTrees=3, maxDepth=4, seed=1).fit(rows)
+    trees = TreeTable(sorted(tree_nodes(forest, 2, range(3), training_set.features, 1 / 3)))
+    found = trees.score(forest.transform(rows), training_set.features).drop("features").toPandas()
+    margins = np.log(found.prob_overpriced / found.prob_fair_priced)
+    assert margins.to_numpy() == pytest.approx(found.prediction.to_numpy(), abs=1e-9)
+
+
+def test_each_round_takes_a_weighted_newton_step(spark):
+    two_groups = one_feature(spark, 900, value="id % 2", label="IF(id % 2 = 0, int(id % 5 > 2), 2 - int(id % 7 > 4))")
+    textbook = BoostingSettings(max_rounds=9, rounds_per_step=1, learning_rate=0.1, row_share=1.0)
+    scored = boost(two_groups, textbook).score(two_groups.part("train")).toPandas()
+    for _, group in scored.groupby("log_asking_price"):
+        classes, weights = group[TARGET].to_numpy(), group[TARGET].map(two_groups.class_weights()).to_numpy()
+        expected = brute_force.newton_probabilities(classes, weights, rounds=9, learning_rate=0.1)
+        assert probabilities(group)[0] == pytest.approx(expected, abs=2e-3)
+
+
+def test_boosting_stops_early_where_there_is_only_noise_to_learn(spark):
+    noise = one_feature(spark, 1500, value="id", label="int(pmod(xxhash64(id), 3))")
+    assert 0 < boost(noise, BoostingSettings()).rounds < 100
 
 
 def test_importances_are_shares_in_which_price_ranks_high(spark, sample_dir):
@@ -115,8 +139,8 @@ def test_boosting_copes_with_odd_rows(spark, odd_dir):
 
 
 def test_classes_that_never_occur_are_never_predicted(spark, tmp_path):
-    rows = spark.range(60).selectExpr("string(id) AS listing_id", "double(id) AS log_asking_price", f"1 AS {TARGET}")
-    only_fair = TrainingSet.of(FeatureSet.from_table(rows, ["log_asking_price"]))
+    only_fair = one_feature(spark, 60, value="id", label="1")
+    assert boost(only_fair, BoostingSettings()).score(only_fair.rows).first().prob_fair_priced > 0.999
     assert {row.accuracy for row in training.train_and_compare(only_fair, str(tmp_path), FEW_TREES).collect()} == {1.0}
 
 
