@@ -36,6 +36,29 @@ def moments(points: np.ndarray) -> np.ndarray:
     return np.column_stack([points, np.ones(len(points)), np.einsum("ij,ij->i", points, points)])
 
 
+def spread_out_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Draw ``k`` of the weighted points, each the likelier the farther it is from those before (k-means++)."""
+    centres, gaps = np.empty((k, points.shape[1])), np.full(len(points), np.inf)
+    for number in range(k):
+        odds = weights * gaps if 0 < gaps.max() < np.inf else weights
+        centres[number] = points[random.choice(len(points), p=odds / odds.sum())]
+        gaps = np.minimum(gaps, ((points - centres[number]) ** 2).sum(axis=1))
+    return centres
+
+
+def settled_centres(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int, tolerance: float
+) -> tuple[np.ndarray, float]:
+    """Move ``centres`` to the weighted means of their points until they rest; return them and the inertia."""
+    amounts = moments(points) * weights[:, None]
+    for _ in range(iterations):
+        found, before = member_sums(points, centres, amounts), centres
+        centres = np.divide(found[:, :-2], found[:, [-2]], out=before.copy(), where=found[:, [-2]] > 0)
+        if ((centres - before) ** 2).sum() <= tolerance:
+            break
+    return centres, float(weights @ ((points - centres[nearest(points, centres)]) ** 2).sum(axis=1))
+
+
 def silhouettes(points: np.ndarray, labelings: np.ndarray, chosen: slice) -> np.ndarray:
     """The silhouette of the ``chosen`` points among all ``points``, one row per labeling."""
     lengths = (points**2).sum(axis=1)

@@ -31,9 +31,9 @@ class PointSet:
     scaler: Scaler
 
     @classmethod
-    def of(cls, features: FeatureSet) -> PointSet:
-        """Standardise a feature set over its own rows. They are read often, so they should be stored."""
-        scaler = Scaler.learn(features.matrix(), features.features)
+    def of(cls, features: FeatureSet, scaler: Scaler | None = None) -> PointSet:
+        """Standardise a feature set, by default over its own rows. They are read often, so should be stored."""
+        scaler = scaler or Scaler.learn(features.matrix(), features.features)
         coordinates = ", ".join(scaler.standardised(name, value) for name, value in features.filled().items())
         return cls(derive(features.rows, point=f"array({coordinates})"), scaler)
 

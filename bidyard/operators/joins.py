@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from bidyard.functions.formulas import derive, named
-from bidyard.runtime import broadcast_limit, checkpoint, measured_checkpoint, shuffle_pieces
+from bidyard.runtime import broadcast_limit, measured_checkpoint, shuffle_pieces
+
+# Hot keys are looked for in a sample with this many rows per piece, which tells their sizes to within 10%.
+_PROBES_PER_PIECE = 100
 
 
 @dataclass(frozen=True)
@@ -71,14 +74,15 @@ def attach(
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys with more than one piece's worth of rows, and how many pieces each needs.
 
-    Fewer than ``pieces`` keys can each hold over ``1 / pieces`` of the rows, so the result is
-    bounded by the number of shuffle partitions, whatever the data.
+    Fewer than ``pieces`` keys can each hold over ``1 / pieces`` of the probes, so the result is bounded by
+    the number of shuffle partitions, whatever the data. It decides where rows are joined, never whether.
     """
     pieces = shuffle_pieces(rows.sparkSession)
-    piece_size = rows.count() // pieces + 1
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(size="count(*)"))
-    hot = sizes.where(f"size > {piece_size}")
-    return checkpoint(hot.select("_key_hash", *named(_salts=f"ceil(size / {piece_size})")))
+    probes = rows.sample(min(1.0, _PROBES_PER_PIECE * pieces / max(rows.count(), 1)), seed=0)
+    counts = probes.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(*named(size="count(*)"))
+    sizes, seen = measured_checkpoint(counts, probes="coalesce(sum(size), 0)")
+    piece_size = seen["probes"] // pieces + 1
+    return sizes.where(f"size > {piece_size}").select("_key_hash", *named(_salts=f"ceil(size / {piece_size})"))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_id: str) -> DataFrame:

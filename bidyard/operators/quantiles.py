@@ -6,18 +6,24 @@ values are searched instead:
 1. One scan counts each group's values in narrow ranges, called cells. Counts combine map-side.
 2. Running counts tell which cells hold the wanted ranks. A cell that is too full for one task is cut
    a thousand times finer by another scan.
-3. A last scan sorts only the values of those cells. It is skipped if each holds just one value.
+3. A last scan sorts only the values of those cells.
+
+A cell has its ``_size``, its ``_low`` and ``_high`` value, the rank of its first value (``_start``) and
+the size of its group (``_total``). A measure whose cells each hold one value only is not read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from bidyard.functions.formulas import derive, literal, named
+from bidyard.functions.formulas import array_of, derive, literal, named
 from bidyard.operators.joins import Lookup, attach, total_bytes
+from bidyard.operators.ranking import sum_so_far
 from bidyard.runtime import measured_checkpoint, rows_per_task
 
 # The first cells are 1.6% wide on a log scale: nothing need be known of the values beforehand,
@@ -25,6 +31,7 @@ from bidyard.runtime import measured_checkpoint, rows_per_task
 _LOG_CELL = "int(signum(_value) * (least(ln(abs(_value)), 711) + 746) * 64)"
 _FINER_CELL = "coalesce(floor(1024 * try_divide(_value - _low, _high - _low)), 0)"
 _CELL_CONTENT = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
+_IS_MIXED = "_low < _high"
 
 
 class Quantile(NamedTuple):
@@ -39,14 +46,6 @@ class Quantile(NamedTuple):
         return f"({literal(float(self.fraction))} * (_total - 1))"
 
 
-class _Cells(NamedTuple):
-    """Stored cells, the size of the ``fullest`` among those with unequal values, and a bound on all ``values``."""
-
-    lookup: Lookup
-    fullest: int
-    values: int
-
-
 def group_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> Lookup:
     """The result of ``quantile_table``, stored for joining back to rows."""
     return Lookup.store(quantile_table(rows, keys, wanted), keys)
@@ -66,79 +65,109 @@ def quantile_table(
     ``weight`` times. Null and NaN are skipped, and a row with a null key belongs to no group.
     ``rows`` is read more than once and must give the same values each time.
     """
-    measures = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
-    group = [*keys, "_measure"]
-    values = _stack(rows, keys, measures, weight)
-
-    limit = rows_per_task(rows.sparkSession)
-    cells = _holding_ranks(_first_cells(values, group), group, wanted)
-    while cells.fullest > limit:
-        cells = _holding_ranks(_finer_cells(_inside(values, cells.lookup), group, limit), group, wanted)
-
-    if cells.fullest:
-        ranked = _sort_cells(_inside(values, cells.lookup), group, in_one_task=cells.values <= limit)
-    else:
-        ranked = derive(cells.lookup.table, _value="_low", _end="_start + _size")
-    columns = {name: _interpolate(quantile, measures.index(quantile.value)) for name, quantile in wanted.items()}
-    return ranked.groupBy(*keys).agg(*named(**columns))
-
-
-def _stack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str) -> DataFrame:
-    """One row per known value, so that all measures share each scan."""
-    doubles = ", ".join(f"double({measure})" for measure in measures)
-    stacked = rows.selectExpr(*keys, f"{weight} AS _weight", f"posexplode(array({doubles})) AS (_measure, _value)")
-    known = stacked.where(" AND ".join(["NOT isnan(_value)", *(f"{name} IS NOT NULL" for name in [*keys, "_value"])]))
-    return derive(known, _cell=_LOG_CELL)
-
-
-def _first_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each cell with its content, its first rank (``_start``) and its group's size (``_total``)."""
-    cells = values.groupBy(*group, "_cell").agg(*named(**_CELL_CONTENT))
-    start = f"{_running_sum('_size', group, '_cell')} - _size"
-    return derive(cells, _start=start, _total=_running_sum("_size", group, "_cell", up_to="UNBOUNDED FOLLOWING"))
-
-
-def _finer_cells(values: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
-    """The same for the parts of the cells that ``values`` lie in. One within ``limit`` falls into single values."""
-    dealt = derive(values, _part=f"IF(_size > {limit}, {_FINER_CELL}, _value)")
-    parts = dealt.groupBy(*group, "_cell", "_total", "_start", "_part").agg(*named(**_CELL_CONTENT))
-    return derive(parts, _start=f"_start + {_running_sum('_size', [*group, '_start'], '_part')} - _size").drop("_part")
-
-
-def _holding_ranks(cells: DataFrame, group: Sequence[str], wanted: Mapping[str, Quantile]) -> _Cells:
-    """Store and measure the cells that hold a wanted rank."""
-    positions = dict.fromkeys(quantile.position for quantile in wanted.values())
-    holding = cells.where(" OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions))
-    stored, seen = measured_checkpoint(
-        holding,
-        size=total_bytes(holding),
-        fullest="max(IF(_low < _high, _size, 0))",
-        values="sum(IF(_low < _high, _size, 1))",
-    )
-    return _Cells(Lookup(stored, (*group, "_cell"), seen["size"]), seen["fullest"] or 0, seen["values"] or 0)
-
-
-def _inside(values: DataFrame, cells: Lookup) -> DataFrame:
-    """The values that lie in one of ``cells``, with the columns of that cell."""
-    if not cells.is_small:
-        # Equal values cannot be spread over tasks by a salt, so they are merged before the shuffle.
-        values = values.groupBy(*cells.keys, "_value").agg(*named(_weight="sum(_weight)"))
-    return attach(values, cells, row_id="_value").where("_value >= _low AND _value <= _high")
-
-
-def _sort_cells(values: DataFrame, group: Sequence[str], in_one_task: bool) -> DataFrame:
-    """Each different value with the rank at which its repeats end (``_end``).
-
-    Where all cells together were counted to fit ``in_one_task``, that spares two shuffles.
+    search = _Search(rows, keys, wanted, weight, limit=rows_per_task(rows.sparkSession))
+    cells = search.first_cells()
+    while cells.fullest > search.limit:
+        cells = search.finer_cells(cells)
+    columns = {name: _interpolate(quantile, search.measures.index(quantile.value)) for name, quantile in wanted.items()}
+    return search.ranked_values(cells).groupBy(*keys).agg(*named(**columns))
+
+
+class _Cells(NamedTuple):
+    """The stored cells that hold a wanted rank.
+
+    ``fullest`` is the size of the largest with mixed values, and ``values`` bounds the different values in all.
+    ``spans`` has, for each measure, the range that its cells cover, or ``None`` if none of them is mixed.
     """
-    counted = values.groupBy(*group, "_start", "_total", "_value").agg(*named(_weight="sum(_weight)"))
-    end = f"_start + {_running_sum('_weight', [*group, '_start'], '_value')}"
-    return derive(counted.coalesce(1) if in_one_task else counted, _end=end)
+
+    lookup: Lookup
+    fullest: int
+    values: int
+    spans: Sequence[Sequence[float] | None]
 
 
-def _running_sum(amount: str, within: Sequence[str], order: str, up_to: str = "CURRENT ROW") -> str:
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
-    return f"sum({amount}) OVER (PARTITION BY {', '.join(within)} ORDER BY {order} {frame})"
+@dataclass(frozen=True)
+class _Search:
+    """The scans that close in on the ``wanted`` quantiles. No task sorts more than ``limit`` values of a cell."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    wanted: Mapping[str, Quantile]
+    weight: str
+    limit: int
+
+    @property
+    def measures(self) -> list[str]:
+        return list(dict.fromkeys(quantile.value for quantile in self.wanted.values()))
+
+    @property
+    def group(self) -> list[str]:
+        return [*self.keys, "_measure"]
+
+    def first_cells(self) -> _Cells:
+        cells = self._values(self.measures).groupBy(*self.group, "_cell").agg(*named(**_CELL_CONTENT))
+        start = sum_so_far("_size", self.group, ["_cell"]) - F.col("_size")
+        total = F.sum("_size").over(Window.partitionBy(*self.group))
+        return self._holding_ranks(cells.withColumns({"_start": start, "_total": total}))
+
+    def finer_cells(self, cells: _Cells) -> _Cells:
+        """Divide each overfull cell evenly, and each other cell into its single values."""
+        dealt = derive(self._content(cells), _part=f"IF(_size > {self.limit}, {_FINER_CELL}, _value)")
+        parts = dealt.groupBy(*self.group, "_cell", "_total", "_start", "_part").agg(*named(**_CELL_CONTENT))
+        offset = sum_so_far("_size", [*self.group, "_start"], ["_part"]) - F.col("_size")
+        return self._holding_ranks(parts.withColumn("_start", F.col("_start") + offset).drop("_part"))
+
+    def ranked_values(self, cells: _Cells) -> DataFrame:
+        """Each different ``_value`` in the cells, with the rank at which its repeats ``_end``."""
+        if not any(cells.spans):
+            return derive(cells.lookup.table, _value="_low", _end="_start + _size")
+        by_value = self._content(cells).groupBy(*self.group, "_start", "_total", "_value")
+        counted = by_value.agg(*named(_weight="sum(_weight)"))
+        if cells.values <= self.limit:
+            # All cells together were counted to fit one task, which spares two shuffles.
+            counted = counted.coalesce(1)
+        return counted.withColumn("_end", F.col("_start") + sum_so_far("_weight", [*self.group, "_start"], ["_value"]))
+
+    def _values(self, measures: Sequence[str]) -> DataFrame:
+        """One row per known value, so that all measures share a scan."""
+        stack = f"posexplode(array({', '.join(f'double({measure})' for measure in measures)})) AS (_measure, _value)"
+        known = " AND ".join([*(f"{name} IS NOT NULL" for name in [*self.keys, "_value"]), "NOT isnan(_value)"])
+        stacked = self.rows.selectExpr(*self.keys, f"bigint({self.weight}) AS _weight", stack)
+        return derive(stacked.where(known), _cell=_LOG_CELL)
+
+    def _content(self, cells: _Cells) -> DataFrame:
+        """The weighted values that lie in ``cells``, each with the columns of its cell."""
+        open_measures = [measure if span else "NULL" for measure, span in zip(self.measures, cells.spans, strict=True)]
+        lows, highs = (array_of(span and span[end] for span in cells.spans) for end in (0, 1))
+        values = self._values(open_measures).where(f"_value >= {lows}[_measure] AND _value <= {highs}[_measure]")
+        if not cells.lookup.is_small:
+            # Equal values cannot be spread over tasks by a salt, so they are merged before the shuffle.
+            values = values.groupBy(*cells.lookup.keys, "_value").agg(*named(_weight="sum(_weight)"))
+        inside = attach(values, cells.lookup, row_id="_value").where("_value >= _low AND _value <= _high")
+        if all(cells.spans):
+            return inside
+        settled = cells.lookup.table.where(f"{lows}[_measure] IS NULL")
+        return inside.unionByName(derive(settled, _value="_low", _weight="_size"))
+
+    def _holding_ranks(self, cells: DataFrame) -> _Cells:
+        positions = dict.fromkeys(quantile.position for quantile in self.wanted.values())
+        holds_a_rank = " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions)
+        spans = {f"span_{measure}": _span(measure) for measure in range(len(self.measures))}
+        stored, seen = measured_checkpoint(
+            cells.where(holds_a_rank),
+            size=total_bytes(cells),
+            fullest=f"coalesce(max(IF({_IS_MIXED}, _size, 0)), 0)",
+            values=f"coalesce(sum(IF({_IS_MIXED}, _size, 1)), 0)",
+            **spans,
+        )
+        lookup = Lookup(stored, (*self.group, "_cell"), seen["size"])
+        return _Cells(lookup, seen["fullest"], seen["values"], [seen[name] for name in spans])
+
+
+def _span(measure: int) -> str:
+    """An aggregate for the range that a measure's cells cover; null if none of them is mixed."""
+    low, high = (f"IF(_measure = {measure}, {end}, NULL)" for end in ("_low", "_high"))
+    return f"IF(max(_measure = {measure} AND {_IS_MIXED}), array(min({low}), max({high})), NULL)"
 
 
 def _interpolate(quantile: Quantile, measure: int) -> str:

@@ -30,7 +30,7 @@ def with_running_total(
         # Range borders come from sampling; the checkpoint makes both uses below see the same ones.
         sliced = checkpoint(ranges.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice"))))
         return _continue_across_slices(sliced, name, amount, order, keys).select(*frame.columns, name)
-    return stored.withColumn(name, _sum_so_far(F.expr(amount), keys, order))
+    return stored.withColumn(name, sum_so_far(amount, keys, order))
 
 
 def with_rank(frame: DataFrame, name: str, order: Sequence[str | Column], keys: Sequence[str] = ()) -> DataFrame:
@@ -38,9 +38,10 @@ def with_rank(frame: DataFrame, name: str, order: Sequence[str | Column], keys:
     return with_running_total(frame, name, "1L", order, keys)
 
 
-def _sum_so_far(amount: Column, keys: Sequence[str], order: Sequence[str | Column]) -> Column:
+def sum_so_far(amount: str, keys: Sequence[str], order: Sequence[str | Column]) -> Column:
+    """The running sum as a plain window, for groups that are known to be small."""
     window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(amount).over(window)
+    return F.expr(f"sum({amount})").over(window)
 
 
 def _continue_across_slices(
@@ -48,7 +49,7 @@ def _continue_across_slices(
 ) -> DataFrame:
     """A piece is the part of one group that lies in one slice; only piece totals meet in a task."""
     totals = sliced.groupBy("_piece").agg(F.sum(F.expr(amount)).alias("_total"))
-    so_far = _sum_so_far(F.col("_total"), [f"_piece.{key}" for key in keys], ["_piece._slice"])
+    so_far = sum_so_far("_total", [f"_piece.{key}" for key in keys], ["_piece._slice"])
     offsets = totals.select("_piece", (so_far - F.col("_total")).alias("_offset"))
-    within_piece = _sum_so_far(F.expr(amount), ["_piece"], order)
+    within_piece = sum_so_far(amount, ["_piece"], order)
     return sliced.join(offsets, "_piece").withColumn(name, F.col("_offset") + within_piece)
