@@ -7,22 +7,44 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidyard.errors import BidyardError
-from bidyard.jobs import features, layout, merging
+from bidyard.errors import BidyardError, MissingInputError
+from bidyard.jobs import cleaning, exploration, features, layout, merging, segmentation, training
 from bidyard.jobs.chain import STAGES, Chain
-from bidyard.jobs.cleaning import FILE_FORMATS, RawInputs
 from bidyard.jobs.store import Store
 from bidyard.ml.boosting import BoostingSettings
+from bidyard.ml.tree_table import most_used_features, read_nodes
 from bidyard.plans.requests import PRICE_SCORE_ENDPOINT, SEGMENT_ENDPOINT
 from bidyard.queries import catalog
 from bidyard.runtime import local_frame
 from bidyard.session import build_session
 from bidyard.sources.csv_files import read_lines
-from bidyard.sources.tables import publish, read_table
+from bidyard.sources.tables import publish, publish_csv, publish_json, read_table
+from bidyard.streaming.alerts import PriceAlerts
+from bidyard.streaming.ingest import ListingIngest
+from bidyard.streaming.retraining import RetrainTriggers
+from bidyard.streaming.seller_activity import SellerActivity
+from bidyard.streaming.velocity import CategoryVelocity
+
+# For each topic, how to read the stage output that it is about and how to explore that.
+EXPLORATIONS = {
+    "listings": (cleaning.read_clean_listings, exploration.explore_listings),
+    "labels": (features.read_feature_table, exploration.explore_labels),
+    "segments": (segmentation.read_segmented_listings, exploration.explore_segments),
+}
+REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "segments": lambda spark, out_dir: Store.in_folder(spark, out_dir).segment_summary(),
+    "marketplace": lambda spark, out_dir: Store.in_folder(spark, out_dir).marketplace_report(),
+    "features": lambda spark, out_dir: most_used_features(read_nodes(spark, f"{out_dir}/{layout.PRICE_MODEL}")),
+    "models": training.read_metrics,
+    "segment-counts": segmentation.read_trials,
+}
+EXPORTS = {"csv": publish_csv, "json": publish_json}
+PLAIN_STREAMS = {job.name: job for job in (ListingIngest, CategoryVelocity, SellerActivity)}
+COMPARING_STREAMS = {job.name: job for job in (PriceAlerts, RetrainTriggers)}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -44,45 +66,52 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidyard", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the queries and what each is for")
+    commands.add_parser("list", help="List the queries and what each is for.")
 
-    query = commands.add_parser("query", help="run one query over a folder of tables")
+    def command(name: str, action: Callable[..., int | None], needs_out: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.add_argument("--out", required=needs_out, help="folder of the jobs' outputs")
+        added.set_defaults(action=action)
+        return added
+
+    query = command("query", _query, needs_out=False)
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--out", help="folder for the result and for what else the query stores")
     query.add_argument("--show", type=int, default=20, help="how many rows to print")
-    query.set_defaults(action=_query)
 
-    run = commands.add_parser("run", help="run the stages that have not finished yet, or just one")
+    run = command("run", _run)
     run.add_argument("--data", required=True, help="folder with raw_listings and sellers")
-    run.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    run.add_argument("--format", choices=cleaning.FILE_FORMATS, default="parquet")
     run.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished")
     run.add_argument("--max-rounds", type=int, default=BoostingSettings.max_rounds, help="most boosting rounds")
-    run.set_defaults(action=_run)
-
-    check = commands.add_parser("check", help="check the stored feature table against the output rules")
-    check.set_defaults(action=_check)
 
-    report = commands.add_parser("report", help="print a report of the loaded store as JSON")
-    report.add_argument("name", choices=("health", "segments", "marketplace"))
-    report.set_defaults(action=_report)
+    command("check", _check)
+    command("promote", _promote)
+    command("explore", _explore).add_argument("topic", choices=EXPLORATIONS)
+    command("report", _report).add_argument("name", choices=("health", *REPORTS))
 
-    lookup = commands.add_parser("lookup", help="print what the loaded store knows of some listings")
+    lookup = command("lookup", _lookup)
     lookup.add_argument("endpoint", choices=(SEGMENT_ENDPOINT, PRICE_SCORE_ENDPOINT))
     lookup.add_argument("listing_ids", nargs="+")
-    lookup.set_defaults(action=_lookup)
 
-    upload = commands.add_parser("upload", help="take in a folder of CSV files of listings, or of sellers")
+    export = command("export", _export)
+    export.add_argument("table", help="path of the table within the output folder, such as listings_clean")
+    export.add_argument("--format", choices=EXPORTS, default="csv")
+
+    upload = command("upload", _upload)
     upload.add_argument("--files", required=True, help="folder of CSV files")
     upload.add_argument("--sellers", help="the seller table to merge the files into, if they hold sellers")
-    upload.set_defaults(action=_upload)
 
-    for command in (run, check, report, lookup, upload):
-        command.add_argument("--out", required=True, help="folder of the jobs' outputs")
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=(*PLAIN_STREAMS, *COMPARING_STREAMS))
+    stream.add_argument("--feed", required=True, help="folder in which the feed's Parquet files arrive")
+    stream.add_argument("--listings", help="the stored listings, for the jobs that compare with them")
+    stream.add_argument("--every", help="keep looking for new files this often, such as '1 minute'")
     return parser
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run one query over a folder of tables."""
     query = catalog()[arguments.name]
     options = {"out_dir": arguments.out} if "out_dir" in inspect.signature(query).parameters else {}
     result = query(spark, arguments.data, **options)
@@ -92,7 +121,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    inputs = RawInputs.in_folder(arguments.data, arguments.format)
+    """Run the stages that have not finished yet, or just one."""
+    inputs = cleaning.RawInputs.in_folder(arguments.data, arguments.format)
     chain = Chain(spark, inputs, arguments.out, BoostingSettings(max_rounds=arguments.max_rounds))
     if arguments.stage:
         chain.run_stage(arguments.stage)
@@ -101,6 +131,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check the stored feature table against the output rules."""
     paths = (f"{arguments.out}/{name}" for name in (layout.FEATURE_TABLE, layout.FEATURE_DESCRIPTIONS))
     rules = features.validate(spark, *paths).collect()
     for rule in rules:
@@ -108,15 +139,28 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if all(rule.passed for rule in rules) else 1
 
 
+def _promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Serve the trained model's predictions in place of the rule-based ones."""
+    Store.in_folder(spark, arguments.out).replace_predictions(training.read_predictions(spark, arguments.out))
+
+
+def _explore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the tables behind the charts about a finished stage."""
+    read, explore = EXPLORATIONS[arguments.topic]
+    for name in explore(read(spark, arguments.out), arguments.out):
+        print(f"{layout.EXPLORATION}/{name}")
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    store = Store.in_folder(spark, arguments.out)
+    """Print a report on the loaded store or on the models as JSON."""
     if arguments.name == "health":
-        print(json.dumps(store.health()))
+        print(json.dumps(Store.in_folder(spark, arguments.out).health()))
     else:
-        _print_json(store.segment_summary() if arguments.name == "segments" else store.marketplace_report())
+        _print_json(REPORTS[arguments.name](spark, arguments.out))
 
 
 def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print what the loaded store knows of some listings."""
     store = Store.in_folder(spark, arguments.out)
     rows = [(number, arguments.endpoint, listing_id) for number, listing_id in enumerate(arguments.listing_ids, 1)]
     requests = local_frame(spark, rows, "request_id bigint, endpoint string, listing_id string")
@@ -124,7 +168,14 @@ def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _print_json(answer(requests).orderBy("request_id"))
 
 
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy a published table as CSV or JSON, for tools that do not read Parquet."""
+    table = read_table(spark, f"{arguments.out}/{arguments.table}", "the table to export")
+    EXPORTS[arguments.format](table, f"{arguments.out}/{layout.EXPORTS}/{arguments.format}/{arguments.table}")
+
+
 def _upload(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take in a folder of CSV files of listings, or of sellers."""
     lines = read_lines(spark, arguments.files, "the uploaded files")
     if arguments.sellers:
         merging.merge_seller_files(lines, read_table(spark, arguments.sellers, "the seller table"), arguments.out)
@@ -132,6 +183,18 @@ def _upload(spark: SparkSession, arguments: argparse.Namespace) -> None:
         merging.take_listing_files(lines, arguments.out)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    folder = f"{arguments.out}/{layout.STREAMS}/{arguments.job}"
+    if arguments.job in PLAIN_STREAMS:
+        job = PLAIN_STREAMS[arguments.job](spark, folder)
+    elif arguments.listings:
+        job = COMPARING_STREAMS[arguments.job](spark, folder, read_table(spark, arguments.listings, "the listings"))
+    else:
+        raise MissingInputError(f"The {arguments.job} job needs --listings.")
+    job.start(job.read(arguments.feed), arguments.every).awaitTermination()
+
+
 def _print_json(documents: DataFrame) -> None:
     options = "map('ignoreNullFields', 'false', 'timeZone', 'UTC')"
     for (document,) in documents.selectExpr(f"to_json(struct(*), {options})").toLocalIterator():

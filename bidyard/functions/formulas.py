@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,8 @@ def literal(value: Any) -> str:
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, float):
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, datetime):
+        return f"timestamp'{value.isoformat()}'"
     return str(value)
 
 

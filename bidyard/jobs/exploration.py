@@ -1,20 +1,32 @@
-"""Write the table behind every exploratory chart."""
+"""Write the table behind every exploratory chart: of the listings, of their price labels and of their segments."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bidyard.jobs import layout
-from bidyard.plans import exploration
+from bidyard.ml.components import with_components
+from bidyard.ml.points import PointSet
+from bidyard.plans import exploration, pricing, segments
+from bidyard.plans.feature_catalog import SEGMENT_FEATURES
+from bidyard.plans.matrices import FeatureSet
 from bidyard.runtime import concurrently
 from bidyard.sources.tables import publish, publish_records
 
 log = logging.getLogger(__name__)
 
-SECTIONS = {
+Sections = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+
+def _segment_map(segmented: DataFrame) -> DataFrame:
+    return segments.map_cells(with_components(PointSet.of(FeatureSet.from_table(segmented, SEGMENT_FEATURES))))
+
+
+LISTING_SECTIONS: Sections = {
     "overview": exploration.overview,
     "preview": exploration.preview,
     "missing_values": exploration.missing_values,
@@ -27,16 +39,43 @@ SECTIONS = {
     "top_sellers": exploration.top_sellers,
     "correlations": exploration.correlation_matrix,
 }
+LABEL_SECTIONS: Sections = {
+    "class_balance": pricing.class_balance,
+    "label_outcomes": pricing.label_outcomes,
+    "target_correlations": exploration.target_correlations,
+    "engagement_correlations": exploration.engagement_correlations,
+}
+SEGMENT_SECTIONS: Sections = {
+    "segment_sizes": segments.sizes,
+    "segment_profiles": segments.profiles,
+    "segment_price_density": segments.price_density,
+    "segment_map": _segment_map,
+}
 
 
-def run(listings: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Publish the shape of a stored listing table and all sections about it, side by side."""
-    spark, folder = listings.sparkSession, f"{out_dir}/{layout.EXPLORATION}"
+def explore_listings(listings: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Publish the shape of a stored listing table and all sections about it."""
     shape = {"rows": listings.count(), "columns": len(listings.columns), "types": dict(listings.dtypes)}
     log.info("Exploring listings of shape %s", shape)
-    publish_records(spark, [shape], f"{folder}/shape")
+    publish_records(listings.sparkSession, [shape], f"{out_dir}/{layout.EXPLORATION}/shape")
+    return _publish_sections(listings, LISTING_SECTIONS, out_dir)
+
+
+def explore_labels(feature_table: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Publish how the price labels of a stored feature table are distributed, and what goes with them."""
+    return _publish_sections(feature_table, LABEL_SECTIONS, out_dir)
+
+
+def explore_segments(segmented: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Publish the sizes, profiles, price densities and map of the segments in a stored feature table."""
+    return _publish_sections(segmented, SEGMENT_SECTIONS, out_dir)
+
+
+def _publish_sections(table: DataFrame, sections: Sections, out_dir: str) -> dict[str, DataFrame]:
+    """Each section reads only its own columns, so all of them run side by side."""
 
     def write(name: str) -> DataFrame:
-        return publish(SECTIONS[name](listings), f"{folder}/{name}")
+        return publish(sections[name](table), f"{out_dir}/{layout.EXPLORATION}/{name}")
 
-    return dict(zip(SECTIONS, concurrently(spark, *(partial(write, name) for name in SECTIONS)), strict=True))
+    written = concurrently(table.sparkSession, *(partial(write, name) for name in sections))
+    return dict(zip(sections, written, strict=True))

@@ -13,6 +13,8 @@ MERGED_SELLERS = "sellers"
 UPLOADED_LISTINGS = "listings_uploaded"
 QUARANTINE = "quarantine"
 QUERY_RESULTS = "results"
+EXPORTS = "exports"
+STREAMS = "streams"
 
 SEGMENT_MODEL = "models/segments"
 PRICE_MODEL = "models/price_trees"

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from bidyard.functions.formulas import derive
+from bidyard.functions.formulas import derive, rounded
+from bidyard.functions.pricing import PROBABILITY_COLUMNS, TARGET, or_fair
 from bidyard.jobs import layout
+from bidyard.ml import metrics
 from bidyard.ml.boosting import BoostedModel
 from bidyard.ml.segment_model import SegmentModel
 from bidyard.plans.matrices import FeatureSet, segment_features
-from bidyard.plans.pricing import as_predictions, rule_based_predictions, with_price_labels
+from bidyard.plans.pricing import PROBABILITY_DIGITS, as_predictions, rule_based_predictions, with_price_labels
 from bidyard.plans.requests import request_features
 from bidyard.sources.tables import publish
 
@@ -22,10 +26,17 @@ def assign_segments(listings: DataFrame, model: SegmentModel, out_dir: str) -> D
 
 
 def predict_with_model(listings: DataFrame, sellers: DataFrame, model: BoostedModel, out_dir: str) -> DataFrame:
-    """Publish the model's prediction for each listing. Only features that some tree tests are computed."""
-    tested = [name for name in model.features if name in model.trees.features]
-    scored = model.trees.score(FeatureSet.from_listings(listings, tested, sellers).matrix(), tested)
-    return _publish_stamped(as_predictions(scored), "predicted_at", f"{out_dir}/{layout.PREDICTIONS}")
+    """Publish the model's prediction for each listing."""
+    predictions = as_predictions(_score(listings, sellers, model))
+    return _publish_stamped(predictions, "predicted_at", f"{out_dir}/{layout.PREDICTIONS}")
+
+
+def evaluate(listings: DataFrame, sellers: DataFrame, model: BoostedModel) -> DataFrame:
+    """The per-class report of the model's predictions, as they are served, against the present price labels."""
+    served = {name: rounded(name, PROBABILITY_DIGITS) for name in PROBABILITY_COLUMNS}
+    scored = _score(listings, sellers, model, also=[TARGET])
+    judged = derive(scored, model_name="'saved'", **served, **{TARGET: or_fair(TARGET)})
+    return metrics.class_report(metrics.class_metrics(judged)).drop("model_name")
 
 
 def predict_by_rule(listings: DataFrame, out_dir: str) -> DataFrame:
@@ -41,5 +52,12 @@ def answer_score_requests(score_requests: DataFrame, model: BoostedModel) -> Dat
     return answers.withColumnsRenamed({"price_label_pred": "price_label", "price_label_enc_pred": "price_label_enc"})
 
 
+def _score(listings: DataFrame, sellers: DataFrame, model: BoostedModel, also: Sequence[str] = ()) -> DataFrame:
+    """Only the features that some tree tests, and those ``also`` wanted, are computed."""
+    tested = [name for name in model.features if name in model.trees.features]
+    matrix = FeatureSet.from_listings(listings, tested, sellers, also).matrix(**{name: name for name in also})
+    return model.trees.score(matrix, tested)
+
+
 def _publish_stamped(rows: DataFrame, stamp: str, path: str) -> DataFrame:
     return publish(derive(rows, **{stamp: "current_timestamp()"}), path)

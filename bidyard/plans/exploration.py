@@ -32,6 +32,16 @@ TARGET_CORRELATES = (
     "category_freq",
     "region_demand_proxy",
 )
+ENGAGEMENT_CORRELATES = (
+    "condition_score",
+    "price_vs_cond_median",
+    "log_asking_price",
+    "age_years",
+    "log_hours_used",
+    "seller_avg_rating",
+    "seller_tenure_years",
+    "seller_verified_flag",
+)
 
 # Long tails are lowered first, or nearly everything would land in the first bin.
 LISTING_HISTOGRAMS = {
@@ -204,5 +214,17 @@ def correlation_matrix(listings: DataFrame, columns: Sequence[str] = CORRELATED_
 
 def target_correlations(listings: DataFrame, features: Sequence[str] = TARGET_CORRELATES) -> DataFrame:
     """How strongly each feature goes with the price class; neither side is filled."""
-    measured = correlations(with_features(listings, [*features, TARGET]), [(name, TARGET) for name in features])
+    return _correlations_with(TARGET, features, with_features(listings, [*features, TARGET]))
+
+
+def engagement_correlations(
+    listings: DataFrame, sellers: DataFrame | None = None, features: Sequence[str] = ENGAGEMENT_CORRELATES
+) -> DataFrame:
+    """How strongly buyer interest goes with a machine's state, its price and its seller's standing."""
+    featured = with_features(listings, [*features, "total_engagement"], sellers)
+    return _correlations_with("total_engagement", features, featured)
+
+
+def _correlations_with(outcome: str, features: Sequence[str], rows: DataFrame) -> DataFrame:
+    measured = correlations(rows, [(name, outcome) for name in features])
     return measured.selectExpr("variable_x AS feature", "pair_count", "correlation")

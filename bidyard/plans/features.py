@@ -66,7 +66,7 @@ class MarketStatistics:
     def learn(cls, listings: DataFrame, features: Sequence[str], sellers: DataFrame | None = None) -> MarketStatistics:
         """``sellers`` is needed only for profile features of listings that carry no profile yet."""
         rows = _with_row_keys(listings)
-        inputs = _inputs(features) - set(rows.columns)
+        inputs = _missing_inputs(rows, features)
         actions = [partial(totals, rows, **_among(MARKETPLACE_STATISTICS, inputs))]
         # The seller table comes first: if it is too large to broadcast, rows are shuffled while narrow.
         if inputs & {*SELLER_TOTALS, *PROFILE_COLUMNS, "seller_quarters"}:
@@ -83,7 +83,7 @@ class MarketStatistics:
     def apply(self, listings: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``features``, which must be among those learned. A statistic's name adds it as it is."""
         rows = _with_row_keys(listings)
-        inputs = _inputs(features) - set(rows.columns)
+        inputs = _missing_inputs(rows, features)
         rows = attach(rows, *(lookup for lookup in self.lookups if inputs.intersection(lookup.table.columns)))
         rows = derive(rows, **{name: literal(value) for name, value in self.constants.items()})
         added = {name: _formula(name) for name in features if name not in listings.columns}
@@ -99,8 +99,11 @@ def _formula(name: str) -> str:
     return FEATURES[name].formula if name in FEATURES else name
 
 
-def _inputs(features: Sequence[str]) -> set[str]:
-    return {need for name in features for need in (FEATURES[name].needs if name in FEATURES else [name])}
+def _missing_inputs(rows: DataFrame, features: Sequence[str]) -> set[str]:
+    """The statistics and profile columns that ``rows`` lack for those of ``features`` that they lack."""
+    absent = set(features) - set(rows.columns)
+    needs = {need for name in absent for need in (FEATURES[name].needs if name in FEATURES else [name])}
+    return needs - set(rows.columns)
 
 
 def _among(statistics: Mapping[str, Any], inputs: Collection[str]) -> dict[str, Any]:

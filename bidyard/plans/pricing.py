@@ -23,6 +23,7 @@ from bidyard.operators.ranking import with_rank
 from bidyard.plans.features import with_features
 
 PEER_COLUMNS = ("peer_median", "price_vs_cond_median", "price_label", "price_label_enc")
+PROBABILITY_DIGITS = 4
 
 # Stand-in scores weigh a listing's own class against each of the other two like this.
 OWN_CLASS_WEIGHT = 0.75
@@ -41,7 +42,7 @@ def as_predictions(scored: DataFrame, key: str = "listing_id") -> DataFrame:
         *named(
             price_label_pred=class_name(PREDICTED),
             price_label_enc_pred=PREDICTED,
-            **{name: rounded(name, 4) for name in PROBABILITY_COLUMNS},
+            **{name: rounded(name, PROBABILITY_DIGITS) for name in PROBABILITY_COLUMNS},
             price_score=rounded(PRICE_SCORE, 1),
         ),
     )

@@ -15,7 +15,7 @@ def explore_clean_listings(spark: SparkSession, data_dir: str, out_dir: str | No
     """Clean the feed, write the table behind every exploratory chart, and return a one-row overview."""
     out_dir = output_folder(spark, out_dir)
     listings = cleaning.run(spark, cleaning.RawInputs.in_folder(data_dir), out_dir)
-    return exploration_job.run(listings, out_dir)["overview"]
+    return exploration_job.explore_listings(listings, out_dir)["overview"]
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,12 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.target_correlations(read_input(spark, data_dir, "listings"))
 
 
+def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what draws buyers: how engagement goes with condition, price, age and the seller's standing."""
+    listings, sellers = read_input(spark, data_dir, "listings"), read_input(spark, data_dir, "sellers")
+    return exploration.engagement_correlations(listings, sellers)
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the capping limits and quartiles of the price per category and condition in one pass."""
     return estimates.peer_price_quantiles(read_input(spark, data_dir, "listings"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bidyard.plans.exploration import CORRELATED_COLUMNS, DESCRIBED_COLUMNS, TARGET_CORRELATES
+from bidyard.plans.exploration import CORRELATED_COLUMNS, DESCRIBED_COLUMNS, ENGAGEMENT_CORRELATES, TARGET_CORRELATES
 from bidyard.queries.cleaning_sql import CLEAN_LISTINGS
 from bidyard.queries.features_sql import STORED_FEATURES
 
@@ -104,7 +104,14 @@ CORRELATION_MATRIX = " UNION ALL ".join(
     _correlation(x, y, _AGED) for place, x in enumerate(CORRELATED_COLUMNS) for y in CORRELATED_COLUMNS[:place]
 )
 
-TARGET_CORRELATIONS = f"""
+
+def _correlations_with(outcome: str, features: tuple[str, ...]) -> str:
+    return f"""
     WITH features AS MATERIALIZED ({STORED_FEATURES})
     SELECT variable_x AS feature, pair_count, correlation
-    FROM ({" UNION ALL ".join(_correlation(name, "price_label_enc", "features") for name in TARGET_CORRELATES)})"""
+    FROM ({" UNION ALL ".join(_correlation(name, outcome, "features") for name in features)})"""
+
+
+TARGET_CORRELATIONS = _correlations_with("price_label_enc", TARGET_CORRELATES)
+
+ENGAGEMENT_CORRELATIONS = _correlations_with("total_engagement", ENGAGEMENT_CORRELATES)

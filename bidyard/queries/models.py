@@ -8,7 +8,7 @@ from bidyard.jobs import scoring, training
 from bidyard.ml import metrics, regression
 from bidyard.ml.boosting import BoostedModel, BoostingSettings
 from bidyard.ml.training import TrainingSet
-from bidyard.ml.tree_table import read_nodes, split_counts
+from bidyard.ml.tree_table import most_used_features, read_nodes
 from bidyard.plans.matrices import price_model_features
 from bidyard.plans.pricing import with_price_labels
 from bidyard.plans.score_log import judged_scores
@@ -49,8 +49,7 @@ def learned_feature_importance(
 
 def top_model_features(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """List the features that the saved price model splits on most often."""
-    ranked = split_counts(read_nodes(spark, input_path(data_dir, "price_trees")))
-    return ranked.where(f"rank <= {count}").selectExpr("rank", "feature", "splits AS importance")
+    return most_used_features(read_nodes(spark, input_path(data_dir, "price_trees")), count)
 
 
 def score_listings_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,6 +59,12 @@ def score_listings_saved_model(spark: SparkSession, data_dir: str, out_dir: str
     return scoring.predict_with_model(listings, sellers, model, output_folder(spark, out_dir)).drop("predicted_at")
 
 
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the saved price model against today's labels, class by class, to see whether it needs retraining."""
+    model = BoostedModel.load(spark, input_path(data_dir, "price_trees"))
+    return scoring.evaluate(read_input(spark, data_dir, "listings"), read_input(spark, data_dir, "sellers"), model)
+
+
 def score_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved price model on the feature values that callers sent, missing ones counting as 0."""
     model = BoostedModel.load(spark, input_path(data_dir, "price_trees"))

@@ -63,9 +63,13 @@ _JUDGED = f"""
     FROM ({COMPLETE_SCORES}) JOIN ({LABELLED_LISTINGS}) USING (listing_id)
     QUALIFY row_number() OVER (PARTITION BY model_name, listing_id ORDER BY score_id DESC) = 1"""
 
-_PER_CLASS = f"SELECT *, unnest([0, 1, 2]) AS class_no, unnest(chances) AS chance FROM ({_JUDGED})"
 
-_CLASS_METRICS = f"""
+def _per_class(judged: str) -> str:
+    return f"SELECT *, unnest([0, 1, 2]) AS class_no, unnest(chances) AS chance FROM ({judged})"
+
+
+def _class_metrics(judged: str) -> str:
+    return f"""
     SELECT model_name, class_no, count(*) FILTER (truth = class_no) AS support,
         count(*) FILTER (truth = class_no AND predicted = class_no) AS hits,
         coalesce(hits / nullif(count(*) FILTER (predicted = class_no), 0), 0) AS "precision",
@@ -74,19 +78,22 @@ _CLASS_METRICS = f"""
         (sum(mid_rank) FILTER (truth = class_no) - support * (support + 1) / 2)
             / nullif(support * (count(*) - support), 0) AS area
     FROM (
-        SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank FROM ({_PER_CLASS})
+        SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank FROM ({_per_class(judged)})
         WINDOW rising AS (PARTITION BY model_name, class_no ORDER BY chance))
     GROUP BY model_name, class_no"""
 
+
 COMPARE_LOGGED_MODELS = f"""
     SELECT model_name, sum(support)::BIGINT AS scored_count, sum(hits) / sum(support) AS accuracy,
         avg("precision") AS "precision", avg(recall) AS recall, avg(f1) AS f1_macro,
         CASE WHEN min(support) > 0 THEN avg(area) END AS roc_auc,
         row_number() OVER (ORDER BY avg(f1) DESC, model_name) = 1 AS is_best
-    FROM ({_CLASS_METRICS}) GROUP BY model_name"""
+    FROM ({_class_metrics(_JUDGED)}) GROUP BY model_name"""
+
 
-PER_CLASS_REPORT = f"""
-    WITH classes AS ({_CLASS_METRICS})
+def _class_report(judged: str) -> str:
+    return f"""
+    WITH classes AS ({_class_metrics(judged)})
     SELECT model_name, {CLASS_NAMES}[class_no + 1] AS class_name, support, "precision", recall, f1, area AS roc_auc
     FROM classes
     UNION ALL
@@ -94,6 +101,16 @@ PER_CLASS_REPORT = f"""
         sum(support * recall) / sum(support), sum(support * f1) / sum(support), NULL
     FROM classes GROUP BY model_name"""
 
+
+PER_CLASS_REPORT = _class_report(_JUDGED)
+
+_SAVED_MODEL_JUDGED = f"""
+    SELECT 'saved' AS model_name, [prob_underpriced, prob_fair_priced, prob_overpriced] AS chances,
+        price_label_enc_pred AS predicted, coalesce(class_no, 1) AS truth
+    FROM ({SCORE_LISTINGS_SAVED_MODEL}) JOIN ({LABELLED_LISTINGS}) USING (listing_id)"""
+
+EVALUATE_SAVED_MODEL = f"SELECT * EXCLUDE (model_name) FROM ({_class_report(_SAVED_MODEL_JUDGED)})"
+
 CONFUSION_MATRIX = f"""
     SELECT model_name, (cell // 3)::INTEGER AS true_class, (cell % 3)::INTEGER AS predicted_class,
         count(*) FILTER (3 * truth + predicted = cell) AS listing_count
@@ -103,5 +120,5 @@ RELIABILITY_TABLE = f"""
     SELECT model_name, class_no, bin::INTEGER AS bin, count(*) FILTER (own_bin = bin) AS listing_count,
         avg(chance) FILTER (own_bin = bin) AS mean_probability,
         coalesce(avg((truth = class_no)::INTEGER) FILTER (own_bin = bin), 0) AS fraction_positive
-    FROM (SELECT *, floor(10 * chance) AS own_bin, unnest(range(10)) AS bin FROM ({_PER_CLASS}))
+    FROM (SELECT *, floor(10 * chance) AS own_bin, unnest(range(10)) AS bin FROM ({_per_class(_JUDGED)}))
     GROUP BY model_name, class_no, bin"""

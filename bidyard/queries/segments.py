@@ -13,7 +13,6 @@ from bidyard.ml.components import with_components
 from bidyard.ml.hierarchy import LEVELS
 from bidyard.ml.points import PointSet
 from bidyard.plans import segments
-from bidyard.plans.exploration import value_shares
 from bidyard.plans.matrices import segment_features
 from bidyard.queries.inputs import saved_segment_model, segmented_listings
 from bidyard.runtime import materialize, output_folder
@@ -68,7 +67,7 @@ def assign_saved_segments(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings in each saved segment, to see whether the market has drifted from the model."""
-    return value_shares(segmented_listings(spark, data_dir), "segment_kmeans", "segment_label")
+    return segments.sizes(segmented_listings(spark, data_dir))
 
 
 def segment_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +81,11 @@ def segment_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.price_density(segmented_listings(spark, data_dir))
 
 
+def segment_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the saved segments: count their listings in small squares of the first two principal components."""
+    return segments.map_cells(with_components(_segmented_points(spark, data_dir)))
+
+
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the saved segments separate the listings, by their mean silhouette."""
     points = _segmented_points(spark, data_dir)
@@ -113,4 +117,4 @@ def _points(spark: SparkSession, data_dir: str) -> PointSet:
 def _segmented_points(spark: SparkSession, data_dir: str) -> PointSet:
     model = saved_segment_model(spark, data_dir)
     listings = segment_features(read_input(spark, data_dir, "listings"))
-    return PointSet.of(replace(listings, rows=model.assign(listings)).stored("segment_kmeans"))
+    return PointSet.of(replace(listings, rows=model.assign(listings)).stored("segment_kmeans", "segment_label"))

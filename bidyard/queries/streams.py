@@ -4,53 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidyard.jobs import layout
 from bidyard.runtime import output_folder
 from bidyard.sources.tables import input_path, read_input
 from bidyard.streaming.alerts import PriceAlerts
-from bidyard.streaming.feed import read_feed
+from bidyard.streaming.feed import FeedJob
 from bidyard.streaming.ingest import ListingIngest
 from bidyard.streaming.retraining import RetrainTriggers
 from bidyard.streaming.seller_activity import SellerActivity
 from bidyard.streaming.velocity import CategoryVelocity
 
-# Jobs that take lines in any order work off a backlog in steps. The others need it in one batch, where they
-# put it in line order themselves.
-FILES_PER_BATCH = 1000
-
 
 def stream_ingest_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the feed into a typed table with one row per listing, and quarantine unusable lines."""
-    job = ListingIngest(spark, _folder(spark, out_dir, "ingest"))
-    return job.catch_up(_feed(spark, data_dir, FILES_PER_BATCH))
+    return _catch_up(ListingIngest, spark, data_dir, out_dir)
 
 
 def stream_category_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a running count of listings per category and quarter, counting late lines but not repeats."""
-    job = CategoryVelocity(spark, _folder(spark, out_dir, "velocity"))
-    return job.catch_up(_feed(spark, data_dir, FILES_PER_BATCH))
+    return _catch_up(CategoryVelocity, spark, data_dir, out_dir)
 
 
 def stream_seller_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each seller's listing count, mean price and sold rate current while listings are revised."""
-    job = SellerActivity(spark, _folder(spark, out_dir, "seller_activity"))
-    return job.catch_up(_feed(spark, data_dir, FILES_PER_BATCH))
+    return _catch_up(SellerActivity, spark, data_dir, out_dir)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag arriving listings that are underpriced or overpriced against the stored ones, once per label."""
-    job = PriceAlerts(spark, _folder(spark, out_dir, "price_alerts"), read_input(spark, data_dir, "listings"))
-    return job.catch_up(_feed(spark, data_dir))
+    return _catch_up(PriceAlerts, spark, data_dir, out_dir, listings=read_input(spark, data_dir, "listings"))
 
 
 def stream_retrain_triggers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Signal that the models should be retrained each time 1000 new listings have arrived."""
-    job = RetrainTriggers(spark, _folder(spark, out_dir, "retraining"), read_input(spark, data_dir, "listings"))
-    return job.catch_up(_feed(spark, data_dir))
-
-
-def _feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return read_feed(spark, input_path(data_dir, "raw_listings"), files_per_batch)
+    return _catch_up(RetrainTriggers, spark, data_dir, out_dir, listings=read_input(spark, data_dir, "listings"))
 
 
-def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return f"{output_folder(spark, out_dir)}/streams/{job}"
+def _catch_up(
+    kind: type[FeedJob], spark: SparkSession, data_dir: str, out_dir: str | None, **tables: DataFrame
+) -> DataFrame:
+    job = kind(spark, f"{output_folder(spark, out_dir)}/{layout.STREAMS}/{kind.name}", **tables)
+    return job.catch_up(job.read(input_path(data_dir, "raw_listings")))

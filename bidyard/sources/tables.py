@@ -12,9 +12,10 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from bidyard.errors import MissingColumnsError, MissingInputError
+from bidyard.functions.formulas import named
 from bidyard.sources import files
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -88,6 +89,12 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(version)
 
 
+def measured_publish(frame: DataFrame, path: str, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Publish ``frame`` and evaluate ``aggregates`` over its rows as they are written."""
+    observation = Observation()
+    return publish(frame.observe(observation, *named(**aggregates)), path), observation.get
+
+
 def publish_json(report: DataFrame, path: str) -> None:
     """Publish a report as a JSON document per row, with times in UTC."""
     _write_version(report, path, "json", ignoreNullFields="false", timeZone="UTC")
@@ -100,9 +107,10 @@ def publish_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], p
     mark_complete(spark, version)
 
 
-def publish_csv(report: DataFrame, path: str, order: str) -> None:
-    """Publish a report as CSV with a header, sorted by the column ``order``."""
-    _write_version(report.orderBy(order), path, "csv", header="true", escape='"')
+def publish_csv(table: DataFrame, path: str) -> None:
+    """Publish a table as CSV with a header. Text keeps its outer white space, and quotes are doubled."""
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    _write_version(table, path, "csv", header="true", escape='"', timeZone="UTC", **untrimmed)
 
 
 def _write_version(frame: DataFrame, path: str, file_format: str, **options: str) -> str:

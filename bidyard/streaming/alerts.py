@@ -16,6 +16,9 @@ from bidyard.streaming.feed import FeedJob, first_sightings
 class PriceAlerts(FeedJob):
     """Raise one alert per unsold listing and label, from the first line that earns it; none is withdrawn."""
 
+    name = "price_alerts"
+    needs_line_order = True
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self.listings = listings

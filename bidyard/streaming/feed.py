@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,8 @@ from bidyard.sources import files
 from bidyard.sources.schemas import FEED_LINE, ddl
 from bidyard.sources.tables import locate
 
+FILES_PER_BATCH = 1000
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,7 +49,13 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: str) -
 
 
 class FeedJob(ABC):
-    """A streaming job that keeps its tables and its checkpoint under ``folder``, and resumes from there."""
+    """A streaming job that keeps its tables and its checkpoint under ``folder``, and resumes from there.
+
+    A job that ``needs_line_order`` expects no batch to bring a lower ``line_no`` than the batches before.
+    """
+
+    name: ClassVar[str]
+    needs_line_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -64,6 +73,10 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def read(self, path: str) -> DataFrame:
+        """The feed at ``path``. A backlog is worked off in steps, unless it must be put in line order as a whole."""
+        return read_feed(self.spark, path, None if self.needs_line_order else FILES_PER_BATCH)
+
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new lines ``every`` so often, such as '1 minute'; without that, stop when none wait."""
         writer = self.transform(feed).writeStream.outputMode("update").foreachBatch(self.store_batch)

@@ -15,6 +15,8 @@ from bidyard.streaming.feed import FeedJob
 class ListingIngest(FeedJob):
     """Keep each listing's usable line with the lowest number, however late it comes; quarantine unusable lines."""
 
+    name = "ingest"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.listings = BatchTable(

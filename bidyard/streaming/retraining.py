@@ -19,6 +19,9 @@ _GROUP_SCHEMA = "trigger_no bigint, new_listings bigint, first_line_no bigint, l
 class RetrainTriggers(FeedJob):
     """Number the listings that are not stored yet as they arrive, and fire whenever a group of them is full."""
 
+    name = "retraining"
+    needs_line_order = True
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, group_size: int = LISTINGS_PER_TRIGGER):
         super().__init__(spark, folder)
         self.listings = listings

@@ -21,6 +21,8 @@ class SellerActivity(FeedJob):
     in the sum of the ordinary ones.
     """
 
+    name = "seller_activity"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lines = BatchTable(

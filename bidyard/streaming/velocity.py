@@ -17,6 +17,8 @@ _GROUP = ["category", "list_period"]
 class CategoryVelocity(FeedJob):
     """Count each listing once in every category and quarter that one of its lines names."""
 
+    name = "velocity"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = BatchTable(

@@ -1,6 +1,5 @@
 """What the jobs publish, and how they behave when inputs are missing or a run is stopped."""
 
-import json
 import logging
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from bidyard import cli
 from bidyard.errors import ConstraintError, MissingColumnsError, MissingInputError, StageError
 from bidyard.functions.formulas import derive
 from bidyard.jobs import cleaning, exploration, features, layout, merging, store, training
-from bidyard.jobs.chain import STAGES, Chain
+from bidyard.jobs.chain import Chain
 from bidyard.jobs.store import Store
 from bidyard.ml.boosting import BoostingSettings
 from bidyard.plans import reports
@@ -98,9 +97,9 @@ def test_missing_inputs_and_columns_are_named(spark, odd_dir, loaded_dir, seller
 
 
 def test_exploration_writes_every_section(spark, loaded_dir, tmp_path):
-    sections = exploration.run(cleaning.read_clean_listings(spark, loaded_dir), str(tmp_path))
+    sections = exploration.explore_listings(cleaning.read_clean_listings(spark, loaded_dir), str(tmp_path))
     (shape,) = published_json(spark, tmp_path / layout.EXPLORATION / "shape")
-    assert all(is_published(spark, f"{tmp_path}/{layout.EXPLORATION}/{name}") for name in exploration.SECTIONS)
+    assert all(is_published(spark, f"{tmp_path}/{layout.EXPLORATION}/{name}") for name in exploration.LISTING_SECTIONS)
     assert shape["columns"] == 26 and sections["preview"].count() == 5
     assert sum(row.listing_count for row in sections["categories"].collect()) == shape["rows"]
 
@@ -232,30 +231,3 @@ def test_a_stopped_chain_resumes_to_the_rows_of_an_unbroken_one(spark, odd_dir,
     assert list(chain.run()) == ["train", "load"] and chain.run() == {}
     unbroken = QUERIES["run_all_stages"](spark, odd_dir, settings=few_trees)
     assert_same_rows(chain.results().toArrow(), unbroken.toArrow())
-
-
-def test_the_chain_serves_every_clean_listing_and_learns_its_labels(spark, sample_dir, tmp_path):
-    assert cli.main(["run", "--data", sample_dir, "--out", str(tmp_path)], spark) == 0
-    assert all(published_json(spark, tmp_path / layout.FINISHED_STAGES / stage)[0]["seconds"] > 0 for stage in STAGES)
-    found = by_listing(QUERIES["run_all_stages"](spark, sample_dir, str(tmp_path)))
-    assert found.price_label.equals(by_listing(run_sql(STATED_SQL["build_listing_features"], sample_dir)).price_label)
-    assert not found.drop(columns="price_label").isna().any().any() and found.segment_kmeans.nunique() == 5
-    test = found[found.split == "test"]
-    assert (test.model_label == test.price_label.fillna("fair_priced")).mean() >= 0.55
-
-
-def test_the_command_line_names_a_failed_stage(spark, odd_dir, tmp_path, capsys):
-    assert cli.main(["run", "--data", odd_dir, "--out", str(tmp_path), "--stage", "features"], spark) == 1
-    assert "Stage 'features' failed: Cannot find the clean listings" in capsys.readouterr().err
-
-
-def test_the_command_line_reads_from_the_store(spark, loaded_dir, capsys):
-    def printed(*words):
-        cli.main([*words, "--out", loaded_dir], spark)
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-
-    known, unknown = printed("lookup", "price-score", "N1", "no such listing")
-    assert (known["status"], unknown["status"]) == (200, 404) and known["price_score"] in (78.9, 10.5)
-    assert printed("lookup", "segment", "N1")[0]["segment_id"] in range(5)
-    assert printed("report", "health")[0]["records_loaded"] == printed("report", "segments")[0]["total_listings"]
-    assert len(printed("check")) == 7

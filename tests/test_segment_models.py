@@ -97,6 +97,13 @@ def test_components_agree_with_a_singular_value_decomposition(spark, data_dir, p
         assert found[f"explained_{number + 1}"].to_numpy() == pytest.approx(sizes[number] ** 2 / (sizes**2).sum())
 
 
+def test_the_map_counts_every_listing_in_its_square(spark, odd_dir):
+    placed = by_listing(segments.project_two_components(spark, odd_dir))[["pc1", "pc2"]] // 0.25 * 0.25 + 0.125
+    placed["segment"] = by_listing(run_sql(STATED_SQL["assign_saved_segments"], odd_dir)).segment_kmeans
+    cells = segments.segment_map_cells(spark, odd_dir).collect()
+    assert {(c.pc1, c.pc2, c.segment_kmeans): c.listing_count for c in cells} == placed.value_counts().to_dict()
+
+
 def test_the_silhouette_of_few_listings_is_exact(spark, data_dir, points):
     labels = by_listing(run_sql(STATED_SQL["assign_saved_segments"], data_dir)).segment_kmeans.to_numpy()
     exact = pytest.approx(brute_force.silhouette(points, labels), abs=1e-7)
