@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import at_most, clip, derive, literal, named
-from bidyard.operators.grouping import totals
+from bidyard.operators.grouping import summarize, totals
 from bidyard.operators.joins import Lookup, attach
 from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.runtime import concurrently, local_frame
@@ -20,6 +20,8 @@ from bidyard.runtime import concurrently, local_frame
 _SLOTS_PER_BANDWIDTH = 32
 _KERNEL_REACH = 8
 
+_PAIR = ["variable_x", "variable_y"]
+
 
 class Histogram(NamedTuple):
     """``bins`` equal bins of the formula ``value``, first lowered to its quantile ``cap_at`` if given."""
@@ -113,30 +115,39 @@ def kernel_density(rows: DataFrame, key: str, value: str, points: int, row_id: s
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient of each pair of columns, over the rows that have both values.
 
-    It is null where a side is constant; Spark's ``corr`` would raise there in ANSI mode. Rows are summed
-    once per pattern of missing values rather than once per pair, about the columns' means to keep precision.
+    It is null where a side is constant; Spark's ``corr`` would raise there in ANSI mode.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    # Sums of products lose their precision unless the values lie about 0.
     means = totals(rows, **{name: f"avg(double({name}))" for name in columns})
     centred = rows.select(*named(**{name: f"double({name}) - {literal(means[name] or 0.0)}" for name in columns}))
-
-    def sums(x: str, y: str) -> str:
-        sides = (f"sum({name}), sum({name} * {name}), min({name}), max({name})" for name in (x, y))
-        return f"struct({literal(x)}, {literal(y)}, count(*), sum({x} * {y}), {', '.join(sides)})"
-
-    pattern = " + ".join(f"IF({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(columns))
-    # One row without values makes every pair appear, also for an empty table.
-    padded = centred.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
-    patterns = padded.groupBy(F.expr(pattern)).agg(*named(sums=f"array({', '.join(sums(*pair) for pair in pairs)})"))
-    parts = patterns.selectExpr(
-        "inline(sums) AS (variable_x, variable_y, n, xy, x, xx, x_low, x_high, y, yy, y_low, y_high)"
-    )
-
-    both = "FILTER (WHERE xy IS NOT NULL)"
-    whole = parts.groupBy("variable_x", "variable_y").agg(
-        *named(**{name: f"sum({name}) {both}" for name in ("n", "xy", "x", "xx", "y", "yy")}),
-        *named(varies=f"min(x_low) {both} < max(x_high) {both} AND min(y_low) {both} < max(y_high) {both}"),
+    sums = summarize(
+        _pair_sums(centred, pairs),
+        _PAIR,
+        **{name: f"sum({name})" for name in ("n", "xy", "x", "xx", "y", "yy")},
+        varies="min(x_low) < max(x_high) AND min(y_low) < max(y_high)",
     )
     coefficient = "try_divide(xy - x * y / n, sqrt(xx - x * x / n) * sqrt(yy - y * y / n))"
     figures = named(pair_count="coalesce(n, 0)", correlation=f"IF(varies, {clip(coefficient, '-1D', '1D')}, NULL)")
-    return whole.select("variable_x", "variable_y", *figures)
+    all_pairs = local_frame(rows.sparkSession, pairs, "variable_x string, variable_y string")
+    return all_pairs.join(sums, _PAIR, "left").select(*_PAIR, *figures)
+
+
+def _pair_sums(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The sums of each pair, once for every pattern of missing values that leaves both its sides known.
+
+    Rows with the same pattern count for the same pairs, so a column's own sums serve all its pairs.
+    """
+
+    def side(name: str, label: str) -> str:
+        moments = f"sum({name}) AS {label}, sum({name} * {name}) AS {label}{label}"
+        return f"{moments}, min({name}) AS {label}_low, max({name}) AS {label}_high"
+
+    def pair(x: str, y: str) -> str:
+        names = f"{literal(x)} AS variable_x, {literal(y)} AS variable_y"
+        return f"struct({names}, count(*) AS n, sum({x} * {y}) AS xy, {side(x, 'x')}, {side(y, 'y')})"
+
+    pattern = " + ".join(f"IF({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(rows.columns))
+    every_pair = f"array({', '.join(pair(x, y) for x, y in pairs)})"
+    per_pattern = rows.groupBy(F.expr(pattern)).agg(*named(sums=every_pair))
+    return per_pattern.selectExpr("inline(sums)").where("xy IS NOT NULL")

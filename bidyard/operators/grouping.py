@@ -39,8 +39,8 @@ def totals(rows: DataFrame, /, **aggregates: str) -> dict[str, Any]:
 
 def group_modes(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> Lookup:
     """The commonest non-null value of ``column`` in each group, the smallest on ties."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(*named(_rarity="-count(*)"))
-    modes = counts.groupBy(*keys).agg(*named(**{name: f"min(struct(_rarity, {column})).{column}"}))
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(*named(_count="count(*)"))
+    modes = counts.groupBy(*keys).agg(*named(**{name: f"min_by({column}, struct(-_count, {column}))"}))
     return Lookup.store(modes, keys)
 
 

@@ -85,16 +85,11 @@ def null_cell_count(columns: Sequence[str]) -> str:
 
 def missing_values(table: DataFrame) -> DataFrame:
     """The columns that have nulls, with their number and share."""
-    counts = ", ".join(f"count_if(`{name}` IS NULL)" for name in table.columns)
-    names = ", ".join(literal(name) for name in table.columns)
-    counted = table.agg(*named(row_count="count(*)", nulls=f"array({counts})"))
-    by_name = f"map_from_arrays(array({names}), nulls)"
-    per_column = counted.selectExpr("*", f"explode({by_name}) AS (column_name, null_count)")
-    return per_column.where("null_count > 0").select(
-        "column_name",
-        "null_count",
-        *named(null_share="null_count / row_count", total_nulls="aggregate(nulls, 0L, (total, n) -> total + n)"),
-    )
+    nulls = {name: f"count_if(`{name}` IS NULL)" for name in table.columns}
+    counted = table.agg(*named(row_count="count(*)", total_nulls=" + ".join(nulls.values()), **nulls))
+    per_column = counted.unpivot(["row_count", "total_nulls"], table.columns, "column_name", "null_count")
+    share = named(null_share="null_count / row_count")
+    return per_column.where("null_count > 0").select("column_name", "null_count", *share, "total_nulls")
 
 
 def value_shares(table: DataFrame, *columns: str) -> DataFrame:

@@ -159,6 +159,7 @@ FEATURES: dict[str, Feature] = {
             f"{column}_code",
             f"Place of {column} among its sorted values, from 0.",
             needs=(column, f"{column}_code"),
+            complete=column in ("category", "seller_seller_type"),
         )
         for column in ENCODED_COLUMNS
     },

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal, named, rounded, translate
@@ -13,14 +15,15 @@ from bidyard.functions.pricing import (
     PRICE_CLASSES,
     PRICE_SCORE,
     PROBABILITY_COLUMNS,
+    TARGET,
     UNDERPRICED,
     class_name,
-    or_fair,
 )
 from bidyard.operators.grouping import summarize
 from bidyard.operators.quantiles import Quantile
 from bidyard.operators.ranking import with_rank
 from bidyard.plans.features import with_features
+from bidyard.runtime import local_frame
 
 PEER_COLUMNS = ("peer_median", "price_vs_cond_median", "price_label", "price_label_enc")
 PROBABILITY_DIGITS = 4
@@ -60,22 +63,18 @@ def rule_based_predictions(labelled: DataFrame) -> DataFrame:
 
 def class_balance(labelled: DataFrame) -> DataFrame:
     """Size and share of each price class, and the weight that makes all classes count alike in training."""
-    classes = ", ".join(
-        f"struct({number} AS price_label_enc, count_if(price_label_enc = {number}) AS labelled_count,"
-        f" count_if({or_fair('price_label_enc')} = {number}) AS target_count)"
-        for number in range(len(PRICE_CLASSES))
-    )
-    counted = labelled.agg(*named(listings="count(*)", labels="count(price_label_enc)", classes=f"array({classes})"))
-    present = "size(filter(classes, class -> class.target_count > 0))"
-    return counted.selectExpr("*", "inline(classes)").select(
-        "price_label_enc",
-        *named(
-            price_label=class_name("price_label_enc"),
-            labelled_count="labelled_count",
-            labelled_share="try_divide(labelled_count, labels)",
-            target_count="target_count",
-            class_weight=f"try_divide(listings, {present} * target_count)",
-        ),
+    counts = Counter(dict(labelled.groupBy(TARGET).count().collect()))
+    unlabelled = counts.pop(None, 0)
+    targets = counts + Counter({FAIR_PRICED: unlabelled})
+    sizes = [(number, name, counts[number], targets[number]) for number, name in enumerate(PRICE_CLASSES)]
+    schema = f"{TARGET} int, price_label string, labelled_count bigint, target_count bigint"
+    return local_frame(labelled.sparkSession, sizes, schema).selectExpr(
+        TARGET,
+        "price_label",
+        "labelled_count",
+        f"try_divide(labelled_count, {counts.total()}) AS labelled_share",
+        "target_count",
+        f"try_divide({targets.total()}, {len(targets)} * target_count) AS class_weight",
     )
 
 
@@ -94,14 +93,13 @@ def value_picks(labelled: DataFrame) -> DataFrame:
 def overpriced_seller_alerts(labelled: DataFrame) -> DataFrame:
     """One alert for each seller with unsold, overpriced listings, naming the worst of them."""
     flagged = f"FILTER (WHERE price_label_enc = {OVERPRICED})"
-    worst = f"min(struct(-price_vs_cond_median AS excess, listing_id)) {flagged}"
     sellers = summarize(
         labelled.where(f"NOT {IS_SOLD}"),
         ["seller_id"],
         unsold_count="count(*)",
         overpriced_count=f"count(*) {flagged}",
         excess_price=f"sum(asking_price - peer_median) {flagged}",
-        worst_listing_id=f"({worst}).listing_id",
+        worst_listing_id=f"min_by(listing_id, struct(-price_vs_cond_median, listing_id)) {flagged}",
         worst_ratio=f"max(price_vs_cond_median) {flagged}",
     )
     return sellers.where("overpriced_count > 0")

@@ -28,9 +28,9 @@ class BatchTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = BATCHES_PER_SNAPSHOT
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record the rows of a batch, and return them as stored."""
-        stored = publish(self._folded(rows), f"{self.path}/batches/{batch_id:012d}")
+    def write(self, rows: DataFrame, batch_id: int, is_folded: bool = False) -> DataFrame:
+        """Record the rows of a batch, folding them unless that is done already, and return them as stored."""
+        stored = publish(rows if is_folded else self._folded(rows), f"{self.path}/batches/{batch_id:012d}")
         if self.combine and (batch_id + 1) % self.snapshot_every == 0:
             publish(self.read(before=batch_id + 1), f"{self.path}/snapshots/{batch_id:012d}")
         return stored

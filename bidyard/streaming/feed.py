@@ -17,8 +17,14 @@ from bidyard.sources.tables import locate
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State has a row per listing and would outgrow the heap, so it lives in RocksDB. A batch then saves only its
+# changes, and writes do not first read their key just to count the rows.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -81,7 +87,7 @@ class FeedJob(ABC):
         """Look for new lines ``every`` so often, such as '1 minute'; without that, stop when none wait."""
         writer = self.transform(feed).writeStream.outputMode("update").foreachBatch(self.store_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -91,13 +97,13 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State has a row per listing and would outgrow the heap, so it goes to RocksDB unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the settings that the session has not chosen itself. A stream copies them as it starts."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

@@ -23,7 +23,7 @@ class ListingIngest(FeedJob):
             spark,
             f"{folder}/listings",
             ddl({**LISTING, "sold": "int", "line_no": "bigint"}),
-            combine=lambda rows: first_per_key(rows, ["listing_id"], "line_no"),
+            combine=_earliest,
         )
         self.quarantine = BatchTable(
             spark,
@@ -38,13 +38,17 @@ class ListingIngest(FeedJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch's usable lines to the table and the others to the quarantine."""
-        accepted = tidy_labels(type_listings(usable_lines(batch))).select(*LISTING, "line_no")
+        accepted = tidy_labels(type_listings(_earliest(usable_lines(batch)))).select(*LISTING, "line_no")
         concurrently(
             self.spark,
-            lambda: self.listings.write(accepted, batch_id),
+            lambda: self.listings.write(accepted, batch_id, is_folded=True),
             lambda: self.quarantine.write(rejected_lines(batch), batch_id),
         )
 
     def result(self) -> DataFrame:
         """The listings with the line that each came from."""
         return self.listings.read()
+
+
+def _earliest(lines: DataFrame) -> DataFrame:
+    return first_per_key(lines, ["listing_id"], "line_no")

@@ -11,13 +11,14 @@ from tests import markets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A failed task gets a second attempt, as it would on a cluster."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("bidyard-tests", "local[*]", settings)
+    session = build_session("bidyard-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
