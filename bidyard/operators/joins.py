@@ -57,8 +57,8 @@ def attach(
     """Left-join each lookup to ``rows``.
 
     A small lookup is broadcast, so the rows do not move. A larger one is joined by a shuffle in
-    which the rows of hot keys are spread over tasks by their ``row_id``. The keys of a stream cannot
-    be counted, so it names a table that is ``keyed_like`` it.
+    which the rows of hot keys are spread over tasks by their ``row_id``. Where ``rows`` is a stream
+    or costly to compute, hot keys are looked for in a table that is ``keyed_like`` it.
     """
     joined, counted = rows, rows if keyed_like is None else keyed_like
     for lookup in lookups:

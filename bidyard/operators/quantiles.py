@@ -140,10 +140,10 @@ class _Search:
         open_measures = [measure if span else "NULL" for measure, span in zip(self.measures, cells.spans, strict=True)]
         lows, highs = (array_of(span and span[end] for span in cells.spans) for end in (0, 1))
         values = self._values(open_measures).where(f"_value >= {lows}[_measure] AND _value <= {highs}[_measure]")
-        if not cells.lookup.is_small:
-            # Equal values cannot be spread over tasks by a salt, so they are merged before the shuffle.
-            values = values.groupBy(*cells.lookup.keys, "_value").agg(*named(_weight="sum(_weight)"))
-        inside = attach(values, cells.lookup, row_id="_value").where("_value >= _low AND _value <= _high")
+        # Equal values cannot be spread over tasks by a salt, so they are merged before a shuffle.
+        merged = values.groupBy(*cells.lookup.keys, "_value").agg(*named(_weight="sum(_weight)"))
+        placed = attach(values if cells.lookup.is_small else merged, cells.lookup, row_id="_value", keyed_like=values)
+        inside = placed.where("_value >= _low AND _value <= _high")
         if all(cells.spans):
             return inside
         settled = cells.lookup.table.where(f"{lows}[_measure] IS NULL")

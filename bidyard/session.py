@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sizes are observed while tables are written and come back as events, which must not be dropped.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The jobs run many short plans of the same shape; a larger cache spares recompiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods; Spark's fallback for such a stage is faster than that.
