@@ -46,9 +46,9 @@ def predict_by_rule(listings: DataFrame, out_dir: str) -> DataFrame:
 
 
 def answer_score_requests(score_requests: DataFrame, model: BoostedModel) -> DataFrame:
-    """Run the model on the feature values that callers sent, once per request."""
+    """Run the model on the feature values that callers sent. Copies of a request go once they are narrow."""
     values = request_features(score_requests, model.trees.features)
-    answers = as_predictions(model.trees.score(values, values.columns[1:]), key="request_id")
+    answers = as_predictions(model.trees.score(values, values.columns[1:]), key="request_id").distinct()
     return answers.withColumnsRenamed({"price_label_pred": "price_label", "price_label_enc_pred": "price_label_enc"})
 
 

@@ -1,21 +1,20 @@
 """Exact quantiles per group that never bring an unbounded number of values into one task.
 
 Spark's ``percentile`` holds all the different values of a group in the memory of one task. Here the
-values are searched instead:
+values are searched instead, in two scans however many there are:
 
-1. One scan counts each group's values in narrow ranges, called cells. Counts combine map-side.
-2. Running counts tell which cells hold the wanted ranks. A cell that is too full for one task is cut
-   a thousand times finer by another scan.
-3. A last scan sorts only the values of those cells.
+1. The first counts each group's values in narrow ranges, called cells. Counts combine map-side, and
+   their running sums tell which cells hold the wanted ranks.
+2. The second counts and ranks the different values of only those cells. It leaves out a measure whose
+   cells each hold a single value.
 
 A cell has its ``_size``, its ``_low`` and ``_high`` value, the rank of its first value (``_start``) and
-the size of its group (``_total``). A measure whose cells each hold one value only is not read again.
+the size of its group (``_total``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -23,14 +22,12 @@ from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import array_of, derive, literal, named
 from bidyard.operators.joins import Lookup, attach, total_bytes
-from bidyard.operators.ranking import sum_so_far
+from bidyard.operators.ranking import sum_so_far, with_running_total
 from bidyard.runtime import measured_checkpoint, rows_per_task
 
-# The first cells are 1.6% wide on a log scale: nothing need be known of the values beforehand,
-# and all doubles fit into fewer than 190,000 of them. Later ones divide a cell evenly.
-_LOG_CELL = "int(signum(_value) * (least(ln(abs(_value)), 711) + 746) * 64)"
-_FINER_CELL = "coalesce(floor(1024 * try_divide(_value - _low, _high - _low)), 0)"
-_CELL_CONTENT = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
+# Cells are 1.6% wide on a log scale: nothing need be known of the values beforehand, and all doubles,
+# whose logarithms lie between -745 and 710, fit into fewer than 190,000 of them.
+_CELL = "int(signum(_value) * (least(ln(abs(_value)), 711) + 746) * 64)"
 _IS_MIXED = "_low < _high"
 
 
@@ -63,105 +60,58 @@ def quantile_table(
 
     Quantile q of n values lies at position q * (n - 1) and is interpolated linearly. A row counts
     ``weight`` times. Null and NaN are skipped, and a row with a null key belongs to no group.
-    ``rows`` is read more than once and must give the same values each time.
+    ``rows`` is read twice and must give the same values each time.
     """
-    search = _Search(rows, keys, wanted, weight, limit=rows_per_task(rows.sparkSession))
-    cells = search.first_cells()
-    while cells.fullest > search.limit:
-        cells = search.finer_cells(cells)
-    columns = {name: _interpolate(quantile, search.measures.index(quantile.value)) for name, quantile in wanted.items()}
-    return search.ranked_values(cells).groupBy(*keys).agg(*named(**columns))
+    measures = list(dict.fromkeys(quantile.value for quantile in wanted.values()))
+    cells = _cells_holding_ranks(_stack(rows, keys, measures, weight), keys, wanted, len(measures))
+    ranked = derive(cells.lookup.table, _value="_low", _end="_start + _size")
+    if any(cells.spans):
+        unsettled = [measure if span else "NULL" for measure, span in zip(measures, cells.spans, strict=True)]
+        ranked = _rank(_content(_stack(rows, keys, unsettled, weight), cells), cells)
+    columns = {name: _interpolate(quantile, measures.index(quantile.value)) for name, quantile in wanted.items()}
+    return ranked.groupBy(*keys).agg(*named(**columns))
 
 
 class _Cells(NamedTuple):
     """The stored cells that hold a wanted rank.
 
-    ``fullest`` is the size of the largest with mixed values, and ``values`` bounds the different values in all.
-    ``spans`` has, for each measure, the range that its cells cover, or ``None`` if none of them is mixed.
+    No cell has more than ``most_values`` different values, and all together have at most ``all_values``.
+    ``spans`` has, for each measure, the range that its cells cover, or ``None`` if each holds a single value.
     """
 
     lookup: Lookup
-    fullest: int
-    values: int
+    most_values: int
+    all_values: int
     spans: Sequence[Sequence[float] | None]
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The scans that close in on the ``wanted`` quantiles. No task sorts more than ``limit`` values of a cell."""
+def _stack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str) -> DataFrame:
+    """One row per known ``_value``, with the number of its ``_measure``, so that all measures share a scan."""
+    stack = f"posexplode(array({', '.join(f'double({measure})' for measure in measures)})) AS (_measure, _value)"
+    known = " AND ".join([*(f"{name} IS NOT NULL" for name in [*keys, "_value"]), "NOT isnan(_value)"])
+    return derive(rows.selectExpr(*keys, f"bigint({weight}) AS _weight", stack).where(known), _cell=_CELL)
 
-    rows: DataFrame
-    keys: Sequence[str]
-    wanted: Mapping[str, Quantile]
-    weight: str
-    limit: int
 
-    @property
-    def measures(self) -> list[str]:
-        return list(dict.fromkeys(quantile.value for quantile in self.wanted.values()))
+def _cells_holding_ranks(
+    values: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], measure_count: int
+) -> _Cells:
+    group = [*keys, "_measure"]
+    counted = values.groupBy(*group, "_cell").agg(*named(_size="sum(_weight)", _low="min(_value)", _high="max(_value)"))
+    start = sum_so_far("_size", group, ["_cell"]) - F.col("_size")
+    cells = counted.withColumns({"_start": start, "_total": F.sum("_size").over(Window.partitionBy(*group))})
 
-    @property
-    def group(self) -> list[str]:
-        return [*self.keys, "_measure"]
-
-    def first_cells(self) -> _Cells:
-        cells = self._values(self.measures).groupBy(*self.group, "_cell").agg(*named(**_CELL_CONTENT))
-        start = sum_so_far("_size", self.group, ["_cell"]) - F.col("_size")
-        total = F.sum("_size").over(Window.partitionBy(*self.group))
-        return self._holding_ranks(cells.withColumns({"_start": start, "_total": total}))
-
-    def finer_cells(self, cells: _Cells) -> _Cells:
-        """Divide each overfull cell evenly, and each other cell into its single values."""
-        dealt = derive(self._content(cells), _part=f"IF(_size > {self.limit}, {_FINER_CELL}, _value)")
-        parts = dealt.groupBy(*self.group, "_cell", "_total", "_start", "_part").agg(*named(**_CELL_CONTENT))
-        offset = sum_so_far("_size", [*self.group, "_start"], ["_part"]) - F.col("_size")
-        return self._holding_ranks(parts.withColumn("_start", F.col("_start") + offset).drop("_part"))
-
-    def ranked_values(self, cells: _Cells) -> DataFrame:
-        """Each different ``_value`` in the cells, with the rank at which its repeats ``_end``."""
-        if not any(cells.spans):
-            return derive(cells.lookup.table, _value="_low", _end="_start + _size")
-        by_value = self._content(cells).groupBy(*self.group, "_start", "_total", "_value")
-        counted = by_value.agg(*named(_weight="sum(_weight)"))
-        if cells.values <= self.limit:
-            # All cells together were counted to fit one task, which spares two shuffles.
-            counted = counted.coalesce(1)
-        return counted.withColumn("_end", F.col("_start") + sum_so_far("_weight", [*self.group, "_start"], ["_value"]))
-
-    def _values(self, measures: Sequence[str]) -> DataFrame:
-        """One row per known value, so that all measures share a scan."""
-        stack = f"posexplode(array({', '.join(f'double({measure})' for measure in measures)})) AS (_measure, _value)"
-        known = " AND ".join([*(f"{name} IS NOT NULL" for name in [*self.keys, "_value"]), "NOT isnan(_value)"])
-        stacked = self.rows.selectExpr(*self.keys, f"bigint({self.weight}) AS _weight", stack)
-        return derive(stacked.where(known), _cell=_LOG_CELL)
-
-    def _content(self, cells: _Cells) -> DataFrame:
-        """The weighted values that lie in ``cells``, each with the columns of its cell."""
-        open_measures = [measure if span else "NULL" for measure, span in zip(self.measures, cells.spans, strict=True)]
-        lows, highs = (array_of(span and span[end] for span in cells.spans) for end in (0, 1))
-        values = self._values(open_measures).where(f"_value >= {lows}[_measure] AND _value <= {highs}[_measure]")
-        # Equal values cannot be spread over tasks by a salt, so they are merged before a shuffle.
-        merged = values.groupBy(*cells.lookup.keys, "_value").agg(*named(_weight="sum(_weight)"))
-        placed = attach(values if cells.lookup.is_small else merged, cells.lookup, row_id="_value", keyed_like=values)
-        inside = placed.where("_value >= _low AND _value <= _high")
-        if all(cells.spans):
-            return inside
-        settled = cells.lookup.table.where(f"{lows}[_measure] IS NULL")
-        return inside.unionByName(derive(settled, _value="_low", _weight="_size"))
-
-    def _holding_ranks(self, cells: DataFrame) -> _Cells:
-        positions = dict.fromkeys(quantile.position for quantile in self.wanted.values())
-        holds_a_rank = " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions)
-        spans = {f"span_{measure}": _span(measure) for measure in range(len(self.measures))}
-        stored, seen = measured_checkpoint(
-            cells.where(holds_a_rank),
-            size=total_bytes(cells),
-            fullest=f"coalesce(max(IF({_IS_MIXED}, _size, 0)), 0)",
-            values=f"coalesce(sum(IF({_IS_MIXED}, _size, 1)), 0)",
-            **spans,
-        )
-        lookup = Lookup(stored, (*self.group, "_cell"), seen["size"])
-        return _Cells(lookup, seen["fullest"], seen["values"], [seen[name] for name in spans])
+    positions = dict.fromkeys(quantile.position for quantile in wanted.values())
+    holds_a_rank = " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions)
+    spans = {f"span_{measure}": _span(measure) for measure in range(measure_count)}
+    stored, seen = measured_checkpoint(
+        cells.where(holds_a_rank),
+        size=total_bytes(cells),
+        most_values=f"max(IF({_IS_MIXED}, _size, 1))",
+        all_values=f"sum(IF({_IS_MIXED}, _size, 1))",
+        **spans,
+    )
+    lookup = Lookup(stored, (*group, "_cell"), seen["size"])
+    return _Cells(lookup, seen["most_values"] or 0, seen["all_values"] or 0, [seen[name] for name in spans])
 
 
 def _span(measure: int) -> str:
@@ -170,6 +120,36 @@ def _span(measure: int) -> str:
     return f"IF(max(_measure = {measure} AND {_IS_MIXED}), array(min({low}), max({high})), NULL)"
 
 
+def _content(values: DataFrame, cells: _Cells) -> DataFrame:
+    """The weighted values that lie in ``cells``, each with the columns of its cell."""
+    lows, highs = (array_of(span and span[end] for span in cells.spans) for end in (0, 1))
+    near = values.where(f"_value >= {lows}[_measure] AND _value <= {highs}[_measure]")
+    # Equal values cannot be spread over tasks by a salt, so they are merged before a shuffle.
+    merged = near if cells.lookup.is_small else _merge_equal(near, cells.lookup.keys)
+    inside = attach(merged, cells.lookup, row_id="_value", keyed_like=near).where("_size IS NOT NULL")
+    if all(cells.spans):
+        return inside
+    settled = cells.lookup.table.where(f"{lows}[_measure] IS NULL")
+    return inside.unionByName(derive(settled, _value="_low", _weight="_size"))
+
+
+def _rank(content: DataFrame, cells: _Cells) -> DataFrame:
+    """Each different ``_value`` of the cells, with the rank at which its repeats ``_end``."""
+    cell, limit = cells.lookup.keys, rows_per_task(content.sparkSession)
+    counted = _merge_equal(content, [*cell, "_start", "_total"])
+    if cells.most_values > limit:
+        summed = with_running_total(counted, "_so_far", "_weight", ["_value"], cell)
+    else:
+        # Where all cells together were counted to fit one task, that spares two shuffles.
+        bounded = counted.coalesce(1) if cells.all_values <= limit else counted
+        summed = bounded.withColumn("_so_far", sum_so_far("_weight", cell, ["_value"]))
+    return derive(summed, _end="_start + _so_far")
+
+
+def _merge_equal(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "_value").agg(*named(_weight="sum(_weight)"))
+
+
 def _interpolate(quantile: Quantile, measure: int) -> str:
     """An aggregate that blends the two values on either side of the quantile's position."""
     position = quantile.position
