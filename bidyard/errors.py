@@ -17,6 +17,10 @@ class ConstraintError(BidyardError):
     """Rows break a key or not-null rule of the table they are meant for."""
 
 
+class OutputInUseError(BidyardError):
+    """An output folder holds the results of a run over other inputs."""
+
+
 class ModelError(BidyardError):
     """A model cannot be fitted to, or applied to, the given rows."""
 

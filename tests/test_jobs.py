@@ -1,12 +1,13 @@
 """What the jobs publish, and how they behave when inputs are missing or a run is stopped."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from bidyard import cli
-from bidyard.errors import ConstraintError, MissingColumnsError, MissingInputError, StageError
+from bidyard.errors import ConstraintError, MissingColumnsError, MissingInputError, OutputInUseError, StageError
 from bidyard.functions.formulas import derive
 from bidyard.jobs import cleaning, exploration, features, layout, merging, store, training
 from bidyard.jobs.chain import Chain
@@ -135,7 +136,7 @@ def test_a_stopped_load_serves_nothing_and_finishes_on_restart(
     target = Store(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(store, "rule_based_predictions", stop)
-        target.load(feature_table, sellers)
+        target.load(derive(feature_table, segment_kmeans="0", segment_label="'Abandoned'"), sellers)
     assert target.health()["status"] == "error"
 
     with caplog.at_level(logging.WARNING):
@@ -231,3 +232,7 @@ def test_a_stopped_chain_resumes_to_the_rows_of_an_unbroken_one(spark, odd_dir,
     assert list(chain.run()) == ["train", "load"] and chain.run() == {}
     unbroken = QUERIES["run_all_stages"](spark, odd_dir, settings=few_trees)
     assert_same_rows(chain.results().toArrow(), unbroken.toArrow())
+
+    assert replace(chain, inputs=cleaning.RawInputs.in_folder(f"{odd_dir}/./")).run() == {}
+    with pytest.raises(OutputInUseError, match="folder of its own"):
+        replace(chain, inputs=cleaning.RawInputs.in_folder(odd_dir, "csv")).run()
