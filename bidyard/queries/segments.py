@@ -1,4 +1,4 @@
-"""Learn, assign, describe and judge listing segments."""
+"""Learn, assign, describe and measure listing segments."""
 
 from __future__ import annotations
 

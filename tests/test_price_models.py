@@ -126,6 +126,11 @@ def test_boosting_stops_early_where_there_is_only_noise_to_learn(spark):
     assert 0 < boost(noise, BoostingSettings()).rounds < 100
 
 
+def test_a_higher_learning_rate_shares_residuals_among_fewer_rounds():
+    assert [len(step) for step in BoostingSettings(max_rounds=60).steps()] == [25, 25, 10]
+    assert [len(step) for step in BoostingSettings(max_rounds=5, learning_rate=0.5).steps()] == [2, 2, 1]
+
+
 def test_importances_are_shares_in_which_price_ranks_high(spark, sample_dir):
     ranked = models.learned_feature_importance(spark, sample_dir).orderBy("rank").toPandas()
     assert ranked["rank"].tolist() == list(range(1, 23)) and ranked.importance.is_monotonic_decreasing
