@@ -47,6 +47,12 @@ def test_quantiles_are_exact_for_any_shape_of_values(spark, either_size):
         assert found[key] == pytest.approx(np.quantile(values, FRACTIONS), rel=1e-15, abs=1e-15)
 
 
+def test_settled_and_unsettled_measures_share_a_search(spark, either_size):
+    rows = numbered(spark, 1000, "id % 2 AS flag", "1e6 + id AS crowded", "double(NULL) AS unknown")
+    found = overall_quantiles(rows, {name: Quantile(name) for name in ("flag", "unknown", "crowded")})
+    assert found == {"flag": 0.5, "unknown": None, "crowded": 1e6 + 499.5}
+
+
 def test_a_weight_counts_a_value_that_many_times(spark, either_size):
     rows = local_frame(spark, [(1.0, 100), (1.001, 1), (3.0, 101), (None, 50)], "v double, w bigint")
     assert overall_quantiles(rows, {"median": Quantile("v")}, weight="w") == {"median": pytest.approx(2.0005)}

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from bidyard.errors import BidyardError
-from bidyard.runtime import CHECKPOINT_DIR, materialize, shared_folder
+from bidyard.operators.quantiles import Quantile, overall_quantiles
+from bidyard.runtime import CHECKPOINT_DIR, ROWS_PER_TASK, materialize, shared_folder
 from tests.support import QUERIES, physical_plan
 
 
@@ -31,6 +32,23 @@ def test_repeats_of_a_listing_are_combined_before_the_shuffle(spark, odd_dir, ca
     assert "partial_min_by" in physical_plan(QUERIES["dedupe_listings"](spark, odd_dir), capsys)
 
 
+def test_quantiles_read_their_rows_twice_however_full_their_cells_are(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    crowded = spark.range(5001).selectExpr("1e9 + id AS v").mapInArrow(counting, "v double")
+    spark.conf.set(ROWS_PER_TASK, "100")
+    try:
+        assert overall_quantiles(crowded, {"median": Quantile("v")}) == {"median": 1e9 + 2500}
+    finally:
+        spark.conf.unset(ROWS_PER_TASK)
+    assert rows_read.value == 2 * 5001
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in path for path in materialize(spark.range(3)).inputFiles())
 
