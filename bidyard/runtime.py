@@ -7,7 +7,6 @@ executor costs a re-read and never the job.
 from __future__ import annotations
 
 import itertools
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bidyard.errors import BidyardError
 from bidyard.functions.formulas import named
 from bidyard.sources import files
 
@@ -39,9 +37,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shuffle_pieces(spark: SparkSession) -> int:
     """Into how many equal pieces a table is cut to spread it evenly: a few for each shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -52,15 +55,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a session on one machine may go without naming it."""
+    """The folder that every executor can reach.
+
+    A session that names none gets a new folder in its SQL warehouse, which lasts as long as the application.
+    """
     context = spark.sparkContext
     with _checkpoint_dir_lock:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
         if folder is None:
-            if not context.master.startswith("local"):
-                raise BidyardError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="bidyard-")
+            folder = files.make_temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/"))
         if in_use is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -97,6 +101,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the passes of an iterative fit. Its lineage stays, so lost blocks are rebuilt."""

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from bidyard.errors import BidyardError
 from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.runtime import CHECKPOINT_DIR, ROWS_PER_TASK, materialize, shared_folder
 from tests.support import QUERIES, physical_plan
@@ -53,7 +52,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(BidyardError, match=CHECKPOINT_DIR):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_session_that_names_no_shared_folder_gets_one_in_its_warehouse(spark):
+    warehouse, chosen = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}, []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=warehouse, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert chosen == [folder] and folder.startswith(f"{warehouse['spark.sql.warehouse.dir']}/scratch-")
