@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from bidyard.functions.formulas import derive, named
 from bidyard.runtime import broadcast_limit, measured_checkpoint, shuffle_pieces
@@ -41,14 +41,25 @@ class Lookup:
 
 
 def total_bytes(frame: DataFrame) -> str:
-    """An aggregate for the in-memory size of a table: a word per cell, plus its text and its maps of numbers."""
-    row = [str(8 * (len(frame.schema) + 1))]
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            row.append(f"coalesce(octet_length(`{field.name}`), 0L)")
-        elif isinstance(field.dataType, MapType):
-            row.append(f"coalesce(40 + 16L * size(`{field.name}`), 0L)")
-    return f"coalesce(sum({' + '.join(row)}), 0)"
+    """An aggregate for the in-memory size of a table: a word per cell, plus what its texts and nested values hold."""
+    cells = [_cell_bytes(f"`{field.name}`", field.dataType) for field in frame.schema]
+    return f"coalesce(sum({' + '.join(['8L', *cells])}), 0)"
+
+
+def _cell_bytes(cell: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({cell})"
+        case StructType():
+            content = " + ".join(["8L", *(_cell_bytes(f"{cell}.`{field.name}`", field.dataType) for field in kind)])
+        case ArrayType():
+            content = f"aggregate({cell}, 16L, (held, entry) -> held + {_cell_bytes('entry', kind.elementType)})"
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            content = f"{_cell_bytes(f'map_keys({cell})', keys)} + {_cell_bytes(f'map_values({cell})', values)}"
+        case _:
+            return "8L"
+    return f"8L + coalesce({content}, 0L)"
 
 
 def attach(

@@ -26,13 +26,20 @@ def with_running_total(
     stored, seen = measured_checkpoint(frame, rows="count(*)")
     tasks = math.ceil(seen["rows"] / rows_per_task(frame.sparkSession))
     if tasks > 1:
-        ranges = stored.repartitionByRange(min(4 * tasks, shuffle_pieces(frame.sparkSession)), *keys, *order)
-        # Range borders come from sampling; the checkpoint makes both uses below see the same ones.
-        sliced = checkpoint(ranges.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice"))))
-        return _continue_across_slices(sliced, name, amount, order, keys).select(*frame.columns, name)
+        return with_sliced_total(stored, name, amount, order, keys, min(4 * tasks, shuffle_pieces(frame.sparkSession)))
     return stored.withColumn(name, sum_so_far(amount, keys, order))
 
 
+def with_sliced_total(
+    stored: DataFrame, name: str, amount: str, order: Sequence[str | Column], keys: Sequence[str], slices: int
+) -> DataFrame:
+    """The running total of a table that is cheap to read twice, taken in so many ordered ``slices``."""
+    ranges = stored.repartitionByRange(slices, *keys, *order)
+    # Range borders come from sampling; the checkpoint makes both uses below see the same ones.
+    sliced = checkpoint(ranges.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice"))))
+    return _continue_across_slices(sliced, name, amount, order, keys).select(*stored.columns, name)
+
+
 def with_rank(frame: DataFrame, name: str, order: Sequence[str | Column], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the row's number within its group, from 1."""
     return with_running_total(frame, name, "1L", order, keys)
