@@ -8,18 +8,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.functions.formulas import derive, named
+from bidyard.llm.decontamination import flag_documents
 from bidyard.llm.jaccard_join import group_similar
 from bidyard.llm.packing import cut_pieces, pack
 from bidyard.llm.quality import MEASURES, judge_documents
 from bidyard.llm.resharding import ROW_SIZE, Shards, reshard
+from bidyard.llm.secret_examples import starter_findings
+from bidyard.llm.secret_scan import scan_documents, train_forest
 from bidyard.llm.substring_dedup import remove_repeats
 from bidyard.llm.token_counts import count_tokens
 from bidyard.llm.tokenizing import default_tokenizer
+from bidyard.llm.url_filters import filter_urls, url_rules
 from bidyard.runtime import output_folder
 from bidyard.sources.tables import read_input
 
 CONTEXT_TOKENS = 2048
 SHARDS = 40
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -59,3 +70,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_documents(read_input(spark, data_dir, "documents"))
     reasons = [*named(broken_rules="array_join(broken, ',')"), "host", "host_failure_rate", "host_blocked"]
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", *reasons)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks an item of the benchmark, and which one most closely."""
+    return flag_documents(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule on its own URL or as an alias of another."""
+    return filter_urls(read_input(spark, data_dir, "pages"), url_rules(spark, URL_RULES))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates and secrets each document has, by a forest that learns from the starter findings."""
+    scanned = scan_documents(read_input(spark, data_dir, "documents"), train_forest(starter_findings(spark)))
+    digests = named(has_secret="n_secrets > 0", redacted_sha256="sha2(coalesce(redacted_text, ''), 256)")
+    return scanned.select("row.doc_id", "n_candidates", "n_secrets", *digests)
