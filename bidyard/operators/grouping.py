@@ -8,10 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.functions.formulas import named
+from bidyard.functions.formulas import array_of, derive, named
 from bidyard.operators.joins import Lookup
 from bidyard.operators.quantiles import Quantile, quantile_table
 from bidyard.operators.ranking import with_rank
+from bidyard.runtime import checkpoint, concurrently
+
+Keys = tuple[str, ...]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], position: str, **aggregates: str) -> DataFrame:
@@ -37,9 +40,10 @@ def totals(rows: DataFrame, /, **aggregates: str) -> dict[str, Any]:
     return rows.agg(*named(**aggregates)).collect()[0].asDict() if aggregates else {}
 
 
-def group_modes(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> Lookup:
-    """The commonest non-null value of ``column`` in each group, the smallest on ties."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(*named(_count="count(*)"))
+def group_modes(rows: DataFrame, keys: Sequence[str], column: str, name: str, weight: str = "1") -> Lookup:
+    """The commonest non-null value of ``column`` in each group, the smallest on ties. A row counts ``weight`` times."""
+    known = rows.where(f"{column} IS NOT NULL AND {weight} > 0")
+    counts = known.groupBy(*keys, column).agg(*named(_count=f"sum({weight})"))
     modes = counts.groupBy(*keys).agg(*named(**{name: f"min_by({column}, struct(-_count, {column}))"}))
     return Lookup.store(modes, keys)
 
@@ -60,3 +64,58 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str | Quantil
     if quantiles:
         summary = summary.join(quantile_table(rows, keys, quantiles), list(keys), "left")
     return summary.select(*keys, *measures)
+
+
+def summarize_sets(rows: DataFrame, sets: Mapping[Keys, Mapping[str, str | Quantile]]) -> dict[Keys, DataFrame]:
+    """What ``summarize`` gives for each set of keys, from one scan for all aggregates and two for all quantiles.
+
+    A set without measures gives its different keys. Where several sets have quantiles, their keys must be text.
+    """
+    plain, quantiles = {}, {}
+    for keys, measures in sets.items():
+        if own := {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}:
+            quantiles[keys] = own
+        if len(own) < len(measures) or not measures:
+            plain[keys] = {name: measure for name, measure in measures.items() if name not in own}
+    summed, ranked = concurrently(
+        rows.sparkSession, lambda: _aggregate_sets(rows, plain), lambda: _quantile_sets(rows, quantiles)
+    )
+    both = {keys: summed[keys].join(ranked[keys], list(keys), "left") for keys in summed.keys() & ranked.keys()}
+    tables = summed | ranked | both
+    return {keys: tables[keys].select(*keys, *measures) for keys, measures in sets.items()}
+
+
+def _aggregate_sets(rows: DataFrame, sets: Mapping[Keys, Mapping[str, str]]) -> dict[Keys, DataFrame]:
+    """A measure has the same formula in every set that names it."""
+    aggregates = named(_rows="count(*)", **{name: formula for own in sets.values() for name, formula in own.items()})
+    if len(sets) < 2:
+        return {keys: rows.groupBy(*keys).agg(*aggregates) for keys in sets}
+    columns = list(dict.fromkeys(key for keys in sets for key in keys))
+    stored = checkpoint(rows.groupingSets(list(sets), *columns).agg(F.grouping_id().alias("_set"), *aggregates))
+
+    def of_set(keys: Keys) -> DataFrame:
+        left_out = "".join("0" if column in keys else "1" for column in columns)
+        own = stored.where(f"_set = {int(left_out, 2)}")
+        # Unlike a plain aggregate, the grouping set of no keys has no row if the table has none.
+        return own if keys or not own.isEmpty() else rows.agg(*aggregates)
+
+    return {keys: of_set(keys) for keys in sets}
+
+
+def _quantile_sets(rows: DataFrame, sets: Mapping[Keys, Mapping[str, Quantile]]) -> dict[Keys, DataFrame]:
+    """Each row is repeated for every set, with the keys and the values of the other sets blanked."""
+    if len(sets) < 2:
+        return {keys: quantile_table(rows, keys, wanted) for keys, wanted in sets.items()}
+
+    def only_where(needed: list[bool], value: str, blank: str) -> str:
+        return value if all(needed) else f"IF({array_of(needed)}[_set], {value}, {blank})"
+
+    wanted = {name: quantile for own in sets.values() for name, quantile in own.items()}
+    for name, (value, fraction) in wanted.items():
+        needed = [any(quantile.value == value for quantile in own.values()) for own in sets.values()]
+        wanted[name] = Quantile(only_where(needed, value, "NULL"), fraction)
+    columns = dict.fromkeys(key for keys in sets for key in keys)
+    blanked = {f"_key_{key}": only_where([key in keys for keys in sets], key, "''") for key in columns}
+    repeated = derive(derive(rows, _set=f"explode({array_of(range(len(sets)))})"), **blanked)
+    stored = checkpoint(quantile_table(repeated, ["_set", *blanked], wanted).toDF("_set", *columns, *wanted))
+    return {keys: stored.where(f"_set = {number}") for number, keys in enumerate(sets)}

@@ -1,7 +1,8 @@
 """Compute listing features from market statistics.
 
 Statistics are aggregated per group and joined back to the listings, never taken over a window of
-listing rows. Only those that the wanted features need are computed, all at the same time.
+listing rows. Only those that the wanted features need are computed, and they share their scans:
+one for all aggregates, two for all medians, and one more only if sellers are counted by quarter.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from bidyard.errors import MissingInputError
 from bidyard.functions.formulas import derive, literal, named, steady_mean
 from bidyard.functions.listing import TOTAL_ENGAGEMENT, with_age
 from bidyard.functions.pricing import PEER_KEYS
-from bidyard.operators.grouping import dense_codes, summarize, totals
+from bidyard.operators.grouping import dense_codes, summarize, summarize_sets
 from bidyard.operators.joins import Lookup, attach
 from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.plans.feature_catalog import ENCODED_COLUMNS, FEATURES, HIGH_VOLUME_QUANTILE
-from bidyard.plans.sellers import MEDIAN_FILLED, PROFILE_COLUMNS, complete_profiles, match_profiles
+from bidyard.plans.sellers import MEDIAN_FILLED, PROFILE_COLUMNS, complete_profiles
 from bidyard.runtime import concurrently
 
 MARKETPLACE_STATISTICS = {
@@ -45,6 +46,7 @@ GROUP_STATISTICS = {
     ("region",): {"region_listings": "count(*)", "region_mean_engagement": f"avg({TOTAL_ENGAGEMENT})"},
 }
 
+_SELLER = ("seller_id",)
 SELLER_TOTALS = {
     "seller_listings": "count(*)",
     "seller_price_sum": "sum(asking_price)",
@@ -57,28 +59,52 @@ _QUARTER_KEY = "coalesce(10 * year(list_date) + quarter(list_date), 0)"
 
 @dataclass(frozen=True)
 class MarketStatistics:
-    """What some features need to know about a listing's peers, seller and marketplace."""
+    """What some features need to know about a listing's peers, seller and marketplace.
+
+    ``with_gaps`` names those of the ``probed`` formulas that were null for some listing.
+    """
 
     constants: Mapping[str, Any]
     lookups: tuple[Lookup, ...]
+    with_gaps: tuple[str, ...] = ()
 
     @classmethod
-    def learn(cls, listings: DataFrame, features: Sequence[str], sellers: DataFrame | None = None) -> MarketStatistics:
+    def learn(
+        cls,
+        listings: DataFrame,
+        features: Sequence[str],
+        sellers: DataFrame | None = None,
+        probed: Mapping[str, str] | None = None,
+    ) -> MarketStatistics:
         """``sellers`` is needed only for profile features of listings that carry no profile yet."""
-        rows = _with_row_keys(listings)
+        numbered = enumerate((probed or {}).items())
+        gap_bits = {name: f"IF(({value}) IS NULL, {1 << bit}L, 0L)" for bit, (name, value) in numbered}
+        rows = derive(_with_row_keys(listings), _gap_bits=" | ".join(["0L", *gap_bits.values()]))
         inputs = _missing_inputs(rows, features)
-        actions = [partial(totals, rows, **_among(MARKETPLACE_STATISTICS, inputs))]
+        overall = _among(MARKETPLACE_STATISTICS, inputs) | ({"_gaps": "bit_or(_gap_bits)"} if gap_bits else {})
+        groups = {keys: wanted for keys, known in GROUP_STATISTICS.items() if (wanted := _among(known, inputs))}
+        encoded = [column for column in ENCODED_COLUMNS if f"{column}_code" in inputs and column in rows.columns]
+        by_seller = inputs & {*SELLER_TOTALS, *PROFILE_COLUMNS, "seller_quarters"}
+
+        sets = {(column,): {} for column in encoded} | groups | ({(): overall} if overall else {})
+        seller_sums = {"seller_listings": "count(*)", **_among(SELLER_TOTALS, inputs)}
+        if by_seller and "seller_quarters" not in inputs:
+            sets[_SELLER] = seller_sums
+        tables = summarize_sets(rows, sets)
+
+        actions = [lambda: tables[()].first().asDict() if overall else {}]
         # The seller table comes first: if it is too large to broadcast, rows are shuffled while narrow.
-        if inputs & {*SELLER_TOTALS, *PROFILE_COLUMNS, "seller_quarters"}:
-            actions.append(partial(_seller_statistics, rows, inputs, sellers))
-        for keys, statistics in GROUP_STATISTICS.items():
-            if wanted := _among(statistics, inputs):
-                actions.append(partial(_group_statistics, rows, keys, wanted))
-        for column in ENCODED_COLUMNS:
-            if f"{column}_code" in inputs:
-                actions.append(partial(_codes, rows, column, sellers))
+        if by_seller:
+            activity = tables[_SELLER] if _SELLER in tables else _quarterly_activity(rows, seller_sums)
+            actions.append(partial(_seller_statistics, activity, inputs, sellers))
+        actions += [partial(Lookup.store, tables[keys], keys) for keys in groups]
+        actions += [partial(dense_codes, tables[column,], column, f"{column}_code") for column in encoded]
         constants, *lookups = concurrently(listings.sparkSession, *actions)
-        return cls(constants, tuple(lookups))
+        for column in PROFILE_COLUMNS:
+            if f"{column}_code" in inputs and column not in encoded:
+                lookups.append(dense_codes(lookups[0].table, column, f"{column}_code"))
+        gaps = constants.pop("_gaps", None) or 0
+        return cls(constants, tuple(lookups), tuple(name for bit, name in enumerate(gap_bits) if gaps >> bit & 1))
 
     def apply(self, listings: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``features``, which must be among those learned. A statistic's name adds it as it is."""
@@ -114,30 +140,18 @@ def _with_row_keys(listings: DataFrame) -> DataFrame:
     return derive(with_age(listings), _quarter=_QUARTER_KEY)
 
 
-def _group_statistics(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, str | Quantile]) -> Lookup:
-    return Lookup.store(summarize(rows, keys, **statistics), keys)
-
+def _quarterly_activity(rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+    """However many listings a seller has, the map holds one count per calendar quarter."""
+    return summarize(
+        summarize(rows, ["seller_id", "_quarter"], **sums),
+        ["seller_id"],
+        **{name: f"sum({name})" for name in sums},
+        seller_quarters="map_from_entries(collect_list(struct(_quarter, seller_listings)))",
+    )
 
-def _codes(rows: DataFrame, column: str, sellers: DataFrame | None) -> Lookup:
-    if column not in rows.columns:
-        rows = match_profiles(rows.select("seller_id").distinct(), _required(sellers))
-    return dense_codes(rows, column, f"{column}_code")
 
-
-def _seller_statistics(rows: DataFrame, inputs: Collection[str], sellers: DataFrame | None) -> Lookup:
+def _seller_statistics(activity: DataFrame, inputs: Collection[str], sellers: DataFrame | None) -> Lookup:
     """Everything about sellers in one table, so that the listings are shuffled by seller at most once."""
-    sums = {"seller_listings": "count(*)", **_among(SELLER_TOTALS, inputs)}
-    if "seller_quarters" in inputs:
-        # However many listings a seller has, the map holds one count per calendar quarter.
-        activity = summarize(
-            summarize(rows, ["seller_id", "_quarter"], **sums),
-            ["seller_id"],
-            **{name: f"sum({name})" for name in sums},
-            seller_quarters="map_from_entries(collect_list(struct(_quarter, seller_listings)))",
-        )
-    else:
-        activity = summarize(rows, ["seller_id"], **sums)
-
     if _among(PROFILE_COLUMNS, inputs):
         fill = [name for name in MEDIAN_FILLED if name in inputs]
         lookup = complete_profiles(activity, _required(sellers), fill).lookup

@@ -14,7 +14,7 @@ from bidyard.operators.grouping import totals
 from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.plans.feature_catalog import FEATURES, PRICE_MODEL_FEATURES, SEGMENT_FEATURES
 from bidyard.plans.features import MarketStatistics
-from bidyard.runtime import concurrently, materialize
+from bidyard.runtime import materialize
 from bidyard.sources.tables import require_columns
 
 
@@ -37,14 +37,10 @@ class FeatureSet:
         incomplete = {name: FEATURES[name] for name in features if name in FEATURES and not FEATURES[name].complete}
         own_values = {name: name for name in features if name in listings.columns}
         own_values |= {name: feature.formula for name, feature in incomplete.items() if not feature.needs}
-        statistics, gappy = concurrently(
-            listings.sparkSession,
-            lambda: MarketStatistics.learn(listings, [*features, *also], sellers),
-            lambda: _with_gaps(listings, own_values),
-        )
+        statistics = MarketStatistics.learn(listings, [*features, *also], sellers, probed=own_values)
         # Seller features are complete, so finding the medians never shuffles listings by seller.
-        gappy += [name for name, feature in incomplete.items() if feature.needs]
-        fills = _fills(statistics.apply(listings, gappy), gappy, features)
+        gappy = [*statistics.with_gaps, *(name for name, feature in incomplete.items() if feature.needs)]
+        fills = median_fills(statistics.apply(listings, gappy), gappy, features)
         return cls(statistics.apply(listings, [*features, *also]), fills)
 
     @classmethod
@@ -52,7 +48,7 @@ class FeatureSet:
         """Take ``features`` from a table that already has them."""
         require_columns(feature_table, ["listing_id", *features], "the feature table")
         gappy = _with_gaps(feature_table, {name: name for name in features})
-        return cls(feature_table, _fills(feature_table, gappy, features))
+        return cls(feature_table, median_fills(feature_table, gappy, features))
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -83,7 +79,8 @@ def _with_gaps(rows: DataFrame, formulas: Mapping[str, str]) -> list[str]:
     return [name for name in formulas if found[name]]
 
 
-def _fills(rows: DataFrame, gappy: Sequence[str], features: Sequence[str]) -> dict[str, float]:
+def median_fills(rows: DataFrame, gappy: Sequence[str], features: Sequence[str]) -> dict[str, float]:
+    """For each of ``features``, its exact median if it is ``gappy`` and has any value, else 0."""
     medians = overall_quantiles(rows, {name: Quantile(name) for name in gappy})
     return {name: medians.get(name) or 0.0 for name in features}
 

@@ -43,9 +43,23 @@ def either_size(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def tables_dir():
+    """The folder that holds the sets of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir):
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(tables_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(tables_dir):
+    """Sample tables with more listings than any fixed-size sample holds."""
+    return os.path.join(tables_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import importlib
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,6 +58,18 @@ def physical_plan(frame, capsys):
     return capsys.readouterr().out
 
 
+@contextmanager
+def rows_scanned(spark):
+    """A list that, after the block, holds the number of stored rows that each of its stages read."""
+    context = spark.sparkContext._jsc.sc()
+    first, scans = context.dagScheduler().nextStageId(), []
+    yield scans
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            scans.append(context.statusStore().lastStageAttempt(stage_id).inputRecords())
+
+
 def _ordered(table):
     return sorted(table.to_pylist(), key=lambda row: [repr(cell) for cell in row.values() if type(cell) is not float])
 

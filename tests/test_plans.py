@@ -7,7 +7,7 @@ import pytest
 
 from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.runtime import CHECKPOINT_DIR, ROWS_PER_TASK, materialize, shared_folder
-from tests.support import QUERIES, physical_plan
+from tests.support import QUERIES, physical_plan, rows_scanned
 
 
 @pytest.mark.parametrize("name", ["price_model_matrix", "segment_matrix", "impute_listing_gaps", "stratified_split"])
@@ -16,6 +16,16 @@ def test_listings_get_their_features_without_being_shuffled(spark, odd_dir, caps
     assert not re.search(r"\) (Exchange|Window|Sort|\w*EvalPython|CartesianProduct|BroadcastNestedLoopJoin)\b", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [("price_model_matrix", 7), ("assign_saved_segments", 7), ("marketplace_report", 10), ("clean_listings", 10)],
+)
+def test_statistics_share_their_scans(spark, larger_dir, name, most):
+    with rows_scanned(spark) as scans:
+        QUERIES[name](spark, larger_dir).write.format("noop").mode("overwrite").save()
+    assert 3 <= sum(rows >= 10_000 for rows in scans) <= most
+
+
 def test_labelling_reads_only_the_columns_that_it_needs(spark, odd_dir, capsys):
     plan = physical_plan(QUERIES["price_labels"](spark, odd_dir), capsys)
     assert re.findall(r"ReadSchema: (.*)", plan) == [
