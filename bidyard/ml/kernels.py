@@ -6,6 +6,7 @@ This module travels with the tasks, so executors need NumPy and Arrow but not th
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,22 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The odd number nearest to 2**64 divided by the golden ratio.
+_GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def as_matrix(points: pa.Array, width: int) -> np.ndarray:
     """View a column of equally long arrays as a matrix with a row for each."""
     return points.flatten().to_numpy().reshape(-1, width)
 
 
+def unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The points and the hashed ids of each block."""
+    for batch in batches:
+        for block, ids in zip(batch["block"], batch["ids"], strict=True):
+            yield np.frombuffer(block.as_py()).reshape(-1, width), np.frombuffer(ids.as_py(), np.uint64)
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre, the lowest on ties."""
     scores = points @ (-2 * centres.T)
@@ -26,58 +37,52 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return scores.argmin(axis=1)
 
 
-def member_sums(points: np.ndarray, centres: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """For each centre, the sum of the rows of ``amounts`` whose point is nearest to it."""
-    return np.eye(len(centres)).take(nearest(points, centres), axis=0).T @ amounts
+def moments(points: np.ndarray) -> np.ndarray:
+    """A column per point: its coordinates, 1 and its squared length. Summed, these give a mean, a size and a spread."""
+    return np.ascontiguousarray([*points.T, np.ones(len(points)), np.einsum("ij,ij->i", points, points)])
 
 
-def moments(points: np.ndarray) -> np.ndarray:
-    """Each point followed by 1 and its squared length: summed, these give a mean, a size and a spread."""
-    return np.column_stack([points, np.ones(len(points)), np.einsum("ij,ij->i", points, points)])
-
-
-def spread_out_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Draw ``k`` of the weighted points, each the likelier the farther it is from those before (k-means++)."""
-    centres, gaps = np.empty((k, points.shape[1])), np.full(len(points), np.inf)
-    for number in range(k):
-        odds = weights * gaps if 0 < gaps.max() < np.inf else weights
-        centres[number] = points[random.choice(len(points), p=odds / odds.sum())]
-        gaps = np.minimum(gaps, ((points - centres[number]) ** 2).sum(axis=1))
-    return centres
-
-
-def settled_centres(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int, tolerance: float
-) -> tuple[np.ndarray, float]:
-    """Move ``centres`` to the weighted means of their points until they rest; return them and the inertia."""
-    amounts = moments(points) * weights[:, None]
-    for _ in range(iterations):
-        found, before = member_sums(points, centres, amounts), centres
-        centres = np.divide(found[:, :-2], found[:, [-2]], out=before.copy(), where=found[:, [-2]] > 0)
-        if ((centres - before) ** 2).sum() <= tolerance:
-            break
-    return centres, float(weights @ ((points - centres[nearest(points, centres)]) ** 2).sum(axis=1))
-
-
-def silhouettes(points: np.ndarray, labelings: np.ndarray, chosen: slice) -> np.ndarray:
-    """The silhouette of the ``chosen`` points among all ``points``, one row per labeling."""
-    lengths = (points**2).sum(axis=1)
-    scale = lengths[chosen, None] + lengths
-    squared = scale - 2 * points[chosen] @ points.T
+def member_sums(centres: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the ``moments`` of the points that are nearest to it, the lowest on ties."""
+    scores = np.column_stack([-2 * centres, (centres**2).sum(axis=1)]) @ amounts[:-1]
+    members = scores == scores.min(axis=0)
+    if np.count_nonzero(members) > members.shape[1]:
+        members &= members.cumsum(axis=0) == 1
+    return members.astype(float) @ amounts.T
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distance from each of ``points`` to each of ``others``."""
+    scale = np.einsum("ij,ij->i", points, points)[:, None] + np.einsum("ij,ij->i", others, others)
+    squared = scale - 2 * points @ others.T
     # What is left of the distance between equal points is rounding error.
-    distances = np.sqrt(np.where(squared > 1e-14 * scale, squared, 0))
-    found = []
-    for labels in labelings:
-        _, cluster, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-        members = np.eye(len(sizes), dtype=bool)[cluster]
-        totals, own = distances @ members.astype(float), members[chosen]
-        others = sizes[cluster[chosen]] - 1
-        inner = totals[own] / np.maximum(others, 1)
-        outer = np.where(own, np.inf, totals / sizes).min(axis=1)
-        widest = np.maximum(inner, outer)
-        defined = (others > 0) & (widest > 0) & np.isfinite(widest)
-        found.append(np.divide(outer - inner, widest, out=np.zeros(len(inner)), where=defined))
-    return np.array(found)
+    return np.where(squared > 1e-14 * scale, squared, 0)
+
+
+def squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to the nearest centre; 1 if there are no centres."""
+    return squared_distances(centres, points).min(axis=0) if len(centres) else np.ones(len(points))
+
+
+def draw_tickets(ids: np.ndarray, odds: np.ndarray, draws: int, seed: tuple[int, ...]) -> np.ndarray:
+    """A row of tickets per draw, in which the chance of an id to hold the lowest is in proportion to its ``odds``."""
+    mixed = ids ^ np.random.default_rng(seed).integers(2**64, size=(draws, 1), dtype=np.uint64)
+    for _ in range(2):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * _GOLDEN_MULTIPLIER
+    return -np.log((mixed + 0.5) / 2.0**64) / np.maximum(odds, 1e-200)
+
+
+def silhouettes(distances: np.ndarray, labels: np.ndarray, compared: np.ndarray, own_labels: np.ndarray) -> np.ndarray:
+    """The silhouettes of some points, from their ``distances`` to all, of which only those ``compared`` count."""
+    clusters = np.unique(labels)
+    members, own = (labels[:, None] == clusters) & compared[:, None], own_labels[:, None] == clusters
+    totals, sizes = distances @ members.astype(float), members.sum(axis=0)
+    others = own @ sizes - 1
+    inner = totals[own] / np.maximum(others, 1)
+    outer = np.where(own, np.inf, totals / sizes).min(axis=1)
+    widest = np.maximum(inner, outer)
+    defined = (others > 0) & (widest > 0) & np.isfinite(widest)
+    return np.divide(outer - inner, widest, out=np.zeros(len(inner)), where=defined)
 
 
 def leaves(

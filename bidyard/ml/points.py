@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidyard.errors import ModelError
 from bidyard.functions.formulas import derive
-from bidyard.ml.kernels import as_matrix, nearest
+from bidyard.ml.kernels import as_matrix, nearest, unpack
 from bidyard.plans.matrices import FeatureSet, Scaler
 from bidyard.runtime import cached
 
@@ -59,7 +59,7 @@ class PointSet:
 
     def blocks(self) -> Blocks:
         """The points packed for a single pass."""
-        return Blocks.pack(self.rows.select("point"), len(self.features))
+        return Blocks.pack(self.rows.select("point", F.xxhash64("listing_id")), len(self.features))
 
     @contextmanager
     def cached_blocks(self) -> Iterator[Blocks]:
@@ -82,25 +82,39 @@ class Blocks:
 
     @classmethod
     def pack(cls, points: DataFrame, width: int) -> Blocks:
-        """Pack the single array column of ``points``."""
+        """Pack the two columns of ``points``: their coordinates, and the hashes of their ids."""
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"block": [as_matrix(batch.column(0), width).tobytes()]})
+                matrix, ids = as_matrix(batch.column(0), width), batch.column(1).to_numpy()
+                yield pa.record_batch({"block": [matrix.tobytes()], "ids": [ids.tobytes()]})
 
-        return cls(points.mapInArrow(packed, "block binary"), width)
+        return cls(points.mapInArrow(packed, "block binary, ids binary"), width)
 
     def total(self, reduce_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Sum ``reduce_block`` over all blocks, flattened. Tasks add their own blocks and a shuffle the rest."""
         width = self.width
 
         def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (np.frombuffer(cell.as_py()).reshape(-1, width) for batch in batches for cell in batch.column(0))
-            amounts = np.ravel(sum(map(reduce_block, matrices), 0.0))
+            amounts = np.ravel(sum((reduce_block(matrix) for matrix, _ in unpack(batches, width)), 0.0))
             yield pa.record_batch({"place": np.arange(len(amounts)), "amount": amounts})
 
         sums = self.table.mapInArrow(task_total, "place bigint, amount double").groupBy("place").sum("amount")
-        return np.array([amount for _, amount in sorted(sums.collect())])
+        return sums.toArrow().sort_by("place").column(1).to_numpy()
+
+    def lowest(self, score_block: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The lowest-scoring of all points, for each row of scores that ``score_block`` gives points and their ids."""
+        width = self.width
+
+        def block_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for matrix, ids in unpack(batches, width):
+                scores = score_block(matrix, ids)
+                winners = {"score": scores.min(axis=1), "point": list(matrix[scores.argmin(axis=1)])}
+                yield pa.record_batch({"place": np.arange(len(scores)), **winners})
+
+        rivals = self.table.mapInArrow(block_winners, "place bigint, score double, point array<double>")
+        best = rivals.groupBy("place").agg(F.min(F.struct("score", "point")).point)
+        return np.array([point for _, point in sorted(best.collect())])
 
 
 def nearest_centre(centres: np.ndarray) -> Column:

@@ -30,14 +30,18 @@ def exact_sample(rows: DataFrame, size: int, seed: int = SEED, row_id: str = "li
     """The ``size`` rows with the lowest draws, or all rows if there are no more.
 
     A filter first thins the table to little more than ``size`` rows, so that the top-k merge does
-    not grow with the number of tasks. Its slack makes a shortfall less likely than 1 in 10^20.
+    not grow with the number of tasks.
     """
-    expected = size + 10 * math.sqrt(size) + 100
     draw = uniform_draw("sample", seed, row_id)
-    thinned = rows.where(f"{draw} < {literal(expected / max(rows.count(), 1))}")
+    thinned = rows.where(f"{draw} < {literal(sampling_share(size, rows.count()))}")
     return thinned.orderBy(F.expr(draw), row_id).limit(size)
 
 
+def sampling_share(size: int, rows: int) -> float:
+    """A draw below which little more than ``size`` of the rows lie. A shortfall is less likely than 1 in 10^20."""
+    return (size + 10 * math.sqrt(size) + 100) / max(rows, 1)
+
+
 def with_split(rows: DataFrame, stratum: str, seed: int = SEED, row_id: str = "listing_id") -> DataFrame:
     """Add ``split``: 70% train, 15% validation and 15% test within each stratum, exact to one row.
 

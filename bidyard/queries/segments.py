@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.jobs import scoring, segmentation
-from bidyard.ml.cluster_quality import SilhouetteSample, davies_bouldin
+from bidyard.ml.cluster_quality import davies_bouldin, mean_silhouettes
 from bidyard.ml.components import with_components
 from bidyard.ml.hierarchy import LEVELS
 from bidyard.ml.points import PointSet
@@ -31,6 +31,11 @@ def select_segment_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return segmentation.try_segment_counts(_points(spark, data_dir), output_folder(spark, out_dir))
 
 
+def compare_segment_starts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the segmentation's twenty starts to their end, and show how they differ and which one wins."""
+    return segmentation.compare_starts(_points(spark, data_dir), output_folder(spark, out_dir))
+
+
 def hierarchical_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group all listings into two to five nested clusters, as a rival to the flat segments."""
     clustered = segmentation.build_hierarchy(_points(spark, data_dir), output_folder(spark, out_dir))
@@ -89,8 +94,7 @@ def segment_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the saved segments separate the listings, by their mean silhouette."""
     points = _segmented_points(spark, data_dir)
-    sample = SilhouetteSample.draw(points, "segment_kmeans")
-    (silhouette,) = sample.mean_silhouettes([sample.stored_labels("segment_kmeans")])
+    (silhouette,) = mean_silhouettes(points, [points.rows.segment_kmeans])
     sizes = points.rows.agg(*named(listing_count="count(*)", segment_count="int(count(DISTINCT segment_kmeans))"))
     return derive(sizes, silhouette=f"double({literal(silhouette)})")
 

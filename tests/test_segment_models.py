@@ -3,15 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from bidyard.errors import MissingInputError, ModelError
 from bidyard.functions.segments import SEGMENT_KINDS, SEGMENT_NAMES
-from bidyard.jobs import layout
+from bidyard.jobs import layout, segmentation
 from bidyard.ml import kmeans
-from bidyard.ml.cluster_quality import SilhouetteSample
-from bidyard.ml.hierarchy import Hierarchy, ward_levels
+from bidyard.ml.cluster_quality import mean_silhouettes
+from bidyard.ml.hierarchy import SMALL_CLUSTERS, Hierarchy, ward_levels
 from bidyard.ml.points import PointSet
 from bidyard.ml.segment_model import SegmentModel
+from bidyard.operators.sampling import exact_sample
 from bidyard.plans.feature_catalog import SEGMENT_FEATURES
 from bidyard.plans.matrices import FeatureSet, Scaler, segment_features
 from bidyard.queries import segments
@@ -111,13 +113,77 @@ def test_the_silhouette_of_few_listings_is_exact(spark, data_dir, points):
 
 
 def test_equal_and_lone_points_have_no_silhouette(spark):
-    sample = SilhouetteSample.draw(plane(spark, [(0.3, 0.7)] * 4 + [(9, 9)]))
-    far = sample.points[:, 0] > 1
-    split_equals = np.where(far, 2, np.cumsum(~far) % 2)
-    assert sample.mean_silhouettes([split_equals, np.zeros(5, int)]) == [0.0, None]
+    split_equals = F.expr("IF(point[0] > 1, 2, int(listing_id IN ('L0', 'L1')))")
+    assert mean_silhouettes(plane(spark, [(0.3, 0.7)] * 4 + [(9, 9)]), [split_equals, F.lit(0)]) == [0.0, None]
+
+
+def test_silhouettes_beyond_the_sample_size_see_rare_segments(spark):
+    draw = np.random.default_rng(2)
+    many = plane(spark, [(0.2, 0), *draw.normal(size=(5999, 2)), *draw.normal(4, size=(3000, 2))])
+    stored = many.rows.toPandas()
+    matrix = np.stack(stored.point)
+    for size in (5000, 1500):
+        unsampled = min(set(stored.listing_id[:6000]) - set(exact_sample(many.rows, size).toPandas().listing_id))
+        labelings = [f"int(listing_id = '{unsampled}')", f"IF(listing_id = '{unsampled}', 2, int(x + y > 4))"]
+        labels = many.rows.selectExpr(*labelings).toPandas().to_numpy().T
+        exact = [brute_force.silhouette(matrix, own) for own in labels]
+        assert mean_silhouettes(many, list(map(F.expr, labelings)), size) == pytest.approx(exact, abs=0.02)
+
+
+def test_trials_and_rivals_beyond_the_sample_size_have_nearly_exact_silhouettes(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    many = plane(spark, [(40, 40), *draw.normal(size=(6500, 2)) + 5 * draw.integers(2, size=(6500, 2))])
+    matrix = np.stack(by_listing(many.rows).point)
+    for trial in segmentation.try_segment_counts(many, str(tmp_path)).collect():
+        labels = brute_force.distances(matrix, np.array(trial.centres)).argmin(axis=1)
+        assert trial.silhouette == pytest.approx(brute_force.silhouette(matrix, labels), abs=0.02)
+    labels = by_listing(Hierarchy.fit(many).assign(many.rows)).level_5.to_numpy()
+    _, hierarchical = segmentation.compare_methods(many).collect()
+    assert hierarchical.silhouette == pytest.approx(brute_force.silhouette(matrix, labels), abs=0.02)
+
+
+def test_one_listing_amid_four_crowds_gets_a_segment_of_its_own(spark):
+    corners = ["IF(id = 0, 0.5D, id % 2) AS x", "IF(id = 0, 0.5D, id DIV 2 % 2) AS y"]
+    rows = spark.range(200_000).selectExpr("string(id) AS listing_id", *corners)
+    square = PointSet.of(FeatureSet.from_table(rows, "xy"))
+    (starts,) = kmeans.run_starts(square, [kmeans.Search(5, starts=20)])
+    assert {tuple(sorted(start.clustering.sizes)) for start in starts} == {(1, 49_999, 50_000, 50_000, 50_000)}
+    assert Hierarchy.fit(square).assign(square.rows).select("level_5").distinct().count() == 5
+
+
+def test_centres_that_are_drawn_twice_move_on_to_points_of_their_own(spark):
+    lopsided = plane(spark, [(0, 0)] * 3000 + [(number, number % 7) for number in range(1, 48)])
+    assert sorted(kmeans.fit(lopsided, [kmeans.Search(48, starts=1)])[0].sizes) == [1] * 47 + [3000]
+
+
+def test_every_start_takes_the_steps_of_plain_lloyd_from_points_of_its_own(spark, sample_dir, tmp_path):
+    points = by_listing(run_sql(STATED_SQL["segment_matrix"], sample_dir)).to_numpy()
+    starts = segments.compare_segment_starts(spark, sample_dir, str(tmp_path)).collect()
+    assert [start.start_no for start in starts] == list(range(1, 21))
+    assert len({str(start.first_centres) for start in starts}) == 20
+    for start in starts:
+        centres, _, iterations = brute_force.lloyd(points, np.array(start.first_centres))
+        gaps = brute_force.distances(points, centres)
+        assert np.array(start.centres) == pytest.approx(centres, abs=1e-9) and start.rounds == iterations
+        assert start.sizes == np.bincount(gaps.argmin(axis=1)).tolist()
+        assert start.inertia == pytest.approx((gaps.min(axis=1) ** 2).sum())
+    (best,) = [start for start in starts if start.is_best]
+    assert best == min(starts, key=lambda start: start.inertia)
+    saved = SegmentModel.load(spark, f"{tmp_path}/{layout.SEGMENT_MODEL}")
+    assert sorted(saved.centres.tolist()) == sorted(best.centres)
+
+
+def test_a_larger_market_is_clustered_tightly_and_the_same_way_twice(spark, larger_dir):
+    points = by_listing(run_sql(STATED_SQL["segment_matrix"], larger_dir)).to_numpy()
+    stored = PointSet.of(segment_features(read_input(spark, larger_dir, "listings")).stored())
+    flat, small = kmeans.fit(stored, [kmeans.Search(5, starts=20), SMALL_CLUSTERS])
+    nested = Hierarchy.above(small).levels[5][brute_force.distances(points, small.centres).argmin(axis=1)]
+    lowest = brute_force.lowest_inertia(points, 5, 20)
+    assert flat.inertia <= 1.05 * lowest and brute_force.sum_of_squares(points, nested) <= 1.15 * lowest
+    assert kmeans.fit(stored, [kmeans.Search(5, starts=20)])[0].centres == pytest.approx(flat.centres, abs=1e-9)
 
 
-def test_a_lone_distant_listing_is_found_though_starts_come_from_a_sample(spark):
+def test_a_lone_distant_listing_is_found(spark):
     crowd = np.random.default_rng(0).normal(size=(60000, 2))
     (clustering,) = kmeans.fit(plane(spark, [*crowd, (1e6, 0)]), [kmeans.Search(2, starts=5)])
     assert sorted(clustering.sizes) == [1, 60000]
