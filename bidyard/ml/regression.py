@@ -2,24 +2,23 @@
 
 Both quantities are products of their causes and have long tails, so both are ridge regressions on the
 log scale, whose forecast is a median rather than a mean. The normal equations take one pass to fill.
+Every value of a label, however many there are, has a level of its own: a shrunken mean that is joined back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from bidyard.errors import ModelError
-from bidyard.functions.formulas import array_of, clip, derive, linear, literal, named
+from bidyard.functions.formulas import clip, derive, linear, literal, named
 from bidyard.functions.listing import CONDITION_SCORE, IS_SOLD, age_years
-from bidyard.ml.training import with_levels, with_vector
-from bidyard.operators.grouping import summarize, totals
+from bidyard.ml.training import with_vector
+from bidyard.operators.grouping import summarize_sets, totals
 from bidyard.operators.joins import Lookup, attach
 from bidyard.operators.sampling import SEED, TRAIN, with_split
 from bidyard.plans.features import with_features
@@ -27,8 +26,6 @@ from bidyard.runtime import materialize
 
 UNLABELLED = "unlabelled"
 
-# Labels are hashed into this many slots per column, so new and rare ones need no dictionary.
-_LABEL_SLOTS = 97
 # The ridge penalty, in rows: an effect needs about this many before it is half believed.
 _PENALTY = 3.0
 # A category's level is drawn toward the overall one with the weight of this many rows.
@@ -93,24 +90,22 @@ def recommend_prices(listings: DataFrame, seed: int = SEED) -> DataFrame:
 
 def _forecast(listings: DataFrame, task: Forecast, shown: str, seed: int) -> DataFrame:
     numbers = {f"_number_{name}": f"double({formula})" for name, formula in task.numbers.items()}
-    slots = {f"_slot_{name}": f"int(pmod(xxhash64({name}), {_LABEL_SLOTS}))" for name in task.labels}
-    inputs = named(**numbers, **slots, label=f"IF({task.usable}, ln({task.target}), NULL)")
-    stored = materialize(listings.select("listing_id", "category", shown, *inputs))
-    rows = with_split(stored, "IF(label IS NULL, NULL, 0)", seed)
+    inputs = named(**numbers, label=f"IF({task.usable}, ln({task.target}), NULL)")
+    stored = materialize(listings.select("listing_id", "category", *task.labels, shown, *inputs))
+    rows, seen = _standardise(with_split(stored, "IF(label IS NULL, NULL, 0)", seed), list(numbers))
 
-    rows, seen = _prepare(rows, list(numbers))
+    rows = _with_levels(rows, ["category"], f"label - {literal(seen['mean'])}", _CATEGORY_PRIOR)
     columns = [*numbers, "_category_level"]
-    weights, intercept = _fit(rows.where(f"split = '{TRAIN}'"), columns, list(slots), seen["size"])
-    effects = weights[len(columns) :].reshape(len(slots), _LABEL_SLOTS).tolist()
-    terms = [linear(columns, weights[: len(columns)], intercept)]
-    terms += [f"{array_of(effect)}[{slot}]" for slot, effect in zip(slots, effects, strict=True)]
+    # The other labels account for what the category and the numbers leave unexplained.
+    rows = _with_levels(rows, task.labels, f"label - {_fit(rows, columns, seen['size'])}", _PENALTY)
+    estimate = _fit(rows, [*columns, *(f"_{name}_level" for name in task.labels)], seen["size"])
     # Odd inputs cannot carry a forecast beyond what was ever seen.
-    forecast = f"exp(least(greatest({' + '.join(terms)}, {literal(seen['low'])}), {literal(seen['high'])}))"
+    forecast = f"exp(least(greatest({estimate}, {literal(seen['low'])}), {literal(seen['high'])}))"
     return rows.select("listing_id", *named(split=f"coalesce(split, '{UNLABELLED}')"), shown, *named(forecast=forecast))
 
 
-def _prepare(rows: DataFrame, numbers: list[str]) -> tuple[DataFrame, dict]:
-    """Standardise ``numbers``, a gap counting as average, and add each category's level, all by the train rows."""
+def _standardise(rows: DataFrame, numbers: list[str]) -> tuple[DataFrame, dict]:
+    """Standardise ``numbers``, a gap counting as average, by the train rows."""
     train = rows.where(f"split = '{TRAIN}'")
     moments = {name: f"array(avg({name}), stddev_pop({name}))" for name in numbers}
     seen = totals(train, size="count(*)", low="min(label)", high="max(label)", mean="avg(label)", **moments)
@@ -122,18 +117,20 @@ def _prepare(rows: DataFrame, numbers: list[str]) -> tuple[DataFrame, dict]:
         scale = deviation if 0 < deviation < math.inf else 1.0
         return f"coalesce({clip(f'(({name} - {literal(mean)}) / {literal(scale)})', '-6D', '6D')}, 0D)"
 
-    level = f"round(sum(label - {literal(seen['mean'])}) / (count(*) + {literal(_CATEGORY_PRIOR)}), 6)"
-    levels = Lookup.store(summarize(train, ["category"], _category_level=level), ["category"])
-    filled = {name: standardised(name) for name in numbers}
-    return derive(attach(rows, levels), **filled, _category_level="coalesce(_category_level, 0D)"), seen
+    return derive(rows, **{name: standardised(name) for name in numbers}), seen
 
 
-def _fit(train: DataFrame, numbers: list[str], slots: list[str], size: int) -> tuple[np.ndarray, float]:
-    """The weights of the numbers and then of every slot, and the intercept, without order-dependent last digits."""
-    for slot in slots:
-        train = with_levels(train, slot, slot, _LABEL_SLOTS)
-    flags = [f"{slot}_flags" for slot in slots]
-    encoded = OneHotEncoder(inputCols=slots, outputCols=flags, dropLast=False).fit(train).transform(train)
+def _with_levels(rows: DataFrame, labels: Sequence[str], residual: str, prior_rows: float) -> DataFrame:
+    """Add, for each label, the mean ``residual`` of the train rows with the same value, drawn toward 0."""
+    level = f"round(sum({residual}) / (count(*) + {literal(prior_rows)}), 6)"
+    wanted = {(name,): {f"_{name}_level": level} for name in labels}
+    levels = summarize_sets(rows.where(f"split = '{TRAIN}'"), wanted)
+    joined = attach(rows, *(Lookup.store(table, keys) for keys, table in levels.items()))
+    return joined.fillna(0.0, [f"_{name}_level" for name in labels])
+
+
+def _fit(rows: DataFrame, columns: Sequence[str], size: int) -> str:
+    """The formula of the ridge regression on the train rows, without order-dependent last digits."""
     learner = LinearRegression(solver="normal", regParam=_PENALTY / size, standardization=False)
-    fitted = learner.fit(with_vector(encoded, [*numbers, *flags]))
-    return fitted.coefficients.toArray().round(6), round(fitted.intercept, 6)
+    fitted = learner.fit(with_vector(rows.where(f"split = '{TRAIN}'"), columns))
+    return linear(columns, fitted.coefficients.toArray().round(6), round(fitted.intercept, 6))
