@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidyard.functions.formulas import derive, literal
 from bidyard.jobs import scoring, training
 from bidyard.ml import metrics, regression
-from bidyard.ml.boosting import BoostedModel, BoostingSettings
+from bidyard.ml.boosting import SECOND_LEARNER, BoostedModel, BoostingSettings
 from bidyard.ml.training import TrainingSet
 from bidyard.ml.tree_table import most_used_features, read_nodes
 from bidyard.plans.matrices import price_model_features
@@ -35,15 +36,34 @@ def boosted_price_model(
 ) -> DataFrame:
     """Train and save the boosted price classifier, and return its class probabilities for every listing."""
     listings = _training_set(spark, data_dir)
-    model = training.train_boosted(listings, output_folder(spark, out_dir), settings)
+    model = training.train_boosted(listings, output_folder(spark, out_dir), settings).model
     return model.score(listings.rows).select(*training.PREDICTION_COLUMNS)
 
 
+def train_price_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """Boost the price classifier, save the trees up to its best round, and return all nodes with their losses."""
+    listings = _training_set(spark, data_dir)
+    boosted = training.train_boosted(listings, output_folder(spark, out_dir), settings)
+    return training.boosting_history(boosted, listings)
+
+
+def second_tree_learner(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = SECOND_LEARNER
+) -> DataFrame:
+    """Train the second, different tree learner, and return its class probabilities for every listing."""
+    listings = _training_set(spark, data_dir)
+    boosted = training.train_comparison(listings, output_folder(spark, out_dir), settings)
+    scored = boosted.model.score(listings.rows).select(*training.PREDICTION_COLUMNS)
+    return derive(scored, rounds_kept=literal(boosted.best_round), validation_loss=literal(min(boosted.losses)))
+
+
 def learned_feature_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Train the boosted price classifier, and rank its features by their share of its splits."""
-    model = training.train_boosted(_training_set(spark, data_dir), output_folder(spark, out_dir), settings)
+    model = training.train_boosted(_training_set(spark, data_dir), output_folder(spark, out_dir), settings).model
     return model.importances(spark)
 
 

@@ -38,16 +38,35 @@ def silhouette(points, labels):
     return np.mean(scores)
 
 
-def newton_probabilities(classes, weights, rounds, learning_rate):
-    """What boosting predicts for rows that share a leaf in every tree. The middle class keeps the margin 0."""
+def newton_probabilities(classes, weights, rounds, trees):
+    """What boosting predicts for rows that share a leaf in every tree."""
     margins = np.zeros(3)
     for _ in range(rounds):
         chances = np.exp(margins) / np.exp(margins).sum()
-        steps = weights @ (np.eye(3)[classes] - chances) / (weights.sum() * chances * (1 - chances))
-        margins += learning_rate * steps * [1, 0, 1]
+        curvatures = weights.sum() * trees.curvature_scale * chances * (1 - chances)
+        margins += trees.learning_rate * (weights @ (np.eye(3)[classes] - chances)) / (curvatures + trees.ridge)
     return np.exp(margins) / np.exp(margins).sum()
 
 
+def tree_steps(values, residual, curvature, trees):
+    """What a tree adds to each row if it always makes the best of all splits of all its leaves."""
+
+    def merit(rows):
+        if rows.sum() < trees.min_leaf_rows or curvature[rows].sum() < trees.min_leaf_curvature:
+            return -np.inf
+        return residual[rows].sum() ** 2 / (curvature[rows].sum() + trees.ridge)
+
+    node = np.ones(len(values), int)
+    tests = [column > value for column in values.T for value in np.unique(column)]
+    for _ in range(trees.max_leaves - 1):
+        options = [(node == leaf, right) for leaf in np.unique(node) if leaf < 2**trees.max_depth for right in tests]
+        gains = [merit(rows & right) + merit(rows & ~right) - merit(rows) for rows, right in options]
+        if max(gains, default=0) > 0:
+            rows, right = options[np.argmax(gains)]
+            node[rows] = 2 * node[rows] + right[rows]
+    return trees.learning_rate * np.bincount(node, residual)[node] / (np.bincount(node, curvature)[node] + trees.ridge)
+
+
 def roc_area(is_member, scores):
     members, others = scores[is_member][:, None], scores[~is_member]
     return (members > others).mean() + (members == others).mean() / 2

@@ -5,26 +5,25 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
 
 from bidyard.errors import MissingInputError, ModelError
 from bidyard.functions.formulas import derive
 from bidyard.functions.pricing import PREDICTED, PROBABILITY_COLUMNS, TARGET
 from bidyard.jobs import layout, training
 from bidyard.ml import metrics, regression
-from bidyard.ml.boosting import BoostedModel, BoostingSettings, tree_nodes
-from bidyard.ml.training import TrainingSet, with_vector
-from bidyard.ml.tree_table import TreeTable
+from bidyard.ml.boosting import SECOND_LEARNER, BoostedModel, BoostingRun, BoostingSettings
+from bidyard.ml.training import TrainingSet
+from bidyard.ml.tree_growth import BinnedRows, TreeSettings, grow_tree
 from bidyard.plans.feature_catalog import PRICE_MODEL_FEATURES
 from bidyard.plans.matrices import FeatureSet, price_model_features
 from bidyard.queries import models
 from bidyard.runtime import local_frame
 from bidyard.sources.tables import read_input, read_table
 from tests import brute_force
-from tests.support import STATED_SQL, by_listing, run_sql
+from tests.support import STATED_SQL, by_listing, published_json, run_sql
 
 # For tests about saving, repeating and odd rows, to which the number of trees makes no difference.
-FEW_TREES = BoostingSettings(max_rounds=3, rounds_per_step=2)
+FEW_TREES = BoostingSettings(max_rounds=3)
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +39,17 @@ def one_feature(spark, size, value, label):
 
 def boost(rows, settings):
     with rows.examples() as examples:
-        return BoostedModel.fit(rows, examples, settings)
+        return BoostingRun.fit(rows, examples, settings).model
 
 
 def probabilities(scored):
     return scored[list(PROBABILITY_COLUMNS)].to_numpy()
 
 
+def log_loss(scored):
+    return -np.log(probabilities(scored)[np.arange(len(scored)), scored[TARGET]]).mean()
+
+
 def assert_coherent(scored):
     assert probabilities(scored).min() >= 0 and probabilities(scored).sum(axis=1) == pytest.approx(1, abs=1e-9)
     assert (probabilities(scored).argmax(axis=1) == scored[PREDICTED]).all()
@@ -102,23 +105,59 @@ def test_neither_test_labels_nor_storage_change_a_model(spark, training_set, tmp
     assert first.coefficients == pytest.approx(second.coefficients, abs=1e-5)
 
 
-def test_exported_trees_score_as_mllib_does(training_set):
-    rows = with_vector(derive(training_set.rows, label=f"double({TARGET} = 2)"), training_set.features)
-    forest = RandomForestRegressor(numTrees=3, maxDepth=4, seed=1).fit(rows)
-    trees = TreeTable(sorted(tree_nodes(forest, 2, range(3), training_set.features, 1 / 3)))
-    found = trees.score(forest.transform(rows), training_set.features).drop("features").toPandas()
-    margins = np.log(found.prob_overpriced / found.prob_fair_priced)
-    assert margins.to_numpy() == pytest.approx(found.prediction.to_numpy(), abs=1e-9)
+@pytest.mark.parametrize("trees", [TreeSettings(max_leaves=9), replace(SECOND_LEARNER.trees, max_depth=4)])
+def test_a_tree_makes_the_splits_that_trying_every_threshold_makes(trees):
+    draw = np.random.default_rng(0)
+    values, classes, weights = draw.integers(30, size=(600, 3)) / 7, draw.integers(3, size=600), draw.uniform(1, 2, 600)
+    margins, every = draw.normal(size=(3, 600)), replace(trees, row_share=1.0, feature_share=1.0)
+    _, moved = grow_tree(BinnedRows.of(values, classes, weights), margins, 2, every, draw)
+    chance = np.exp(margins[2]) / np.exp(margins).sum(axis=0)
+    residual, curvature = weights * ((classes == 2) - chance), weights * trees.curvature_scale * chance * (1 - chance)
+    assert moved - margins[2] == pytest.approx(brute_force.tree_steps(values, residual, curvature, trees))
 
 
-def test_each_round_takes_a_weighted_newton_step(spark):
+@pytest.mark.parametrize("settings", [BoostingSettings(), SECOND_LEARNER])
+def test_each_round_takes_a_weighted_newton_step(spark, settings):
     two_groups = one_feature(spark, 900, value="id % 2", label="IF(id % 2 = 0, int(id % 5 > 2), 2 - int(id % 7 > 4))")
-    textbook = BoostingSettings(max_rounds=9, rounds_per_step=1, learning_rate=0.1, row_share=1.0)
-    scored = boost(two_groups, textbook).score(two_groups.part("train")).toPandas()
+    all_rows = replace(settings, max_rounds=9, trees=replace(settings.trees, row_share=1.0))
+    scored = boost(two_groups, all_rows).score(two_groups.part("train")).toPandas()
     for _, group in scored.groupby("log_asking_price"):
-        classes, weights = group[TARGET].to_numpy(), group[TARGET].map(two_groups.class_weights()).to_numpy()
-        expected = brute_force.newton_probabilities(classes, weights, rounds=9, learning_rate=0.1)
-        assert probabilities(group)[0] == pytest.approx(expected, abs=2e-3)
+        weights = group[TARGET].map(two_groups.class_weights()).to_numpy() if settings.balanced else np.ones(len(group))
+        expected = brute_force.newton_probabilities(group[TARGET].to_numpy(), weights, 9, settings.trees)
+        assert probabilities(group)[0] == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_history_has_its_trees_losses_and_ends_after_the_best_round(spark, sample_dir, training_set, tmp_path):
+    history = models.train_price_trees(spark, sample_dir, str(tmp_path)).toPandas()
+    rounds = history.groupby("round_no")[["validation_loss", "overall_loss", "kept"]].first()
+    best = rounds.validation_loss.idxmin()
+    assert rounds.index.tolist() == list(range(1, best + 51)) and rounds.kept.tolist() == [True] * best + [False] * 50
+    assert history.tree_no.equals(3 * (history.round_no.astype("int64") - 1) + history.class_no)
+    assert history.groupby("tree_no").leaf_value.count().max() <= 31 and history.node_no.max() < 128
+    scored = by_listing(BoostedModel.load(spark, f"{tmp_path}/{layout.PRICE_MODEL}").score(training_set.rows))
+    assert rounds.overall_loss[best] == pytest.approx(log_loss(scored))
+    assert rounds.validation_loss[best] == pytest.approx(log_loss(scored[scored.split == "validation"]))
+
+
+def test_the_second_learner_is_calibrated_on_its_train_rows(spark, sample_dir, tmp_path):
+    scored = by_listing(models.second_tree_learner(spark, sample_dir, str(tmp_path)))
+    train, validation, test = (scored[scored.split == split] for split in ("train", "validation", "test"))
+    assert_coherent(scored)
+    assert probabilities(train).mean(axis=0) == pytest.approx(np.bincount(train[TARGET]) / len(train), abs=0.01)
+    assert scored.validation_loss.iloc[0] == pytest.approx(log_loss(validation))
+    (report,) = published_json(spark, tmp_path / layout.TRAINING / "comparison_test")
+    assert report["accuracy"] == round((test[TARGET] == test[PREDICTED]).mean(), 4) >= 0.55
+
+
+def test_a_bounded_fit_keeps_rare_classes_and_scores_every_row(spark):
+    whole = one_feature(spark, 30_000, value="id", label="IF(id < 60, 0, 1 + int(id > 20000))")
+    bounded = replace(whole, max_fit_rows=2000)
+    with bounded.examples() as examples:
+        drawn = examples.toPandas()
+    assert 1800 < len(drawn) < 2100 and set(drawn.split) == {"train"} and (drawn[TARGET] == 0).sum() == 42
+    assert drawn.groupby(TARGET).weight.sum().to_numpy() == pytest.approx(2000 / 3, rel=0.1)
+    scored = boost(bounded, FEW_TREES).score(whole.rows).toPandas()
+    assert len(scored) == 30_000 and (scored[TARGET] == scored[PREDICTED]).mean() > 0.99
 
 
 def test_boosting_stops_early_where_there_is_only_noise_to_learn(spark):
@@ -126,11 +165,6 @@ def test_boosting_stops_early_where_there_is_only_noise_to_learn(spark):
     assert 0 < boost(noise, BoostingSettings()).rounds < 100
 
 
-def test_a_higher_learning_rate_shares_residuals_among_fewer_rounds():
-    assert [len(step) for step in BoostingSettings(max_rounds=60).steps()] == [25, 25, 10]
-    assert [len(step) for step in BoostingSettings(max_rounds=5, learning_rate=0.5).steps()] == [2, 2, 1]
-
-
 def test_importances_are_shares_in_which_price_ranks_high(spark, sample_dir):
     ranked = models.learned_feature_importance(spark, sample_dir).orderBy("rank").toPandas()
     assert ranked["rank"].tolist() == list(range(1, 23)) and ranked.importance.is_monotonic_decreasing
@@ -193,6 +227,14 @@ def test_recommended_prices_beat_the_category_median(spark, sample_dir):
     assert errors[0] <= 0.75 * errors[1]
 
 
+def test_each_of_many_makes_gets_a_price_of_its_own(spark):
+    cells = {"listing_id": "string(id)", "make": "string(id % 400)", "final_price": "1000 * exp(id % 400 / 100)"}
+    same = {"category": "'Cranes'", "condition": "'Good'", "region": "'North'", "list_date": "date'2022-01-01'"}
+    sales = derive(spark.range(24_000), **cells, **same, sold="true", year="2010", hours_used="100D")
+    found = by_listing(regression.recommend_prices(sales))
+    assert found.recommended_price.to_numpy() == pytest.approx(found.final_price.to_numpy(), rel=0.06)
+
+
 def test_recommendations_ignore_asking_prices_and_test_sales(spark, sample_dir):
     listings = read_input(spark, sample_dir, "listings")
     first = regression.recommend_prices(listings)

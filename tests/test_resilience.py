@@ -4,12 +4,12 @@ import pytest
 from pyspark import TaskContext
 
 from bidyard.ml import boosting, kmeans
-from bidyard.ml.boosting import BoostedModel, BoostingSettings
+from bidyard.ml.boosting import BoostingRun, BoostingSettings
 from bidyard.ml.points import PointSet
 from bidyard.ml.training import TrainingSet
 from bidyard.plans import pricing
 from bidyard.plans.matrices import price_model_features, segment_features
-from bidyard.runtime import LoopCache, measured_checkpoint
+from bidyard.runtime import measured_checkpoint
 from bidyard.sources.tables import measured_publish, read_input
 from tests.support import assert_matches_sql
 
@@ -62,19 +62,8 @@ def test_clustering_survives_lost_blocks(spark, odd_dir, monkeypatch):
 
 def test_boosting_survives_lost_blocks(spark, odd_dir, monkeypatch):
     tables = (read_input(spark, odd_dir, name) for name in ("listings", "sellers"))
-    training, settings = TrainingSet.of(price_model_features(*tables)), BoostingSettings(6, rounds_per_step=2)
+    training, settings = TrainingSet.of(price_model_features(*tables)), BoostingSettings(max_rounds=6)
     with training.examples() as examples:
-        unbroken = BoostedModel.fit(training, examples, settings)
-        monkeypatch.setattr(boosting, "totals", after_losing_all_blocks(spark, boosting.totals))
-        assert BoostedModel.fit(training, examples, settings) == unbroken
-
-
-def test_a_loop_keeps_little_cached_and_cuts_its_lineage(spark):
-    before, state = len(cached_blocks(spark)), spark.range(4)
-    with LoopCache(checkpoint_every=3) as cache:
-        for _ in range(7):
-            state = cache.keep(state.selectExpr("id + 1 AS id"))
-            assert state.count() == 4 and len(cached_blocks(spark)) <= before + 2
-    assert len(cached_blocks(spark)) <= before
-    assert [row.id for row in state.collect()] == [7, 8, 9, 10]
-    assert "ReliableCheckpointRDD" in state.rdd.toDebugString().decode()
+        unbroken = BoostingRun.fit(training, examples, settings)
+        monkeypatch.setattr(boosting, "_grow_round", after_losing_all_blocks(spark, boosting._grow_round))
+        assert BoostingRun.fit(training, examples, settings) == unbroken
