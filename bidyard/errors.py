@@ -21,6 +21,10 @@ class OutputInUseError(BidyardError):
     """An output folder holds the results of a run over other inputs."""
 
 
+class LineOrderError(BidyardError):
+    """A stream that needs the feed in line order got a new line after a later one."""
+
+
 class ModelError(BidyardError):
     """A model cannot be fitted to, or applied to, the given rows."""
 

@@ -8,8 +8,9 @@ from bidyard.jobs import layout
 from bidyard.runtime import output_folder
 from bidyard.sources.tables import input_path, read_input
 from bidyard.streaming.alerts import PriceAlerts
-from bidyard.streaming.feed import FeedJob
+from bidyard.streaming.feed import FILES_PER_BATCH, FeedJob
 from bidyard.streaming.ingest import ListingIngest
+from bidyard.streaming.ordered import OrderedFeedJob
 from bidyard.streaming.retraining import RetrainTriggers
 from bidyard.streaming.seller_activity import SellerActivity
 from bidyard.streaming.velocity import CategoryVelocity
@@ -44,4 +45,6 @@ def _catch_up(
     kind: type[FeedJob], spark: SparkSession, data_dir: str, out_dir: str | None, **tables: DataFrame
 ) -> DataFrame:
     job = kind(spark, f"{output_folder(spark, out_dir)}/{layout.STREAMS}/{kind.name}", **tables)
-    return job.catch_up(job.read(input_path(data_dir, "raw_listings")))
+    # The files of a table are in no particular order, so a job that needs line order takes them as one batch.
+    files_per_batch = None if issubclass(kind, OrderedFeedJob) else FILES_PER_BATCH
+    return job.catch_up(job.read(input_path(data_dir, "raw_listings"), files_per_batch))

@@ -10,14 +10,13 @@ from bidyard.operators.joins import attach
 from bidyard.operators.quantiles import Quantile, group_quantiles
 from bidyard.plans.feed import tidy_labels, type_listings
 from bidyard.streaming.batch_table import BatchTable
-from bidyard.streaming.feed import FeedJob, first_sightings
+from bidyard.streaming.ordered import OrderedFeedJob, lowest_lines
 
 
-class PriceAlerts(FeedJob):
+class PriceAlerts(OrderedFeedJob):
     """Raise one alert per unsold listing and label, from the first line that earns it; none is withdrawn."""
 
     name = "price_alerts"
-    needs_line_order = True
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
@@ -35,13 +34,11 @@ class PriceAlerts(FeedJob):
         offers = tidy_labels(type_listings(feed), PEER_KEYS).where("listing_id IS NOT NULL AND sold = 0")
         labelled = derive(attach(offers, medians, keyed_like=self.listings), price_label=price_label(PEER_RATIO))
         flagged = labelled.where(f"price_label != '{PRICE_CLASSES[FAIR_PRICED]}'")
-        first_line = "min_by(struct(line_no, seller_id, asking_price, peer_median), line_no)"
-        keys = ["listing_id", "price_label"]
-        return first_sightings(flagged, keys, line=first_line).select(*keys, "line.*")
+        return lowest_lines(flagged, ["listing_id", "price_label"], "seller_id", "asking_price", "peer_median")
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def store_lines(self, lines: DataFrame, batch_id: int) -> None:
         """Append the batch's alerts."""
-        self.alerts.write(batch, batch_id)
+        self.alerts.write(lines, batch_id)
 
     def result(self) -> DataFrame:
         """All alerts so far."""

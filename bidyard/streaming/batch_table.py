@@ -19,7 +19,8 @@ class BatchTable:
     """Each batch publishes its rows under its id, so a batch that is run again replaces itself.
 
     ``combine`` folds the rows of several batches into the table's rows; without it they just add up.
-    Every so often the folded table is published as a snapshot, so that readers open few batches.
+    Whenever ``snapshot_every`` parts of the same span have gathered, they are folded into one snapshot. Readers thus
+    open few parts, and a row is rewritten only a logarithmic number of times however long the history grows.
     """
 
     spark: SparkSession
@@ -30,19 +31,27 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int, is_folded: bool = False) -> DataFrame:
         """Record the rows of a batch, folding them unless that is done already, and return them as stored."""
-        stored = publish(rows if is_folded else self._folded(rows), f"{self.path}/batches/{batch_id:012d}")
-        if self.combine and (batch_id + 1) % self.snapshot_every == 0:
-            publish(self.read(before=batch_id + 1), f"{self.path}/snapshots/{batch_id:012d}")
+        path = f"{self.path}/batches/{batch_id:012d}"
+        stored = publish(rows if is_folded else self._folded(rows), path)
+        if (span := self._span(batch_id)) > 1:
+            parts = [current_version(self.spark, path), *self._parts(batch_id - span + 1, batch_id)]
+            publish(self._folded(self._scan(parts)), f"{self.path}/snapshots/{batch_id:012d}")
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch."""
-        parts = self._parts(before)
+        parts = self._parts(0, self.last_batch() + 1 if before is None else before)
         return self._folded(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def read_unfolded(self, before: int | None = None) -> DataFrame:
-        """The stored rows without ``combine``, for readers that can first narrow them down."""
-        return self._scan(self._parts(before))
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch recorded; none if it has not."""
+        version = current_version(self.spark, f"{self.path}/batches/{batch_id:012d}")
+        return self._scan([version] if version else [])
+
+    def last_batch(self) -> int:
+        """The id of the newest complete batch, or -1."""
+        names = reversed(files.children(self.spark, f"{self.path}/batches", "[0-9]*"))
+        return next((int(name) for name in names if current_version(self.spark, f"{self.path}/batches/{name}")), -1)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows) if self.combine else rows
@@ -52,14 +61,19 @@ class BatchTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*parts)
 
-    def _parts(self, before: int | None) -> list[str]:
-        """The complete batches back to, and including, the newest snapshot."""
-        parts = []
-        for name in reversed(files.children(self.spark, f"{self.path}/batches", "[0-9]*")):
-            if before is not None and int(name) >= before:
-                continue
-            if snapshot := current_version(self.spark, f"{self.path}/snapshots/{name}"):
-                return [snapshot, *parts]
-            if batch := current_version(self.spark, f"{self.path}/batches/{name}"):
-                parts.append(batch)
+    def _span(self, batch_id: int) -> int:
+        """How many batches the snapshot that ends with this one covers."""
+        span = 1
+        while (batch_id + 1) % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        return span
+
+    def _parts(self, first: int, before: int) -> list[str]:
+        """The fewest complete snapshots and batches that cover a range of batches."""
+        parts, batch_id = [], before - 1
+        while batch_id >= first:
+            snapshot = current_version(self.spark, f"{self.path}/snapshots/{batch_id:012d}")
+            if part := snapshot or current_version(self.spark, f"{self.path}/batches/{batch_id:012d}"):
+                parts.append(part)
+            batch_id -= self._span(batch_id) if snapshot else 1
         return parts

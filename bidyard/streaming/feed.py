@@ -55,13 +55,9 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: str) -
 
 
 class FeedJob(ABC):
-    """A streaming job that keeps its tables and its checkpoint under ``folder``, and resumes from there.
-
-    A job that ``needs_line_order`` expects no batch to bring a lower ``line_no`` than the batches before.
-    """
+    """A streaming job that keeps its tables and its checkpoint under ``folder``, and resumes from there."""
 
     name: ClassVar[str]
-    needs_line_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -79,9 +75,9 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def read(self, path: str) -> DataFrame:
-        """The feed at ``path``. A backlog is worked off in steps, unless it must be put in line order as a whole."""
-        return read_feed(self.spark, path, None if self.needs_line_order else FILES_PER_BATCH)
+    def read(self, path: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """The feed at ``path``. A backlog is worked off in steps, so that a failure repeats only one of them."""
+        return read_feed(self.spark, path, files_per_batch)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new lines ``every`` so often, such as '1 minute'; without that, stop when none wait."""

@@ -4,56 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidyard.functions.formulas import derive
-from bidyard.operators.grouping import summarize, totals
-from bidyard.operators.joins import Lookup
+from bidyard.functions.formulas import derive, named
+from bidyard.operators.grouping import summarize
 from bidyard.operators.ranking import with_rank
+from bidyard.runtime import checkpoint, local_frame
+from bidyard.sources.tables import current_version, publish
 from bidyard.streaming.batch_table import BatchTable
-from bidyard.streaming.feed import FeedJob, first_sightings
+from bidyard.streaming.ordered import OrderedFeedJob, lowest_lines
 
 LISTINGS_PER_TRIGGER = 1000
 
 _GROUP_SCHEMA = "trigger_no bigint, new_listings bigint, first_line_no bigint, last_line_no bigint"
+# The stored listings enter the stream's state as if they had come on this line, before all others.
+_BEFORE_ALL_LINES = f"({-(2**63) + 1}L - 1)"
 
 
-class RetrainTriggers(FeedJob):
+class RetrainTriggers(OrderedFeedJob):
     """Number the listings that are not stored yet as they arrive, and fire whenever a group of them is full."""
 
     name = "retraining"
-    needs_line_order = True
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, group_size: int = LISTINGS_PER_TRIGGER):
         super().__init__(spark, folder)
         self.listings = listings
         self.group_size = group_size
-        self.groups = BatchTable(spark, f"{folder}/groups", _GROUP_SCHEMA, combine=_merge_groups)
         self.fired = BatchTable(spark, f"{folder}/fired", _GROUP_SCHEMA)
+        self.unfinished = BatchTable(spark, f"{folder}/unfinished", _GROUP_SCHEMA)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The first line of each listing."""
-        return first_sightings(feed.where("listing_id IS NOT NULL"), ["listing_id"], line_no="min(line_no)")
+        """The first line of each listing that was not stored when the job first started."""
+        path = f"{self.folder}/stored_ids"
+        if not current_version(self.spark, path):
+            publish(self.listings.select("listing_id", *named(line_no=_BEFORE_ALL_LINES)), path)
+        lines = feed.select("listing_id", "line_no").where("listing_id IS NOT NULL")
+        # As a second source, the stored ids are read by the first batch and never again.
+        stored = self.spark.readStream.schema(lines.schema).parquet(current_version(self.spark, path))
+        return lowest_lines(lines.union(stored), ["listing_id"]).where(f"line_no > {_BEFORE_ALL_LINES}")
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Go on counting where the batch before left off, and append the triggers that this one completes."""
-        carried = totals(self.groups.read_unfolded(before=batch_id), count="sum(new_listings)")["count"] or 0
-        # Looking the batch's ids up among the stored ones, not the reverse, leaves the large table unshuffled.
-        sighted = Lookup.store(batch, ["listing_id"])
-        stored = self.listings.select("listing_id").join(sighted.for_join(), "listing_id", "left_semi")
-        arrivals = sighted.table.join(stored, "listing_id", "left_anti").select("line_no")
-        grouped = derive(
-            with_rank(arrivals, "place", ["line_no"]),
-            trigger_no=f"({carried} + place - 1) DIV {self.group_size} + 1",
+    def store_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Go on filling the group that the batch before left unfinished, and append the triggers that are complete."""
+        carried = self.unfinished.read_batch(batch_id - 1).first() or (1, 0, None, None)
+        counted = (carried[0] - 1) * self.group_size + carried[1]
+        arrivals = named(
+            trigger_no=f"({counted} + place - 1) DIV {self.group_size} + 1",
             new_listings="1L",
             first_line_no="line_no",
             last_line_no="line_no",
         )
-        self.groups.write(grouped, batch_id)
-        completed = f"new_listings = {self.group_size} AND trigger_no > {carried // self.group_size}"
-        self.fired.write(self.groups.read(before=batch_id + 1).where(completed), batch_id)
+        ranked = with_rank(lines.select("line_no"), "place", ["line_no"]).select(*arrivals)
+        # The group that the next listing will join has a row even while it is empty.
+        next_group = ((counted + lines.count()) // self.group_size + 1, 0, None, None)
+        groups = checkpoint(_merge_groups(ranked.union(local_frame(self.spark, [carried, next_group], _GROUP_SCHEMA))))
+        self.fired.write(groups.where(f"new_listings = {self.group_size}"), batch_id)
+        self.unfinished.write(groups.where(f"new_listings < {self.group_size}"), batch_id)
 
     def result(self) -> DataFrame:
         """Every group, the unfinished one included, and whether it has fired."""
-        return derive(self.groups.read(), fired=f"new_listings = {self.group_size}")
+        last = self.unfinished.last_batch()
+        groups = self.fired.read(before=last + 1).union(self.unfinished.read_batch(last).where("new_listings > 0"))
+        return derive(groups, fired=f"new_listings = {self.group_size}")
 
 
 def _merge_groups(parts: DataFrame) -> DataFrame:

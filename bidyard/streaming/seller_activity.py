@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState
 
 from bidyard.functions.formulas import derive, named
 from bidyard.functions.listing import IS_SOLD
-from bidyard.operators.grouping import last_per_key, summarize
+from bidyard.operators.grouping import summarize
 from bidyard.plans.feed import type_listings
+from bidyard.sources.schemas import ddl
 from bidyard.streaming.batch_table import BatchTable
 from bidyard.streaming.feed import FeedJob
 
+# The functions that run inside tasks travel with those tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LINE = {"line_no": "bigint", "seller_id": "string", "asking_price": "double", "sold": "boolean"}
+_CHANGE = {**_LINE, "sign": "bigint"}
 _SUMS = ("listings", "price_sum", "sales")
 
 
@@ -25,12 +37,6 @@ class SellerActivity(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = BatchTable(
-            spark,
-            f"{folder}/current_lines",
-            "listing_id string, line_no bigint, seller_id string, asking_price double, sold boolean",
-            combine=_latest,
-        )
         self.sums = BatchTable(
             spark,
             f"{folder}/seller_sums",
@@ -39,17 +45,21 @@ class SellerActivity(FeedJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The lines that name a listing, a seller and a price."""
-        lines = type_listings(feed).select("listing_id", "line_no", "seller_id", "asking_price", *named(sold=IS_SOLD))
-        return lines.dropna()
+        """The changes that the lines make. Keyed state holds each listing's current line, so no history is read."""
+        typed = type_listings(feed).select("listing_id", "line_no", "seller_id", "asking_price", *named(sold=IS_SOLD))
+        by_listing = typed.dropna().mapInPandas(_latest_per_batch, typed.schema).groupBy("listing_id")
+        return by_listing.applyInPandasWithState(_revise, ddl(_CHANGE), ddl(_LINE), "update", "NoTimeout")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """For the listings in the batch, add what they contribute now and take back what they did before."""
-        sent = self.lines.write(batch, batch_id)
-        earlier = self.lines.read_unfolded(before=batch_id)
-        before = _latest(earlier.join(sent.select("listing_id"), "listing_id", "left_semi"))
-        now = _latest(before.unionByName(sent)) if batch_id else sent
-        self.sums.write(_contributions(now, 1).unionByName(_contributions(before, -1)), batch_id)
+        """Record the batch's net change to each seller's sums."""
+        changes = derive(
+            batch,
+            magnitude="floor(log10(1 + abs(asking_price)))",
+            listings="sign",
+            price_sum="sign * asking_price",
+            sales="sign * int(sold)",
+        )
+        self.sums.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         """The figures of each seller that has a current listing."""
@@ -62,18 +72,19 @@ class SellerActivity(FeedJob):
         )
 
 
-def _latest(lines: DataFrame) -> DataFrame:
-    return last_per_key(lines, ["listing_id"], "line_no")
+def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Combine the copies of a listing before they are shuffled to its state."""
+    for lines in batches:
+        yield lines.sort_values("line_no").drop_duplicates("listing_id", keep="last")
 
 
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    return derive(
-        lines,
-        magnitude="floor(log10(1 + abs(asking_price)))",
-        listings=str(sign),
-        price_sum=f"{sign} * asking_price",
-        sales=f"{sign} * int(sold)",
-    )
+def _revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """If a listing has a newer line: that line with the sign 1, and the one that it replaces with the sign -1."""
+    newest, current = max(tuple(line[1:]) for lines in batches for line in lines.to_numpy().tolist()), state.getOption
+    if current is None or newest[0] > current[0]:
+        state.update(newest)
+        changes = [(*newest, 1), (*current, -1)] if current else [(*newest, 1)]
+        yield pd.DataFrame(changes, columns=list(_CHANGE), dtype=object)
 
 
 def _net_sums(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from bidyard.operators.grouping import summarize
 from bidyard.plans.feed import rejected_lines
-from bidyard.sources.tables import read_input
+from bidyard.runtime import session_setting
+from bidyard.sources.tables import read_input, read_table
 from bidyard.streaming.alerts import PriceAlerts
 from bidyard.streaming.batch_table import BatchTable
 from bidyard.streaming.feed import read_feed
@@ -18,7 +20,7 @@ from bidyard.streaming.retraining import RetrainTriggers
 from bidyard.streaming.seller_activity import SellerActivity
 from bidyard.streaming.velocity import CategoryVelocity
 from tests import markets
-from tests.support import STATED_SQL, assert_matches_sql, assert_same_rows, run_sql
+from tests.support import STATED_SQL, assert_matches_sql, assert_same_rows, rows_scanned, run_sql
 
 SHUFFLED_LINES = markets.odd_market()["raw_listings"]
 ORDERED_LINES = sorted(SHUFFLED_LINES, key=lambda line: line["line_no"])
@@ -77,7 +79,7 @@ def test_category_velocity_counts_nothing_twice(spark, odd_dir, inbox, tmp_path)
 
 def test_seller_figures_follow_revisions(spark, odd_dir, inbox, tmp_path):
     job = SellerActivity(spark, str(tmp_path / "job"))
-    job.lines, job.sums = replace(job.lines, snapshot_every=2), replace(job.sums, snapshot_every=3)
+    job.sums = replace(job.sums, snapshot_every=3)
     assert_matches_sql(run_with_mishaps(job, inbox, SHUFFLED_LINES), "stream_seller_activity", odd_dir)
 
 
@@ -108,3 +110,41 @@ def test_a_snapshot_spares_readers_the_batches_before_it(spark, tmp_path):
         table.write(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
     assert [table.read(before).first().id for before in (1, 2, None)] == [1, 11, 111]
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_snapshot_folds_only_parts_of_like_size(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", snapshot_every=2)
+    for batch_id in range(7):
+        table.write(spark.range(batch_id, batch_id + 1), batch_id)
+    sizes = [read_table(spark, str(path)).count() for path in sorted((tmp_path / "snapshots").iterdir())]
+    assert sizes == [2, 4, 2] and sorted(row.id for row in table.read().collect()) == list(range(7))
+
+
+def offer(line_no, listing_id):
+    cells = {"seller_id": "S1", "category": "Cranes", "condition": "Good", "asking_price": "9e9", "sold": "0"}
+    return {"line_no": line_no, "listing_id": listing_id, **cells}
+
+
+@pytest.mark.parametrize("late_listing", ["B", "C"])
+@pytest.mark.parametrize("kind", [PriceAlerts, RetrainTriggers])
+def test_a_new_line_out_of_order_stops_the_job(spark, odd_dir, inbox, tmp_path, kind, late_listing):
+    job = kind(spark, str(tmp_path / "job"), read_input(spark, odd_dir, "listings"))
+    before = job.catch_up(inbox.deliver([offer(9, "B"), offer(1, "A")])).collect()
+    with pytest.raises(StreamingQueryException, match="got line 5 after line 9"):
+        job.catch_up(inbox.deliver([offer(5, late_listing)]))
+    assert sorted(job.result().collect()) == sorted(before)
+
+
+@pytest.mark.parametrize("kind", [ListingIngest, SellerActivity, RetrainTriggers])
+def test_an_ordinary_batch_reads_no_more_as_history_grows(spark, odd_dir, inbox, tmp_path, kind):
+    stored = [read_input(spark, odd_dir, "listings")] if kind is RetrainTriggers else []
+    job = kind(spark, str(tmp_path / "job"), *stored)
+    deliveries = [[offer(line, f"N{line // 2}") for line in range(first, first + 50)] for first in range(1, 2001, 50)]
+
+    def rows_read(*batches):
+        with rows_scanned(spark) as scans, session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+            job.start(inbox.deliver(*batches)).awaitTermination()
+        return sum(scans)
+
+    _, second, _, fortieth = (rows_read(*deliveries[start:stop]) for start, stop in pairwise([0, 1, 2, 39, 40]))
+    assert 0 < fortieth <= second
