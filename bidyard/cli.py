@@ -16,6 +16,7 @@ from bidyard.jobs import cleaning, exploration, features, layout, merging, segme
 from bidyard.jobs.chain import STAGES, Chain
 from bidyard.jobs.store import Store
 from bidyard.ml.boosting import BoostingSettings
+from bidyard.ml.training import MAX_FIT_ROWS
 from bidyard.ml.tree_table import most_used_features, read_nodes
 from bidyard.plans.requests import PRICE_SCORE_ENDPOINT, SEGMENT_ENDPOINT
 from bidyard.queries import catalog
@@ -24,6 +25,7 @@ from bidyard.session import build_session
 from bidyard.sources.csv_files import read_lines
 from bidyard.sources.tables import publish, publish_csv, publish_json, read_table
 from bidyard.streaming.alerts import PriceAlerts
+from bidyard.streaming.feed import FILES_PER_BATCH
 from bidyard.streaming.ingest import ListingIngest
 from bidyard.streaming.retraining import RetrainTriggers
 from bidyard.streaming.seller_activity import SellerActivity
@@ -84,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", choices=cleaning.FILE_FORMATS, default="parquet")
     run.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished")
     run.add_argument("--max-rounds", type=int, default=BoostingSettings.max_rounds, help="most boosting rounds")
+    run.add_argument("--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="most rows that a classifier is fitted on")
 
     command("check", _check)
     command("promote", _promote)
@@ -107,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", required=True, help="folder in which the feed's Parquet files arrive")
     stream.add_argument("--listings", help="the stored listings, for the jobs that compare with them")
     stream.add_argument("--every", help="keep looking for new files this often, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="0 takes all that wait at once")
     return parser
 
 
@@ -123,7 +127,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the stages that have not finished yet, or just one."""
     inputs = cleaning.RawInputs.in_folder(arguments.data, arguments.format)
-    chain = Chain(spark, inputs, arguments.out, BoostingSettings(max_rounds=arguments.max_rounds))
+    boosting = BoostingSettings(max_rounds=arguments.max_rounds)
+    chain = Chain(spark, inputs, arguments.out, boosting, arguments.max_fit_rows)
     if arguments.stage:
         chain.run_stage(arguments.stage)
     else:
@@ -192,7 +197,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         job = COMPARING_STREAMS[arguments.job](spark, folder, read_table(spark, arguments.listings, "the listings"))
     else:
         raise MissingInputError(f"The {arguments.job} job needs --listings.")
-    job.start(job.read(arguments.feed), arguments.every).awaitTermination()
+    job.start(job.read(arguments.feed, arguments.files_per_batch), arguments.every).awaitTermination()
 
 
 def _print_json(documents: DataFrame) -> None:

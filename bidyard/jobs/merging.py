@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import derive, literal
 from bidyard.jobs import layout
+from bidyard.operators.joins import Lookup
 from bidyard.operators.upsert import upsert
 from bidyard.plans.feed import latest_listings, rejected_lines
 from bidyard.plans.uploads import MALFORMED, latest_profiles, parse_listing_lines, parse_seller_lines
@@ -19,16 +20,21 @@ from bidyard.sources.tables import is_published, publish, read_table, require_co
 
 
 def take_listing_files(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the typed rows of uploaded listing files, and return every line with its ``status``."""
-    parsed = parse_listing_lines(spread(lines))
+    """Add the typed rows of uploaded listing files to those before, and return every line with its ``status``.
+
+    A file that is uploaded again under the same name replaces its earlier lines.
+    """
+    parsed, sent = parse_listing_lines(spread(lines)), lines.select("file_name")
     typed, damaged = concurrently(
         lines.sparkSession,
-        lambda: publish(
+        lambda: _add(
             parsed.where("well_formed").select("line_no", "file_name", *LISTING),
+            sent,
             f"{out_dir}/{layout.UPLOADED_LISTINGS}",
         ),
-        lambda: publish(
+        lambda: _add(
             derive(parsed.where("NOT well_formed").select(*lines.columns), reason=literal(MALFORMED)),
+            sent,
             f"{out_dir}/{layout.QUARANTINE}/listing_files",
         ),
     )
@@ -44,7 +50,7 @@ def merge_seller_files(lines: DataFrame, sellers: DataFrame, out_dir: str) -> Da
     merged, _ = concurrently(
         lines.sparkSession,
         lambda: _merge(sellers.select(*SELLER), latest_profiles(parsed), f"{out_dir}/{layout.MERGED_SELLERS}"),
-        lambda: publish(rejected, f"{out_dir}/{layout.QUARANTINE}/seller_files"),
+        lambda: _add(rejected, lines.select("file_name"), f"{out_dir}/{layout.QUARANTINE}/seller_files"),
     )
     return merged
 
@@ -55,11 +61,20 @@ def merge_feed(feed: DataFrame, listings: DataFrame, out_dir: str) -> DataFrame:
     merged, _ = concurrently(
         feed.sparkSession,
         lambda: _merge(listings.select(*LISTING), latest_listings(feed), f"{out_dir}/{layout.MERGED_LISTINGS}"),
-        lambda: publish(rejected_lines(feed), f"{out_dir}/{layout.QUARANTINE}/feed"),
+        lambda: _add(rejected_lines(feed), feed.select("line_no"), f"{out_dir}/{layout.QUARANTINE}/feed"),
     )
     return merged
 
 
+def _add(rows: DataFrame, sent: DataFrame, path: str) -> DataFrame:
+    """Publish ``rows`` together with the earlier ones whose keys have not been ``sent`` again."""
+    spark = rows.sparkSession
+    if is_published(spark, path):
+        keys = Lookup.store(sent.distinct(), sent.columns).for_join()
+        rows = rows.unionByName(read_table(spark, path).join(keys, sent.columns, "left_anti"), allowMissingColumns=True)
+    return publish(rows, path)
+
+
 def _merge(original: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """The key is the first column."""
     spark = original.sparkSession

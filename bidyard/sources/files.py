@@ -33,6 +33,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The size and the time of the last change of a file or folder, which differ once it has been written anew."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return "missing"
+    size, changed = file_system.getContentSummary(location).getLength(), file_system.getFileStatus(location)
+    return f"{size} bytes, changed at {changed.getModificationTime()}"
+
+
 def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob ``pattern``; none if it is no folder."""
     file_system, location = _resolve(spark, folder)
