@@ -8,6 +8,7 @@ STORE = "store"
 
 SEGMENT_ASSIGNMENTS = "listing_segments"
 PREDICTIONS = "listing_predictions"
+NEW_LISTING_SCORES = "new_listing_scores"
 MERGED_LISTINGS = "listings"
 MERGED_SELLERS = "sellers"
 UPLOADED_LISTINGS = "listings_uploaded"
@@ -18,6 +19,7 @@ STREAMS = "streams"
 
 SEGMENT_MODEL = "models/segments"
 PRICE_MODEL = "models/price_trees"
+SAVED_MARKET = "models/market"
 
 CLEANING_REPORT = "reports/cleaning"
 FEATURE_DESCRIPTIONS = "reports/feature_descriptions"

@@ -66,7 +66,7 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     return derive(feed, reason=REJECTION_REASON).where("reason IS NOT NULL")
 
 
-def latest_listings(feed: DataFrame) -> DataFrame:
-    """The last usable line of each listing, typed and tidied like a stored listing."""
+def latest_listings(feed: DataFrame, tidied: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """The last usable line of each listing, typed like a stored listing and with some or all labels ``tidied``."""
     latest = last_per_key(usable_lines(feed), ["listing_id"], "line_no")
-    return derive(tidy_labels(type_listings(latest)), sold=IS_SOLD).select(*LISTING)
+    return derive(tidy_labels(type_listings(latest), tidied), sold=IS_SOLD).select(*LISTING, "line_no")

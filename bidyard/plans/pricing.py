@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -38,10 +39,11 @@ def with_price_labels(listings: DataFrame) -> DataFrame:
     return with_features(listings, PEER_COLUMNS)
 
 
-def as_predictions(scored: DataFrame, key: str = "listing_id") -> DataFrame:
+def as_predictions(scored: DataFrame, key: str = "listing_id", kept: Sequence[str] = ()) -> DataFrame:
     """The served form of a predicted class and its probabilities; ``price_score`` is the percent fair."""
     return scored.select(
         key,
+        *kept,
         *named(
             price_label_pred=class_name(PREDICTED),
             price_label_enc_pred=PREDICTED,

@@ -13,7 +13,7 @@ COMPLETE_SCORES = """
     FROM score_log WHERE prob_underpriced + prob_fair_priced + prob_overpriced IS NOT NULL"""
 
 
-def _scored(matrix: str, key: str, suffix: str) -> str:
+def scored(matrix: str, key: str, suffix: str) -> str:
     """Walk every row of ``matrix`` through every tree, one level per step of the recursion."""
     margins = ", ".join(f"coalesce(sum(leaf_value ORDER BY tree_no) FILTER (class_no = {k}), 0)" for k in range(3))
     return f"""
@@ -39,9 +39,9 @@ def _scored(matrix: str, key: str, suffix: str) -> str:
     FROM weighed"""
 
 
-SCORE_LISTINGS_SAVED_MODEL = _scored(PRICE_MODEL_MATRIX, "listing_id", "_pred")
+SCORE_LISTINGS_SAVED_MODEL = scored(PRICE_MODEL_MATRIX, "listing_id", "_pred")
 
-SCORE_PRICE_REQUESTS = _scored("SELECT DISTINCT request_id, features.* FROM score_requests", "request_id", "")
+SCORE_PRICE_REQUESTS = scored("SELECT DISTINCT request_id, features.* FROM score_requests", "request_id", "")
 
 TOP_MODEL_FEATURES = f"""
     SELECT row_number() OVER (ORDER BY count(node_no) DESC, place)::INTEGER AS rank, feature,

@@ -1,6 +1,8 @@
 """What the jobs publish, and how they behave when inputs are missing or a run is stopped."""
 
 import logging
+import re
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,16 +11,42 @@ import pytest
 from bidyard import cli
 from bidyard.errors import ConstraintError, MissingColumnsError, MissingInputError, OutputInUseError, StageError
 from bidyard.functions.formulas import derive
-from bidyard.jobs import cleaning, exploration, features, layout, merging, store, training
+from bidyard.jobs import (
+    cleaning,
+    exploration,
+    features,
+    intake,
+    layout,
+    merging,
+    reporting,
+    segmentation,
+    store,
+    training,
+)
 from bidyard.jobs.chain import Chain
 from bidyard.jobs.store import Store
-from bidyard.ml.boosting import BoostingSettings
+from bidyard.ml.boosting import BoostedModel, BoostingSettings
 from bidyard.plans import reports
+from bidyard.plans.feed import tidy_labels
 from bidyard.plans.quality import check_feed
-from bidyard.sources.schemas import LISTING, SELLER, SERVING_TABLES
+from bidyard.plans.requests import RequestBatch
+from bidyard.queries.inputs import saved_segment_model
+from bidyard.runtime import local_frame
+from bidyard.sources.schemas import LISTING, SELLER, SERVING_TABLES, ddl
 from bidyard.sources.tables import is_published, publish, read_input, read_table
 from tests import markets
-from tests.support import QUERIES, STATED_SQL, assert_matches_sql, assert_same_rows, by_listing, published_json, run_sql
+from tests.support import (
+    QUERIES,
+    STATED_SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    by_listing,
+    physical_plan,
+    published_json,
+    run_sql,
+)
+
+REQUESTS = "request_id bigint, endpoint string, listing_id string"
 
 
 @pytest.fixture(scope="module")
@@ -162,12 +190,47 @@ def test_served_documents_are_ordered_and_rounded(spark, odd_dir, tmp_path):
             assert entry[name] == round(entry[name], digits) == pytest.approx(exact[name], abs=0.51 * 10**-digits)
 
 
-def test_a_long_breakdown_continues_in_further_documents(spark, loaded_dir, monkeypatch):
+def test_the_store_reports_in_two_documents_and_stays_unchanged(spark, odd_dir, loaded_dir, tmp_path):
+    served, before = Store.in_folder(spark, loaded_dir), snapshot(loaded_dir)
+    assert_matches_sql(served.publish_reports(str(tmp_path)), "publish_store_reports", odd_dir)
+    (report,) = published_json(spark, tmp_path / layout.MARKETPLACE_REPORT)
+    (summary,) = published_json(spark, tmp_path / layout.SEGMENT_SUMMARY)
+    assert "page" not in report and report["segment_summary"] == summary["segments"]
+    assert snapshot(loaded_dir) == before
+
+
+def test_few_requested_ids_are_pushed_into_the_scans_of_ordered_tables(spark, loaded_dir, capsys):
     served = Store.in_folder(spark, loaded_dir)
-    (whole,) = served.marketplace_report().collect()
-    monkeypatch.setattr(reports, "ENTRIES_PER_DOCUMENT", 2)
-    pages = served.marketplace_report().orderBy("page").collect()
-    assert len(pages) > 1 and [entry for page in pages for entry in page.region_breakdown] == whole.region_breakdown
+    names = ("listings", "listing_features", "listing_segments", "listing_predictions")
+    batch = RequestBatch.of(local_frame(spark, [(1, "segment", "N1")], REQUESTS))
+    plan = physical_plan(batch.records(*map(served.table, names)), capsys)
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(listing_id,N1\)", plan)) == 4
+    for name in names:
+        ids = [row.listing_id for row in served.table(name).collect()]
+        assert ids == sorted(ids)
+
+
+def test_a_store_without_segments_or_predictions_falls_back_to_its_labels(spark, feature_table, sellers, tmp_path):
+    bare = Store(spark, str(tmp_path))
+    bare.load(feature_table, sellers)
+    bare.replace_predictions(bare.table("listing_predictions").limit(0))
+    listing = feature_table.where("price_label = 'overpriced'").first()
+    asked = [(1, "segment", listing.listing_id), (2, "price-score", listing.listing_id)]
+    segment, price = bare.answer(local_frame(spark, asked, REQUESTS)).orderBy("request_id").collect()
+    assert (segment.status, segment.segment_id, segment.category) == (200, None, listing.category)
+    assert (price.status, price.price_label, price.price_score) == (200, "overpriced", None)
+
+
+def test_a_promotion_changes_only_the_predictions_and_needs_a_model(spark, odd_dir, loaded_dir, tmp_path):
+    out_dir = shutil.copytree(loaded_dir, tmp_path / "out")
+    before = snapshot(out_dir)
+    with pytest.raises(MissingInputError, match="saved price model"):
+        QUERIES["promote_model_predictions"](spark, str(tmp_path), str(out_dir))
+    assert snapshot(out_dir) == before
+    for _ in range(2):
+        promoted = QUERIES["promote_model_predictions"](spark, odd_dir, str(out_dir))
+    assert_matches_sql(promoted, "promote_model_predictions", odd_dir)
+    assert all("listing_predictions" in path.parts for path, _ in snapshot(out_dir).items() - before.items())
 
 
 def test_zero_figures_can_be_served_as_empty(spark, loaded_dir):
@@ -180,7 +243,15 @@ def test_an_unreadable_store_is_a_status_and_not_a_failure(spark, tmp_path):
     # Made-up damage: a text file where a table should be.
     (tmp_path / "listings.parquet").write_text("this is not a Parquet file")
     counts = QUERIES["store_health_check"](spark, str(tmp_path), str(tmp_path / "out")).first()
-    assert set(counts) == {0} and published_json(spark, tmp_path / "out" / layout.HEALTH)[0]["status"] == "error"
+    assert tuple(counts) == (0, 0, 0, 0, 0, 0, "error")
+    assert published_json(spark, tmp_path / "out" / layout.HEALTH)[0]["status"] == "error"
+
+
+def test_a_failure_that_is_not_the_stores_is_not_reported_as_its_status(spark, odd_dir):
+    listings, *others = (read_input(spark, odd_dir, name) for name in ("listings", "sellers", "score_log"))
+    failing = listings.where("assert_true(listing_id != 'L7', 'stopped for the test') IS NULL")
+    with pytest.raises(Exception, match="stopped for the test"):
+        reporting.check_health(lambda: [failing, *others], "score_id")
 
 
 def test_scoring_again_keeps_one_stamped_prediction_per_listing(spark, odd_dir, tmp_path):
@@ -222,6 +293,57 @@ def test_a_folder_of_uploads_is_typed_and_its_damaged_lines_are_kept(spark, tmp_
     assert (damaged.file_name, damaged.line_in_file, damaged.line) == ("monday.csv", 3, records[1] + "\r")
 
 
+def test_an_upload_keeps_earlier_files_and_replaces_its_own(spark, tmp_path):
+    def upload(file_name, *ids):
+        # Made-up upload, whose last line is damaged.
+        lines = [*(f"{listing_id},S1,Cranes" + "," * 13 for listing_id in ids), "a remark"]
+        rows = [(number, file_name, line) for number, line in enumerate(lines)]
+        taken = merging.take_listing_files(local_frame(spark, rows, ddl(markets.UPLOAD)), str(tmp_path))
+        return sorted((row.file_name, row.listing_id or row.status) for row in taken.collect())
+
+    upload("monday", "L1", "L2")
+    upload("tuesday", "L3")
+    wanted = [("monday", "L4"), ("monday", "malformed"), ("tuesday", "L3"), ("tuesday", "malformed")]
+    assert upload("monday", "L4") == wanted
+
+
+def test_new_listings_are_scored_against_the_saved_market_alone(spark, sample_dir, tmp_path):
+    listings, sellers = (read_input(spark, sample_dir, name) for name in ("listings", "sellers"))
+    first = by_listing(QUERIES["score_new_listings"](spark, sample_dir, str(tmp_path)))
+    inserted = by_listing(run_sql(f"FROM ({STATED_SQL['upsert_listings']}) WHERE change = 'inserted'", sample_dir))
+    assert first.index.equals(inserted.index) and not first.drop(columns="price_vs_cond_median").isna().any().any()
+
+    tidy = listings.intersect(tidy_labels(listings, ["category", "condition", "region"]))
+    as_text = {name: f"string({name})" for name in LISTING} | {"sold": "string(int(sold))"}
+    twins = derive(derive(tidy, **as_text), listing_id="'twin of ' || listing_id", line_no="xxhash64(listing_id)")
+    stranger = derive(twins.limit(1), listing_id="'stranger'", seller_id="'nobody'", category="'Airships'")
+    models = saved_segment_model(spark, sample_dir), BoostedModel.load(spark, f"{sample_dir}/price_trees.parquet")
+    later = by_listing(intake.score_delivery(twins.union(stranger), sellers, *models, str(tmp_path)))
+    assert later.loc[first.index, first.columns].equals(first)
+    assert later.columns[later.loc["stranger"].isna()].tolist() == ["price_vs_cond_median"]
+    found = later[later.index.str.startswith("twin")].rename(lambda name: name.removeprefix("twin of "))
+    for name in ("assign_saved_segments", "score_listings_saved_model"):
+        stored = by_listing(run_sql(STATED_SQL[name], sample_dir)).filter(found.columns).loc[found.index]
+        assert len(found) > 2000 and found[stored.columns].equals(stored)
+
+
+def test_a_stage_runs_again_when_what_it_was_made_from_has_changed(spark, tmp_path, monkeypatch):
+    def publishing(table):
+        return lambda *_: publish(spark.range(1), f"{tmp_path}/out/{table}")
+
+    outputs = {cleaning: layout.CLEAN_LISTINGS, features: layout.FEATURE_TABLE, segmentation: layout.SEGMENTED_LISTINGS}
+    for job, table in {**outputs, training: layout.PRICE_MODEL, store: layout.STORE}.items():
+        monkeypatch.setattr(job, "run", publishing(table))
+    chain = Chain(spark, cleaning.RawInputs.in_folder(str(tmp_path)), f"{tmp_path}/out")
+    for stage in ("clean", "features", "segment", "train", "clean"):
+        chain.run_stage(stage)
+    assert list(chain.run()) == ["features", "segment", "train", "load"]
+    assert list(replace(chain, max_fit_rows=50).run()) == ["train"]
+    markets.write({"raw_listings": []}, tmp_path)
+    with pytest.raises(OutputInUseError, match="older tables"):
+        chain.run()
+
+
 def test_a_stopped_chain_resumes_to_the_rows_of_an_unbroken_one(spark, odd_dir, tmp_path, monkeypatch):
     few_trees = BoostingSettings(max_rounds=2)
     chain = Chain(spark, cleaning.RawInputs.in_folder(odd_dir), str(tmp_path), few_trees)
