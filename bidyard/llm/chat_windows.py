@@ -90,7 +90,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
 
 def _with_token_offsets(turns: DataFrame, tokens: str) -> DataFrame:
-    """Add each turn's ``start`` and ``end`` and its conversation's ``total``, counted from after the ``system`` turn."""
+    """Add each turn's ``start`` and ``end`` and its conversation's ``total``, not counting the ``system`` turn."""
     position = f"coalesce(bigint(turn), {2**63 - 1}L)"
     columns = named(
         block=f"struct(conv_id, shiftright({position}, {_BLOCK_BITS}) AS number)",

@@ -69,13 +69,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
         verified = _with_similarity(candidates.join(windows.drop("size"), "window_no"), items, item_prints)
         leaks = verified.where(f"100 * common >= {search.min_similarity_percent} * either")
-        window = f"struct(common / either AS similarity, distance, start, n_shingles + {search.shingle_words - 1} AS n_words)"
-        best = leaks.groupBy("doc_key", "item_id").agg(*named(best=f"max_by({window}, struct(common / either, -start))"))
+        n_words = f"n_shingles + {search.shingle_words - 1}"
+        window = f"struct(common / either AS similarity, distance, start, {n_words} AS n_words)"
+        closest = named(best=f"max_by({window}, struct(common / either, -start))")
+        best = leaks.groupBy("doc_key", "item_id").agg(*closest)
         return keep(best.select("doc_key.doc_id", "item_id", "best.*", "doc_key"))
 
 
 def flag_documents(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAULT_SEARCH) -> DataFrame:
-    """Per row: whether it is ``contaminated``, by ``n_items``, and the ``item_id`` and ``similarity`` of the closest."""
+    """Per row: whether it is ``contaminated``, by ``n_items``, and the closest one's ``item_id`` and ``similarity``."""
     closest = "min(struct(-similarity AS gap, item_id)).item_id"
     summary = named(n_items="count(*)", item_id=closest, similarity="max(similarity)")
     leaking = find_leaks(documents, benchmark, search).groupBy("doc_key").agg(*summary)

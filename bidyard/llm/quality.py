@@ -76,7 +76,8 @@ def measure_documents(documents: DataFrame, host: str = "source", rules: Quality
     ``base_failed`` is for too few words or too many repeated ones.
     """
     texts = documents.select("doc_id", *named(doc_key=DOC_KEY, host=_host_name(host), text=TEXT))
-    parts = derive(texts, words=words_of("text"), lines=f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})")
+    lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
+    parts = derive(texts, words=words_of("text"), lines=lines)
     measured = derive(
         parts,
         n_words="bigint(size(words))",
@@ -140,7 +141,8 @@ def _repeat_words(words: str, width: int) -> str:
     starts = f"slice(hashes, 1, greatest(size(hashes) - {width - 1}, 0))"
     windows = f"transform({starts}, (ignored, start) -> xxhash64(slice(hashes, start + 1, {width})))"
     in_order = "sort_array(transform(windows, (hash, start) -> named_struct('hash', hash, 'start', start)))"
-    twice = "filter(in_order, (one, place) -> one.hash IN (get(in_order, place - 1).hash, get(in_order, place + 1).hash))"
+    neighbours = "get(in_order, place - 1).hash, get(in_order, place + 1).hash"
+    twice = f"filter(in_order, (one, place) -> one.hash IN ({neighbours}))"
     new_words = f"transform(repeats, (start, place) -> least({width}, start - get(repeats, place - 1)))"
     covered = f"aggregate({new_words}, 0L, (total, more) -> total + more)"
     counted = let("in_order", in_order, let("repeats", f"sort_array({twice}.start)", covered))

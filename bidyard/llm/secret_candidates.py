@@ -15,7 +15,7 @@ CONTEXT_CHARS = 60
 
 # Words that name a secret, words that name harmless random strings, and words that mark an illustration.
 SECRET_NAMES = "apikey auth bearer credential key passphrase passwd password pwd secret token".split()
-HARMLESS_NAMES = "build cache checksum commit digest etag hash integrity md5 public request revision sha trace uuid".split()
+HARMLESS_NAMES = "build cache checksum commit digest etag hash md5 public request revision sha trace uuid".split()
 ILLUSTRATION_WORDS = "dummy example fake placeholder replace sample tutorial".split()
 # Parts of paths that hold tests and manuals, and of those that hold live settings.
 SAMPLE_PATHS = "doc example fixture mock readme sample spec test".split()
@@ -56,7 +56,7 @@ CANDIDATE = literal(f"({_LEAD})(?:{_LED_VALUE})|{_KEY_FILE}|{_LONG_RUN}")
 
 
 def candidates_in(text: str) -> str:
-    """An array of the text's candidates: ``value``, the text ``before`` and ``after``, and the ``gap`` since the last."""
+    """The text's candidates: ``value``, the text ``before`` and ``after`` it, and the ``gap`` since the last one."""
     lead = "leads[place]"
     earlier = f"right(coalesce(get(matches, place - 1), ''), {CONTEXT_CHARS})"
     candidate = (
@@ -107,7 +107,8 @@ def features(dictionary: Iterable[str] = DICTIONARY) -> dict[str, str]:
 def _taken_apart(text: str, body: str) -> str:
     """``body`` over the text's ``matches``, their ``leads``, and the ``gaps`` before, between and after them."""
     with_leads = let("leads", f"regexp_extract_all({text}, {CANDIDATE}, 1)", body)
-    return let("gaps", f"split({text}, {CANDIDATE})", let("matches", f"regexp_extract_all({text}, {CANDIDATE}, 0)", with_leads))
+    with_matches = let("matches", f"regexp_extract_all({text}, {CANDIDATE}, 0)", with_leads)
+    return let("gaps", f"split({text}, {CANDIDATE})", with_matches)
 
 
 def _any_of(words: Iterable[str]) -> str:

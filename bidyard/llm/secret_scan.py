@@ -27,7 +27,7 @@ _CONTEXT = ("value", "before", "after", "path")
 
 @dataclass(frozen=True)
 class SecretForest:
-    """A trained forest: a formula, which can be stored as text, for the ``probability`` that a candidate is a secret."""
+    """A trained forest: a formula for the ``probability`` that a candidate is a secret. It can be stored as text."""
 
     probability: str
 
@@ -61,7 +61,8 @@ def find_secrets(
     texts = documents.select(*named(doc_key=_key(path), text="text")).where(f"text RLIKE {CANDIDATE}")
     listed = texts.select("doc_key", F.posexplode(F.expr(candidates_in("text"))).alias("place", "candidate"))
     candidates = listed.select("doc_key", "place", "doc_key.path", "candidate.*")
-    scored = candidates.select("doc_key", "place", "gap", *named(length="length(value)", probability=forest.probability))
+    scores = named(length="length(value)", probability=forest.probability)
+    scored = candidates.select("doc_key", "place", "gap", *scores)
     start = sum_so_far("gap + length", ["doc_key"], ["place"]) - F.col("length")
     verdict = named(is_secret=f"probability >= {min_probability}")
     columns = ["doc_key.document.doc_id", start.alias("start"), "length", "probability", *verdict, "doc_key"]
@@ -76,7 +77,8 @@ def scan_documents(
     Each secret of ``find_secrets`` is replaced by ``[REDACTED]``. Nothing else changes, and a null text stays null.
     """
     findings = find_secrets(documents, forest, path, min_probability)
-    flags = findings.groupBy("doc_key").agg(*named(flags="sort_array(collect_list(struct(start, is_secret))).is_secret"))
+    in_order = named(flags="sort_array(collect_list(struct(start, is_secret))).is_secret")
+    flags = findings.groupBy("doc_key").agg(*in_order)
     joined = keyed_rows(documents, _key(path)).join(Lookup.store(flags, ["doc_key"]).for_join(), "doc_key", "left")
     columns = named(
         n_candidates="bigint(size(flags))",

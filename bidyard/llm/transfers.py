@@ -84,8 +84,8 @@ class _Network:
         """Send as much as possible from source to sink at the least cost."""
         while _SINK in (distance := self._distances()):
             shortest = {
-                node: deque(arc for arc in self._residual[node] if distance.get(arc.head) == (cost + arc.cost, arcs + 1))
-                for node, (cost, arcs) in distance.items()
+                node: deque(arc for arc in self._residual[node] if distance.get(arc.head) == _beyond(reached, arc))
+                for node, reached in distance.items()
             }
             while path := _open_path(shortest):
                 _send(path)
@@ -103,15 +103,19 @@ class _Network:
         distance, waiting = {_SOURCE: (0, 0)}, deque([_SOURCE])
         while waiting:
             node = waiting.popleft()
-            cost, arcs = distance[node]
             for arc in self._residual[node]:
-                further = (cost + arc.cost, arcs + 1)
+                further = _beyond(distance[node], arc)
                 if arc.room and (arc.head not in distance or further < distance[arc.head]):
                     distance[arc.head] = further
                     waiting.append(arc.head)
         return distance
 
 
+def _beyond(distance: tuple[int, int], arc: _Arc) -> tuple[int, int]:
+    cost, arcs = distance
+    return cost + arc.cost, arcs + 1
+
+
 def _open_path(choices: Mapping[Hashable, deque[_Arc]]) -> list[_Arc]:
     """A path with room from source to sink, or none. Arcs that are full or lead nowhere are struck out for good."""
     path: list[_Arc] = []

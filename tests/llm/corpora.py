@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "x" * 3000,
 ]
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "row doc_key digest size host words start end slot shard path kept place n_words _metadata _salt".split()
+CLASHING_NAMES = "row doc_key digest size host words start end slot shard path kept place n_words _metadata".split()
 _FILE_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 

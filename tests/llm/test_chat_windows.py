@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, rows_of, text
 from tests.support import physical_plan
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<s>", "</s>", "</s>\n", "<|", "|>", "|>\n", "[INST]", "[/INST]", "<", "|", ">", "[", "\\", "/s>", "INST]", "\n"]
+HOSTILE = [*chat_template.CONTROL_STRINGS, "</s>\n", "|>\n", "<", "|", ">", "[", "\\", "/s>", "INST]", "\n"]
 
 
 def audited_directly(rows):
@@ -40,7 +40,7 @@ def hostile(draw):
 
 
 def test_windows_retain_the_system_turn_repeat_history_and_mask_it(spark):
-    said = [("system", "rules."), ("user", "first?"), ("assistant", "first!"), ("user", "again?"), ("assistant", "again!")]
+    said = zip(["system", *["user", "assistant"] * 2], ["rules.", "first?", "first!", "again?", "again!"], strict=True)
     table = documents(spark, [(1, turn, *one) for turn, one in enumerate(said)], TURNS)
     windows = format_conversations(table, budget=40, history=10, tokens="length(text)").orderBy("token_offset")
     found = [(row.text, [tuple(span) for span in row.loss_spans], row.repeated_turns) for row in windows.collect()]
@@ -65,7 +65,8 @@ def test_only_a_turn_that_cannot_fit_is_over_budget(spark, budget, history):
     draw, rows = random.Random(budget), []
     for conv_id in range(60):
         roles = [draw.choice(["system", "user"]), *draw.choices(["user", "assistant", hostile(draw)], k=conv_id)]
-        rows += [(conv_id, 200 * turn - 900, role, hostile(draw) * draw.choice([1, 1, 4])) for turn, role in enumerate(roles)]
+        for turn, role in enumerate(roles):
+            rows.append((conv_id, 200 * turn - 900, role, hostile(draw) * draw.choice([1, 1, 4])))
     windows = format_conversations(documents(spark, rows, TURNS), budget, history, "length(text)")
     assert_round_trip(windows, rows)
     openers = {conv_id: role for conv_id, turn, role, _ in rows if turn == -900}

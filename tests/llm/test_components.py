@@ -10,7 +10,8 @@ from tests.llm.corpora import least_reachable
 
 def roots(spark, links, kind="long"):
     with workspace(spark) as space:
-        return sorted(map(tuple, connected_components(local_frame(spark, links, f"one {kind}, other {kind}"), space).collect()))
+        found = connected_components(local_frame(spark, links, f"one {kind}, other {kind}"), space)
+        return sorted(map(tuple, found.collect()))
 
 
 def test_a_long_shuffled_chain_a_star_and_a_random_graph(spark):

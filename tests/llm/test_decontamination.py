@@ -45,7 +45,8 @@ def leaks_of_every_window(texts, items, search):
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, blocks):
     draw = random.Random(radius)
     targets = [draw.getrandbits(64) for _ in range(20)]
-    probes = [one ^ sum(1 << bit for bit in draw.sample(range(64), radius + n % 3 - 1)) for one in targets for n in range(30)]
+    flips = [sum(1 << bit for bit in draw.sample(range(64), radius + n % 3 - 1)) for n in range(600)]
+    probes = [targets[number % 20] ^ flip for number, flip in enumerate(flips)]
 
     def table(name, prints):
         rows = [(number, 0, value - 2**63) for number, value in enumerate(prints)]
@@ -60,7 +61,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, bloc
 def test_leaks_equal_those_of_a_search_of_every_window(spark, search):
     template = prose("template", 6)
     items = [[*template[: 6 * (number % 2)], *prose(number, 10 + 4 * (number % 5))] for number in range(10)]
-    rows = [(n, [*prose(-n, n % 4 * 9), *edited(items[n % 10], n, n % 6), *prose(n + 0.5, n % 3 * 7)]) for n in range(90)]
+    leaks = [edited(items[n % 10], n, n % 6) for n in range(90)]
+    rows = [(n, [*prose(-n, n % 4 * 9), *leak, *prose(n + 0.5, n % 3 * 7)]) for n, leak in enumerate(leaks)]
     rows += [(100, items[4][3:]), (101, items[0] * 3 + items[1]), (102, template + prose("other", 12))]
     table = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows])
     benchmark = documents(spark, list(enumerate(map(" ".join, items))), ITEMS)

@@ -39,7 +39,11 @@ def test_similar_sets_share_a_signature_within_reach(threshold, class_limits):
     draw, scheme = random.Random(threshold), PrefixScheme(Fraction(threshold), class_limits)
     universe = [draw.randrange(-(2**63), 2**63) for _ in range(120)]
     bases = [draw.sample(universe, size) for size in (1, 2, 3, 5, 8, 9, 16, 18, 33, 70)]
-    sets = [{*draw.sample(base, max(len(base) - n % 3, 1)), *draw.sample(universe, n % 2)} for base in bases for n in range(14)]
+    sets = [
+        {*draw.sample(base, max(len(base) - n % 3, 1)), *draw.sample(universe, n % 2)}
+        for base in bases
+        for n in range(14)
+    ]
     frequency = Counter(token for own in sets for token in own)
     signed = []
     for own in sets:
@@ -57,7 +61,9 @@ def test_frequent_tokens_are_indexed_only_in_combinations_and_not_in_too_many():
     assert 2000 < len(signatures) < len(tokens) and not signatures.keys() & set(tokens.tolist())
 
 
-@pytest.mark.parametrize(("width", "threshold", "class_limits"), [(3, 0.9, (32, 1024)), (5, 0.8, (2, 6)), (1, 0.6, (1, 3))])
+@pytest.mark.parametrize(
+    ("width", "threshold", "class_limits"), [(3, 0.9, (32, 1024)), (5, 0.8, (2, 6)), (1, 0.6, (1, 3))]
+)
 def test_families_and_chains_of_near_copies(spark, width, threshold, class_limits):
     texts = []
     for family, length in enumerate([4, 9, 30, 64, 70, 130, 260]):

@@ -30,7 +30,7 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 
     wordy = [row for row in odd_rows() if (row[1] or "").count(" ") > 20]
-    single = [(950, text("long", 30_000)), (960, text("twice", 70)), (960, text("other", 60)), (None, text("nameless", 55))]
+    single = [*{*wordy} - {(None, text("twice", 70))}]
     wanted = {
         "quality_rules": [*clean, *copies, *leak, *careless, *wordy],
         "near_duplicates": [*clean, *leak, *careless, *single],

@@ -55,7 +55,7 @@ def test_too_little_capacity_is_an_error():
 
 
 def test_growing_evens_out_the_shards_and_moves_only_their_surplus(spark, tmp_path, either_size):
-    files = [[(100 * file + row, text(row, 5 + row % 20)) for row in range(rows)] for file, rows in enumerate([90, 60, 6])]
+    files = [[(100 * file + n, text(n, 5 + n % 20)) for n in range(rows)] for file, rows in enumerate([90, 60, 6])]
     old = shards_of(spark, tmp_path / "in", files)
     new = reshard(old, 5, str(tmp_path / "out"))
     before, after = contents(old), contents(new)

@@ -38,7 +38,8 @@ def test_the_longest_fitting_rule_decides(spark, either_size):
 
 
 def test_blocks_reach_aliases_unless_a_rule_allows_one_of_them(spark, either_size):
-    rules = url_rules(spark, [("block", "bad.test/"), ("allow", "good.test/"), ("block", "tie.test"), ("allow", "tie.test")])
+    tied = [("block", "tie.test"), ("allow", "tie.test")]
+    rules = url_rules(spark, [("block", "bad.test/"), ("allow", "good.test/"), *tied])
     cases = [
         ("http://mirror.test/1", canonical("https://bad.test/never-crawled"), "block"),
         ("http://far.test/", '<meta http-equiv="refresh" content="0; url=//MIRROR.test/1#top">', "block"),
