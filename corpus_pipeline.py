@@ -40,7 +40,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     scanned = scan_documents(docs, train_forest(starter_findings(spark)))
     text = F.col("redacted_text")
     n_chars = F.when(F.col("n_secrets") > 0, F.length(text)).otherwise(F.col("row.n_chars"))
-    return scanned.select(F.col("row").withField("text", text).withField("n_chars", n_chars).alias("row")).select("row.*")
+    redacted = F.col("row").withField("text", text).withField("n_chars", n_chars)
+    return scanned.select(redacted.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
