@@ -82,6 +82,15 @@ def attach(
     return joined
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to rows with hot keys, without a pass to look for those.
+
+    Spark splits the hot partitions of a join only if both sides are shuffled for it, and an aggregate by the same
+    keys would be joined where it lies. Dealing it out anew gives it that shuffle.
+    """
+    return per_key.hint("rebalance")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys with more than one piece's worth of rows, and how many pieces each needs.
 
