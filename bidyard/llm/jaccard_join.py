@@ -19,6 +19,7 @@ from bidyard.llm.corpus import DOC_KEY, DOC_ORDER, TEXT, TEXT_DIGEST, keyed_rows
 from bidyard.llm.shingle_sets import shingle_sets
 from bidyard.llm.signatures import CLASS_LIMITS, PrefixScheme
 from bidyard.llm.storage import Workspace, keep, numbered, workspace
+from bidyard.operators.joins import splittable
 from bidyard.runtime import shuffle_pieces
 
 SHINGLE_WORDS = 5
@@ -82,7 +83,7 @@ def _group_texts(rows: DataFrame, shingle_words: int, scheme: PrefixScheme, spac
     sized = texts.drop("text").join(sets.select("text_no", *named(n_shingles="size")), "text_no")
     labelled = space.store(_with_component(sized, roots))
     summary = named(component_rows="sum(copies)", first_key="min(first).doc_key")
-    components = labelled.groupBy("component").agg(*summary).hint("rebalance")
+    components = splittable(labelled.groupBy("component").agg(*summary))
     return labelled.join(components, "component").select("digest", "n_shingles", "component_rows", "first_key")
 
 
@@ -108,8 +109,7 @@ def _bucket_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("text_no", "size", F.inline(F.arrays_zip("signature", "reach")))
     leader = "min(struct(size - reach AS rarer, text_no, size, reach))"
     buckets = postings.groupBy("signature").agg(*named(members="count(*)", smallest="min(size)", leader=leader))
-    # Dealing the buckets out anew frees the join from the aggregate's partitions, so that Spark can split hot ones.
-    joined = postings.join(buckets.where("members > 1").hint("rebalance"), "signature")
+    joined = postings.join(splittable(buckets.where("members > 1")), "signature")
     return joined.where(_suffices("reach", "size + smallest", threshold)).drop("smallest")
 
 
@@ -119,7 +119,7 @@ def _stray_pairs(members: DataFrame, threshold: Fraction, space: Workspace) -> D
     parts = f"least(ceil(sum(share) / {_MEMBERS_PER_PART}), {shuffle_pieces(members.sparkSession)})"
     summary = named(components="count(*)", main="max(struct(share, component)).component", parts=parts)
     buckets = shares.groupBy("signature").agg(*summary).where("components > 1").drop("components")
-    mixed = space.store(members.join(buckets.hint("rebalance"), "signature"))
+    mixed = space.store(members.join(splittable(buckets), "signature"))
 
     strays = derive(mixed.where("component != main"), part="explode(sequence(0L, parts - 1))").alias("stray")
     anyone = derive(mixed, part="pmod(xxhash64(text_no), parts)").alias("mate")

@@ -38,6 +38,7 @@ from bidyard.llm.ragged import (
     unnest,
 )
 from bidyard.llm.storage import Workspace, keep, numbered, workspace
+from bidyard.operators.joins import splittable
 from bidyard.runtime import shuffle_pieces
 
 MIN_WORDS = 50
@@ -101,8 +102,7 @@ def _shared_seeds(originals: DataFrame) -> DataFrame:
     seeds = originals.select("doc_order", "text_no", F.posexplode("anchors").alias("seed_no", "anchor"))
     spread = named(seeds="count(*)", first_order="min(doc_order)", last_order="max(doc_order)")
     anchors = seeds.groupBy("anchor").agg(*spread).where("first_order < last_order").drop("last_order")
-    # Dealing the anchors out anew frees the join from the aggregate's partitions, so that Spark can split hot ones.
-    joined = seeds.join(anchors.hint("rebalance").hint("shuffle_hash"), "anchor")
+    joined = seeds.join(splittable(anchors).hint("shuffle_hash"), "anchor")
     entry = "named_struct('seed_no', seed_no, 'seeds', seeds, 'leads', doc_order = first_order)"
     return joined.groupBy("text_no").agg(*named(shared=f"collect_list({entry})"))
 
@@ -127,7 +127,7 @@ def _settled_windows(matches: DataFrame, min_words: int) -> DataFrame:
     windows = places.select("fingerprint", "anchor", "doc_order", "text_no", *named(start="place + shift"))
     spread = named(first_order="min(doc_order)", last_order="max(doc_order)")
     shared = windows.groupBy("fingerprint", "anchor").agg(*spread).where("first_order < last_order")
-    joined = windows.join(shared.hint("rebalance").hint("shuffle_hash"), ["fingerprint", "anchor"])
+    joined = windows.join(splittable(shared).hint("shuffle_hash"), ["fingerprint", "anchor"])
     return joined.where("doc_order > first_order").select("text_no", "start", *named(end=f"start + {min_words}"))
 
 

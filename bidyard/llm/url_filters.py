@@ -20,7 +20,7 @@ from bidyard.errors import ConstraintError
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.llm.components import connected_components
 from bidyard.llm.storage import keep, numbered, workspace
-from bidyard.operators.joins import Lookup, attach
+from bidyard.operators.joins import Lookup, attach, splittable
 from bidyard.runtime import local_frame
 
 # A link or meta tag. Comments and scripts are matched as well, but only to be skipped.
@@ -61,8 +61,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         classed = keep(derive(ruled, alias_class="coalesce(root, node)").drop("root", "node"))
     decided = classed.where("verdict IS NOT NULL").groupBy("alias_class")
     blocked = decided.agg(*named(inherits_block="bool_and(verdict = 'block')")).where("inherits_block")
-    # Dealing the classes out anew frees the join from the aggregate's partitions, so that Spark can split hot ones.
-    judged = classed.where("is_page").join(blocked.hint("rebalance"), "alias_class", "left")
+    judged = classed.where("is_page").join(splittable(blocked), "alias_class", "left")
     verdict = named(verdict="coalesce(verdict, IF(inherits_block, 'block', 'allow'))")
     return judged.select("page_id", "host", "path", "rule", *verdict, "alias_class")
 
