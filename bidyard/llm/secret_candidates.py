@@ -99,8 +99,8 @@ def features(dictionary: Iterable[str] = DICTIONARY) -> dict[str, str]:
         "sample_path": has(_any_of(SAMPLE_PATHS), "path"),
         "settings_path": has(_any_of(SETTINGS_PATHS), "path"),
         "named_secret": has(rf"{_any_of(SECRET_NAMES)}\w{{0,20}}\W{{1,8}}(?:is\W+)?$|{_LOGIN}$", "before"),
-        "named_harmless": has(rf"{_any_of(HARMLESS_NAMES)}\w{{0,20}}\W{{1,8}}$", "before"),
-        "near_illustration": has(rf"\b{_any_of(ILLUSTRATION_WORDS)}\b(?![.@]\w)", "concat(before, ' ', after)"),
+        "named_harmless": has(rf"(?<![a-z]){_any_of(HARMLESS_NAMES)}(?![a-z])\w{{0,20}}\W{{1,8}}$", "before"),
+        "near_illustration": has(rf"(?<![\w.@]){_any_of(ILLUSTRATION_WORDS)}(?![.@]?\w)", "before || ' ' || after"),
     }
 
 

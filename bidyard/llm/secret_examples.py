@@ -45,7 +45,8 @@ def starter_findings(spark: SparkSession, draws: int = 60, seed: int = 0) -> Dat
 class _Maker(random.Random):
     def one_of_each(self) -> Iterator[dict]:
         for value in self._service_keys():
-            yield self._finding(value, self.choice(("", self.choice(_SECRET_LEADS))), is_secret=True)
+            leads = ("", self.choice(_SECRET_LEADS), self.choice([*HARMLESS_NAMES, *ILLUSTRATION_WORDS]) + " ")
+            yield self._finding(value, self.choice(leads), is_secret=True)
         for value in [*self._random_strings(), *self._passwords()]:
             yield self._finding(value, self.choice(_SECRET_LEADS), is_secret=True)
         for value in self._random_strings():
@@ -55,8 +56,10 @@ class _Maker(random.Random):
             yield self._finding(value, self.choice(_SECRET_LEADS), is_secret=False)
         for value in self._long_names():
             yield self._finding(value, self.choice(("", "", self.choice(_SECRET_LEADS))), is_secret=False)
-        lead = f"{self.choice(ILLUSTRATION_WORDS)} {self.choice(_SECRET_LEADS)}"
-        yield self._finding(self.choice(self._random_strings()), lead, False) | {"path": self.choice(_SAMPLE_PATHS)}
+        # A word such as 'example' excuses a value only where the file is an illustration too.
+        for is_secret, paths in ((True, _LIVE_PATHS), (False, _SAMPLE_PATHS)):
+            lead = f"{self.choice(ILLUSTRATION_WORDS)} {self.choice(_SECRET_LEADS)}"
+            yield self._finding(self.choice(self._random_strings()), lead, is_secret) | {"path": self.choice(paths)}
 
     def _finding(self, value: str, lead: str, is_secret: bool) -> dict:
         paths = _SAMPLE_PATHS if self.random() < (0.1 if is_secret else 0.3) else _LIVE_PATHS
