@@ -21,7 +21,7 @@ from bidyard.functions.formulas import named
 from bidyard.llm.corpus import TEXT
 from bidyard.llm.ragged import bounds_of, owners, portions, ranges, unnest
 from bidyard.llm.storage import keep, numbered
-from bidyard.llm.tokenizing import WordwiseTokenizer, require_wordwise
+from bidyard.llm.tokenizing import SharedTokenizer, share_tokenizer
 from bidyard.operators.ranking import with_sliced_total
 from bidyard.runtime import local_frame, shuffle_partitions
 
@@ -53,15 +53,15 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     """Tokenise each document, append ``end_id`` and cut the ids into pieces of ``capacity``; the last may be shorter.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit). ``tokenizer`` is the path of a ``tokenizers`` file on every machine.
+    (little-endian unsigned 32-bit). ``tokenizer`` is the local path of a ``tokenizers`` file.
 
     A null or empty text gives one piece that holds only ``end_id``. Rows with a null or repeated id, and repeated
     rows, each give pieces of their own.
     """
-    require_wordwise(tokenizer)
+    shared = share_tokenizer(documents.sparkSession, tokenizer)
     texts = documents.select(*named(doc_id="bigint(doc_id)", text=TEXT))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(partial(_cut, tokenizer, capacity, end_id), schema)
+    return texts.mapInArrow(partial(_cut, shared, capacity, end_id), schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -123,10 +123,11 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _cut(path: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordwiseTokenizer(path)
+def _cut(
+    tokenizer: SharedTokenizer, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
-        ids, bounds = unnest(tokenizer.ids(batch["text"]))
+        ids, bounds = unnest(tokenizer.get().ids(batch["text"]))
         ended = np.insert(ids.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
         totals = np.diff(bounds) + 1
         counts = -(-totals // capacity)

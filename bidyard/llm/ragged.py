@@ -71,8 +71,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+    return hash_distinct(encoded.dictionary)[encoded.indices.to_numpy()]
+
+
+def hash_distinct(words: pa.Array) -> np.ndarray:
+    """The same hashes, for words that are known not to repeat."""
+    raw = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
 def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from bidyard.functions.formulas import named
 from bidyard.llm.corpus import TEXT
 from bidyard.llm.ragged import bounds_of, nest, owners, portions, unnest
 from bidyard.llm.storage import keep, numbered
-from bidyard.llm.tokenizing import WordwiseTokenizer, require_wordwise
+from bidyard.llm.tokenizing import SharedTokenizer, share_tokenizer
 
 COMMON_PRE_TOKENS = 200_000
 # With the number above, this bounds what is sent to every task: 15 MB.
@@ -33,18 +33,19 @@ _FREQUENCIES = "n_bytes long, common_tokens long, rare array<struct<pre_token: s
 def count_tokens(documents: DataFrame, tokenizer: str, common_pre_tokens: int = COMMON_PRE_TOKENS) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``documents``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file on every machine. ``common_pre_tokens`` changes the plan and
-    never the result.
+    ``tokenizer`` is the local path of a ``tokenizers`` file. ``common_pre_tokens`` changes the plan and never the
+    result.
 
     A null text is empty and has no tokens; a long one is counted whole. Rows with a null or repeated id, and
     repeated rows, each get a result of their own. An empty table gives no rows.
     """
     texts = documents.select(*named(doc_id="bigint(doc_id)", text=TEXT))
-    vocabulary = keep(pre_token_vocabulary(texts, tokenizer))
+    shared = share_tokenizer(documents.sparkSession, tokenizer)
+    vocabulary = keep(pre_token_vocabulary(texts, shared))
     short = vocabulary.where(f"octet_length(pre_token) <= {_COMMON_BYTES}")
     common = short.orderBy(F.desc("occurrences"), "pre_token").limit(common_pre_tokens).drop("occurrences").toArrow()
 
-    frequencies = texts.mapInArrow(partial(_frequencies, tokenizer, common), f"doc_id long, {_FREQUENCIES}")
+    frequencies = texts.mapInArrow(partial(_frequencies, shared, common), f"doc_id long, {_FREQUENCIES}")
     rows = keep(numbered(frequencies, "row_no"))
     rare = rows.select("row_no", F.inline("rare")).join(vocabulary, "pre_token")
     rare_sums = rare.groupBy("row_no").agg(*named(rare_tokens="sum(frequency * pieces)"))
@@ -52,34 +53,32 @@ def count_tokens(documents: DataFrame, tokenizer: str, common_pre_tokens: int =
     return rows.join(rare_sums, "row_no", "left").select("doc_id", "n_bytes", *total)
 
 
-def pre_token_vocabulary(documents: DataFrame, tokenizer: str) -> DataFrame:
+def pre_token_vocabulary(documents: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, its ``occurrences``, and the ``pieces`` that it is cut into."""
-    require_wordwise(tokenizer)
     schema = "pre_token string, occurrences long"
     partial_counts = documents.select(*named(text=TEXT)).mapInArrow(partial(_occurrences, tokenizer), schema)
     counts = partial_counts.groupBy("pre_token").agg(*named(occurrences="sum(occurrences)"))
     return counts.mapInArrow(partial(_with_pieces, tokenizer), f"{schema}, pieces long")
 
 
-def _occurrences(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordwiseTokenizer(path)
+def _occurrences(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
-        counts = tokenizer.pre_tokens(batch["text"]).flatten().value_counts()
+        counts = tokenizer.get().pre_tokens(batch["text"]).flatten().value_counts()
         yield pa.record_batch(counts.flatten(), ["pre_token", "occurrences"])
 
 
-def _with_pieces(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordwiseTokenizer(path)
+def _with_pieces(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces = map(tokenizer.count_pieces, batch["pre_token"].to_numpy(zero_copy_only=False))
+        pieces = map(tokenizer.get().count_pieces, batch["pre_token"].to_numpy(zero_copy_only=False))
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 
-def _frequencies(path: str, common: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequencies(
+    tokenizer: SharedTokenizer, common: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per document: the tokens of its common pre-tokens, and the frequencies of the others."""
-    tokenizer = WordwiseTokenizer(path)
     for batch in portions(batches):
-        pre_tokens, bounds = unnest(tokenizer.pre_tokens(batch["text"]))
+        pre_tokens, bounds = unnest(tokenizer.get().pre_tokens(batch["text"]))
         encoded = pre_tokens.dictionary_encode()
         pairs, frequency = np.unique(owners(bounds) << 32 | encoded.indices.to_numpy(), return_counts=True)
         row, entry = pairs >> 32, pairs & 0xFFFFFFFF

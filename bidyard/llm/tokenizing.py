@@ -5,19 +5,24 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from bidyard.errors import MissingInputError, ModelError
-from bidyard.llm.ragged import bounds_of, nest, split_words, unnest
+from bidyard.llm.ragged import bounds_of, hash_distinct, nest, split_words, unnest
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 1_000_000
+# This is room for some three million words in each worker.
+_REMEMBERED_BYTES = 96 * 2**20
 _WORDS_PER_CALL = 500
 _PROBE = "Two  words,\nand 12 more. "
 
@@ -29,24 +34,38 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ[TOKENIZER_DIR], DEFAULT_TOKENIZER)
 
 
-def require_wordwise(path: str) -> None:
-    """Stop unless ``path`` is a tokenizer that gives a text the ids that it gives the text's words."""
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer for the tasks of one job. Each worker keeps it from task to task, and with it the words seen."""
+
+    _shared: Broadcast
+
+    def get(self) -> WordwiseTokenizer:
+        """This worker's tokenizer."""
+        own = self._shared.value
+        if "tokenizer" not in own:
+            own["tokenizer"] = WordwiseTokenizer(own["definition"])
+        return own["tokenizer"]
+
+
+def share_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
+    """Send the ``tokenizers`` file at a local ``path`` to the executors."""
     if not os.path.isfile(path):
         raise MissingInputError(f"Cannot find a tokenizer at {path}.")
-    whole = Tokenizer.from_file(path)
-    wanted = whole.encode(_PROBE, add_special_tokens=False).ids
-    if whole.pre_tokenizer is None or WordwiseTokenizer(path).ids(pa.array([_PROBE])).to_pylist() != [wanted]:
+    definition = Path(path).read_text(encoding="utf-8")
+    if not WordwiseTokenizer(definition).is_wordwise():
         raise ModelError(f"The tokens of {path} reach across words.")
+    return SharedTokenizer(spark.sparkContext.broadcast({"definition": definition}))
 
 
 class WordwiseTokenizer:
-    """A file of the ``tokenizers`` library, applied without truncation, padding or added special tokens.
+    """A tokenizer of the ``tokenizers`` library, applied without truncation, padding or added special tokens.
 
     The string of a special token inside a text is that token, as it is by the library's default.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
@@ -57,6 +76,11 @@ class WordwiseTokenizer:
         self._ids = _WordMemo(self._encode_words)
         self._pre_tokens = _WordMemo(self._pre_tokenize_words)
 
+    def is_wordwise(self) -> bool:
+        """Whether a sample text gets the same ids word by word as it does whole."""
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        return self._tokenizer.pre_tokenizer is not None and self.ids(pa.array([_PROBE])).to_pylist() == [whole]
+
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         return self._ids.expand(*self._split(texts))
@@ -99,21 +123,33 @@ class _WordMemo:
 
     def expand(self, words: pa.Array, bounds: np.ndarray) -> pa.ListArray:
         """For each row of words, the lists of those words end to end."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        if self._words.nbytes + self._lists.nbytes > _REMEMBERED_BYTES:
             self._forget()
         encoded = words.cast(pa.string()).dictionary_encode()
-        found_at = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(encoded.dictionary), -1)
-        places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
-        new = encoded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._lists = pa.concat_arrays([self._lists, self._compute(new.to_numpy(zero_copy_only=False).tolist())])
-        items, word_bounds = unnest(self._lists.take(places[encoded.indices.to_numpy()]))
+        places = self._remember(encoded.dictionary)
+        items, word_bounds = unnest(self._lists.take(places).take(encoded.indices))
         return nest(items, word_bounds[bounds])
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in the memo. Words are found by their hashes and then compared."""
+        hashes = hash_distinct(distinct)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], distinct.take(order)
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).fill_null(True).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        lists = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._words, self._lists = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._lists, lists])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+        return places[np.argsort(order)]
+
     def _forget(self) -> None:
-        self._words, self._lists = pa.array([], pa.string()), self._compute([])
+        """Keep one entry that matches no word and has the highest hash, so that every search ends on an entry."""
+        self._words, self._lists = pa.array([None], pa.string()), self._compute([""])
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
 
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,5 +1,11 @@
 """The command line publishes a query's result, and names what is missing."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import bidyard
 from bidyard.llm.__main__ import main
 from bidyard.sources.tables import read_input, read_table
 from tests.llm.corpora import rows_of
@@ -14,3 +20,15 @@ def test_a_query_is_published_under_its_name(spark, sample_dir, tmp_path):
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     assert main(["token_counts", "--data", str(tmp_path), "--out", str(tmp_path)], spark) == 1
     assert "Cannot find the documents table" in capsys.readouterr().err
+
+
+def test_workers_do_not_need_the_library_installed(sample_dir, tmp_path):
+    with_python_tasks = ["token_counts", "packed_pieces", "repeated_passages", "near_duplicate_groups", "url_verdicts"]
+    script = (
+        f"import sys; sys.path.insert(0, {str(Path(bidyard.__file__).parents[1])!r})\n"
+        "from bidyard.llm.__main__ import build_session, main\n"
+        "spark = build_session(master='local[2]', settings={'spark.sql.shuffle.partitions': '2'})\n"
+        f"sys.exit(any(main([name, '--data', {sample_dir!r}, '--out', 'out'], spark) for name in {with_python_tasks}))"
+    )
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)

@@ -1,5 +1,7 @@
 """Token counts equal those of the tokenizer's own library."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer, models
 from bidyard.errors import MissingInputError, ModelError
 from bidyard.llm import tokenizing
 from bidyard.llm.token_counts import count_tokens, pre_token_vocabulary
-from bidyard.llm.tokenizing import WordwiseTokenizer, require_wordwise
+from bidyard.llm.tokenizing import WordwiseTokenizer, share_tokenizer
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of, text
 
 
@@ -34,7 +36,7 @@ def test_the_number_of_common_pre_tokens_does_not_change_the_counts(spark, token
 
 def test_each_distinct_pre_token_is_listed_once(spark, tokenizer):
     table = documents(spark, [(1, "The cat, the CAT"), (2, "the<|endoftext|>")])
-    assert rows_of(pre_token_vocabulary(table, tokenizer)) == [
+    assert rows_of(pre_token_vocabulary(table, share_tokenizer(spark, tokenizer))) == [
         (",", 1, 1),
         ("<|endoftext|>", 1, 1),
         ("cat", 2, 1),
@@ -47,8 +49,8 @@ def test_an_empty_table_has_no_counts(spark, tokenizer):
 
 
 def test_word_by_word_ids_equal_those_of_whole_texts(any_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
-    library, wordwise = Tokenizer.from_file(any_tokenizer), WordwiseTokenizer(any_tokenizer)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 500)
+    library, wordwise = Tokenizer.from_file(any_tokenizer), WordwiseTokenizer(Path(any_tokenizer).read_text("utf-8"))
     tricky = [" ", "  ", "\n", " ", "\x1c", "\x85", "'s", "Σ", "́", "a", "7", "<|endoftext|>", "."]
     texts = st.lists(st.sampled_from(tricky) | st.text(max_size=3), max_size=12).map("".join)
 
@@ -63,10 +65,10 @@ def test_word_by_word_ids_equal_those_of_whole_texts(any_tokenizer, monkeypatch)
     check()
 
 
-def test_unusable_tokenizers_are_refused(tmp_path):
+def test_unusable_tokenizers_are_refused(spark, tmp_path):
     path = str(tmp_path / "whole.json")
     with pytest.raises(MissingInputError):
-        require_wordwise(path)
+        share_tokenizer(spark, path)
     Tokenizer(models.BPE({"a": 0, " ": 1}, [])).save(path)
     with pytest.raises(ModelError):
-        require_wordwise(path)
+        share_tokenizer(spark, path)
