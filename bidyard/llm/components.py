@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from bidyard.functions.formulas import named
 from bidyard.llm.storage import Workspace
+from bidyard.operators.joins import splittable
 
 
 def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
@@ -30,11 +31,11 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its least neighbour."""
     least = edges.groupBy(*named(root="node")).agg(*named(least="min(root)"))
-    joined = edges.select("node", "root").join(least, "root", "left")
+    joined = edges.select("node", "root").join(splittable(least), "root", "left")
     return joined.select("node", *named(root="coalesce(least, root)", moved="least IS NOT NULL"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the least of them."""
-    joined = edges.join(edges.groupBy("node").agg(*named(least="min(root)")), "node")
+    joined = edges.join(splittable(edges.groupBy("node").agg(*named(least="min(root)"))), "node")
     return joined.select(*named(node="IF(root = least, node, root)", root="least", moved="moved OR root != least"))
