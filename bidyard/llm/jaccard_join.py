@@ -2,8 +2,9 @@
 
 Exact copies are folded first. Texts that share a signature form a bucket, and no bucket is expanded into all its
 pairs: its members are verified against its most typical one, which connects a group of near copies in linear work.
-Only the members that are then still outside the bucket's largest component are compared with the others. A pair is
-skipped only if it is connected already or cannot reach the threshold, so the components are those of all links.
+Only the members that are then still outside the bucket's largest component are compared with the others: as pairs
+in a small bucket, and in tiles in a crowded one. A pair is skipped only if it is connected already or cannot reach
+the threshold, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from bidyard.llm.corpus import DOC_KEY, DOC_ORDER, TEXT, TEXT_DIGEST, keyed_rows
 from bidyard.llm.shingle_sets import shingle_sets
 from bidyard.llm.signatures import CLASS_LIMITS, PrefixScheme
 from bidyard.llm.storage import Workspace, keep, numbered, workspace
+from bidyard.llm.tiles import link_in_tiles
 from bidyard.operators.joins import splittable
-from bidyard.runtime import shuffle_pieces
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# A large bucket is compared in parts of about this many members.
-_MEMBERS_PER_PART = 128
+# A bucket with more members than this is crowded.
+_SMALL_BUCKET = 32
 
 
 def group_similar(
@@ -96,8 +97,13 @@ def _link_sets(sets: DataFrame, threshold: Fraction, space: Workspace) -> DataFr
     roots = connected_components(_verified(stars, sets, threshold), space)
 
     members = followers.where("members > 2").select("signature", "text_no", "size", "reach")
-    strays = _stray_pairs(space.store(_with_component(members, roots)), threshold, space)
-    links, seen = space.measure(_verified(strays, sets, threshold), links="count(*)")
+    mixed = _mixed_buckets(space.store(_with_component(members, roots)))
+    mixed, buckets = space.measure(mixed, crowded="count(crowd)")
+    links = _verified(_stray_pairs(mixed.where("crowd IS NULL"), threshold), sets, threshold)
+    if buckets["crowded"]:
+        crowded = mixed.where("crowd IS NOT NULL").select("crowd", "text_no", "size", "component", "is_stray")
+        links = links.union(space.store(link_in_tiles(crowded.distinct(), sets, threshold, space)))
+    links, seen = space.measure(links, links="count(*)")
     return connected_components(links.union(roots), space) if seen["links"] else roots
 
 
@@ -113,19 +119,26 @@ def _bucket_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return joined.where(_suffices("reach", "size + smallest", threshold)).drop("smallest")
 
 
-def _stray_pairs(members: DataFrame, threshold: Fraction, space: Workspace) -> DataFrame:
-    """Pair each member outside its bucket's largest component with the members of other components."""
-    shares = members.groupBy("signature", "component").agg(*named(share="count(*)"))
-    parts = f"least(ceil(sum(share) / {_MEMBERS_PER_PART}), {shuffle_pieces(members.sparkSession)})"
-    summary = named(components="count(*)", main="max(struct(share, component)).component", parts=parts)
-    buckets = shares.groupBy("signature").agg(*summary).where("components > 1").drop("components")
-    mixed = space.store(members.join(splittable(buckets), "signature"))
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and whether each ``is_stray``: outside the largest of them.
 
-    strays = derive(mixed.where("component != main"), part="explode(sequence(0L, parts - 1))").alias("stray")
-    anyone = derive(mixed, part="pmod(xxhash64(text_no), parts)").alias("mate")
-    once = "(mate.component = mate.main OR stray.component < mate.component)"
+    A group of near copies fills many buckets alike, so crowded buckets with the same largest component and the same
+    first member are taken as one ``crowd``.
+    """
+    shares = members.groupBy("signature", "component").agg(*named(share="count(*)", first="min(text_no)"))
+    main = "max(struct(share, component)).component"
+    crowd = f"IF(sum(share) > {_SMALL_BUCKET}, xxhash64({main}, min(first)), NULL)"
+    buckets = shares.groupBy("signature").agg(*named(components="count(*)", main=main, crowd=crowd))
+    joined = members.join(splittable(buckets.where("components > 1")), "signature")
+    return derive(joined, is_stray="component != main").drop("components", "main")
+
+
+def _stray_pairs(mixed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair each stray of a small bucket with the members of other components."""
+    once = "(NOT mate.is_stray OR stray.component < mate.component)"
     in_reach = _suffices("least(stray.reach, mate.reach)", "stray.size + mate.size", threshold)
-    pairs = strays.join(anyone, ["signature", "part"]).where(f"{once} AND {in_reach}")
+    joined = mixed.where("is_stray").alias("stray").join(mixed.alias("mate"), "signature")
+    pairs = joined.where(f"{once} AND {in_reach}")
     return pairs.select(*named(one="stray.text_no", other="mate.text_no"))
 
 

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from bidyard.llm import tiles
 from bidyard.llm.jaccard_join import drop_near_duplicates, group_similar
 from bidyard.llm.signatures import PrefixScheme
 from tests.llm.corpora import documents, edited, in_order, least_reachable, odd_rows, prose, rows_of, text, words_in
@@ -81,6 +82,16 @@ def test_a_large_group_with_members_near_the_threshold(spark, as_if_large):
     assert_exact(spark, rows, 3, 0.9)
 
 
+def test_a_crowd_without_a_central_member_is_linked_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_SHINGLES_PER_PRODUCT", 64)
+    draw, base, rows = random.Random(0), prose("base", 200), []
+    for number in range(400):
+        replaced = draw.sample(range(5, 195), draw.choice([2, 3, 3, 3]))
+        rows.append((number, " ".join(f"own{number}" if at in replaced else word for at, word in enumerate(base))))
+    assert 20 < len({component for *_, component in grouped_directly(rows, 3, 0.9)}) < 350
+    assert_exact(spark, rows, 3, 0.9)
+
+
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     words = [f"w{number}" for number in range(12)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:11])), (3, " ".join(words[2:])), (4, "TWO\nwords"), (5, "")]
