@@ -1,7 +1,6 @@
 """Failed tasks and lost cached blocks, as a lost executor leaves them behind, change no result."""
 
 import pytest
-from pyspark import TaskContext
 
 from bidyard.ml import boosting, kmeans
 from bidyard.ml.boosting import BoostingRun, BoostingSettings
@@ -11,18 +10,7 @@ from bidyard.plans import pricing
 from bidyard.plans.matrices import price_model_features, segment_features
 from bidyard.runtime import measured_checkpoint
 from bidyard.sources.tables import measured_publish, read_input
-from tests.support import assert_matches_sql
-
-
-def failing_once(frame):
-    """The same rows from tasks that each fail on their first attempt, after handing all their rows on."""
-
-    def rows_then_failure(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("stopped for the test")
-
-    return frame.mapInArrow(rows_then_failure, frame.schema)
+from tests.support import assert_matches_sql, failing_once
 
 
 def cached_blocks(spark):
