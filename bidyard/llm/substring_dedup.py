@@ -87,8 +87,9 @@ def _find_repeats(texts: DataFrame, winnowing: _Winnowing, space: Workspace) ->
     earliest = named(doc_order="min(doc_order)", text_no="min(text_no)", anchors="any_value(anchors)")
     originals = space.store(sketches.groupBy("digest").agg(*earliest))
     first_orders = originals.select("digest", *named(first_order="doc_order"))
-    later_copies = sketches.join(first_orders, "digest").where("doc_order > first_order")
-    whole = later_copies.select(*_DOCUMENT, *named(start="array(0)", end="array(n_words)")).distinct()
+    rows = sketches.select(*_DOCUMENT, "n_words").distinct()
+    copies = space.store(rows.join(first_orders, "digest").where("doc_order > first_order"))
+    whole = copies.select(*_DOCUMENT, *named(start="array(0)", end="array(n_words)"))
 
     keys = originals.select("text_no", *_DOCUMENT)
     shared = space.store(_shared_seeds(originals).join(keys, "text_no"))
