@@ -59,8 +59,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         urls = space.store(numbered(parsed, "url_no"))
         ruled = urls.join(_best_rules(urls, rules), "url_no", "left").join(roots, "node", "left")
         classed = keep(derive(ruled, alias_class="coalesce(root, node)").drop("root", "node"))
-    decided = classed.where("verdict IS NOT NULL").groupBy("alias_class")
-    blocked = decided.agg(*named(inherits_block="bool_and(verdict = 'block')")).where("inherits_block")
+    inherits = named(inherits_block="bool_and(verdict = 'block') AND bool_or(verdict IS NULL)")
+    blocked = classed.groupBy("alias_class").agg(*inherits).where("inherits_block")
     judged = classed.where("is_page").join(splittable(blocked), "alias_class", "left")
     verdict = named(verdict="coalesce(verdict, IF(inherits_block, 'block', 'allow'))")
     return judged.select("page_id", "host", "path", "rule", *verdict, "alias_class")
