@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import derive, literal, named
@@ -116,7 +116,7 @@ def _weighed(sets: DataFrame, number: str, weights: Lookup) -> DataFrame:
     return derive(attach(rows, weights, row_id=number), weight=f"coalesce(weight, {FULL_WEIGHT})")
 
 
-def _signature() -> list:
+def _signature() -> list[Column]:
     return named(fingerprint=fingerprint("shingle", "weight"), total="sum(weight)")
 
 

@@ -1,6 +1,6 @@
 """Entry points of the form ``query(spark, data_dir)`` that apply one operator to a whole table.
 
-They return a digest of each text, piece or file in place of the thing itself, which makes runs easy to compare.
+Most return a digest of each text, piece or file in place of the thing itself, which makes runs easy to compare.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.functions.formulas import derive, named
+from bidyard.llm.chat_windows import format_conversations
 from bidyard.llm.decontamination import flag_documents
 from bidyard.llm.jaccard_join import group_similar
 from bidyard.llm.packing import cut_pieces, pack
@@ -39,6 +40,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     return derive(counts, over_limit=f"n_tokens > {CONTEXT_TOKENS}")
 
 
+def chat_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as formatted windows of at most 2,048 tokens, with the spans that are under the loss."""
+    return format_conversations(read_input(spark, data_dir, "conversations"))
+
+
 def resharded_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the files of the documents table into 40 shards of nearly equal size, and read back what went where."""
     files = Shards.of_files(read_input(spark, data_dir, "documents"))

@@ -73,8 +73,8 @@ class WordwiseTokenizer:
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         keeps_spaces = bool(self._tokenizer.encode(" \n", add_special_tokens=False).ids)
         self._split = _split_before_spaces if keeps_spaces else split_words
-        self._ids = _WordMemo(self._encode_words)
-        self._pre_tokens = _WordMemo(self._pre_tokenize_words)
+        self._ids = _WordMemo(self._encode_words, pa.uint32())
+        self._pre_tokens = _WordMemo(self._pre_tokenize_words, pa.string())
 
     def is_wordwise(self) -> bool:
         """Whether a sample text gets the same ids word by word as it does whole."""
@@ -117,8 +117,8 @@ class WordwiseTokenizer:
 class _WordMemo:
     """Remembers the list that a function makes of each word. It starts afresh when it has grown too large."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.ListArray]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[str]], pa.ListArray], item_type: pa.DataType):
+        self._compute, self._item_type = compute, item_type
         self._forget()
 
     def expand(self, words: pa.Array, bounds: np.ndarray) -> pa.ListArray:
@@ -148,7 +148,7 @@ class _WordMemo:
 
     def _forget(self) -> None:
         """Keep one entry that matches no word and has the highest hash, so that every search ends on an entry."""
-        self._words, self._lists = pa.array([None], pa.string()), self._compute([""])
+        self._words, self._lists = pa.nulls(1, pa.string()), pa.array([[]], pa.list_(self._item_type))
         self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
 

@@ -63,3 +63,8 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
 def test_a_query_answers_for_every_sample_document(spark, sample_dir, query):
     answered = in_order((row.doc_id,) for row in query(spark, sample_dir).collect())
     assert answered == rows_of(read_input(spark, sample_dir, "documents"), "doc_id")
+
+
+def test_every_sample_conversation_gets_a_first_window(spark, sample_dir):
+    firsts = queries.chat_training_windows(spark, sample_dir).where("token_offset = 0")
+    assert rows_of(firsts, "conv_id") == rows_of(read_input(spark, sample_dir, "conversations")[["conv_id"]].distinct())
