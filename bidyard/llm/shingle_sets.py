@@ -36,6 +36,7 @@ def shingle_sets(texts: DataFrame, total_bytes: int, shingle_words: int, scheme:
     ranges = max(math.ceil(total_bytes / _BYTES_PER_RANGE), partitions)
 
     def sliced() -> DataFrame:
+        """Each use gets columns of its own, which the cogroup needs; Spark still shuffles the texts only once."""
         return texts.select(*named(slice=f"pmod(xxhash64(text_no), {slices})", text_no="text_no", text="text"))
 
     def count(own: pa.Table) -> pa.Table:

@@ -40,6 +40,7 @@ def link_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction, spac
     filled = space.store(divided.join(sets.select("text_no", "shared"), "text_no"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Both sides come from one table, and a cogroup tells their columns apart only if they are named anew."""
         place = {own: f"pmod(xxhash64(text_no), {own}s)", other: f"explode(sequence(0L, {other}s - 1))"}
         return derive(rows, **place).select(*named(**{name: name for name in [*_TILE, "component", "size", "shared"]}))
 

@@ -13,6 +13,8 @@ import pytest
 from bidyard.llm import tiles
 from bidyard.llm.jaccard_join import drop_near_duplicates, group_similar
 from bidyard.llm.signatures import PrefixScheme
+from bidyard.llm.storage import workspace
+from bidyard.runtime import local_frame
 from tests.llm.corpora import documents, edited, in_order, least_reachable, odd_rows, prose, rows_of, text, words_in
 
 
@@ -92,6 +94,16 @@ def test_a_crowd_without_a_central_member_is_linked_in_tiles(spark, monkeypatch)
     assert_exact(spark, rows, 3, 0.9)
 
 
+def test_tiles_with_an_empty_side_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SIDE_WEIGHTS", (1, 1))
+    chain = [(0, number, 4, number, number % 2 == 1, list(range(number, number + 4))) for number in range(8)]
+    schema = "crowd long, text_no long, size long, component long, is_stray boolean, shared array<long>"
+    rows = local_frame(spark, chain, schema)
+    with workspace(spark) as space:
+        links = tiles.link_in_tiles(rows.drop("shared"), rows, Fraction(3, 5), space).collect()
+    assert least_reachable(links) == dict.fromkeys(range(8), 0)
+
+
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     words = [f"w{number}" for number in range(12)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:11])), (3, " ".join(words[2:])), (4, "TWO\nwords"), (5, "")]
