@@ -21,8 +21,8 @@ from bidyard.llm.ragged import bounds_of, hash_distinct, nest, split_words, unne
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# This is room for some three million words in each worker.
-_REMEMBERED_BYTES = 96 * 2**20
+# This is room for some two million words in each worker.
+_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 500
 _PROBE = "Two  words,\nand 12 more. "
 
@@ -127,6 +127,8 @@ class _WordMemo:
             self._forget()
         encoded = words.cast(pa.string()).dictionary_encode()
         places = self._remember(encoded.dictionary)
+        # Growing the memo frees its old arrays, which Arrow's allocator would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         items, word_bounds = unnest(self._lists.take(places).take(encoded.indices))
         return nest(items, word_bounds[bounds])
 
