@@ -4,17 +4,24 @@ The prefix sums of the turns' tokens lay each conversation over a grid, and the
 window. No window depends on the one before it, so even a huge conversation is formatted in parallel. Every window
 starts with the system turn and repeats a little history, and only an assistant turn's first appearance is under the
 loss mask. All of it is built-in Spark SQL.
+
+An ordinary conversation is shuffled once, and summed and formatted where it lands. Only one with very many turns is
+spread over tasks, which takes more shuffles and gives the same windows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.llm import chat_template
 from bidyard.llm.corpus import TEXT
-from bidyard.operators.ranking import sum_so_far
+from bidyard.llm.storage import keep, numbered
+from bidyard.operators.joins import Lookup, attach
+from bidyard.operators.ranking import sum_so_far, with_running_total
 
 BUDGET = 2048
 HISTORY = 256
@@ -22,19 +29,26 @@ HISTORY = 256
 ESTIMATED_TOKENS = f"regexp_count(text, {literal(r'\p{L}{1,4}|\S')})"
 # What a turn's role and marks count as.
 MARK_TOKENS = 4
-# Prefix sums are taken within blocks of 1,024 turn numbers and continued from the totals of earlier blocks.
-_BLOCK_BITS = 10
+# A conversation with more turns is spread over tasks.
+TURNS_PER_TASK = 1024
+_TURN_ORDER = ("position", "role", "text", "tokens")
+_SYSTEM_TURN = "IF(role = 'system', struct(role, text, tokens), NULL)"
 
 
 def format_conversations(
-    turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str = ESTIMATED_TOKENS
+    turns: DataFrame,
+    budget: int = BUDGET,
+    history: int = HISTORY,
+    tokens: str = ESTIMATED_TOKENS,
+    turns_per_task: int = TURNS_PER_TASK,
 ) -> DataFrame:
     """Windows of at most ``budget`` tokens from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``tokens`` is a formula for the tokens of a row's text, such as a column that a tokenizer has filled. Whole turns
     of at most ``history`` tokens in all are repeated before a window's new ones. Returns ``conv_id``,
     ``token_offset`` (which orders a conversation's windows), ``text``, ``loss_spans``, ``n_tokens``,
-    ``repeated_turns`` (how many leading turns an earlier window has had) and ``over_budget``.
+    ``repeated_turns`` (how many leading turns an earlier window has had), ``over_budget`` and ``is_whole`` (the
+    conversation fits in this one window). ``turns_per_task`` changes the cost and never the result.
 
     Turns are never cut: one that cannot fit beside the system turn gets a window that is ``over_budget``. Only a
     system turn that opens its conversation is retained. A null text or role is empty. Rows without a turn number
@@ -43,14 +57,10 @@ def format_conversations(
     """
     if budget < 1 or history < 0:
         raise ValueError("The budget must be positive and the history must not be negative.")
-    dealt = _deal_into_windows(_with_token_offsets(turns, tokens), budget, history)
-    gathered = named(
-        offered="sort_array(collect_list(IF(end > 0, struct(start, tokens, role, text, is_new), NULL)))",
-        token_offset="min(IF(is_new, greatest(start, 0), NULL))",
-        earliest="greatest(min(IF(is_new, start - look_back, NULL)), max(IF(is_new, end - room, NULL)))",
-        system="any_value(system)",
-    )
-    windows = dealt.groupBy("conv_id", "window").agg(*gathered).where("token_offset IS NOT NULL")
+    parts = _with_prefix_sums(turns, tokens, turns_per_task)
+    dealt = (_deal_into_windows(_after_system_turn(part), budget, history) for part in parts)
+    # Gathered part by part, because a union forgets that the turns of a short conversation lie together already.
+    windows = reduce(DataFrame.unionByName, map(_gather_windows, dealt))
     retained = "struct(-1L AS start, system.tokens, system.role, system.text, token_offset = 0 AS is_new)"
     fitting = "filter(offered, turn -> turn.is_new OR turn.start >= earliest)"
     chosen = derive(windows, turns=f"IF(system IS NULL, array(), array({retained})) || {fitting}")
@@ -61,8 +71,8 @@ def format_conversations(
         n_tokens="aggregate(turns.tokens, 0L, (total, more) -> total + more)",
         repeated_turns="size(filter(turns, turn -> NOT turn.is_new))",
     )
-    over_budget = named(over_budget=f"n_tokens > {budget}")
-    return sized.select("conv_id", "token_offset", "formatted.*", "n_tokens", "repeated_turns", *over_budget)
+    flags = [*named(over_budget=f"n_tokens > {budget}"), "is_whole"]
+    return sized.select("conv_id", "token_offset", "formatted.*", "n_tokens", "repeated_turns", *flags)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -70,51 +80,74 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each of the ``n_turns``. ``loss_chars``
     and ``loss_sha256`` cover all text under the mask. A digest runs over a whole conversation in order, so unlike
-    formatting, this needs each conversation to fit in a row.
+    formatting, this needs each conversation to fit in a row. A whole window is digested before any shuffle.
     """
     new_turns = f"filter({chat_template.parse('text')}, (turn, place) -> place >= repeated_turns)"
     parsed = derive(windows, turns=new_turns, loss=chat_template.text_under_loss("text", "loss_spans"))
     transcript = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
     totals = named(
         n_turns="sum(size(turns))",
-        parts=f"sort_array(collect_list(struct(token_offset, {transcript} AS transcript, loss)))",
+        whole=f"any_value(IF(is_whole, {_digests('transcript', 'loss')}, NULL))",
+        parts="sort_array(collect_list(IF(is_whole, NULL, struct(token_offset, transcript, loss))))",
         formatted_chars="sum(length(text))",
         n_windows="count(*)",
     )
-    digests = named(
-        turns_sha256="sha2(array_join(parts.transcript, ''), 256)",
-        loss_chars="bigint(length(array_join(parts.loss, '')))",
-        loss_sha256="sha2(array_join(parts.loss, ''), 256)",
-    )
-    return parsed.groupBy("conv_id").agg(*totals).select("conv_id", "n_turns", *digests, "formatted_chars", "n_windows")
+    conversations = derive(parsed, transcript=transcript).groupBy("conv_id").agg(*totals)
+    of_parts = _digests("array_join(parts.transcript, '')", "array_join(parts.loss, '')")
+    digested = derive(conversations, digests=f"coalesce(whole, {of_parts})")
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
+
+
+def _digests(transcript: str, loss: str) -> str:
+    of_loss = f"bigint(length({loss})) AS loss_chars, sha2({loss}, 256) AS loss_sha256"
+    return f"struct(sha2({transcript}, 256) AS turns_sha256, {of_loss})"
 
 
-def _with_token_offsets(turns: DataFrame, tokens: str) -> DataFrame:
-    """Add each turn's ``start`` and ``end`` and its conversation's ``total``, not counting the ``system`` turn."""
-    position = f"coalesce(bigint(turn), {2**63 - 1}L)"
+def _with_prefix_sums(turns: DataFrame, tokens: str, turns_per_task: int) -> list[DataFrame]:
+    """The turns of short conversations and, if there are any, those of long ones.
+
+    Each has the tokens ``so_far``, its own included, and its conversation's ``total`` and opening ``system`` turn.
+    """
     columns = named(
-        block=f"struct(conv_id, shiftright({position}, {_BLOCK_BITS}) AS number)",
-        position=position,
+        conversation="struct(conv_id)",
+        position=f"coalesce(bigint(turn), {2**63 - 1}L)",
         role="coalesce(role, '')",
         text=TEXT,
         tokens=f"{MARK_TOKENS} + greatest(bigint({tokens}), 0)",
     )
-    rows = turns.select(*columns)
-    opener = "min(struct(position, role, IF(role = 'system', text, '') AS text, tokens))"
-    blocks = rows.groupBy("block").agg(*named(tokens="sum(tokens)", opener=opener))
-    conversation = Window.partitionBy("conv_id").orderBy("number")
-    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = blocks.select("*", "block.*").select(
-        "block",
-        (sum_so_far("tokens", ["conv_id"], ["number"]) - F.col("tokens")).alias("before"),
-        F.sum("tokens").over(whole).alias("total"),
-        F.first(F.expr("IF(opener.role = 'system', opener, NULL)")).over(whole).alias("system"),
-    )
-    within = sum_so_far("tokens", ["block"], ["position", "role", "text", "tokens"])
-    summed = rows.join(placed, "block").withColumn("within", within)
-    end, total = (f"{tokens_so_far} - coalesce(system.tokens, 0)" for tokens_so_far in ("before + within", "total"))
-    located = derive(summed, conv_id="block.conv_id", start=f"{end} - tokens", end=end, total=total)
-    return located.where("end > 0 OR total = 0")
+    rows = turns.select("conv_id", *columns)
+    sizes = rows.groupBy("conversation").agg(*named(is_long=f"count(*) > {turns_per_task}"))
+    long_ones = Lookup.store(sizes.where("is_long"), ["conversation"])
+    marked = attach(rows, long_ones, row_id="position, text")
+    short = _sum_in_one_task(marked.where("is_long IS NULL"))
+    return [short, _sum_in_slices(marked.where("is_long"))] if long_ones.size_bytes else [short]
+
+
+def _sum_in_one_task(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "so_far": sum_so_far("tokens", ["conv_id"], _TURN_ORDER),
+        "total": F.sum("tokens").over(whole),
+        "system": F.first(F.expr(_SYSTEM_TURN)).over(whole),
+    }
+    # Left to the window, the shuffle would carry each system turn's text twice.
+    return turns.select("conv_id", *_TURN_ORDER).repartition("conv_id").withColumns(sums)
+
+
+def _sum_in_slices(turns: DataFrame) -> DataFrame:
+    """The slices are ranges of rows, not of turn numbers, so they stay small however many turns share a number."""
+    stored = keep(numbered(turns, "row_no"))
+    totals = named(total="sum(tokens)", system=f"min(struct(position, role, {_SYSTEM_TURN} AS turn)).turn")
+    conversations = Lookup.store(stored.groupBy("conversation").agg(*totals), ["conversation"])
+    summed = with_running_total(stored, "so_far", "tokens", [*_TURN_ORDER, "row_no"], ["conv_id"])
+    return attach(summed, conversations, row_id="row_no", keyed_like=stored)
+
+
+def _after_system_turn(turns: DataFrame) -> DataFrame:
+    """Count each turn's ``start`` and ``end`` and the ``total`` from the end of the ``system`` turn."""
+    end, total = (f"{tokens} - coalesce(system.tokens, 0)" for tokens in ("so_far", "total"))
+    return derive(turns, start=f"{end} - tokens", end=end, total=total).where("end > 0 OR total = 0")
 
 
 def _deal_into_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
@@ -132,3 +165,15 @@ def _deal_into_windows(turns: DataFrame, budget: int, history: int) -> DataFrame
     in_reach = "greatest(2 * ((start + 2 * look_back) DIV cell), 2 * ((start + look_back) DIV cell) + 1)"
     last = f"IF(tokens <= look_back, least({in_reach}, 2 * ((total - 1) DIV cell)), own)"
     return derive(derive(owned, window=f"explode(sequence(own, greatest(own, {last})))"), is_new="window = own")
+
+
+def _gather_windows(dealt: DataFrame) -> DataFrame:
+    """Each window that has a new turn, with the turns ``offered`` to it and the ``earliest`` start that still fits."""
+    gathered = named(
+        offered="sort_array(collect_list(IF(end > 0, struct(start, tokens, role, text, is_new), NULL)))",
+        token_offset="min(IF(is_new, greatest(start, 0), NULL))",
+        earliest="greatest(min(IF(is_new, start - look_back, NULL)), max(IF(is_new, end - room, NULL)))",
+        system="any_value(system)",
+        is_whole="every(total <= room)",
+    )
+    return dealt.groupBy("conv_id", "window").agg(*gathered).where("token_offset IS NOT NULL")

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from bidyard.functions.formulas import named
+from bidyard.functions.formulas import derive, named
 from bidyard.llm import chat_template
 from bidyard.llm.chat_windows import MARK_TOKENS, audit_windows, format_conversations
 from bidyard.runtime import local_frame
@@ -87,6 +87,29 @@ def test_odd_rows_and_one_huge_conversation(spark, as_if_large):
     assert_round_trip(format_conversations(documents(spark, rows, TURNS)), rows)
 
 
+def test_spreading_a_conversation_over_tasks_changes_no_window(spark, either_size):
+    draw, roles = random.Random(1), ["system", "user", "assistant", None]
+    sizes = {None: 150, 0: 150} | {conv_id: conv_id for conv_id in range(1, 20)}
+    rows = [
+        (conv_id, draw.choice([None, 0, 0, 1, 2]), draw.choice(roles), hostile(draw))
+        for conv_id, size in sizes.items()
+        for _ in range(size)
+    ]
+    rows += [(conv_id, -1, "system", "rules.") for conv_id in (0, 3, 12, 12, 20)]
+    table = documents(spark, rows, TURNS)
+    together, mixed, spread = (format_conversations(table, 90, 25, "length(text)", most) for most in (1000, 10, 0))
+    assert rows_of(together) == rows_of(mixed) == rows_of(spread)
+    assert_round_trip(mixed, rows)
+
+
+def test_short_conversations_are_shuffled_once_whatever_other_columns_they_have(spark, capsys):
+    rows = [(conv_id, turn, "assistant", "hello") for conv_id in range(5) for turn in range(3)]
+    clashing = dict.fromkeys(["position", "tokens", "conversation", "is_long", "system", "window"], "'x'")
+    windows = format_conversations(derive(documents(spark, rows, TURNS), **clashing))
+    assert physical_plan(audit_windows(windows), capsys).count("hashpartitioning") == 1
+    assert_round_trip(windows, rows)
+
+
 def test_an_empty_table_has_no_windows_and_no_python_runs(spark, capsys):
     audit = audit_windows(format_conversations(documents(spark, [], TURNS)))
     assert rows_of(audit) == []
