@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import derive, named
-from bidyard.llm.corpus import DOC_KEY, keyed_rows
+from bidyard.llm.corpus import DOC_KEY, let
 from bidyard.llm.forest import fit_forest
 from bidyard.llm.secret_candidates import CANDIDATE, DICTIONARY, candidates_in, features, replace_candidates
 from bidyard.llm.storage import keep
@@ -22,7 +22,8 @@ from bidyard.operators.ranking import sum_so_far
 MAX_FIT_ROWS = 200_000
 MIN_PROBABILITY = 0.5
 REDACTED = "[REDACTED]"
-_CONTEXT = ("value", "before", "after", "path")
+_CANDIDATE_PARTS = ("value", "before", "after")
+_CONTEXT = (*_CANDIDATE_PARTS, "path")
 
 
 @dataclass(frozen=True)
@@ -75,18 +76,24 @@ def scan_documents(
     """Per row: the whole document as ``row``, its ``n_candidates`` and ``n_secrets``, and its ``redacted_text``.
 
     Each secret of ``find_secrets`` is replaced by ``[REDACTED]``. Nothing else changes, and a null text stays null.
+    Every row is judged where it lies, in one pass without a shuffle, so ``documents`` may also be a stream.
     """
-    findings = find_secrets(documents, forest, path, min_probability)
-    in_order = named(flags="sort_array(collect_list(struct(start, is_secret))).is_secret")
-    flags = findings.groupBy("doc_key").agg(*in_order)
-    joined = keyed_rows(documents, _key(path)).join(Lookup.store(flags, ["doc_key"]).for_join(), "doc_key", "left")
+    rows = documents.select(F.struct("*").alias("row"), *named(path=_path_name(path)))
+    verdict = f"{forest.probability} >= {min_probability}"
+    for part in _CANDIDATE_PARTS:
+        verdict = let(part, f"candidate.{part}", verdict)
+    verdicts = f"transform({candidates_in('row.text')}, candidate -> {verdict})"
     columns = named(
         n_candidates="bigint(size(flags))",
         n_secrets="bigint(size(array_remove(flags, false)))",
         redacted_text=f"IF(array_contains(flags, true), {replace_candidates('row.text', 'flags', REDACTED)}, row.text)",
     )
-    return derive(joined, flags="coalesce(flags, array())").select("row", *columns)
+    return derive(rows, flags=f"IF(row.text RLIKE {CANDIDATE}, {verdicts}, array())").select("row", *columns)
 
 
 def _key(path: str) -> str:
-    return f"named_struct('document', {DOC_KEY}, 'path', coalesce(string({path}), ''))"
+    return f"named_struct('document', {DOC_KEY}, 'path', {_path_name(path)})"
+
+
+def _path_name(path: str) -> str:
+    return f"coalesce(string({path}), '')"
