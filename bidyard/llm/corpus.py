@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import literal, named
+from bidyard.llm.sieve import sift
 from bidyard.operators.joins import Lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,4 +37,5 @@ def keyed_rows(documents: DataFrame, key: str = DOC_KEY) -> DataFrame:
 def without(documents: DataFrame, rejected: DataFrame, key: str = DOC_KEY) -> DataFrame:
     """The documents, with all their columns, whose ``key`` is no ``doc_key`` of ``rejected``."""
     unwanted = Lookup.store(rejected.select("doc_key").distinct(), ["doc_key"])
-    return keyed_rows(documents, key).join(unwanted.for_join(), "doc_key", "left_anti").select("row.*")
+    cleared, suspects = sift(keyed_rows(documents, key), unwanted)
+    return suspects.join(unwanted.for_join(), "doc_key", "left_anti").unionByName(cleared).select("row.*")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bidyard.functions.formulas import derive, literal, named
 from bidyard.llm.corpus import DOC_KEY, TEXT, let, without
+from bidyard.llm.sieve import sift
 from bidyard.llm.simhash import fingerprint, within_radius
 from bidyard.llm.storage import keep, numbered, workspace
 from bidyard.operators.joins import Lookup, attach
@@ -139,7 +140,8 @@ def _screened_windows(documents: DataFrame, shingles: str, screen: Lookup) -> Da
     starts = f"flatten(transform(slice(hits, 1, int(size(hits) - needed + 1)), {own}))"
     plans = hits.groupBy("doc_key").agg(*named(plans=f"collect_list(struct(size, {starts} AS starts))"))
 
-    suspects = texts.join(Lookup.store(plans, ["doc_key"]).for_join(), "doc_key").dropDuplicates(["doc_key"])
+    planned = Lookup.store(plans, ["doc_key"])
+    suspects = sift(texts, planned).suspects.join(planned.for_join(), "doc_key").dropDuplicates(["doc_key"])
     sized = derive(suspects, all=shingles).select("doc_key", "all", F.inline("plans"))
     inside = "array_distinct(transform(starts, start -> least(start, greatest(size(all) - size, 0))))"
     placed = derive(sized, starts=inside).select("doc_key", "size", "all", F.explode("starts").alias("start"))
