@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState
@@ -15,14 +17,20 @@ from bidyard.functions.listing import IS_SOLD
 from bidyard.operators.grouping import summarize
 from bidyard.plans.feed import type_listings
 from bidyard.sources.schemas import ddl
+from bidyard.sources.tables import is_published, publish_records, read_json
 from bidyard.streaming.batch_table import BatchTable
 from bidyard.streaming.feed import FeedJob
 
 # The functions that run inside tasks travel with those tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LINE = {"line_no": "bigint", "seller_id": "string", "asking_price": "double", "sold": "boolean"}
-_CHANGE = {**_LINE, "sign": "bigint"}
+# Each key of the state costs a call into Python, so the listings share a number of keys that does not grow with them.
+STATE_BUCKETS = 2048
+
+_LINE = pa.schema(
+    {"listing_id": "string", "line_no": "int64", "seller_id": "string", "asking_price": "double", "sold": "bool"}
+)
+_CHANGE = {"seller_id": "string", "asking_price": "double", "sold": "boolean", "sign": "bigint"}
 _SUMS = ("listings", "price_sum", "sales")
 
 
@@ -31,12 +39,16 @@ class SellerActivity(FeedJob):
 
     Prices are summed per order of magnitude, so taking back an absurd price leaves no rounding error
     in the sum of the ordinary ones.
+
+    The current lines are dealt into ``buckets`` by a hash of their listing, and a batch rewrites the buckets that it
+    changes. One should hold no more than about 100,000 listings. A job keeps the number with which it first started.
     """
 
     name = "seller_activity"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = STATE_BUCKETS):
         super().__init__(spark, folder)
+        self.buckets = buckets
         self.sums = BatchTable(
             spark,
             f"{folder}/seller_sums",
@@ -47,8 +59,9 @@ class SellerActivity(FeedJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         """The changes that the lines make. Keyed state holds each listing's current line, so no history is read."""
         typed = type_listings(feed).select("listing_id", "line_no", "seller_id", "asking_price", *named(sold=IS_SOLD))
-        by_listing = typed.dropna().mapInPandas(_latest_per_batch, typed.schema).groupBy("listing_id")
-        return by_listing.applyInPandasWithState(_revise, ddl(_CHANGE), ddl(_LINE), "update", "NoTimeout")
+        latest = typed.dropna().mapInArrow(_latest_per_batch, typed.schema)
+        by_bucket = derive(latest, bucket=f"pmod(xxhash64(listing_id), {self._lasting_buckets()})").groupBy("bucket")
+        return by_bucket.applyInPandasWithState(_revise, ddl(_CHANGE), "lines binary", "update", "NoTimeout")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's net change to each seller's sums."""
@@ -71,20 +84,51 @@ class SellerActivity(FeedJob):
             seller_sold_rate="sum(sales) / sum(listings)",
         )
 
+    def _lasting_buckets(self) -> int:
+        """With another number, a resumed job would look for its listings in the wrong buckets."""
+        path = f"{self.folder}/state_layout"
+        if is_published(self.spark, path):
+            return read_json(self.spark, path, "buckets int").first().buckets
+        publish_records(self.spark, [{"buckets": self.buckets}], path)
+        return self.buckets
+
 
-def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _latest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine the copies of a listing before they are shuffled to its state."""
     for lines in batches:
-        yield lines.sort_values("line_no").drop_duplicates("listing_id", keep="last")
+        yield lines.filter(_is_latest(lines))
 
 
 def _revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a listing has a newer line: that line with the sign 1, and the one that it replaces with the sign -1."""
-    newest, current = max(tuple(line[1:]) for lines in batches for line in lines.to_numpy().tolist()), state.getOption
-    if current is None or newest[0] > current[0]:
-        state.update(newest)
-        changes = [(*newest, 1), (*current, -1)] if current else [(*newest, 1)]
-        yield pd.DataFrame(changes, columns=list(_CHANGE), dtype=object)
+    """The newer lines of a bucket's listings with the sign 1, and those that they replace with the sign -1."""
+    held = pa.ipc.open_stream(state.get[0]).read_next_batch() if state.exists else pa.RecordBatch.from_pylist([], _LINE)
+    sent = held.slice(0, 0)
+    for batch in batches:
+        arrived = pa.record_batch([batch[name].to_numpy() for name in _LINE.names], schema=_LINE)
+        sent = pa.concat_batches([sent.filter(_is_latest(sent)), arrived]) if len(sent) else arrived
+    lines = pa.concat_batches([held, sent])
+    is_current = _is_latest(lines)
+    signs = is_current.astype(np.int64) - (np.arange(len(lines)) < len(held))
+    if signs.any():
+        state.update((_packed(lines.filter(is_current)),))
+        changes = lines.append_column("sign", pa.array(signs)).filter(signs != 0)
+        yield pd.DataFrame({name: changes[name].to_numpy(zero_copy_only=False) for name in _CHANGE})
+
+
+def _is_latest(lines: pa.RecordBatch) -> np.ndarray:
+    """Whether each line is the highest of its listing; of equally high ones, the first."""
+    listings = lines["listing_id"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((~lines["line_no"].to_numpy(), listings))
+    is_latest = np.empty(len(lines), bool)
+    is_latest[order] = np.diff(listings[order], prepend=-1) != 0
+    return is_latest
+
+
+def _packed(lines: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _LINE, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
+        out.write_batch(lines)
+    return sink.getvalue().to_pybytes()
 
 
 def _net_sums(rows: DataFrame) -> DataFrame:

@@ -125,6 +125,17 @@ def offer(line_no, listing_id):
     return {"line_no": line_no, "listing_id": listing_id, **cells}
 
 
+def test_listings_share_their_state_keys_and_find_them_after_a_restart(spark, inbox, tmp_path):
+    first = SellerActivity(spark, str(tmp_path / "job"), buckets=2)
+    stream = first.start(inbox.deliver([offer(30_000 + number, f"N{number}") for number in range(25_000)]))
+    stream.awaitTermination()
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in stream.recentProgress) == 2
+    moved = [offer(60_000 + number, f"N{number}") | {"seller_id": "S2", "sold": "1"} for number in range(40)]
+    late = [offer(number, f"N{number}") | {"seller_id": "S3"} for number in range(100)]
+    resumed = SellerActivity(spark, str(tmp_path / "job"), buckets=7).catch_up(inbox.deliver(moved + late))
+    assert sorted(resumed.collect()) == [("S1", 24_960, 9e9, 0.0), ("S2", 40, 9e9, 1.0)]
+
+
 @pytest.mark.parametrize("late_listing", ["B", "C"])
 @pytest.mark.parametrize("kind", [PriceAlerts, RetrainTriggers])
 def test_a_new_line_out_of_order_stops_the_job(spark, odd_dir, inbox, tmp_path, kind, late_listing):
