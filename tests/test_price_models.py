@@ -14,6 +14,7 @@ from bidyard.ml import metrics, regression
 from bidyard.ml.boosting import SECOND_LEARNER, BoostedModel, BoostingRun, BoostingSettings
 from bidyard.ml.training import TrainingSet
 from bidyard.ml.tree_growth import BinnedRows, TreeSettings, grow_tree
+from bidyard.ml.tree_table import TreeTable
 from bidyard.plans.feature_catalog import PRICE_MODEL_FEATURES
 from bidyard.plans.matrices import FeatureSet, price_model_features
 from bidyard.queries import models
@@ -139,6 +140,16 @@ def test_the_history_has_its_trees_losses_and_ends_after_the_best_round(spark, s
     assert rounds.validation_loss[best] == pytest.approx(log_loss(scored[scored.split == "validation"]))
 
 
+def test_many_validation_rows_are_read_once_for_the_same_best_round(spark, monkeypatch):
+    rows = one_feature(spark, 600, value="id % 50", label="int(pmod(xxhash64(id), 3))")
+    settings, passes, losses = BoostingSettings(max_rounds=12, patience=2), [], TreeTable.losses_by_round
+    with rows.examples() as examples:
+        stepwise = BoostingRun.fit(rows, examples, settings)
+        monkeypatch.setattr(TreeTable, "losses_by_round", lambda *asked: passes.append(asked) or losses(*asked))
+        assert BoostingRun.fit(replace(rows, max_fit_rows=10), examples, settings) == stepwise
+    assert len(passes) == 1 and settings.patience < len(stepwise.losses) < settings.max_rounds
+
+
 def test_the_second_learner_is_calibrated_on_its_train_rows(spark, sample_dir, tmp_path):
     scored = by_listing(models.second_tree_learner(spark, sample_dir, str(tmp_path)))
     train, validation, test = (scored[scored.split == split] for split in ("train", "validation", "test"))
