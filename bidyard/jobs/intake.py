@@ -6,6 +6,7 @@ New listings never count in those statistics, so a listing's answer does not dep
 from __future__ import annotations
 
 import json
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,8 +19,9 @@ from bidyard.jobs import layout
 from bidyard.ml.boosting import BoostedModel
 from bidyard.ml.segment_model import SegmentModel
 from bidyard.operators.joins import Lookup, attach
+from bidyard.operators.quantiles import Quantile, overall_quantiles
 from bidyard.operators.upsert import upsert
-from bidyard.plans.feature_catalog import PRICE_MODEL_FEATURES, SEGMENT_FEATURES
+from bidyard.plans.feature_catalog import FEATURES, PRICE_MODEL_FEATURES, SEGMENT_FEATURES
 from bidyard.plans.features import MarketStatistics
 from bidyard.plans.feed import latest_listings
 from bidyard.plans.matrices import FeatureSet, median_fills
@@ -32,6 +34,9 @@ from bidyard.sources.tables import is_published, locate, mark_complete, next_ver
 MODEL_FEATURES = tuple(dict.fromkeys([*SEGMENT_FEATURES, *PRICE_MODEL_FEATURES]))
 # These come from the seller's own profile and not from the market.
 _PROFILE_FEATURES = ("seller_verified_flag", "seller_tenure_years", "seller_avg_rating")
+# These come from the seller's stored listings.
+_ACTIVITY_FEATURES = ("seller_listing_count", "seller_sold_rate")
+_VELOCITY = "seller_listing_velocity"
 # These are 0, rather than unknown, for a seller, category or quarter that the market lacks.
 _COUNTS_AND_SHARES = ("seller_listing_count", "seller_listing_velocity", "category_freq", "category_velocity")
 # A make is matched as it was written, because stored makes such as 'JCB' are not in title case.
@@ -55,8 +60,18 @@ class SavedMarket:
             lambda: MarketStatistics.learn(aged, of_market),
             lambda: seller_profiles(listings, sellers),
         )
-        described = statistics.apply(attach(aged, profiles.lookup).drop("seller_listings"), MODEL_FEATURES)
-        return cls(statistics, median_fills(described, MODEL_FEATURES, MODEL_FEATURES), listings.select("listing_id"))
+        activity = _seller_activity(statistics).table
+        quarters = derive(activity, seller_listings="explode(map_values(seller_quarters))")
+        others = [name for name in of_market if name not in (*_ACTIVITY_FEATURES, _VELOCITY)]
+        medians = concurrently(
+            listings.sparkSession,
+            lambda: median_fills(statistics.apply(aged, others), others, others),
+            lambda: _seller_fills(profiles.lookup.table, _formulas(_PROFILE_FEATURES)),
+            lambda: _seller_fills(activity, _formulas(_ACTIVITY_FEATURES)),
+            lambda: _seller_fills(quarters, {_VELOCITY: "seller_listings"}),
+        )
+        fills = ChainMap(*medians)
+        return cls(statistics, {name: fills[name] for name in MODEL_FEATURES}, listings.select("listing_id"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SavedMarket:
@@ -82,9 +97,12 @@ class SavedMarket:
 
     def describe(self, new: DataFrame, sellers: DataFrame) -> DataFrame:
         """Add the models' features, unfilled, to listings that are no part of the market."""
-        profiles = Lookup.store(match_profiles(new.select("seller_id").distinct(), sellers), ["seller_id"])
-        described = self.statistics.apply(attach(with_age(new), profiles), MODEL_FEATURES)
-        return described.fillna(0, list(_COUNTS_AND_SHARES))
+        activity = _seller_activity(self.statistics)
+        profiles = match_profiles(new.select("seller_id").distinct(), sellers)
+        # With everything about their sellers in one table, the listings are shuffled by seller at most once.
+        known = Lookup.store(profiles.join(activity.for_join(), "seller_id", "left"), ["seller_id"])
+        described = self.statistics.apply(attach(with_age(new), known), MODEL_FEATURES)
+        return described.drop(*activity.table.drop("seller_id").columns).fillna(0, list(_COUNTS_AND_SHARES))
 
     def feature_set(self, described: DataFrame, features: Sequence[str]) -> FeatureSet:
         """One model's view of described listings."""
@@ -105,3 +123,18 @@ def score_delivery(
     if is_published(spark, path):
         scored = upsert(read_table(spark, path), scored, "listing_id").drop("change")
     return publish(scored, path)
+
+
+def _seller_activity(statistics: MarketStatistics) -> Lookup:
+    return next(lookup for lookup in statistics.lookups if lookup.keys == ("seller_id",))
+
+
+def _formulas(features: Sequence[str]) -> dict[str, str]:
+    return {name: FEATURES[name].formula if name in FEATURES else name for name in features}
+
+
+def _seller_fills(groups: DataFrame, formulas: Mapping[str, str]) -> dict[str, float]:
+    """Exact medians over all listings, from rows that each stand for so many ``seller_listings`` with equal values."""
+    wanted = {name: Quantile(formula) for name, formula in formulas.items()}
+    medians = overall_quantiles(groups.where("seller_id IS NOT NULL"), wanted, weight="seller_listings")
+    return {name: median or 0.0 for name, median in medians.items()}

@@ -11,6 +11,7 @@ import pytest
 from bidyard import cli
 from bidyard.errors import ConstraintError, MissingColumnsError, MissingInputError, OutputInUseError, StageError
 from bidyard.functions.formulas import derive
+from bidyard.functions.listing import with_age
 from bidyard.jobs import (
     cleaning,
     exploration,
@@ -26,7 +27,9 @@ from bidyard.jobs import (
 from bidyard.jobs.chain import Chain
 from bidyard.jobs.store import Store
 from bidyard.ml.boosting import BoostedModel, BoostingSettings
+from bidyard.operators import joins
 from bidyard.plans import reports
+from bidyard.plans.features import with_features
 from bidyard.plans.feed import tidy_labels
 from bidyard.plans.quality import check_feed
 from bidyard.plans.requests import RequestBatch
@@ -327,6 +330,19 @@ def test_new_listings_are_scored_against_the_saved_market_alone(spark, sample_di
         assert len(found) > 2000 and found[stored.columns].equals(stored)
 
 
+def test_only_new_listings_are_shuffled_by_seller_and_only_once(spark, odd_dir, sellers, monkeypatch):
+    listings, names = read_input(spark, odd_dir, "listings"), list(intake.MODEL_FEATURES)
+    stored = by_listing(with_features(with_age(listings), names, sellers))[names].astype(float)
+    shuffled, salted_join = [], joins._salted_join
+    monkeypatch.setattr(joins.Lookup, "is_small", property(lambda lookup: lookup.keys != ("seller_id",)))
+    monkeypatch.setattr(joins, "_salted_join", lambda *join: shuffled.append(join) or salted_join(*join))
+    market = intake.SavedMarket.learn(listings, sellers)
+    assert market.fills == pytest.approx(stored.median().fillna(0).to_dict(), rel=1e-12) and not shuffled
+    described = by_listing(market.describe(listings, sellers))
+    counted = ["seller_listing_count", "seller_sold_rate", "seller_listing_velocity"]
+    assert described[counted].astype(float).equals(stored[counted]) and len(shuffled) == 1
+
+
 def test_a_stage_runs_again_when_what_it_was_made_from_has_changed(spark, tmp_path, monkeypatch):
     def publishing(table):
         return lambda *_: publish(spark.range(1), f"{tmp_path}/out/{table}")
