@@ -130,6 +130,18 @@ def test_silhouettes_beyond_the_sample_size_see_rare_segments(spark):
         assert mean_silhouettes(many, list(map(F.expr, labelings)), size) == pytest.approx(exact, abs=0.02)
 
 
+def test_only_listings_that_may_be_compared_are_labelled_again(spark):
+    labelled = spark.sparkContext.accumulator(0)
+
+    def side(values):
+        labelled.add(len(values))
+        return (values > 0).astype("int32")
+
+    many = plane(spark, np.random.default_rng(4).normal(size=(10000, 2)))
+    assert mean_silhouettes(many, [F.pandas_udf(side, "int")("x")], size=500)[0] > 0
+    assert 10000 < labelled.value < 12000
+
+
 def test_trials_and_rivals_beyond_the_sample_size_have_nearly_exact_silhouettes(spark, tmp_path):
     draw = np.random.default_rng(3)
     many = plane(spark, [(40, 40), *draw.normal(size=(6500, 2)) + 5 * draw.integers(2, size=(6500, 2))])
